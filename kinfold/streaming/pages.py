@@ -1,0 +1,110 @@
+"""Keyed state in Spark's state store, grouped into pages of neighbouring keys.
+
+`applyInPandasWithState` costs milliseconds per group, far more than the work for one key. A group is
+therefore a page of keys, whose entries are kept as one JSON object.
+"""
+
+import json
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from datetime import timedelta
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import DataType, IntegralType, StructType
+
+from kinfold.functions.json_text import pack, unpack
+from kinfold.operators.frames import extend
+from kinfold.session import ship_by_value
+from kinfold.sources.storage import Folder
+
+DEFAULT_HASHED_PAGES = 1 << 20
+
+Fold = Callable[[dict[str, dict], Iterable[tuple]], Iterable[tuple]]
+
+
+@dataclass(frozen=True)
+class StateOptions:
+    """How a job lays out and bounds its state.
+
+    Consecutive integer keys share a page, so a page's size is bounded and recent keys lie together. Other keys
+    are hashed. Set `hashed_pages` to hash sparse integer keys too, or to suit the number of pages to the data:
+    about one for every thousand keys.
+
+    With `forget_after`, a deleted key is dropped once the stream's source time has passed its last change by that
+    much. If it comes back later it starts from nothing.
+    """
+
+    hashed_pages: int | None = None
+    forget_after: timedelta | None = None
+
+
+def paged(stream: DataFrame, page_bits: int, options: StateOptions) -> DataFrame:
+    """Prepare a stream for `fold_pages`: add `page`, pack `key`, and give `changed_at` as milliseconds or 0."""
+    if isinstance(stream.schema["key"].dataType, IntegralType) and not options.hashed_pages:
+        page = f"shiftright(coalesce(key, 0L), {page_bits})"
+    else:
+        page = f"pmod(xxhash64(key), {options.hashed_pages or DEFAULT_HASHED_PAGES})"
+    return extend(stream, page=page, key=pack("key"), changed_at="coalesce(unix_millis(changed_at), 0)")
+
+
+def fold_pages(rows: DataFrame, fold: Fold, output: str, options: StateOptions) -> DataFrame:
+    """Call `fold(entries, rows)` for each page that a batch touches, and emit the tuples that it yields.
+
+    `fold` edits the page's entries, a dict by packed key, in place. Its rows are tuples of all columns but `page`.
+    Numbers in rows and results must not be null. An entry that may be forgotten has `op` and `changed_at`.
+    """
+    ship_by_value()
+    columns = [column for column in rows.columns if column != "page"]
+    names = StructType.fromDDL(output).names
+    idle_millis = None if options.forget_after is None else options.forget_after // timedelta(milliseconds=1)
+
+    def step(page: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        entries = json.loads(state.get[0]) if state.exists else {}
+        arrivals = (row for frame in frames for row in zip(*(frame[column].tolist() for column in columns)))
+        emitted = [] if state.hasTimedOut else list(fold(entries, arrivals))
+        wake_at = None if idle_millis is None else _forget_idle(entries, state.getCurrentWatermarkMs(), idle_millis)
+        if entries:
+            state.update((json.dumps(entries, separators=(",", ":")),))
+        else:
+            state.remove()
+        if wake_at:
+            state.setTimeoutTimestamp(wake_at)
+        if emitted:
+            yield pd.DataFrame(emitted, columns=names)
+
+    timeout = GroupStateTimeout.NoTimeout
+    if idle_millis is not None:
+        # Rows behind a watermark are dropped. So a copy of each row moves the clock, and the row itself has no time.
+        ticking = extend(rows, tick="explode(array(NULL, timestamp_millis(changed_at)))")
+        rows, timeout = ticking.withWatermark("tick", "0 seconds").where("tick IS NULL"), GroupStateTimeout.EventTimeTimeout
+    return rows.groupBy("page").applyInPandasWithState(step, output, "entries STRING", "append", timeout)
+
+
+def read_entries(checkpoint: Folder, key_type: DataType) -> DataFrame:
+    """What a stage remembers, from its checkpoint: `key`, `seq`, `op` and `changed_at` of each entry."""
+    pages = checkpoint.spark.read.format("statestore").load(checkpoint.path)
+    entries = "from_json(value.groupState.entries, 'MAP<STRING, STRUCT<seq: BIGINT, op: STRING, changed_at: BIGINT>>')"
+    return pages.selectExpr(f"explode({entries}) AS (key, entry)").selectExpr(
+        f"{unpack('key', key_type)} AS key",
+        "entry.seq",
+        "entry.op",
+        "timestamp_millis(nullif(entry.changed_at, 0)) AS changed_at",
+    )
+
+
+def _forget_idle(entries: dict[str, dict], now: int, idle_millis: int) -> int | None:
+    """Drop the deleted entries that are due, and return when to look at the page again."""
+    deleted = [key for key, entry in entries.items() if entry["op"] in ("DELETE", "TOMBSTONE")]
+    if not now:
+        return 1 if deleted else None
+    deadlines = []
+    for key in deleted:
+        entry = entries[key]
+        entry["changed_at"] = entry["changed_at"] or now
+        if entry["changed_at"] + idle_millis < now:
+            del entries[key]
+        else:
+            deadlines.append(entry["changed_at"] + idle_millis)
+    return min(deadlines, default=None)
