@@ -50,7 +50,9 @@ def read_changes(
     """The valid changes in a parent and a child topic. Their malformed messages go to `quarantine`."""
     if parents.name == children.name:
         raise ValueError(f"the parent and the child topic need different names, not both {parents.name}")
-    decoded = {parents.name: decode(parents.read(), document.parent), children.name: decode(children.read(), document.child)}
+    decoded = {
+        parents.name: decode(parents.read(), document.parent), children.name: decode(children.read(), document.child)
+    }
     parent_log, child_log = set_aside(decoded, quarantine)
     return valid_changes(parent_log), valid_changes(child_log)
 

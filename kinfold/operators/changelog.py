@@ -1,8 +1,10 @@
 """The history of documents: one version for each change that touches one."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
-from kinfold.functions.sql import floor_time, ordered_list
+from kinfold.functions.sql import MICROS_PER_SECOND, floor_time, ordered_list
 from kinfold.operators.frames import aggregate, extend, stack
 from kinfold.operators.routing import route
 from kinfold.operators.skew import Timeline, greatest, nearest, total
@@ -12,6 +14,13 @@ from kinfold.sources.tables import materialize
 VERSIONS_PER_BLOCK = 32
 
 
+class Flush(NamedTuple):
+    """When a document's pending versions are sent as one: after an interval of source time, or a volume of changes."""
+
+    micros: int = MICROS_PER_SECOND
+    max_bytes: int = 10 * 1024
+
+
 class Changelog:
     """The versions that a log of parent changes and a log of routed child changes give rise to.
 
@@ -62,23 +71,18 @@ class Changelog:
 
         `versions` counts the versions that it stands for.
         """
-        stamped = extend(self.versions(), commit_time=floor_time("changed_at", micros))
-        last = "max_by(struct(seq, from_child, op, parent), struct(seq, from_child))"
-        thinned = aggregate(stamped, ["key", "commit_time"], versions="count(*)", _last=last)
-        return thinned.select("key", "commit_time", "versions", "_last.*")
+        return _last_of_each(extend(self.versions(), commit_time=floor_time("changed_at", micros)), "commit_time")
 
-    def last_per_flush(self, versions: DataFrame, micros: int, max_bytes: int) -> DataFrame:
+    def last_per_flush(self, versions: DataFrame, flush: Flush) -> DataFrame:
         """What a buffer per document would send of `versions`, with `versions`, the number that each stands for.
 
         The buffer is flushed when the document's clock, its latest source time so far, enters a new interval,
-        when the changes in it reach `max_bytes`, and at the end.
+        each time the changes of that interval pass a multiple of `max_bytes`, and at the end.
         """
-        clocked = self._timeline.through(versions, tick=greatest(floor_time("changed_at", micros)))
+        clocked = self._timeline.through(versions, tick=greatest(floor_time("changed_at", flush.micros)))
         weighed = self._timeline.within("tick").before(clocked, pending=total("cause_bytes"))
-        flushes = extend(weighed, flush=f"coalesce(pending, 0) DIV {max_bytes}")
-        last = "max_by(struct(seq, from_child, op, parent), struct(seq, from_child))"
-        thinned = aggregate(flushes, ["key", "tick", "flush"], versions="count(*)", _last=last)
-        return thinned.select("key", "versions", "_last.*")
+        buffered = extend(weighed, filling=f"coalesce(pending, 0) DIV {flush.max_bytes}")
+        return _last_of_each(buffered, "tick", "filling").drop("tick", "filling")
 
     def with_children(self, versions: DataFrame) -> DataFrame:
         """Add to each of the given versions its `children` as they stood then.
@@ -88,7 +92,9 @@ class Changelog:
         work is proportional to the output, and the blocks of a busy parent spread over the cluster.
         """
         spans = self._spans(versions)
-        blocks = extend(spans, block=f"explode(sequence(since DIV {VERSIONS_PER_BLOCK}, until DIV {VERSIONS_PER_BLOCK}))")
+        blocks = extend(
+            spans, block=f"explode(sequence(since DIV {VERSIONS_PER_BLOCK}, until DIV {VERSIONS_PER_BLOCK}))"
+        )
         # The number of partitions is fixed because blocks grow far beyond the size that is shuffled.
         width = int(versions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         gathered = aggregate(
@@ -132,9 +138,19 @@ class Changelog:
     def _carried_over(self, changes: DataFrame) -> DataFrame:
         """For each slice of a hot parent, the children that it starts with. Their null `seq` sorts first."""
         hot = self._timeline.hot
-        ends = aggregate(changes.where(hot.holds("key")), ["key", "child", "slice"], pos="max(pos)", row="max_by(row, seq)")
+        ends = aggregate(
+            changes.where(hot.holds("key")), ["key", "child", "slice"], pos="max(pos)", row="max_by(row, seq)"
+        )
         window = "PARTITION BY key, child ORDER BY slice"
-        ends = extend(ends, pos=f"last(pos, true) OVER ({window})", next=f"lead(slice, 1, {hot.slices - 1}) OVER ({window})")
+        ends = extend(
+            ends, pos=f"last(pos, true) OVER ({window})", next=f"lead(slice, 1, {hot.slices - 1}) OVER ({window})"
+        )
         return ends.where("row IS NOT NULL AND slice < next").selectExpr(
             "key", "child", "pos", "row", "explode(sequence(slice + 1, next)) AS slice"
         )
+
+
+def _last_of_each(versions: DataFrame, *group: str) -> DataFrame:
+    last = "max_by(struct(seq, from_child, op, parent), struct(seq, from_child))"
+    thinned = aggregate(versions, ["key", *group], versions="count(*)", _last=last)
+    return thinned.select("key", *group, "versions", "_last.*")

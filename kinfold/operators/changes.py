@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from kinfold.operators.frames import aggregate, stack
+from kinfold.operators.frames import aggregate, extend, stack
 from kinfold.operators.skew import Running, Timeline, nearest
 
 
@@ -59,10 +59,11 @@ def as_table(changes: DataFrame) -> DataFrame:
 
 def latest_children(children: DataFrame) -> DataFrame:
     """The last change of each child that was ever upserted, with the `parent_key` of its last upsert."""
+    values = ", ".join(column for column in children.columns if column not in ("key", "parent_key"))
     reduced = aggregate(
         children,
         ["key"],
-        _last="max_by(struct(seq, changed_at, op, row), seq)",
+        _last=f"max_by(struct({values}), seq)",
         parent_key="max_by(parent_key, IF(op = 'UPSERT', seq, NULL))",
     )
     return reduced.where("parent_key IS NOT NULL").select("key", "_last.*", "parent_key")
@@ -80,9 +81,8 @@ def with_previous(changes: DataFrame, timeline: Timeline, /, **columns: Running)
 
 def with_previous_row(changes: DataFrame, timeline: Timeline | None = None) -> DataFrame:
     """Each change once, with `previous_row`: the row that it replaces, null if the key had none."""
-    # Wrapping the row keeps the null of a delete from being skipped.
-    scanned = with_previous(changes, timeline or Timeline.of(changes, "key", "seq"), _before=nearest("struct(row)"))
-    return scanned.selectExpr("* EXCEPT (_before)", "_before.row AS previous_row")
+    scanned = with_previous(changes, timeline or Timeline.of(changes, "key", "seq"), previous_row=nearest("row"))
+    return extend(scanned, previous_row="IF(previous_op = 'UPSERT', previous_row, NULL)")
 
 
 def effective(changes: DataFrame, timeline: Timeline | None = None) -> DataFrame:

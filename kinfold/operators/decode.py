@@ -7,12 +7,12 @@ a valid message and otherwise gives the reason, so no message is lost without tr
 parsed once, in the JVM.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType, StructType
 
-from kinfold.functions.json_values import conform, convert, fits, is_blank, members_type
+from kinfold.functions.json_values import conform, fits, is_blank, members_type
 from kinfold.functions.sql import all_of, literal, quoted, struct_of
 from kinfold.operators.frames import extend
 from kinfold.records import EVENT_TYPE, PAYLOAD, TAG, DocumentType, RecordType
@@ -69,6 +69,16 @@ def decode_mixed_compat(messages: DataFrame, record: RecordType) -> DataFrame:
     return _finish(parsed, messages, **_change(record, "_row"))
 
 
+def decode_plain(messages: DataFrame, record: RecordType) -> DataFrame:
+    """Decode a log in which every value must be a tombstone or a row with the record's tag."""
+    parsed = _read_row(_parse(_read_key(messages, record.key), "value"), "own", _tagged_members(record), record.row)
+    error = f"""CASE WHEN _key IS NULL THEN 'bad_key' WHEN _op = 'TOMBSTONE' THEN NULL
+        WHEN value_head IS NULL THEN 'bad_json' WHEN own_members IS NULL THEN 'bad_tag'
+        ELSE {_row_error("_op", "own_row", record)} END"""
+    parsed = extend(extend(parsed, _op=f"IF({_IS_TOMBSTONE}, 'TOMBSTONE', own_op)"), _error=error)
+    return _finish(parsed, messages, **_change(record, "own_row"))
+
+
 def decode_envelopes(messages: DataFrame, record: RecordType) -> DataFrame:
     """Decode the values of a log of envelopes under the legacy rules, whatever their keys.
 
@@ -128,7 +138,7 @@ def changes_of_type(tagged: DataFrame, name: str, record: RecordType) -> DataFra
     )
     if not record.foreign_key:
         return changes
-    return extend(changes, parent_key=f"IF(op = 'UPSERT', {_pick('row', record.foreign_key)}, NULL)")
+    return extend(changes, parent_key=f"IF(op = 'UPSERT', {_as_key('row', record.foreign_key)}, NULL)")
 
 
 def decode_images(messages: DataFrame, record: RecordType) -> DataFrame:
@@ -137,28 +147,28 @@ def decode_images(messages: DataFrame, record: RecordType) -> DataFrame:
     Such messages come from a capture connector that lacks its flattening step. Others are left out, as
     are those without a readable key. `previous_parent_key` is the foreign key of the `before` image.
     """
-    parsed = _parse(_read_key(messages, record.key), "value")
+    links = list(record.foreign_key.values())
     parsed = extend(
-        parsed,
+        _parse(_read_key(messages, record.key), "value"),
         images=_member("value", members_type("before", "after", "op"), PAYLOAD),
-        old=_member("value", members_type(*record.foreign_key), PAYLOAD, "before"),
+        old=_member("value", members_type(*links), PAYLOAD, "before"),
         new=_member("value", members_type(*record.row.names), PAYLOAD, "after"),
     )
     parsed = extend(
         parsed,
         code="CAST(images.op AS STRING)",
-        old_row=conform("old", StructType([record.row[name] for name in record.foreign_key])),
+        old_row=conform("old", StructType([record.row[name] for name in links])),
         new_row=conform("new", record.row),
     )
     # The operation codes of change capture: delete; create, snapshot read and update.
     op = f"""CASE WHEN code = 'd' THEN 'DELETE'
         WHEN code IN ('c', 'r', 'u') AND {fits("new", "new_row", record.row)}
-            AND {_all_present("new_row", record.foreign_key)} THEN 'UPSERT' END"""
+            AND {_all_present("new_row", links)} THEN 'UPSERT' END"""
     decoded = _finish(
         extend(extend(parsed, _op=op), _error="IF(_op IS NULL, 'bad_image', NULL)"),
         messages,
         **_change(record, "new_row"),
-        previous_parent_key=_pick("old_row", record.foreign_key),
+        previous_parent_key=_as_key("old_row", record.foreign_key),
         has_images=f"{_is_envelope('value')} AND (images.before IS NOT NULL OR images.after IS NOT NULL)",
     )
     return decoded.where("has_images AND key IS NOT NULL").drop("has_images")
@@ -189,7 +199,9 @@ def decode_documents(messages: DataFrame, document: DocumentType) -> DataFrame:
 def valid_changes(decoded: DataFrame, *extra: str) -> DataFrame:
     """The changes of the valid messages, followed by the `extra` columns."""
     parent_key = ["parent_key"] if "parent_key" in decoded.columns else []
-    return decoded.where("error IS NULL").selectExpr("seq", "sent_at AS changed_at", "key", "op", "row", *parent_key, *extra)
+    return decoded.where("error IS NULL").selectExpr(
+        "seq", "sent_at AS changed_at", "key", "op", "row", *parent_key, *extra
+    )
 
 
 def malformed(decoded: DataFrame) -> DataFrame:
@@ -216,10 +228,10 @@ _IS_TOMBSTONE = "(msg_value IS NULL OR (value_head IS NULL AND is_variant_null(v
 def _parse(messages: DataFrame, part: str) -> DataFrame:
     """Parse the key or value. `<part>_head` has its tag and payload, and is null unless it is an object."""
     # Spark's parser stops after the first value and ignores what follows. Parsing the text as the first
-    # element of an array and finding its hash as the second proves that it was exactly one value.
-    text, parsed = f"msg_{part}", f"{part}_json"
-    rows = extend(messages, **{parsed: f"try_parse_json(concat('[', {text}, ',', hash({text}), ']'))"})
-    rows = extend(rows, **{parsed: f"IF(try_variant_get({parsed}, '$[1]', 'INT') = hash({text}), {parsed}, NULL)"})
+    # element of an array and finding its checksum as the second proves that it was exactly one value.
+    parsed, checksum = f"{part}_json", f"crc32(CAST(msg_{part} AS BINARY))"
+    rows = extend(messages, **{parsed: f"try_parse_json(concat('[', msg_{part}, ',', {checksum}, ']'))"})
+    rows = extend(rows, **{parsed: f"IF(try_variant_get({parsed}, '$[1]', 'BIGINT') = {checksum}, {parsed}, NULL)"})
     return extend(rows, **{f"{part}_head": _member(part, members_type(TAG, PAYLOAD))})
 
 
@@ -257,7 +269,7 @@ def _read_key(messages: DataFrame, key: StructType) -> DataFrame:
     readable = f"{_all_present('key_row', key.names)} AND {_only_key_members('key_members', key)}"
     form = f"""CASE WHEN key_head IS NULL THEN 'other' WHEN key_head.{TAG} IS NOT NULL THEN 'tagged'
         WHEN key_head.{PAYLOAD} IS NOT NULL THEN 'envelope' ELSE 'bare' END"""
-    return _finish(parsed, messages, _key_form=form, _key=f"IF({readable}, {_pick('key_row', key.names)}, NULL)")
+    return _finish(parsed, messages, _key_form=form, _key=f"IF({readable}, {_own_key(key)}, NULL)")
 
 
 def _read_key_compat(messages: DataFrame, record: RecordType) -> DataFrame:
@@ -269,7 +281,7 @@ def _read_key_compat(messages: DataFrame, record: RecordType) -> DataFrame:
     converts = fits("key_members", "key_row", record.key)
     parsed = extend(parsed, body_fits=f"{converts} AND {_only_key_members('key_members', record.key)}")
     usable = f"body_fits AND ({_has_tag('key', record.key_tag)} OR NOT {no_payload})"
-    key = f"IF({usable}, {_pick('key_row', record.key.names)}, NULL)"
+    key = f"IF({usable}, {_own_key(record.key)}, NULL)"
     return _finish(parsed, messages, _key=key, _key_fits=f"body_fits OR {no_payload}")
 
 
@@ -290,19 +302,25 @@ def _read_row(parsed: DataFrame, name: str, members: str, schema: StructType) ->
 
 def _row_error(op: str, row: str, record: RecordType) -> str:
     empty = all_of(f"{row}.{quoted(name)} IS NULL" for name in record.row.names)
-    unlinked = " ".join(f"WHEN {row}.{quoted(name)} IS NULL THEN {literal(f'no_{name}')}" for name in record.foreign_key)
+    unlinked = " ".join(
+        f"WHEN {row}.{quoted(name)} IS NULL THEN {literal(f'no_{name}')}" for name in record.foreign_key.values()
+    )
     return f"""CASE WHEN {op} IS NULL THEN 'bad_field' WHEN {op} <> 'UPSERT' THEN NULL
         WHEN {empty} THEN 'no_fields' {unlinked} END"""
 
 
-def _all_present(row: str, names) -> str:
+def _all_present(row: str, names: Iterable[str]) -> str:
     return all_of(f"{row}.{quoted(name)} IS NOT NULL" for name in names)
 
 
-def _pick(row: str, names) -> str:
-    """One field as it is, or several as a struct."""
-    fields = {name: f"{row}.{quoted(name)}" for name in names}
-    return fields[names[0]] if len(fields) == 1 else struct_of(fields)
+def _as_key(row: str, sources: Mapping[str, str]) -> str:
+    """A key from the row fields that hold its parts: one as it is, several as a struct."""
+    parts = {name: f"{row}.{quoted(source)}" for name, source in sources.items()}
+    return struct_of(parts) if len(parts) > 1 else next(iter(parts.values()))
+
+
+def _own_key(key: StructType) -> str:
+    return _as_key("key_row", {name: name for name in key.names})
 
 
 def _zero_filled(row: str, schema: StructType) -> str:
@@ -315,7 +333,7 @@ def _change(record: RecordType | None, row: str) -> dict[str, str]:
     is_upsert = "_error IS NULL AND _op = 'UPSERT'"
     columns = {"key": "_key", "op": "IF(_error IS NULL, _op, NULL)", "row": f"IF({is_upsert}, {row}, NULL)"}
     if record and record.foreign_key:
-        columns["parent_key"] = f"IF({is_upsert}, {_pick(row, record.foreign_key)}, NULL)"
+        columns["parent_key"] = f"IF({is_upsert}, {_as_key(row, record.foreign_key)}, NULL)"
     return columns | {"error": "_error"}
 
 

@@ -21,7 +21,7 @@ def build_documents(
     Children are shuffled twice, by their own key and then by their parent's, and parents once.
     """
     collections = {"children": collect(members(route(children, compat=compat)))}
-    return assemble(latest(parents), collections, keep_childless=keep_childless)
+    return assemble(_last_changes(parents), collections, keep_childless=keep_childless)
 
 
 def live(documents: DataFrame) -> DataFrame:
@@ -65,11 +65,13 @@ def summarize(parents: DataFrame, children: DataFrame, /, **measures: str) -> Da
     order of children plays no role, so plain aggregations do all the work.
     """
     named = children.where("op = 'UPSERT'").select("parent_key")
-    narrow = children.selectExpr("key", "seq", "parent_key", *(f"{value} AS {name}" for name, value in measures.items()))
+    narrow = children.selectExpr(
+        "key", "seq", "parent_key", *(f"{value} AS {name}" for name, value in measures.items())
+    )
     current = latest(narrow).where("parent_key IS NOT NULL")
     sums = {name: f"coalesce(sum({name}), 0)" for name in measures}
     totals = aggregate(stack([current, named]), ["parent_key"], child_count="count(seq)", **sums)
-    return latest(parents).join(totals.withColumnRenamed("parent_key", "key"), "key")
+    return _last_changes(parents).join(totals.withColumnRenamed("parent_key", "key"), "key")
 
 
 def paginate(parents: DataFrame, children: DataFrame, page_size: int) -> DataFrame:
@@ -92,7 +94,7 @@ def paginate(parents: DataFrame, children: DataFrame, page_size: int) -> DataFra
         ["parent_key", "page"],
         children=ordered_list("row", "place", "row IS NOT NULL"),
     )
-    headers = live(latest(parents)).selectExpr("key AS parent_key", "row AS parent")
+    headers = live(_last_changes(parents)).selectExpr("key AS parent_key", "row AS parent")
     headers = headers.join(aggregate(placed, ["parent_key"], page_count=page_of("count(row)")), "parent_key")
     paged = lookup(pages, headers, "parent_key", hot=timeline.hot)
     return paged.selectExpr("parent_key AS key", "page", "page_count", "parent", "children")
@@ -100,7 +102,7 @@ def paginate(parents: DataFrame, children: DataFrame, page_size: int) -> DataFra
 
 def unnested(parents: DataFrame, children: DataFrame) -> DataFrame:
     """The content of all documents without their lists: members, and a `parent` row for each live parent."""
-    current = live(latest(parents)).selectExpr("key AS parent_key", "row AS parent")
+    current = live(_last_changes(parents)).selectExpr("key AS parent_key", "row AS parent")
     return stack([members(route(children)).drop("seq"), current])
 
 
@@ -110,7 +112,9 @@ def compare(old: DataFrame, new: DataFrame) -> DataFrame:
     Children are paired by key, and only counts are gathered per parent.
     """
     sides = {"old": old, "new": new}
-    both = stack(rows.selectExpr("parent_key", "key", f"struct(pos, row, parent) AS {side}") for side, rows in sides.items())
+    both = stack(
+        rows.selectExpr("parent_key", "key", f"struct(pos, row, parent) AS {side}") for side, rows in sides.items()
+    )
     pairs = aggregate(both, ["parent_key", "key"], **{side: f"any_value({side}, true)" for side in sides})
     pairs = materialize(
         pairs.selectExpr(
@@ -166,3 +170,7 @@ def affected_history(
         parents.join(touched, F.expr("key = parent_key"), "semi"),
         materialize(children.join(relatives, "key", "semi")),
     )
+
+
+def _last_changes(parents: DataFrame) -> DataFrame:
+    return latest(parents.select("key", "seq", "op", "row"))

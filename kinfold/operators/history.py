@@ -16,14 +16,20 @@ def validity_intervals(changes: DataFrame) -> DataFrame:
     timeline = Timeline.of(changes, "key", "seq")
     scanned = timeline.after(effective(changes, timeline), ending=nearest("struct(seq, changed_at)"))
     return scanned.where("op = 'UPSERT'").selectExpr(
-        "key", "seq AS from_seq", "ending.seq AS to_seq", "changed_at AS from_time", "ending.changed_at AS to_time", "row"
+        "key",
+        "seq AS from_seq",
+        "ending.seq AS to_seq",
+        "changed_at AS from_time",
+        "ending.changed_at AS to_time",
+        "row",
     )
 
 
 def stays(children: DataFrame) -> DataFrame:
     """One row per unbroken stay of a child in a parent, with its number of upserts and what ended it."""
     timeline = Timeline.of(children, "key", "seq")
-    routed = route(extend(children, cause="IF(op = 'UPSERT', 'MOVE', op)", row="parent_key"), timeline=timeline)
+    narrow = extend(children, row="parent_key", cause="IF(op = 'UPSERT', 'MOVE', op)")
+    routed = route(narrow, timeline=timeline)
     placed = timeline.within("parent_key").through(routed, from_seq=nearest("pos"))
     return aggregate(
         placed,
@@ -76,7 +82,9 @@ def daily_totals(parents: DataFrame, children: DataFrame, *, category: str, unit
     daily = aggregate(stack([moves, named, states]), ["key", "day"], state="any_value(state, true)", **sums)
 
     so_far = "OVER (PARTITION BY key ORDER BY day)"
-    daily = extend(daily, state=f"last(state, true) {so_far}", **{name: f"{value} {so_far}" for name, value in sums.items()})
+    daily = extend(
+        daily, state=f"last(state, true) {so_far}", **{name: f"{value} {so_far}" for name, value in sums.items()}
+    )
     document = "IF(state.op = 'UPSERT' AND child_count IS NOT NULL, struct(state.category, child_count, units), NULL)"
     shifts = aggregate(
         extend(_differences(extend(daily, value=document)), category="value.category"),
@@ -93,7 +101,9 @@ def daily_totals(parents: DataFrame, children: DataFrame, *, category: str, unit
     return (
         totals.where("document_count > 0")
         .withColumn("calendar", calendar)
-        .selectExpr("explode(filter(calendar, d -> d >= day AND (d < next_day) IS NOT FALSE)) AS day", "category", *measures)
+        .selectExpr(
+            "explode(filter(calendar, d -> d >= day AND (d < next_day) IS NOT FALSE)) AS day", "category", *measures
+        )
     )
 
 
@@ -104,7 +114,7 @@ def child_changes(documents: DataFrame, *, child_key: str, fields: list[str]) ->
     element counts, and children without a key are ignored.
     """
     sides = with_previous_row(extend(documents, row="row.children")).selectExpr(
-        "key", "seq", "inline(array(struct(false AS is_new, previous_row AS list), struct(true AS is_new, row AS list)))"
+        "key", "seq", "stack(2, false, previous_row, true, row) AS (is_new, list)"
     )
     values = struct_of({name: f"child.{quoted(name)}" for name in fields})
     elements = sides.selectExpr("key", "seq", "is_new", "posexplode(list) AS (place, child)").selectExpr(
@@ -134,5 +144,4 @@ def _end_of_day(changes: DataFrame, value: str) -> DataFrame:
 def _differences(daily: DataFrame) -> DataFrame:
     """Each day's `value` with sign 1, and the one that it replaces with sign -1."""
     paired = extend(daily, replaced="lag(value) OVER (PARTITION BY key ORDER BY day)")
-    signed = "inline(array(struct(1 AS sign, value), struct(-1 AS sign, replaced AS value)))"
-    return paired.selectExpr("day", signed).where("value IS NOT NULL")
+    return paired.selectExpr("day", "stack(2, 1, value, -1, replaced) AS (sign, value)").where("value IS NOT NULL")

@@ -21,8 +21,12 @@ def daily_outcomes(messages: DataFrame, record: RecordType) -> DataFrame:
             extend(messages.where("msg_key IS NULL"), outcome="'keyless'"),
         ]
     )
-    sized = outcomes.selectExpr("seq", f"{utc_date('sent_at')} AS sent_date", "outcome", "octet_length(msg_value) AS size")
-    return aggregate(sized.distinct(), ["sent_date", "outcome"], messages="count(*)", value_bytes="coalesce(sum(size), 0)")
+    sized = outcomes.selectExpr(
+        "seq", f"{utc_date('sent_at')} AS sent_date", "outcome", "octet_length(msg_value) AS size"
+    )
+    return aggregate(
+        sized.distinct(), ["sent_date", "outcome"], messages="count(*)", value_bytes="coalesce(sum(size), 0)"
+    )
 
 
 def field_usage(messages: DataFrame, record: RecordType) -> DataFrame:
@@ -96,7 +100,7 @@ def ghosts(children: DataFrame) -> DataFrame:
     """The copies of children that only the legacy rules leave in documents, with the `cause` of each."""
     timeline = Timeline.of(children, "key", "seq")
     copies = members(route(children, compat=True, timeline=timeline)).where("row IS NOT NULL").drop("pos")
-    truth = latest_children(extend(children, row="NULL")).selectExpr("key", "op", "parent_key AS last_parent")
+    truth = latest_children(children.drop("row", "changed_at")).selectExpr("key", "op", "parent_key AS last_parent")
     compared = lookup(copies, truth, "key", hot=timeline.hot).where("op <> 'UPSERT' OR last_parent <> parent_key")
     return compared.selectExpr(
         "parent_key", "key", "IF(last_parent = parent_key, 'tombstoned', 'moved') AS cause", "seq", "row"

@@ -19,19 +19,30 @@ def trace(children: DataFrame, timeline: Timeline) -> DataFrame:
 def route(children: DataFrame, *, compat: bool = False, timeline: Timeline | None = None) -> DataFrame:
     """Child changes as routed rows: a put for the parent that an upsert names, a removal for the one left.
 
-    Under the legacy rules (`compat`) a tombstone does nothing and a move leaves a copy behind.
+    Under the legacy rules (`compat`) a tombstone does nothing and a move leaves a copy behind. Columns beyond
+    those of a change pass through.
     """
     timeline = timeline or Timeline.of(children, "key", "seq")
+    traced = trace(children.where("op <> 'TOMBSTONE'") if compat else children, timeline)
+    removes = "op = 'DELETE'" if compat else "NOT (parent_key <=> previous_parent)"
+    sides = extend(traced, puts="explode(array(true, false))")
+    routed = extend(
+        sides.where(f"IF(puts, op = 'UPSERT', previous_parent IS NOT NULL AND {removes})"),
+        parent_key="IF(puts, parent_key, previous_parent)",
+        row="IF(puts, row, NULL)",
+        pos="seq",
+    )
     if compat:
-        traced = trace(children.where("op <> 'TOMBSTONE'"), timeline)
-        routed = _fan_out(traced, removes="op = 'DELETE'")
-        routed = timeline.within("parent_key").before(routed, was_there=nearest("puts"))
+        routed = recount_steps(routed, timeline)
     else:
-        routed = _fan_out(trace(children, timeline), removes="NOT (parent_key <=> previous_parent)")
-        routed = extend(routed, was_there="previous_op = 'UPSERT' AND previous_parent = parent_key")
-    step = "CAST(puts AS INT) - CAST(was_there <=> true AS INT)"
-    others = [column for column in children.columns if column != "op"]
-    return routed.selectExpr(*others, f"{step} AS step", f"IF({step} = 1, seq, NULL) AS pos")
+        routed = _with_steps(routed, was_there="previous_op = 'UPSERT' AND previous_parent = parent_key")
+    return routed.drop("op", "puts", "previous_op", "previous_parent")
+
+
+def recount_steps(routed: DataFrame, timeline: Timeline) -> DataFrame:
+    """Derive `step` and `pos` from each child's earlier routed rows for the same parent, for copies in several."""
+    scanned = timeline.within("parent_key").before(routed, was_there=nearest("row IS NOT NULL"))
+    return _with_steps(scanned, was_there="was_there").drop("was_there")
 
 
 def members(routed: DataFrame) -> DataFrame:
@@ -49,7 +60,6 @@ def table_members(children: DataFrame) -> DataFrame:
     return children.selectExpr("parent_key", "key", "seq", "key AS pos", "row")
 
 
-def _fan_out(traced: DataFrame, removes: str) -> DataFrame:
-    sides = traced.selectExpr("*", "explode(array(true, false)) AS puts")
-    kept = sides.where(f"IF(puts, op = 'UPSERT', previous_parent IS NOT NULL AND {removes})")
-    return extend(kept, parent_key="IF(puts, parent_key, previous_parent)", row="IF(puts, row, NULL)")
+def _with_steps(routed: DataFrame, was_there: str) -> DataFrame:
+    step = f"CAST(row IS NOT NULL AS INT) - CAST(({was_there}) IS TRUE AS INT)"
+    return extend(routed, step=step, pos=f"IF({step} = 1, pos, NULL)")

@@ -20,7 +20,9 @@ def distinct_growth(rows: DataFrame, day: str, columns: Mapping[str, str]) -> Da
 
     The running union is over one row per calendar day.
     """
-    daily = aggregate(rows, [day], **{name: f"hll_sketch_agg({value}, {REGISTER_BITS})" for name, value in columns.items()})
+    daily = aggregate(
+        rows, [day], **{name: f"hll_sketch_agg({value}, {REGISTER_BITS})" for name, value in columns.items()}
+    )
     return daily.selectExpr(
         day,
         *(f"hll_sketch_estimate({name}) AS {name}_active" for name in columns),
@@ -55,7 +57,9 @@ def heavy_hitters(rows: DataFrame, columns: Mapping[str, str], share: float) ->
         n="count(*)",
         **{f"_{name}": f"approx_top_k_accumulate({value}, {tracked})" for name, value in columns.items()},
     )
-    merged = aggregate(partial, [], n="sum(n)", **{f"_{name}": f"approx_top_k_combine(_{name}, {tracked})" for name in columns})
+    # Grouping by a constant gives no row for an empty input, on which combining would fail.
+    combined = {f"_{name}": f"approx_top_k_combine(_{name}, {tracked})" for name in columns}
+    merged = aggregate(extend(partial, _group="0"), ["_group"], n="sum(n)", **combined)
     lists = ", ".join(f"{literal(name)}, approx_top_k_estimate(_{name}, {reported})" for name in columns)
-    items = merged.where("n > 0").selectExpr("n", f"explode(map({lists})) AS (name, items)")
+    items = merged.selectExpr("n", f"explode(map({lists})) AS (name, items)")
     return items.selectExpr("n", "name", "inline(items)").where(f"count >= {0.75 * share}D * n").drop("n")

@@ -14,7 +14,9 @@ from kinfold.operators.skew import lookup
 
 def flatten(store: DataFrame) -> DataFrame:
     """One row per child of each live document, with `pos` from 1. A document without any has `pos` 0."""
-    elements = store.where("parent IS NOT NULL").selectExpr("key", "parent", "posexplode_outer(children) AS (pos, child)")
+    elements = store.where("parent IS NOT NULL").selectExpr(
+        "key", "parent", "posexplode_outer(children) AS (pos, child)"
+    )
     return extend(elements, pos="coalesce(pos + 1, 0)")
 
 
@@ -48,7 +50,9 @@ def merge(store: DataFrame, parents: DataFrame, children: DataFrame, *, child_ke
     )
 
     stored = extend(store, listed="listed IS NOT FALSE" if "listed" in store.columns else "true")
-    joined = stored.join(patches.withColumnRenamed("parent_key", "key").join(latest(parents), "key", "full"), "key", "full")
+    joined = stored.join(
+        patches.withColumnRenamed("parent_key", "key").join(latest(parents), "key", "full"), "key", "full"
+    )
     # A null `pos` ranks stored children, by their place, before all that enter.
     untouched = """transform(
         array_except(transform(children, (child, place) -> place), coalesce(edited, array())),

@@ -13,7 +13,7 @@ from kinfold.plans.shop import LINE_FEED, TOPICS, Shop
 def costliest_documents(spark: SparkSession, data_dir: str, *, top: int = 100) -> DataFrame:
     """The orders that cost most to publish, because every change sends the whole document again."""
     costs = aggregate(
-        Changelog.of(*Shop(spark, data_dir).feeds()).versions(),
+        Changelog.of(*Shop(spark, data_dir).feeds(["id"], ["id"])).versions(),
         ["key"],
         versions="count(*)",
         lines_sent="coalesce(sum(child_count), 0)",

@@ -4,8 +4,8 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kinfold.functions.sql import MICROS_PER_SECOND
 from kinfold.jobs.publish import current_documents
+from kinfold.operators.changelog import Flush
 from kinfold.operators.changes import midpoint
 from kinfold.operators.decode import valid_changes
 from kinfold.operators.documents import build_documents
@@ -35,16 +35,10 @@ from kinfold.streaming.maintain import maintain
 from kinfold.streaming.monitors import count_hourly, total_by_category, track_waiting
 from kinfold.streaming.pages import StateOptions
 
-# Pending versions of an order are sent after one second, or once their changes weigh 10 KiB.
-FLUSH = (MICROS_PER_SECOND, 10 * 1024)
-
 
 def maintain_order_documents(spark: SparkSession, data_dir: str, *, compat: bool = False) -> DataFrame:
     """Run the main job on both raw topics, and return the documents that a consumer of its log ends up with."""
-    output = fresh_folder(spark, "maintain")
-    log = ResultLog(output / "documents")
-    maintain(*Shop(spark, data_dir).topics(), ORDER_DOCUMENT, log, output / "progress", compat=compat).run_available()
-    return order_documents(current_documents(log, ORDER_DOCUMENT))
+    return order_documents(current_documents(_run_main_job(spark, data_dir, compat=compat), ORDER_DOCUMENT))
 
 
 def maintain_order_documents_compat(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,11 +57,18 @@ def rebuild_by_replay(spark: SparkSession, data_dir: str, *, runs: int = 2) -> D
 
 
 def stream_timed_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish versions coalesced by time and volume. `versions` counts those that each record stands for."""
-    output = fresh_folder(spark, "timed")
-    log = ResultLog(output / "documents")
-    maintain(*Shop(spark, data_dir).topics(), ORDER_DOCUMENT, log, output / "progress", flush=FLUSH).run_available()
-    return order_documents(restore_documents(log.read(), ORDER_DOCUMENT), SOURCE, "seq", "versions")
+    """Publish each order's versions coalesced until a second has passed or 10 KiB of changes are pending.
+
+    Returns the whole log. `versions` counts those that a record stands for.
+    """
+    records = _run_main_job(spark, data_dir, flush=Flush()).read()
+    return order_documents(restore_documents(records, ORDER_DOCUMENT), SOURCE, "seq", "versions")
+
+
+def stream_document_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish continuously one version per causing message, for consumers that must see every step."""
+    records = _run_main_job(spark, data_dir, every_version=True).read()
+    return order_documents(restore_documents(records, ORDER_DOCUMENT), SOURCE, "seq")
 
 
 def backfill_then_stream(spark: SparkSession, data_dir: str, *, cut: int | None = None) -> DataFrame:
@@ -108,7 +109,7 @@ def stream_line_collections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain each order's list of lines continuously, and return the last one sent for each."""
     job, output = _new_job(spark, "collect")
     table = KeyedTable(output, ["key"])
-    DocumentStream(job, None, Shop(spark, data_dir).stream(LINE_FEED)).send_collections(table.merge)
+    DocumentStream.without_parents(job, Shop(spark, data_dir).stream(LINE_FEED)).send_collections(table.merge)
     job.run_available()
     return table.read().selectExpr("key AS order_id", "children")
 
@@ -157,7 +158,8 @@ def stream_status_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep live counts of documents, lines and units per order status, and return the last ones published."""
     job, output = _new_job(spark, "totals")
     log = BatchLog(output)
-    total_by_category(job, *Shop(spark, data_dir).streams(), log, category="row.orderstatus", units="row.quantity")
+    streams = Shop(spark, data_dir).streams(["orderstatus"], ["quantity"])
+    total_by_category(job, *streams, log, category="row.orderstatus", units="row.quantity")
     job.run_available()
     return log.read(batches=[log.last_batch()]).toDF("orderstatus", "document_count", "line_count", "units")
 
@@ -185,6 +187,13 @@ def stream_waiting_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _run_main_job(spark: SparkSession, data_dir: str, **options) -> ResultLog:
+    output = fresh_folder(spark, "maintain")
+    log = ResultLog(output / "documents")
+    maintain(*Shop(spark, data_dir).topics(), ORDER_DOCUMENT, log, output / "progress", **options).run_available()
+    return log
+
+
 def _new_job(spark: SparkSession, label: str) -> tuple[StreamJob, Folder]:
     folder = fresh_folder(spark, label)
     return StreamJob(folder / "progress"), folder / "output"

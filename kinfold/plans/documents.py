@@ -36,7 +36,7 @@ def nested_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deleted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders whose document is published as null, and how many lines would return with each."""
-    deleted = summarize(*Shop(spark, data_dir).feeds()).where("op <> 'UPSERT'")
+    deleted = summarize(*Shop(spark, data_dir).feeds(["id"], ["id"])).where("op <> 'UPSERT'")
     return deleted.selectExpr("key AS order_id", "op", "seq", "child_count AS kept_lines")
 
 
@@ -77,7 +77,8 @@ def event_time_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of lines, the units and the amount of each current document."""
-    totals = summarize(*Shop(spark, data_dir).feeds(), units="row.quantity", amount="row.price * row.quantity")
+    feeds = Shop(spark, data_dir).feeds(["orderstatus"], ["price", "quantity"])
+    totals = summarize(*feeds, units="row.quantity", amount="row.price * row.quantity")
     return live(totals).selectExpr("key AS order_id", "row.orderstatus", "child_count AS line_count", "units", "amount")
 
 

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kinfold.operators.components import linked_parents
-from kinfold.operators.frames import extend
 from kinfold.operators.history import daily_totals, stays, validity_intervals, with_images, with_parent_state
-from kinfold.plans.shop import LINE_FEED, LINE_FIELDS, ORDER_FEED, ORDER_FIELDS, Shop
+from kinfold.plans.shop import LINE_FEED, ORDER_FEED, ORDER_FIELDS, Shop
 from kinfold.sources.storage import fresh_folder
 from kinfold.sources.tables import write_table
 
@@ -26,28 +25,29 @@ def line_membership_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line change with its before and after images and the names of the fields that it changed."""
-    image = f"IF(row IS NULL, NULL, struct(row.order_id, {', '.join(LINE_FIELDS)}))"
-    return with_images(extend(Shop(spark, data_dir).changes(LINE_FEED), row=image)).selectExpr(
+    lines = Shop(spark, data_dir).changes(LINE_FEED.only("order_id", "product", "price", "quantity"))
+    return with_images(lines).selectExpr(
         "seq", "key AS line_id", "op", "previous_row AS before_row", "row AS after_row", "changed_fields"
     )
 
 
 def lines_with_order_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line change with the state that its order had then, to find edits to shipped or deleted orders."""
-    orders, lines = Shop(spark, data_dir).feeds()
-    return with_parent_state(extend(orders, row="row.orderstatus"), lines).selectExpr(
+    state = "CASE WHEN parent IS NULL THEN 'absent' WHEN parent.op = 'UPSERT' THEN 'live' ELSE 'deleted' END"
+    return with_parent_state(*Shop(spark, data_dir).feeds(["orderstatus"])).selectExpr(
         "seq",
         "key AS line_id",
         "parent_key AS order_id",
         "parent.seq AS order_seq",
-        "CASE WHEN parent IS NULL THEN 'absent' WHEN parent.op = 'UPSERT' THEN 'live' ELSE 'deleted' END AS order_state",
-        "parent.row AS orderstatus",
+        f"{state} AS order_state",
+        "parent.row.orderstatus",
     )
 
 
 def daily_order_book(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents, lines and units per order status at the end of every day."""
-    totals = daily_totals(*Shop(spark, data_dir).feeds(), category="row.orderstatus", units="row.quantity")
+    feeds = Shop(spark, data_dir).feeds(["orderstatus"], ["quantity"])
+    totals = daily_totals(*feeds, category="row.orderstatus", units="row.quantity")
     return totals.selectExpr(
         "day AS book_date", "category AS orderstatus", "document_count", "child_count AS line_count", "units"
     )

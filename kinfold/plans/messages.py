@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kinfold.jobs.ingest import compact_topic, decoder, split_topic, write_quarantine
 from kinfold.operators.changes import as_table
-from kinfold.operators.decode import decode_envelopes, decode_images, decode_keys, decode_mixed_compat
+from kinfold.operators.decode import decode_envelopes, decode_images, decode_keys, decode_mixed_compat, decode_plain
 from kinfold.operators.encode import encode_changes
 from kinfold.operators.frames import stack_labelled
 from kinfold.plans.shop import LINE, LINE_FIELDS, ORDER, ORDER_FEED, TOPICS, Shop
@@ -31,6 +31,12 @@ def decode_line_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return _once(Shop(spark, data_dir).topic_changes("line_topic"), "key AS line_id", "op", "row.*")
 
 
+def decode_plain_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order topic as a reader of tagged rows sees it, with the reason for each message that it cannot take."""
+    decoded = decode_plain(Shop(spark, data_dir).topic("order_topic").read(), ORDER)
+    return _once(decoded, "key AS order_id", OP_OR_ERROR, "error AS reason", "row.*")
+
+
 def decode_envelope_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order topic as an envelope-only reader sees it, with the deletes that merely lack a payload marked."""
     decoded = decode_envelopes(Shop(spark, data_dir).topic("order_topic").read(), ORDER)

@@ -37,10 +37,9 @@ def coalesced_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_version_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number, cause and size of every published version, without the documents themselves."""
-    return (
-        Changelog.of(*Shop(spark, data_dir).feeds())
-        .numbered()
-        .selectExpr("key AS order_id", "version", SOURCE, "seq", "op <> 'UPSERT' AS deleted", "child_count AS line_count")
+    versions = Changelog.of(*Shop(spark, data_dir).feeds(["id"], ["id"])).numbered()
+    return versions.selectExpr(
+        "key AS order_id", "version", SOURCE, "seq", "op <> 'UPSERT' AS deleted", "child_count AS line_count"
     )
 
 
@@ -67,15 +66,21 @@ def read_document_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_topic_line_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line-level changes derived from successive whole documents, for a consumer that has only their log."""
-    changes = child_changes(_received_documents(spark, data_dir), child_key="id", fields=["product", "price", "quantity"])
+    changes = child_changes(
+        _received_documents(spark, data_dir), child_key="id", fields=["product", "price", "quantity"]
+    )
     return changes.selectExpr("seq", "key AS line_id", "parent_key AS order_id", "change_type", *LINE_FIELDS)
 
 
 def _topic_changelog(spark: SparkSession, data_dir: str) -> Changelog:
-    return Changelog.of(*read_changes(*Shop(spark, data_dir).topics(), ORDER_DOCUMENT, fresh_folder(spark, "quarantine")))
+    return Changelog.of(
+        *read_changes(*Shop(spark, data_dir).topics(), ORDER_DOCUMENT, fresh_folder(spark, "quarantine"))
+    )
 
 
 def _received_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = Shop(spark, data_dir).topic("document_topic")
-    (decoded,) = set_aside({topic.name: decode_documents(topic.read(), ORDER_DOCUMENT)}, fresh_folder(spark, "quarantine"))
+    (decoded,) = set_aside(
+        {topic.name: decode_documents(topic.read(), ORDER_DOCUMENT)}, fresh_folder(spark, "quarantine")
+    )
     return valid_changes(decoded)

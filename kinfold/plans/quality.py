@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kinfold.operators import quality
 from kinfold.operators.frames import stack_labelled
 from kinfold.operators.skew import lookup
-from kinfold.plans.shop import FEEDS, LINE_FEED, LINE_FIELDS, TOPICS, Feed, Shop
+from kinfold.plans.shop import FEED_OP, FEEDS, LINE_FEED, LINE_FIELDS, TOPICS, Feed, Shop
 from kinfold.sources.storage import fresh_folder
 from kinfold.sources.tables import concurrently, write_table
 
@@ -35,7 +35,9 @@ def stale_after_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and lines whose newest messages were malformed, so that their documents may be stale."""
     shop = Shop(spark, data_dir)
     found = concurrently(quality.stale_keys, [shop.decoded(name) for name in TOPICS])
-    return stack_labelled("topic", dict(zip(TOPICS, found))).withColumnsRenamed({"key": "key_id", "document_key": "order_id"})
+    return stack_labelled("topic", dict(zip(TOPICS, found))).withColumnsRenamed(
+        {"key": "key_id", "document_key": "order_id"}
+    )
 
 
 def orphan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +67,7 @@ def purge_deleted_orders(spark: SparkSession, data_dir: str) -> DataFrame:
         rows = feed.valid_rows(shop.table(feed))
         kept = lookup(rows, keys.withColumnRenamed("key", feed.key), feed.key, "anti").dropDuplicates([feed.key, "seq"])
         copy = write_table(kept.select(*rows.columns), output / feed.name)
-        return copy.selectExpr("seq", f"{feed.key} AS id", f"{feed.OP} AS op")
+        return copy.selectExpr("seq", f"{feed.key} AS id", f"{FEED_OP} AS op")
 
     copies = concurrently(purge, quality.purgeable_keys(*shop.feeds()), FEEDS)
     return stack_labelled("feed", {feed.name: copy for feed, copy in zip(FEEDS, copies)})

@@ -1,5 +1,8 @@
 """The shop's record types and tables."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructType, TimestampType
 
@@ -32,33 +35,43 @@ LINE = RecordType(
     .add("quantity", IntegerType()),
     key_tag="shop.Id",
     key=KEY,
-    foreign_key=("order_id",),
+    foreign_key={"id": "order_id"},
 )
 ORDER_DOCUMENT = DocumentType(ORDER, LINE)
 TOPICS = {"order_topic": ORDER, "line_topic": LINE}
 
+FEED_OP = "coalesce(op, 'UPSERT')"
 ORDER_FIELDS = ("row.ordernumber", "row.orderdate", "row.orderstatus")
 LINE_FIELDS = ("row.product", "row.price", "row.quantity")
 
 
+@dataclass(frozen=True)
 class Feed:
-    """A table of changes captured as typed rows. Its key column stands for the record's `id`."""
+    """A table of changes captured as typed rows. Its `key` column stands for the record's `id`."""
+
+    name: str
+    key: str
+    record: RecordType
+    fields: tuple[str, ...] = ()
 
-    OP = "coalesce(op, 'UPSERT')"
+    @property
+    def schema(self) -> StructType:
+        head = StructType().add("seq", LongType()).add("changed_at", TimestampType()).add(self.key, LongType())
+        return StructType([*head.add("op", StringType()), *(field for field in self.record.row if field.name != "id")])
 
-    def __init__(self, name: str, key: str, record: RecordType):
-        self.name, self.key = name, key
-        self._fields = [field for field in record.row if field.name != "id"]
-        self._roles = {"key": key, "op": self.OP, "parent_key": next(iter(record.foreign_key), None)}
-        head = StructType().add("seq", LongType()).add("changed_at", TimestampType()).add(key, LongType())
-        self.schema = StructType([*head.add("op", StringType()), *self._fields])
+    def only(self, *fields: str) -> "Feed":
+        """The feed with just these fields in its rows, so that the others are neither read nor shuffled."""
+        return replace(self, fields=fields)
 
     def valid_rows(self, table: DataFrame) -> DataFrame:
-        return table.where(is_valid_change(**self._roles))
+        return table.where(is_valid_change(**self._roles()))
 
     def changes(self, table: DataFrame, *extra: str) -> DataFrame:
-        row = [f"{self.key} AS id", *(field.name for field in self._fields)]
-        return as_changes(table, seq="seq", changed_at="changed_at", row=row, extra=extra, **self._roles)
+        row = [f"{self.key} AS id" if name == "id" else name for name in self.fields or self.record.row.names]
+        return as_changes(table, seq="seq", changed_at="changed_at", row=row, extra=extra, **self._roles())
+
+    def _roles(self) -> dict:
+        return {"key": self.key, "op": FEED_OP, "parent_key": self.record.foreign_key.get("id")}
 
 
 ORDER_FEED = Feed("order_changes", "order_id", ORDER)
@@ -94,16 +107,16 @@ class Shop:
     def changes(self, feed: Feed) -> DataFrame:
         return feed.changes(self.table(feed))
 
-    def feeds(self) -> list[DataFrame]:
-        """The valid order changes and the valid line changes."""
-        return [self.changes(feed) for feed in FEEDS]
+    def feeds(self, orders: Sequence[str] = (), lines: Sequence[str] = ()) -> list[DataFrame]:
+        """The valid order changes and the valid line changes, with all fields or only the named ones."""
+        return [self.changes(ORDER_FEED.only(*orders)), self.changes(LINE_FEED.only(*lines))]
 
     def stream(self, feed: Feed) -> DataFrame:
         return feed.changes(stream_table(self.path(feed.name), feed.schema))
 
-    def streams(self) -> list[DataFrame]:
+    def streams(self, orders: Sequence[str] = (), lines: Sequence[str] = ()) -> list[DataFrame]:
         """Like `feeds`, as streams."""
-        return [self.stream(feed) for feed in FEEDS]
+        return [self.stream(ORDER_FEED.only(*orders)), self.stream(LINE_FEED.only(*lines))]
 
     def store(self) -> DataFrame:
         """The stored documents."""

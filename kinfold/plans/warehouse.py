@@ -32,7 +32,9 @@ def customer_event_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def composite_key_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order, keyed by its number as text, with its lines, which have a key of two columns."""
-    orders = as_changes(_table(spark, data_dir, "orders"), key="'O-' || o_orderkey", row=["o_orderdate", "o_orderstatus"])
+    orders = as_changes(
+        _table(spark, data_dir, "orders"), key="'O-' || o_orderkey", row=["o_orderdate", "o_orderstatus"]
+    )
     lines = as_changes(
         _table(spark, data_dir, "lineitem").where("l_linenumber IS NOT NULL"),
         key="struct(l_orderkey, l_linenumber)",
@@ -57,7 +59,9 @@ def two_collection_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         "order_list": _orders_by_customer(spark, data_dir, ["o_orderkey", "o_orderstatus", "o_totalprice"]),
         "event_list": collect(table_members(events)),
     }
-    return assemble(_customers(spark, data_dir), collections).selectExpr("key AS c_custkey", "parent.c_name", *collections)
+    return assemble(_customers(spark, data_dir), collections).selectExpr(
+        "key AS c_custkey", "parent.c_name", *collections
+    )
 
 
 def three_level_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +72,9 @@ def three_level_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         ["l_orderkey", "l_linenumber"],
         "struct(l_shipdate, l_partkey, l_quantity)",
     )
-    lines = as_changes(lines, key="l_linenumber", parent_key="l_orderkey", row=["l_linenumber", "l_partkey", "l_quantity"])
+    lines = as_changes(
+        lines, key="l_linenumber", parent_key="l_orderkey", row=["l_linenumber", "l_partkey", "l_quantity"]
+    )
     orders = as_changes(_table(spark, data_dir, "orders"), key="o_orderkey", row=["o_custkey", "o_orderstatus"])
     order_documents = as_changes(
         assemble(orders, {"line_list": collect(table_members(lines))}),

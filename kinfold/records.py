@@ -1,6 +1,7 @@
 """Descriptions of the records that a job reads and the documents that it publishes."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql.types import StructType
 
@@ -14,18 +15,18 @@ EVENT_TYPE = "eventType"
 class RecordType:
     """How the records of one table look on the wire.
 
-    A key with one field decodes to that field's value, a longer one to a struct. `foreign_key` names
-    the row fields that hold the parent's key, in the order of that key's fields; parents have none.
+    A key with one field decodes to that field's value, a longer one to a struct. A child's `foreign_key`
+    maps each field of its parent's key to the row field that holds it.
     """
 
     tag: str
     row: StructType
     key_tag: str
     key: StructType
-    foreign_key: tuple[str, ...] = ()
+    foreign_key: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self):
-        unknown = [name for name in self.foreign_key if name not in self.row.names]
+        unknown = [name for name in self.foreign_key.values() if name not in self.row.names]
         if unknown:
             raise ValueError(f"the foreign key of {self.tag} names fields that its rows lack: {unknown}")
 
@@ -38,8 +39,8 @@ class DocumentType:
     child: RecordType
 
     def __post_init__(self):
-        referring = [self.child.row[name].dataType for name in self.child.foreign_key]
-        if referring != [field.dataType for field in self.parent.key]:
+        referring = [(name, self.child.row[source].dataType) for name, source in self.child.foreign_key.items()]
+        if referring != [(part.name, part.dataType) for part in self.parent.key]:
             raise ValueError(f"the foreign key of {self.child.tag} does not match the key of {self.parent.tag}")
 
     @classmethod
@@ -48,6 +49,6 @@ class DocumentType:
 
         def record(part: dict) -> RecordType:
             row, key = StructType.fromDDL(part["row"]), StructType.fromDDL(part["key"])
-            return RecordType(part["tag"], row, part["key_tag"], key, tuple(part.get("foreign_key", ())))
+            return RecordType(part["tag"], row, part["key_tag"], key, part.get("foreign_key", {}))
 
         return cls(record(description["parent"]), record(description["child"]))

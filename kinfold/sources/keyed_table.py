@@ -31,9 +31,9 @@ class KeyedTable:
         if batch % self._compact_every == self._compact_every - 1 and self._updates_outweigh_snapshot():
             self.compact()
 
-    def read(self) -> DataFrame:
-        """The table after the last committed batch."""
-        return self._winners().where(self._live).drop("_batch")
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The table after the last committed batch; with `only`, a frame of key columns, its matching rows."""
+        return self._winners(only).where(self._live).drop("_batch")
 
     def compact(self) -> None:
         """Write the winners as a snapshot. Reads then need nothing older, which retention may remove."""
@@ -46,12 +46,13 @@ class KeyedTable:
         snapshot = self._snapshots.batches()[-1:]
         return snapshot, [batch for batch in self._updates.batches() if not snapshot or batch > snapshot[0]]
 
-    def _winners(self) -> DataFrame:
+    def _winners(self, only: DataFrame | None = None) -> DataFrame:
         snapshot, updates = self._parts()
         if not snapshot and not updates:
             raise FileNotFoundError(f"no batch has been merged into {self._updates.folder.path}")
         parts = [(self._snapshots, snapshot), (self._updates, updates)]
         rows = stack(log.read(batches=batches) for log, batches in parts if batches)
+        rows = rows if only is None else rows.join(only, only.columns, "semi")
         return rows if len(snapshot) + len(updates) == 1 else latest(rows, self._keys, self._order)
 
     def _updates_outweigh_snapshot(self) -> bool:

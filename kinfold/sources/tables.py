@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 
 from kinfold.sources.storage import Folder, fresh_folder
 
+MAX_FAN_OUT = 8
+
 
 def read_table(folder: Folder, schema: StructType | str) -> DataFrame:
     """Read a Parquet file or folder."""
@@ -53,6 +55,7 @@ def concurrently(action: Callable, frames: Collection[DataFrame], *arguments: It
 
 
 def spread(rows: DataFrame, *columns: str) -> DataFrame:
-    """Share an input with fewer splits than cores among all cores. Larger inputs are not shuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *columns) if rows.rdd.getNumPartitions() < cores else rows
+    """Share an input that would leave at least half of the cores idle among more. Larger inputs are not shuffled."""
+    splits = rows.rdd.getNumPartitions()
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, MAX_FAN_OUT * splits)
+    return rows.repartition(tasks, *columns) if tasks >= 2 * splits > 0 else rows

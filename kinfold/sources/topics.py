@@ -86,7 +86,7 @@ class BrokerTopic:
     FORMAT = "kafka"
     MAX_PARTITIONS = 1 << 16
 
-    def __init__(self, spark: SparkSession, servers: str, name: str, *, seq_header: str | None = None, **options):
+    def __init__(self, spark: SparkSession, servers: str, name: str, seq_header: str | None = None, **options):
         self.name = name
         self._spark, self._seq_header = spark, seq_header
         connection = {"kafka.bootstrap.servers": servers, **options}
@@ -115,7 +115,10 @@ class BrokerTopic:
             missing = literal(f"a message of {self.name} lacks the header {self._seq_header}")
             seq = f"coalesce(CAST(CAST({header} AS STRING) AS BIGINT), raise_error({missing}))"
         return records.selectExpr(
-            f"{seq} AS seq", "timestamp AS sent_at", "CAST(key AS STRING) AS msg_key", "CAST(value AS STRING) AS msg_value"
+            f"{seq} AS seq",
+            "timestamp AS sent_at",
+            "CAST(key AS STRING) AS msg_key",
+            "CAST(value AS STRING) AS msg_value",
         )
 
     def records(self, published: DataFrame) -> DataFrame:

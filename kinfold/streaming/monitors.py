@@ -13,10 +13,10 @@ from kinfold.operators.skew import lookup
 from kinfold.sources.batch_log import BatchLog
 from kinfold.sources.keyed_table import KeyedTable
 from kinfold.sources.storage import Folder
-from kinfold.streaming.documents import BEFORE_ALL
 from kinfold.streaming.job import StreamJob, cached
 from kinfold.streaming.pages import StateOptions, fold_pages, paged
-from kinfold.streaming.pair import Pair
+from kinfold.streaming.pair import paired, unpaired
+from kinfold.streaming.patches import BEFORE_ALL
 from kinfold.streaming.recall import PAGE_BITS, continued, with_recalled
 
 MEASURES = ("document_count", "child_count", "units")
@@ -29,7 +29,9 @@ def count_hourly(job: StreamJob, feeds: Mapping[str, DataFrame], folder: Folder)
     read as microseconds, and not on source time, so it drops nothing but copies.
     """
     position = "timestamp_micros(greatest(seq, 1000))"
-    marked = {name: extend(feed, position=position).withWatermark("position", "1 second") for name, feed in feeds.items()}
+    marked = {
+        name: extend(feed, position=position).withWatermark("position", "1 second") for name, feed in feeds.items()
+    }
     narrow = {name: feed.select("seq", "position", "changed_at", "op") for name, feed in marked.items()}
     once = stack_labelled("feed", narrow).dropDuplicates(["feed", "seq", "position"])
     counts = aggregate(
@@ -50,7 +52,9 @@ def track_waiting(job: StreamJob, parents: DataFrame, children: DataFrame, folde
     The state has one small row per parent and per pair of parent and child, so no parent's children meet in one
     entry. Each batch recounts the parents that it touched.
     """
-    upserts = stack([children, parents.selectExpr("key AS parent_key", "seq", "changed_at", "op")]).where("op = 'UPSERT'")
+    upserts = stack([children, parents.selectExpr("key AS parent_key", "seq", "changed_at", "op")]).where(
+        "op = 'UPSERT'"
+    )
     first_upserts = aggregate(upserts, ["parent_key", "key"], seq="min(seq)", changed_at="min_by(changed_at, seq)")
     firsts = KeyedTable(job.folder / "first-upserts", ["parent_key", "key"])
     waiting = KeyedTable(folder, ["parent_key"], live="waiting_children > 0")
@@ -58,7 +62,7 @@ def track_waiting(job: StreamJob, parents: DataFrame, children: DataFrame, folde
     def recount(batch: DataFrame, number: int) -> None:
         with cached(batch):
             firsts.merge(batch, number)
-            with cached(firsts.read().join(batch.select("parent_key").distinct(), "parent_key", "semi")) as touched:
+            with cached(firsts.read(only=batch.select("parent_key").distinct())) as touched:
                 waiting.merge(_waits(touched), number)
 
     job.add("wait", first_upserts, recount, mode="update")
@@ -76,11 +80,11 @@ def total_by_category(
     options = StateOptions()
     share = f"IF(op = 'UPSERT', struct(parent_key, coalesce(CAST({units} AS BIGINT), 0) AS units), NULL)"
     parents = parents.selectExpr("key", "seq", "op", f"{category} AS category")
-    pair, shifts = Pair(parents, with_recalled(extend(children, row=share), "row", options)), job.log("shifts")
+    children, shifts = with_recalled(extend(children, row=share), "row", options), job.log("shifts")
 
     def sum_per_parent(batch: DataFrame, number: int) -> None:
         with cached(batch):
-            shifts.append(_shifts(*pair.split(batch)), number)
+            shifts.append(_shifts(*unpaired(batch)), number)
 
     def add_up(batch: DataFrame, number: int) -> None:
         earlier = [totals.read(batches=[number - 1])] if number else []
@@ -92,7 +96,7 @@ def total_by_category(
     )
     output = "category STRING, " + ", ".join(f"{name} BIGINT" for name in MEASURES)
     differences = fold_pages(paged(shifts.stream(layout.schema), PAGE_BITS, options), _recount, output, options)
-    job.add("shift", pair.stream, sum_per_parent)
+    job.add("shift", paired(parents, children), sum_per_parent)
     job.add("total", extend(differences, category=unpack("category", parents.schema["category"].dataType)), add_up)
 
 
@@ -110,7 +114,7 @@ def _waits(firsts: DataFrame) -> DataFrame:
 def _shifts(parents: DataFrame, children: DataFrame) -> DataFrame:
     """Per touched parent, its last change in the batch and what the batch adds to its children and units."""
     replaced = with_previous_row(*continued(children)).where("NOT recalled")
-    signed = replaced.selectExpr("inline(array(struct(1L AS sign, row), struct(-1L AS sign, previous_row AS row)))")
+    signed = replaced.selectExpr("stack(2, 1L, row, -1L, previous_row) AS (sign, row)")
     steps = signed.where("row IS NOT NULL").selectExpr("row.parent_key AS key", "sign", "sign * row.units AS units")
     states = extend(parents, category=f"IF(op = 'UPSERT', {pack('category')}, NULL)")
     return aggregate(

@@ -5,15 +5,11 @@ from pyspark.sql import DataFrame
 from kinfold.operators.frames import stack
 
 
-class Pair:
-    """Parent changes, if there are any, and child changes as one `stream` whose batches can be taken apart again."""
+def paired(parents: DataFrame, children: DataFrame) -> DataFrame:
+    """Parent changes and child changes as one stream."""
+    return stack([children, parents.selectExpr("struct(*) AS _parent")])
 
-    def __init__(self, parents: DataFrame | None, children: DataFrame):
-        self._has_parents = parents is not None
-        self.stream = stack([children, parents.selectExpr("struct(*) AS _parent")]) if self._has_parents else children
 
-    def split(self, batch: DataFrame) -> tuple[DataFrame | None, DataFrame]:
-        """The parent changes and the child changes in a batch."""
-        if not self._has_parents:
-            return None, batch
-        return batch.where("_parent IS NOT NULL").select("_parent.*"), batch.where("seq IS NOT NULL").drop("_parent")
+def unpaired(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The parent changes and the child changes in a batch of `paired`."""
+    return batch.where("seq IS NULL").select("_parent.*"), batch.where("seq IS NOT NULL").drop("_parent")

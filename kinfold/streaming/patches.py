@@ -1,0 +1,108 @@
+"""Patches: the net effect of one micro-batch on one document.
+
+Spark boils a batch down to one patch per touched parent, so a hot child or parent reaches Python as a single row,
+whatever its share of the changes. The folds here only apply patches to the stored documents, whose rows stay packed.
+"""
+
+import json
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
+
+from pyspark.sql import DataFrame
+
+from kinfold.functions.json_text import join_packed, pack, to_text
+from kinfold.operators.frames import aggregate, stack
+
+# A `seq` below that of every change.
+BEFORE_ALL = -(1 << 63)
+# The batch number of patches that load backfilled state. Micro-batch n follows as n + 1.
+BACKFILL = 0
+
+_DOCUMENT_COLUMNS = "key STRING, op STRING, parent STRING, named BOOLEAN, children STRING"
+NEWEST_COLUMNS = f"{_DOCUMENT_COLUMNS}, seq BIGINT, parent_changed BOOLEAN"
+EARLIER_COLUMNS = f"{_DOCUMENT_COLUMNS}, parent_seq BIGINT, places STRING"
+
+
+def make_patches(parents: DataFrame, routed: DataFrame, batch: int, *, was_held: str = "sum(step) < 0") -> DataFrame:
+    """One row per touched parent: `key`, `batch`, `changed_at` and the `patch` as JSON.
+
+    A child that ends up outside the parent is listed only if it `was_held` there before, an aggregate over its
+    routed rows. A patch is thus no longer than the document before and after it, however many children came and went.
+    """
+    moves = aggregate(
+        routed,
+        ["parent_key", "key"],
+        seq="max(seq)",
+        changed_at="max(changed_at)",
+        pos="coalesce(max(pos), min(seq))",
+        row="max_by(row, seq)",
+        gave_up_place="bool_or(row IS NULL)",
+        was_held=was_held,
+    )
+    move = f"struct({pack('key')} AS key, pos, IF(row IS NULL, NULL, {pack('row')}) AS row, gave_up_place)"
+    listed = f"IF(row IS NOT NULL OR was_held, {move}, NULL) AS child"
+    parts = [
+        moves.selectExpr("parent_key AS key", "seq", "changed_at", "true AS named", listed),
+        parents.selectExpr("key", "seq", "changed_at", "false AS named", "struct(seq, op, row) AS parent"),
+    ]
+    patches = aggregate(
+        stack(parts),
+        ["key"],
+        seq="max(seq)",
+        changed_at="max(changed_at)",
+        named="bool_or(named)",
+        parent="max_by(parent, parent.seq)",
+        children="collect_list(child)",
+    )
+    parent = f"IF(parent IS NULL, NULL, struct(parent.seq, parent.op, {pack('parent.row')} AS row))"
+    patch = to_text(f"struct(seq, named, {parent} AS parent, children)")
+    return patches.selectExpr("key", f"{batch}L AS batch", "changed_at", f"{patch} AS patch")
+
+
+def emit_newest(entries: dict[str, dict], rows: Iterable[tuple]) -> Iterator[tuple]:
+    """Apply a page's patches and emit each touched document as it is afterwards."""
+    for key, patches in groupby(sorted(rows), itemgetter(0)):
+        entry = entries.setdefault(key, _empty_entry())
+        parent_seq = entry["parent_seq"]
+        for _, batch, changed_at, patch in patches:
+            _apply(entry, json.loads(patch), changed_at)
+        if batch != BACKFILL:
+            yield *_document(key, entry), entry["seq"], entry["parent_seq"] != parent_seq
+
+
+def emit_earlier(entries: dict[str, dict], rows: Iterable[tuple]) -> Iterator[tuple]:
+    """Apply a page's patches and emit each touched document as it was before, with its children's keys and places."""
+    emitted = set()
+    for key, batch, changed_at, patch in sorted(rows):
+        entry = entries.setdefault(key, _empty_entry())
+        if batch != BACKFILL and key not in emitted:
+            emitted.add(key)
+            places = [{"key": child, "pos": pos} for pos, child, _ in _in_place(entry)]
+            yield *_document(key, entry), entry["parent_seq"], json.dumps(places)
+        _apply(entry, json.loads(patch), changed_at)
+
+
+def _empty_entry() -> dict:
+    return dict(seq=BEFORE_ALL, changed_at=0, parent_seq=BEFORE_ALL, op=None, parent=None, named=False, children={})
+
+
+def _apply(entry: dict, patch: dict, changed_at: int) -> None:
+    entry["seq"] = max(entry["seq"], patch["seq"])
+    entry["changed_at"] = changed_at and max(entry["changed_at"], changed_at)
+    entry["named"] |= patch["named"]
+    parent, children = patch["parent"], entry["children"]
+    if parent and parent["seq"] > entry["parent_seq"]:
+        entry.update(parent_seq=parent["seq"], op=parent["op"], parent=parent["row"])
+    for move in patch["children"]:
+        held = children.pop(move["key"], None)
+        if move["row"]:
+            children[move["key"]] = [held[0] if held and not move["gave_up_place"] else move["pos"], move["row"]]
+
+
+def _in_place(entry: dict) -> list[tuple]:
+    return sorted((pos, key, row) for key, (pos, row) in entry["children"].items())
+
+
+def _document(key: str, entry: dict) -> tuple:
+    return key, entry["op"], entry["parent"], entry["named"], join_packed(row for _, _, row in _in_place(entry))

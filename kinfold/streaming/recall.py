@@ -18,19 +18,17 @@ from kinfold.streaming.pages import StateOptions, fold_pages, paged
 PAGE_BITS = 10
 
 
-def with_recalled(changes: DataFrame, column: str, options: StateOptions, initial: DataFrame | None = None) -> DataFrame:
+def with_recalled(
+    changes: DataFrame, column: str, options: StateOptions, initial: DataFrame | None = None
+) -> DataFrame:
     """A stream of changes plus the recalled ones. Those have `key`, `seq`, `op` and the last upsert's `column`.
 
     `initial` is a stream of rows like the recalled ones, which are the state to start from. Each task sends
     only a key's last changes to the state, so a hot key weighs no more there than any other.
     """
     sources = {"false": changes} | ({} if initial is None else {"true": initial})
-    narrow = stack(
-        rows.selectExpr(
-            "key", "seq", "op", "changed_at", f"IF({column} IS NULL, NULL, {pack(column)}) AS value", f"{flag} AS initial"
-        )
-        for flag, rows in sources.items()
-    )
+    columns = ["key", "seq", "op", "changed_at", f"IF({column} IS NULL, NULL, {pack(column)}) AS value"]
+    narrow = stack(rows.selectExpr(*columns, f"{flag} AS initial") for flag, rows in sources.items())
     narrow = paged(narrow, PAGE_BITS, options)
     ship_by_value()
     thinned = narrow.mapInPandas(_last_of_each_kind, narrow.schema)
@@ -47,6 +45,9 @@ def with_recalled(changes: DataFrame, column: str, options: StateOptions, initia
 def continued(batch: DataFrame) -> tuple[DataFrame, Timeline]:
     """A cached batch of `with_recalled` without the changes that were delivered before, and its timeline."""
     timeline = Timeline.of(batch, "key", "seq", "recalled")
+    # With a hot key the scan costs a shuffle, which is worth a look at whether any change can be an old one.
+    if timeline.hot and not batch.selectExpr("min(IF(recalled, NULL, seq)) <= max(IF(recalled, seq, NULL))").first()[0]:
+        return batch, timeline
     scanned = timeline.after(timeline.without_heavy_copies(batch), _redelivered=greatest("recalled"))
     return scanned.where("_redelivered IS NOT TRUE").drop("_redelivered"), timeline
 

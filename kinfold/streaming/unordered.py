@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from kinfold.operators.documents import affected_history, build_documents
 from kinfold.sources.topics import Writer
 from kinfold.streaming.job import StreamJob
-from kinfold.streaming.pair import Pair
+from kinfold.streaming.pair import paired, unpaired
 
 
 def rebuild_touched(job: StreamJob, parents: DataFrame, children: DataFrame, sink: Writer) -> None:
@@ -15,14 +15,14 @@ def rebuild_touched(job: StreamJob, parents: DataFrame, children: DataFrame, sin
     is enough. The history is kept as a table instead, where a hot key's share is spread over many files, and each
     batch scans it for the keys that it touched. That suits large, infrequent batches such as late files.
     """
-    pair, history = Pair(parents, children), job.log("history")
-    schema = pair.stream.schema
+    stream, history = paired(parents, children), job.log("history")
+    schema = stream.schema
 
     def emit(batch: DataFrame, number: int) -> None:
         history.append(batch, number)
-        changes = pair.split(history.read(schema, [number]))
+        changes = unpaired(history.read(schema, [number]))
         if number > 0:
-            changes = affected_history(*pair.split(history.read(schema)), *changes)
+            changes = affected_history(*unpaired(history.read(schema)), *changes)
         sink(build_documents(*changes), number)
 
-    job.add("rebuild", pair.stream, emit)
+    job.add("rebuild", stream, emit)

@@ -90,7 +90,9 @@ class Tables:
             unlinked = row and row.get("order_id", 0) is None
             if source[key] is not None and op in ("UPSERT", "DELETE", "TOMBSTONE") and not unlinked:
                 parent_key = row and row.get("order_id")
-                changes.append(Change(source["seq"], source[key], op, row, parent_key, source["changed_at"], None, source))
+                changes.append(
+                    Change(source["seq"], source[key], op, row, parent_key, source["changed_at"], None, source)
+                )
         return changes
 
     @cached_property
@@ -126,6 +128,14 @@ class Results(Tables):
     def decode_line_topic(self):
         return [(c.seq, c.key, c.op, *values(c.row, wire.LINE_FIELDS)) for c in self.valid("line_topic")]
 
+    def decode_plain_log(self):
+        for c in self.decoded("order_topic"):
+            if c.error != "bad_key" and c.op != "TOMBSTONE":
+                form = wire.form(wire.parse(c.source["msg_value"]))
+                if form != "tagged":
+                    c = replace(c, op=None, row=None, error="bad_json" if form == "other" else "bad_tag")
+            yield c.seq, c.key, c.op or "ERROR", c.error, *values(c.row, wire.ORDER_FIELDS)
+
     def decode_envelope_log(self):
         for message in self.log("order_topic"):
             value = wire.parse(message["msg_value"] or "")
@@ -187,11 +197,17 @@ class Results(Tables):
 
     def deleted_documents(self):
         lines = self.feeds.collections
-        return [(key, c.op, c.seq, len(lines[key])) for key, c in self.feeds.parents.items() if not c.row and key in lines]
+        return [
+            (key, c.op, c.seq, len(lines[key])) for key, c in self.feeds.parents.items() if not c.row and key in lines
+        ]
 
     def documents_with_childless_orders(self):
         lines = self.feeds.collections
-        return [(key, c.row, list(lines.get(key, {}).values()), key in lines) for key, c in self.feeds.parents.items() if c.row]
+        return [
+            (key, c.row, list(lines.get(key, {}).values()), key in lines)
+            for key, c in self.feeds.parents.items()
+            if c.row
+        ]
 
     def paged_documents(self, page_size=100):
         for key, parent, children in self.feeds.documents():
@@ -220,7 +236,9 @@ class Results(Tables):
 
     def event_time_documents(self):
         order = ascending("changed_at", "seq")
-        return Replay(*([replace(c, seq=order(c.source)) for c in log] for log in (self.orders, self.lines))).documents()
+        return Replay(
+            *([replace(c, seq=order(c.source)) for c in log] for log in (self.orders, self.lines))
+        ).documents()
 
     def order_totals(self):
         for key, parent, lines in self.feeds.documents():
@@ -295,7 +313,9 @@ class Results(Tables):
                 yield key, parent, kept + entered
 
     def live_store(self):
-        return [(d["order_id"], d["parent"], d["children"] or []) for d in self.table("stored_documents") if d["parent"]]
+        return [
+            (d["order_id"], d["parent"], d["children"] or []) for d in self.table("stored_documents") if d["parent"]
+        ]
 
     def flatten_stored_documents(self):
         for key, parent, children in self.live_store():
@@ -324,7 +344,9 @@ class Results(Tables):
             turns = [c for c, previous, _ in with_previous(changes) if not previous or previous.row != c.row]
             for start, end in zip(turns, [*turns[1:], None]):
                 if start.row:
-                    yield key, start.seq, end and end.seq, start.time, end and end.time, *values(start.row, ORDER_VALUES)
+                    yield key, start.seq, end and end.seq, start.time, end and end.time, *values(
+                        start.row, ORDER_VALUES
+                    )
 
     def line_membership_history(self):
         stays, open_stays = [], {}
@@ -341,7 +363,9 @@ class Results(Tables):
         for c, previous, _ in with_previous(self.lines):
             before, after = previous and previous.row, c.row
             changed = [name for name in LINE_IMAGE if plain(values(before, [name])) != plain(values(after, [name]))]
-            yield c.seq, c.key, c.op, before and values(before, LINE_IMAGE), after and values(after, LINE_IMAGE), changed
+            yield c.seq, c.key, c.op, before and values(before, LINE_IMAGE), after and values(
+                after, LINE_IMAGE
+            ), changed
 
     def lines_with_order_state(self):
         orders = by_key(self.orders)
@@ -353,7 +377,9 @@ class Results(Tables):
 
     def daily_order_book(self):
         for date in {day(c.time) for c in self.orders + self.lines if c.time}:
-            yield from ((date, *totals) for totals in status_totals(self.feeds_where(lambda c: c.time and day(c.time) <= date)))
+            yield from (
+                (date, *totals) for totals in status_totals(self.feeds_where(lambda c: c.time and day(c.time) <= date))
+            )
 
     def linked_order_groups(self):
         groups = {key: {key} for key in self.feeds.collections}
@@ -374,7 +400,9 @@ class Results(Tables):
         kinds = {type(None): "null", bool: "boolean", str: "string", list: "array", dict: "object"}
         for name, (_, fields) in wire.TYPES.items():
             bodies = [(c.seq, wire.body(wire.parse(c.source["msg_value"]))) for c in self.valid(name) if c.row]
-            sent = [(field, kinds.get(type(value), "number"), seq) for seq, body in bodies for field, value in body.items()]
+            sent = [
+                (field, kinds.get(type(value), "number"), seq) for seq, body in bodies for field, value in body.items()
+            ]
             for (field, kind), uses in grouped(sent, lambda use: use[:2]).items():
                 if field not in ("_class", "eventType"):
                     yield name, field, kind, field in fields, len(uses), uses[0][2], uses[-1][2]
@@ -383,7 +411,9 @@ class Results(Tables):
         for name in wire.TYPES:
             live = [c for c in last_by_key(self.valid(name)).values() if c.row]
             holders = Counter(c.row["id"] for c in live if c.row["id"] is not None)
-            yield from ((name, c.key, c.seq, c.row["id"], holders[c.row["id"]] > 1) for c in live if c.row["id"] != c.key)
+            yield from (
+                (name, c.key, c.seq, c.row["id"], holders[c.row["id"]] > 1) for c in live if c.row["id"] != c.key
+            )
 
     def stale_after_quarantine(self):
         for name in wire.TYPES:
@@ -398,7 +428,11 @@ class Results(Tables):
         reasons = {None: "never_seen", "DELETE": "deleted", "TOMBSTONE": "tombstoned"}
         ops = {key: c.op for key, c in self.feeds.parents.items()}
         live = [c for c in last_by_key(self.lines).values() if c.row]
-        return [(c.key, c.parent_key, c.seq, reasons[ops.get(c.parent_key)]) for c in live if ops.get(c.parent_key) != "UPSERT"]
+        return [
+            (c.key, c.parent_key, c.seq, reasons[ops.get(c.parent_key)])
+            for c in live
+            if ops.get(c.parent_key) != "UPSERT"
+        ]
 
     def compat_drift(self):
         upserts = {(c.parent_key, c.key): c.seq for c in self.lines if c.row}
@@ -426,10 +460,14 @@ class Results(Tables):
     def purge_deleted_orders(self):
         purged = {key for key, c in self.feeds.parents.items() if not c.row}
         yield from (("order_changes", c.seq, c.key, c.op) for c in self.orders if c.key not in purged)
-        yield from (("line_changes", c.seq, c.key, c.op) for c in self.lines if self.feeds.homes.get(c.key) not in purged)
+        yield from (
+            ("line_changes", c.seq, c.key, c.op) for c in self.lines if self.feeds.homes.get(c.key) not in purged
+        )
 
     def costliest_documents(self, top=100):
-        sizes = {key: [len(v.children or []) for v in versions] for key, versions in by_key(self.feeds.versions).items()}
+        sizes = {
+            key: [len(v.children or []) for v in versions] for key, versions in by_key(self.feeds.versions).items()
+        }
         ranked = sorted(sizes, key=lambda key: (-sum(sizes[key]), key))[:top]
         return [(key, place, len(sizes[key]), sum(sizes[key]), max(sizes[key])) for place, key in enumerate(ranked, 1)]
 
@@ -455,7 +493,9 @@ class Results(Tables):
     def customer_event_documents(self):
         events = sorted(self.table("events"), key=ascending("ts", "event_id", "user_id", "event_type", "value"))
         fields = ["event_id", "ts", "event_type", "value"]
-        upserts = [Change(seq, e["event_id"], "UPSERT", values(e, fields), e["user_id"]) for seq, e in enumerate(events)]
+        upserts = [
+            Change(seq, e["event_id"], "UPSERT", values(e, fields), e["user_id"]) for seq, e in enumerate(events)
+        ]
         collections = Replay([], [c for c in upserts if c.parent_key is not None]).collections
         return self.customer_documents({key: list(rows.values()) for key, rows in collections.items()})
 
@@ -480,7 +520,9 @@ class Results(Tables):
         fields = ["l_linenumber", "l_partkey", "l_quantity"]
         line_lists = {key: [values(rows[number], fields) for number in sorted(rows)] for key, rows in lines.items()}
         for key, name in (values(customer, ["c_custkey", "c_name"]) for customer in self.table("customer")):
-            own = [values(order, ["o_orderkey", "o_orderstatus"]) for order in orders[key] if order["o_orderkey"] in lines]
+            own = [
+                values(order, ["o_orderkey", "o_orderstatus"]) for order in orders[key] if order["o_orderkey"] in lines
+            ]
             if own:
                 yield key, name, [(order, status, line_lists[order]) for order, status in own]
 
@@ -522,5 +564,7 @@ class Results(Tables):
                 yield key, early[0].seq, order and order.seq, len(by_key(early)), early[0].time, order and order.time
 
     backfill_then_stream = stream_document_table = nested_documents
+    backfill_order_documents_compat = maintain_order_documents_compat
+    stream_document_changelog = publish_document_changelog
     stream_route_lines = route_line_changes
     stream_line_collections = line_collections

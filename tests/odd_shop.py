@@ -32,7 +32,9 @@ SCHEMAS = {
 START = datetime(2024, 2, 25, tzinfo=timezone.utc)
 ORDER_IDS = [*range(-2, 40), 2**53 + 1, 2**63 - 1, -(2**63)]
 LINE_IDS = [*range(-3, 150), 2**53 + 1, 2**53 + 2, 2**63 - 1, -(2**63)]
-TEXTS = [None, "", "NEW", "new", "NEW ", "caf\u00e9", "cafe\u0301", 'a"b\\c/\n\t\x01\x1f\x7f', "\U0001f600", "\uffee", "null"]
+TEXTS = [
+    None, "", "NEW", "new", "NEW ", "caf\u00e9", "cafe\u0301", 'a"b\\c/\n\t\x01\x1f\x7f', "\U0001f600", "\uffee", "null"
+]
 PRICES = [None, 0.0, 2.5, 2.5, -7.25, 0.1 + 0.2, 1e7, 12345678.91]
 QUANTITIES = [None, 0, 1, 1, -3, 2**31 - 1]
 DATES = [
@@ -44,8 +46,8 @@ DATES = [
     datetime(1582, 10, 10, tzinfo=timezone.utc),
     datetime(9999, 12, 30, 23, 59, 59, 999_000, timezone.utc),
 ]
-ODD_FIELDS = r"""null true [] [1] {} {"id":1} "" "7" "-7" "007" "+7" "7\n" "7.5" "1e2" "NaN" "12,50" "\u0037" 7 1.9 -1.9 1.0
-    1e2 2.5E-1 2147483648 -2147483648.5 9223372036854775807 9223372036854775808 "9223372036854775808" 1e30
+ODD_FIELDS = r"""null true [] [1] {} {"id":1} "" "7" "-7" "007" "+7" "7\n" "7.5" "1e2" "NaN" "12,50" "\u0037" 7 1.9 -1.9
+    1.0 1e2 2.5E-1 2147483648 -2147483648.5 9223372036854775807 9223372036854775808 "9223372036854775808" 1e30
     9.223372036854775808e18 253402300800000 -62135510400000 "2024-02-29" "2023-02-29" "0000-01-01" "2024-1-5"
     "2024-03-10T02:30:00" "2024-01-05T10:11:12.345Z" "2024-01-05T10:11:12-03:30" "2024-01-05T10:11"
     "2024-01-05T25:00:00Z" "9999-12-31T23:00:00-05:00" "2024-01-05Z" "DELETE" "delete" """.split()
@@ -53,7 +55,11 @@ ODD_VALUES = [
     *"17 [] {} {bad true null,null nul {} {}} {}] {'id':1} {\"id\":NaN} \"text\"".split(),
     *["", " null ", '{"id":1} trailing', '{"id":1,"id":1,"order_id":1}', '{"id":1,"order_id":1,"x":{"a":1,"a":2}}'],
     *['{"payload":5}', '{"payload":[]}', '{"payload":{}}', '{"payload":"{}"}', '{"Payload":null}', '{"schema":{}}'],
-    *['{"_class":null,"id":1,"order_id":1}', '{"_class":"other","payload":{"id":1,"order_id":1}}', '{"payload":{"id":3}}'],
+    *[
+        '{"_class":null,"id":1,"order_id":1}',
+        '{"_class":"other","payload":{"id":1,"order_id":1}}',
+        '{"payload":{"id":3}}',
+    ],
 ]
 ODD_KEYS = [
     *[None, None, "", "7", "null", "{}", "{", '{"id":null}', '{"id":"x"}', '{"id":true}', '{"ID":1}', '{"id":1} 2'],
@@ -132,7 +138,10 @@ class OddShop:
         return change | {self.pick(key, "order_id"): None} if self.chance(0.05) else change
 
     def members(self, row: dict, damage: float) -> dict[str, str]:
-        members = {name: json.dumps(value, default=self.spell_date, ensure_ascii=self.chance(0.5)) for name, value in row.items()}
+        members = {
+            name: json.dumps(value, default=self.spell_date, ensure_ascii=self.chance(0.5))
+            for name, value in row.items()
+        }
         if self.chance(damage):
             members[self.pick(*row, *row, "eventType", "discount", "Quantity", "payload")] = self.pick(*ODD_FIELDS)
         return {name: value for name, value in members.items() if self.chance(0.97)}
@@ -153,11 +162,15 @@ class OddShop:
         }
 
     def message(self, tag: str, row: dict, tagged_share: float = 0.4) -> dict:
-        members = self.members(row, 0.3) | self.pick({}, {}, {}, {}, {"eventType": '"UPSERT"'}, {"eventType": '"DELETE"'})
+        members = self.members(row, 0.3) | self.pick(
+            {}, {}, {}, {}, {"eventType": '"UPSERT"'}, {"eventType": '"DELETE"'}
+        )
         if self.chance(tagged_share):
             return self.keyed(row["id"], self.spell(members | {"_class": f'"{self.pick(*[tag] * 20, tag.lower())}"'}))
         body = self.spell(members)
-        images = {"before": self.pick("null", body), "after": self.pick("null", body, body), "op": f'"{self.pick(*"crudU")}"'}
+        images = {
+            "before": self.pick("null", body), "after": self.pick("null", body, body), "op": f'"{self.pick(*"crudU")}"'
+        }
         payload = self.pick(*[body] * 8, "null", self.spell(images))
         return self.keyed(row["id"], self.pick(body, *[self.spell({"schema": "{}", "payload": payload})] * 4))
 
