@@ -1,29 +1,20 @@
 """Every ready-made job with an exact result, against the brute-force model on tables full of odd rows."""
 
-import importlib
-import inspect
 import json
-import pkgutil
 from datetime import datetime, timedelta, timezone
 
 import pytest
 
-from kinfold import plans
 from kinfold.operators.decode import decode_mixed, valid_changes
 from kinfold.operators.frames import extend
 from kinfold.plans import capacity, documents, history, messages, publishing, shop, store
+from tests.catalogue import JOBS
 from tests.model.results import ORDER_VALUES, Results
 from tests.model.wire import EPOCH
 from tests.odd_shop import write_tables
 from tests.rows import assert_same_rows, rows_of
 
-MODULES = [importlib.import_module(f"kinfold.plans.{module.name}") for module in pkgutil.iter_modules(plans.__path__)]
-EXACT_JOBS = [
-    function
-    for module in MODULES
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and hasattr(Results, name)
-]
+EXACT_JOBS = [job for name, job in JOBS.items() if hasattr(Results, name)]
 MILLISECOND = timedelta(milliseconds=1)
 
 
