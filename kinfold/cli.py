@@ -21,7 +21,7 @@ from kinfold.session import get_session
 from kinfold.sources.storage import Folder, fresh_folder
 from kinfold.sources.tables import write_table
 from kinfold.sources.topics import BrokerTopic, FolderTopic, ResultLog, Topic
-from kinfold.streaming.job import COMMIT_INTERVAL
+from kinfold.streaming.job import COMMIT_INTERVAL, StreamJob
 from kinfold.streaming.maintain import maintain
 from kinfold.streaming.pages import StateOptions
 
@@ -45,11 +45,12 @@ def _maintain(spark: SparkSession, arguments: argparse.Namespace) -> None:
         outlet = BrokerTopic(spark, arguments.brokers, arguments.result)
     else:
         outlet = ResultLog(Folder(spark, arguments.result))
-    job = maintain(
+    job = StreamJob(progress)
+    maintain(
+        job,
         *_topics(spark, arguments),
         _document_type(arguments),
         outlet,
-        progress,
         compat=arguments.compat,
         strict=arguments.strict,
         every_version=arguments.send == "all",

@@ -22,7 +22,6 @@ def merge_into_store(
     positions = stack_labelled("feed", {name: rows.select("seq") for name, rows in feeds.items()})
     newest = dict(aggregate(positions, ["feed"], seq="max(seq)").collect())
     if newest or last < 0:
-        store = copies.read(batches=[last]) if last >= 0 else original
-        last += 1
-        copies.append(merge(store, *feeds.values(), child_key=child_key), last, reached | newest)
-    return copies.read(batches=[last]).where("listed AND parent IS NOT NULL").drop("listed")
+        store = copies.read_last() if last >= 0 else original
+        copies.append(merge(store, *feeds.values(), child_key=child_key), last + 1, reached | newest)
+    return copies.read_last().where("listed AND parent IS NOT NULL").drop("listed")

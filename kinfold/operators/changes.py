@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import NullType
 
 from kinfold.operators.frames import aggregate, extend, stack
 from kinfold.operators.skew import Running, Timeline, nearest
@@ -40,6 +41,11 @@ def as_changes(
     )
 
 
+def is_table(changes: DataFrame) -> bool:
+    """Whether the changes were made without a `seq`, and so have one row per key."""
+    return changes.schema["seq"].dataType == NullType()
+
+
 def by_source_time(changes: DataFrame) -> DataFrame:
     """Make changes take effect in the order of `changed_at`, nulls first and ties by arrival."""
     others = [column for column in changes.columns if column != "seq"]

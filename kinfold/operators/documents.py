@@ -6,21 +6,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinfold.functions.sql import ordered_list
-from kinfold.operators.changes import latest
+from kinfold.operators.changes import is_table, latest
 from kinfold.operators.frames import aggregate, extend, stack
-from kinfold.operators.routing import members, route
-from kinfold.operators.skew import Timeline, greatest, lookup, total
+from kinfold.operators.routing import place
+from kinfold.operators.skew import Timeline, find_hot_keys, greatest, lookup, total
 from kinfold.sources.tables import materialize
 
 
 def build_documents(
-    parents: DataFrame, children: DataFrame, *, compat: bool = False, keep_childless: bool = False
+    parents: DataFrame,
+    children: DataFrame | Mapping[str, DataFrame],
+    *,
+    compat: bool = False,
+    settled: bool = False,
+    keep_childless: bool = False,
 ) -> DataFrame:
-    """The final document of each parent, deleted ones included, from two logs of changes.
+    """The final document of each parent, deleted ones included, from the changes of parents and children.
 
-    Children are shuffled twice, by their own key and then by their parent's, and parents once.
+    Several logs of children, given by name, become as many lists. Children are shuffled twice, by their own key
+    and then by their parent's, and parents once. The options are those of `place` and `assemble`.
     """
-    collections = {"children": collect(members(route(children, compat=compat)))}
+    logs = children if isinstance(children, Mapping) else {"children": children}
+    collections = {name: collect(place(log, compat=compat, settled=settled)) for name, log in logs.items()}
     return assemble(_last_changes(parents), collections, keep_childless=keep_childless)
 
 
@@ -81,11 +88,11 @@ def paginate(parents: DataFrame, children: DataFrame, page_size: int) -> DataFra
     """
     if page_size < 1:
         raise ValueError("a page must hold at least one child")
-    placed = materialize(members(route(children)).drop("seq"))
+    placed = materialize(place(children).drop("seq"))
     timeline = Timeline.of(placed, "parent_key", "pos", "key")
 
-    def page_of(place: str) -> str:
-        return f"CAST((greatest({place}, 1) - 1) DIV {page_size} + 1 AS INT)"
+    def page_of(number: str) -> str:
+        return f"CAST((greatest({number}, 1) - 1) DIV {page_size} + 1 AS INT)"
 
     # A child that left counts toward the page of the one before it, which gives an emptied list its page.
     numbered = timeline.through(placed, place=total("CAST(row IS NOT NULL AS BIGINT)"))
@@ -103,7 +110,7 @@ def paginate(parents: DataFrame, children: DataFrame, page_size: int) -> DataFra
 def unnested(parents: DataFrame, children: DataFrame) -> DataFrame:
     """The content of all documents without their lists: members, and a `parent` row for each live parent."""
     current = live(_last_changes(parents)).selectExpr("key AS parent_key", "row AS parent")
-    return stack([members(route(children)).drop("seq"), current])
+    return stack([place(children).drop("seq"), current])
 
 
 def compare(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -162,15 +169,17 @@ def affected_history(
     Each set of keys is written before it is used, so Spark knows its size: a small one filters the logs
     as they are scanned, and only a large one makes them shuffle.
     """
+    hot = find_hot_keys(children, "key")
     changed = materialize(new_children.select("key").distinct())
-    homes = children.join(changed, "key", "semi").select("parent_key")
-    touched = materialize(stack([homes, new_parents.selectExpr("key AS parent_key")]).dropna().distinct())
-    relatives = materialize(children.join(touched, "parent_key", "semi").select("key").distinct())
+    links = children.where("op = 'UPSERT'").select("key", "parent_key", "seq")
+    homes = lookup(links, changed, "key", "semi", hot=hot).select("parent_key")
+    touched = materialize(stack([homes, new_parents.selectExpr("key AS parent_key")]).distinct())
+    relatives = materialize(lookup(links, touched, "parent_key", "semi").select("key").distinct())
     return (
-        parents.join(touched, F.expr("key = parent_key"), "semi"),
-        materialize(children.join(relatives, "key", "semi")),
+        lookup(parents, touched.toDF("key"), "key", "semi"),
+        materialize(lookup(children, relatives, "key", "semi", hot=hot)),
     )
 
 
 def _last_changes(parents: DataFrame) -> DataFrame:
-    return latest(parents.select("key", "seq", "op", "row"))
+    return parents if is_table(parents) else latest(parents.select("key", "seq", "op", "row"))

@@ -6,7 +6,7 @@ parent that the child's previous upsert named.
 
 from pyspark.sql import DataFrame
 
-from kinfold.operators.changes import with_previous
+from kinfold.operators.changes import is_table, with_previous
 from kinfold.operators.frames import aggregate, extend
 from kinfold.operators.skew import Timeline, nearest
 
@@ -50,14 +50,17 @@ def members(routed: DataFrame) -> DataFrame:
     return aggregate(routed, ["parent_key", "key"], seq="max(seq)", pos="max(pos)", row="max_by(row, seq)")
 
 
-def settled_members(children: DataFrame) -> DataFrame:
-    """`members` for a log of upserts in which no child changes its parent, so that nothing needs routing."""
-    return aggregate(children, ["parent_key", "key"], seq="max(seq)", pos="min(seq)", row="max_by(row, seq)")
+def place(children: DataFrame, *, compat: bool = False, settled: bool = False) -> DataFrame:
+    """Child changes as members, by the cheapest way that they allow.
 
-
-def table_members(children: DataFrame) -> DataFrame:
-    """`members` for a table with one row per child. Children stand in the order of their keys."""
-    return children.selectExpr("parent_key", "key", "seq", "key AS pos", "row")
+    A table without `seq` has one row per child, and those stand in the order of their keys. `settled` promises a log
+    of upserts in which no child changes its parent, so that nothing needs routing.
+    """
+    if is_table(children):
+        return children.selectExpr("parent_key", "key", "seq", "key AS pos", "row")
+    if settled:
+        return aggregate(children, ["parent_key", "key"], seq="max(seq)", pos="min(seq)", row="max_by(row, seq)")
+    return members(route(children, compat=compat))
 
 
 def _with_steps(routed: DataFrame, was_there: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from kinfold.functions.sql import in_rank_order, literal, quoted, ranked_list
 from kinfold.operators.changes import latest
 from kinfold.operators.frames import aggregate, extend, stack
-from kinfold.operators.routing import members, route
+from kinfold.operators.routing import place
 from kinfold.operators.skew import lookup
 
 
@@ -41,7 +41,7 @@ def merge(store: DataFrame, parents: DataFrame, children: DataFrame, *, child_ke
     edits = lookup(held.where("key IS NOT NULL"), changed, "key").selectExpr(
         "parent_key", "key", "place", "IF(only_parent = parent_key, row, NULL) AS row"
     )
-    arrivals = members(route(children)).join(edits.where("row IS NOT NULL"), ["parent_key", "key"], "anti")
+    arrivals = place(children).join(edits.where("row IS NOT NULL"), ["parent_key", "key"], "anti")
     patches = aggregate(
         stack([edits, arrivals]),
         ["parent_key"],

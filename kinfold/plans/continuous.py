@@ -1,4 +1,4 @@
-"""The continuous jobs on orders and lines, each run until it has caught up with its sources."""
+"""The continuous jobs on orders and lines, each run until it has caught up with the stored logs."""
 
 from datetime import timedelta
 
@@ -11,7 +11,6 @@ from kinfold.operators.decode import valid_changes
 from kinfold.operators.documents import build_documents
 from kinfold.operators.encode import restore_documents
 from kinfold.operators.frames import stack_labelled
-from kinfold.plans.publishing import SOURCE
 from kinfold.plans.shop import (
     FEEDS,
     LINE,
@@ -20,6 +19,7 @@ from kinfold.plans.shop import (
     ORDER_DOCUMENT,
     ORDER_FEED,
     ORDER_FIELDS,
+    SOURCE,
     Shop,
     order_documents,
     routed_lines,
@@ -28,34 +28,54 @@ from kinfold.sources.batch_log import BatchLog
 from kinfold.sources.keyed_table import KeyedTable
 from kinfold.sources.storage import Folder, fresh_folder
 from kinfold.sources.topics import ResultLog
-from kinfold.streaming.documents import DocumentStream
+from kinfold.streaming.documents import DocumentStream, document_table
 from kinfold.streaming.ingest import decode_topic, land_by_day, mirror, pass_effective, route_children
 from kinfold.streaming.job import StreamJob
 from kinfold.streaming.maintain import maintain
 from kinfold.streaming.monitors import count_hourly, total_by_category, track_waiting
 from kinfold.streaming.pages import StateOptions
+from kinfold.streaming.replay import Replay
 
 
-def maintain_order_documents(spark: SparkSession, data_dir: str, *, compat: bool = False) -> DataFrame:
+class ShopReplay(Shop):
+    """The shop's logs as they reach one new `job`, in `seq` order, with a folder for that job's `output`."""
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        super().__init__(spark, data_dir)
+        folder, self._replay = fresh_folder(spark, "stream"), Replay()
+        self.job, self.output = StreamJob(folder / "progress"), folder / "output"
+
+    def path(self, name: str) -> Folder:
+        return self._replay.source(super().path(name))
+
+    def run(self) -> None:
+        self._replay.run(self.job)
+
+
+def maintain_order_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the main job on both raw topics, and return the documents that a consumer of its log ends up with."""
-    return order_documents(current_documents(_run_main_job(spark, data_dir, compat=compat), ORDER_DOCUMENT))
+    return order_documents(current_documents(_run_main_job(spark, data_dir), ORDER_DOCUMENT))
 
 
 def maintain_order_documents_compat(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job under the legacy rules, for consumers that need the same documents as before."""
-    return maintain_order_documents(spark, data_dir, compat=True)
+    return order_documents(current_documents(_run_main_job(spark, data_dir, compat=True), ORDER_DOCUMENT))
 
 
-def rebuild_by_replay(spark: SparkSession, data_dir: str, *, runs: int = 2) -> DataFrame:
-    """Start the main job over, with no state, on one result log. Returns the documents of each run."""
-    output = fresh_folder(spark, "replay")
-    log = ResultLog(output / "documents")
-    for run in range(1, runs + 1):
-        maintain(*Shop(spark, data_dir).topics(), ORDER_DOCUMENT, log, output / f"progress-{run}").run_available()
+def rebuild_by_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the main job, then start it over with no state on the same result log. Returns each run's documents."""
+    log = _run_main_job(spark, data_dir)
+    _run_main_job(spark, data_dir, log)
     documents = current_documents(log, ORDER_DOCUMENT, per=["run"])
     return documents.selectExpr("run", "key AS order_id", "parent", "children")
 
 
+def stream_document_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish continuously one version per causing message, for consumers that must see every step."""
+    records = _run_main_job(spark, data_dir, every_version=True).read()
+    return order_documents(restore_documents(records, ORDER_DOCUMENT), SOURCE, "seq")
+
+
 def stream_timed_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each order's versions coalesced until a second has passed or 10 KiB of changes are pending.
 
@@ -65,61 +85,26 @@ def stream_timed_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_documents(restore_documents(records, ORDER_DOCUMENT), SOURCE, "seq", "versions")
 
 
-def stream_document_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish continuously one version per causing message, for consumers that must see every step."""
-    records = _run_main_job(spark, data_dir, every_version=True).read()
-    return order_documents(restore_documents(records, ORDER_DOCUMENT), SOURCE, "seq")
-
-
 def backfill_then_stream(spark: SparkSession, data_dir: str, *, cut: int | None = None) -> DataFrame:
     """Load the changes up to `cut`, by default the middle of the feeds, in batch, and stream only the rest."""
-    shop, (job, output) = Shop(spark, data_dir), _new_job(spark, "handover")
-    cut = midpoint(*map(shop.table, FEEDS)) if cut is None else cut
-    history = [changes.where(f"seq <= {cut}") for changes in shop.feeds()]
-    table = _document_table(output)
+    stored, shop = Shop(spark, data_dir), ShopReplay(spark, data_dir)
+    cut = midpoint(*map(stored.table, FEEDS)) if cut is None else cut
+    history = [changes.where(f"seq <= {cut}") for changes in stored.feeds()]
+    table = document_table(shop.output)
     table.merge(build_documents(*history), 0)
-    stream = DocumentStream(job, *(changes.where(f"seq > {cut}") for changes in shop.streams()))
+    stream = DocumentStream(shop.job, *(changes.where(f"seq > {cut}") for changes in shop.streams()))
     stream.start_from(*history)
     stream.send_documents(lambda documents, number: table.merge(documents, number + 1))
-    job.run_available()
+    shop.run()
     return order_documents(table.read())
 
 
-def stream_land_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land every decoded change of the raw line topic exactly once, in daily folders."""
-    job, output = _new_job(spark, "land")
-    changes = valid_changes(decode_topic(job, Shop(spark, data_dir).topic("line_topic"), LINE))
-    flat = changes.selectExpr("seq", "changed_at", "key AS line_id", "op", "row.order_id", *LINE_FIELDS)
-    land_by_day(job, flat, output)
-    job.run_available()
-    landed = spark.read.schema(f"{flat.schema.toDDL()}, sent_date DATE").parquet(output.path)
-    return landed.select("seq", "sent_date", "line_id", "op", "order_id", "product", "price", "quantity")
-
-
-def stream_route_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Route line changes to their orders continuously, and return the log of all that was sent."""
-    job, output = _new_job(spark, "route")
-    log = BatchLog(output)
-    route_children(job, Shop(spark, data_dir).stream(LINE_FEED), log.append)
-    job.run_available()
-    return routed_lines(log.read())
-
-
-def stream_line_collections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Maintain each order's list of lines continuously, and return the last one sent for each."""
-    job, output = _new_job(spark, "collect")
-    table = KeyedTable(output, ["key"])
-    DocumentStream.without_parents(job, Shop(spark, data_dir).stream(LINE_FEED)).send_collections(table.merge)
-    job.run_available()
-    return table.read().selectExpr("key AS order_id", "children")
-
-
 def stream_document_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join both change streams continuously into a table of documents that can be queried at any time."""
-    job, output = _new_job(spark, "table")
-    table = _document_table(output)
-    DocumentStream(job, *Shop(spark, data_dir).streams()).send_documents(table.merge)
-    job.run_available()
+    shop = ShopReplay(spark, data_dir)
+    table = document_table(shop.output)
+    DocumentStream(shop.job, *shop.streams()).send_documents(table.merge)
+    shop.run()
     return order_documents(table.read())
 
 
@@ -128,55 +113,84 @@ def stream_expire_idle_state(spark: SparkSession, data_dir: str, *, idle: timede
 
     Returns what the job's state still holds in the end, one row per order and line.
     """
-    job, output = _new_job(spark, "expire")
-    stream = DocumentStream(job, *Shop(spark, data_dir).streams(), options=StateOptions(forget_after=idle))
-    stream.send_documents(_document_table(output).merge)
-    job.run_available()
+    shop = ShopReplay(spark, data_dir)
+    stream = DocumentStream(shop.job, *shop.streams(), options=StateOptions(forget_after=idle))
+    stream.send_documents(document_table(shop.output).merge)
+    shop.run()
     return stack_labelled("kind", dict(zip(["order", "line"], stream.remembered()))).selectExpr(
         "kind", "key AS id", "(op <> 'UPSERT') IS TRUE AS deleted", "seq AS last_seq", "changed_at AS idle_since"
     )
 
 
-def stream_order_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mirror the source's order table from its change stream, safe against redelivery and disorder."""
-    job, output = _new_job(spark, "mirror")
-    table = mirror(job, Shop(spark, data_dir).stream(ORDER_FEED), output)
-    job.run_available()
-    return table.read().selectExpr("key AS order_id", "seq", *ORDER_FIELDS)
+def stream_line_collections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Maintain each order's list of lines continuously, and return the last one sent for each."""
+    shop = ShopReplay(spark, data_dir)
+    table = KeyedTable(shop.output, ["key"])
+    DocumentStream.without_parents(shop.job, shop.stream(LINE_FEED)).send_collections(table.merge)
+    shop.run()
+    return table.read().selectExpr("key AS order_id", "children")
+
+
+def stream_land_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land every decoded change of the raw line topic exactly once, in daily folders."""
+    shop = ShopReplay(spark, data_dir)
+    changes = valid_changes(decode_topic(shop.job, shop.topic("line_topic"), LINE))
+    flat = changes.selectExpr("seq", "changed_at", "key AS line_id", "op", "row.order_id", *LINE_FIELDS)
+    land_by_day(shop.job, flat, shop.output)
+    shop.run()
+    landed = spark.read.schema(f"{flat.schema.toDDL()}, sent_date DATE").parquet(shop.output.path)
+    return landed.select("seq", "sent_date", "line_id", "op", "order_id", "product", "price", "quantity")
+
+
+def stream_route_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route line changes to their orders continuously, and return the log of all that was sent."""
+    shop = ShopReplay(spark, data_dir)
+    log = BatchLog(shop.output)
+    route_children(shop.job, shop.stream(LINE_FEED), log.append)
+    shop.run()
+    return routed_lines(log.read())
 
 
 def stream_distinct_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop retried and no-effect line changes from the stream, so that unchanged documents are not sent again."""
-    job, output = _new_job(spark, "distinct")
-    log = BatchLog(output)
-    pass_effective(job, Shop(spark, data_dir).stream(LINE_FEED), log.append)
-    job.run_available()
+    shop = ShopReplay(spark, data_dir)
+    log = BatchLog(shop.output)
+    pass_effective(shop.job, shop.stream(LINE_FEED), log.append)
+    shop.run()
     return log.read().selectExpr("seq", "key AS line_id", "op", "row.order_id", *LINE_FIELDS)
 
 
+def stream_order_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mirror the source's order table from its change stream, safe against redelivery and disorder."""
+    shop = ShopReplay(spark, data_dir)
+    table = mirror(shop.job, shop.stream(ORDER_FEED), shop.output)
+    shop.run()
+    return table.read().selectExpr("key AS order_id", "seq", *ORDER_FIELDS)
+
+
 def stream_status_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep live counts of documents, lines and units per order status, and return the last ones published."""
-    job, output = _new_job(spark, "totals")
-    log = BatchLog(output)
-    streams = Shop(spark, data_dir).streams(["orderstatus"], ["quantity"])
-    total_by_category(job, *streams, log, category="row.orderstatus", units="row.quantity")
-    job.run_available()
-    return log.read(batches=[log.last_batch()]).toDF("orderstatus", "document_count", "line_count", "units")
+    shop = ShopReplay(spark, data_dir)
+    totals, streams = BatchLog(shop.output), shop.streams(["orderstatus"], ["quantity"])
+    total_by_category(shop.job, *streams, totals, category="row.orderstatus", units="row.quantity")
+    shop.run()
+    return totals.read_last().toDF("orderstatus", "document_count", "line_count", "units")
 
 
 def stream_hourly_change_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count upserts, deletes and tombstones per feed and hour, to notice stalls and mass deletes."""
-    shop, (job, output) = Shop(spark, data_dir), _new_job(spark, "rates")
-    table = count_hourly(job, {feed.name: shop.stream(feed) for feed in FEEDS}, output)
-    job.run_available()
-    return table.read()
+    shop = ShopReplay(spark, data_dir)
+    rates = BatchLog(shop.output)
+    count_hourly(shop.job, {feed.name: shop.stream(feed) for feed in FEEDS}, rates)
+    shop.run()
+    return rates.read_last().drop("last_seq")
 
 
 def stream_waiting_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the orders whose lines arrived first and had to wait, or still wait, for them."""
-    job, output = _new_job(spark, "waiting")
-    table = track_waiting(job, *Shop(spark, data_dir).streams(), output)
-    job.run_available()
+    shop = ShopReplay(spark, data_dir)
+    table = track_waiting(shop.job, *shop.streams(), shop.output)
+    shop.run()
     return table.read().selectExpr(
         "parent_key AS order_id",
         "first_child_seq AS first_line_seq",
@@ -187,17 +201,9 @@ def stream_waiting_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _run_main_job(spark: SparkSession, data_dir: str, **options) -> ResultLog:
-    output = fresh_folder(spark, "maintain")
-    log = ResultLog(output / "documents")
-    maintain(*Shop(spark, data_dir).topics(), ORDER_DOCUMENT, log, output / "progress", **options).run_available()
+def _run_main_job(spark: SparkSession, data_dir: str, log: ResultLog | None = None, **options) -> ResultLog:
+    shop = ShopReplay(spark, data_dir)
+    log = log or ResultLog(shop.output)
+    maintain(shop.job, *shop.topics(), ORDER_DOCUMENT, log, **options)
+    shop.run()
     return log
-
-
-def _new_job(spark: SparkSession, label: str) -> tuple[StreamJob, Folder]:
-    folder = fresh_folder(spark, label)
-    return StreamJob(folder / "progress"), folder / "output"
-
-
-def _document_table(folder: Folder) -> KeyedTable:
-    return KeyedTable(folder, ["key"], live="op = 'UPSERT'")

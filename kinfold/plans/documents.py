@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kinfold.operators.changes import by_source_time, latest_children
 from kinfold.operators.documents import build_documents, collect, compare, live, paginate, summarize, unnested
-from kinfold.operators.routing import members, route
+from kinfold.operators.routing import place, route
 from kinfold.plans.shop import LINE_FEED, LINE_FIELDS, Shop, live_order_documents, order_documents, routed_lines
 
 MARCH_2024 = datetime(2024, 3, 1, tzinfo=timezone.utc)
@@ -26,7 +26,7 @@ def route_line_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_collections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's current lines in the order in which they entered, whether or not the order exists."""
-    return collect(members(route(Shop(spark, data_dir).changes(LINE_FEED)))).selectExpr("key AS order_id", "children")
+    return collect(place(Shop(spark, data_dir).changes(LINE_FEED))).selectExpr("key AS order_id", "children")
 
 
 def nested_documents(spark: SparkSession, data_dir: str) -> DataFrame:

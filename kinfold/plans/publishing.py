@@ -11,13 +11,11 @@ from kinfold.operators.decode import decode_documents, valid_changes
 from kinfold.operators.documents import build_documents
 from kinfold.operators.encode import encode_documents, restore_documents
 from kinfold.operators.history import child_changes
-from kinfold.plans.shop import FEEDS, LINE_FIELDS, ORDER_DOCUMENT, Shop, order_documents
+from kinfold.plans.shop import FEEDS, LINE_FIELDS, ORDER_DOCUMENT, SOURCE, Shop, order_documents
 from kinfold.sources.batch_log import BatchLog
 from kinfold.sources.storage import fresh_folder
 from kinfold.sources.tables import write_table
 
-SOURCE = "IF(from_child, 'line', 'order') AS source"
-
 
 def publish_document_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every version of every document, one per causing message, with null records for deleted orders."""

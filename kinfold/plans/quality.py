@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kinfold.operators import quality
 from kinfold.operators.frames import stack_labelled
-from kinfold.operators.skew import lookup
+from kinfold.operators.skew import find_hot_keys, lookup
 from kinfold.plans.shop import FEED_OP, FEEDS, LINE_FEED, LINE_FIELDS, TOPICS, Feed, Shop
 from kinfold.sources.storage import fresh_folder
 from kinfold.sources.tables import concurrently, write_table
@@ -65,7 +65,9 @@ def purge_deleted_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def purge(keys: DataFrame, feed: Feed) -> DataFrame:
         rows = feed.valid_rows(shop.table(feed))
-        kept = lookup(rows, keys.withColumnRenamed("key", feed.key), feed.key, "anti").dropDuplicates([feed.key, "seq"])
+        kept = lookup(
+            rows.dropDuplicates(["seq"]), keys.toDF(feed.key), feed.key, "anti", hot=find_hot_keys(rows, feed.key)
+        )
         copy = write_table(kept.select(*rows.columns), output / feed.name)
         return copy.selectExpr("seq", f"{feed.key} AS id", f"{FEED_OP} AS op")
 

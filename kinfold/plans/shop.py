@@ -43,6 +43,7 @@ TOPICS = {"order_topic": ORDER, "line_topic": LINE}
 FEED_OP = "coalesce(op, 'UPSERT')"
 ORDER_FIELDS = ("row.ordernumber", "row.orderdate", "row.orderstatus")
 LINE_FIELDS = ("row.product", "row.price", "row.quantity")
+SOURCE = "IF(from_child, 'line', 'order') AS source"
 
 
 @dataclass(frozen=True)
@@ -118,6 +119,10 @@ class Shop:
         """Like `feeds`, as streams."""
         return [self.stream(ORDER_FEED.only(*orders)), self.stream(LINE_FEED.only(*lines))]
 
+    def warehouse(self, name: str) -> DataFrame:
+        """A plain table, such as customer or orders."""
+        return self._folder.spark.read.parquet(self.path(name).path)
+
     def store(self) -> DataFrame:
         """The stored documents."""
         schema = f"order_id BIGINT, parent {ORDER.row.simpleString()}, children ARRAY<{LINE.row.simpleString()}>"

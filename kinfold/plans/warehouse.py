@@ -1,99 +1,87 @@
-"""Initial loads of documents from warehouse tables: the same operators on other schemas, keys and depths."""
+"""Initial loads of documents from warehouse tables: the same job on other schemas, keys and depths."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kinfold.operators.changes import as_changes, latest
-from kinfold.operators.documents import assemble, collect
-from kinfold.operators.routing import members, route, settled_members, table_members
+from kinfold.operators.documents import build_documents
 from kinfold.plans.shop import Shop
 
-CUSTOMER_FIELDS = ["c_name", "c_nationkey", "c_acctbal", "c_mktsegment"]
-
 
 def customer_order_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer with their orders."""
-    fields = ["o_orderkey", "o_orderstatus", "o_totalprice", "o_orderdate", "o_orderpriority"]
-    documents = assemble(_customers(spark, data_dir), {"children": _orders_by_customer(spark, data_dir, fields)})
-    return documents.selectExpr("key AS c_custkey", "parent", "children")
+    shop = Shop(spark, data_dir)
+    orders = _orders_of_customers(shop, "o_orderdate", "o_orderpriority")
+    return build_documents(_customers(shop), orders).selectExpr("key AS c_custkey", "parent", "children")
 
 
 def customer_event_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer with all of their events. An event that is sent again may move to another customer."""
+    shop = Shop(spark, data_dir)
     events = as_changes(
-        _table(spark, data_dir, "events"),
+        shop.warehouse("events"),
         key="event_id",
         parent_key="user_id",
         seq="struct(ts, event_id, user_id, event_type, value)",
         row=["event_id", "ts", "event_type", "value"],
     )
-    documents = assemble(_customers(spark, data_dir), {"children": collect(members(route(events)))})
-    return documents.selectExpr("key AS c_custkey", "parent", "children")
+    return build_documents(_customers(shop), events).selectExpr("key AS c_custkey", "parent", "children")
 
 
 def composite_key_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order, keyed by its number as text, with its lines, which have a key of two columns."""
-    orders = as_changes(
-        _table(spark, data_dir, "orders"), key="'O-' || o_orderkey", row=["o_orderdate", "o_orderstatus"]
-    )
+    shop = Shop(spark, data_dir)
+    orders = as_changes(shop.warehouse("orders"), key="'O-' || o_orderkey", row=["o_orderdate", "o_orderstatus"])
     lines = as_changes(
-        _table(spark, data_dir, "lineitem").where("l_linenumber IS NOT NULL"),
+        shop.warehouse("lineitem").where("l_linenumber IS NOT NULL"),
         key="struct(l_orderkey, l_linenumber)",
         parent_key="'O-' || l_orderkey",
         seq="struct(l_shipdate, l_linenumber, l_partkey, l_extendedprice, l_quantity)",
         row=["l_linenumber", "l_partkey", "l_extendedprice", "l_quantity"],
     )
-    documents = assemble(orders, {"children": collect(settled_members(lines))})
-    return documents.selectExpr("key AS ordernumber", "parent", "children")
+    return build_documents(orders, lines, settled=True).selectExpr("key AS ordernumber", "parent", "children")
 
 
 def two_collection_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer with two independent lists, of orders and of events."""
-    events = _table(spark, data_dir, "events").select("event_id", "ts", "user_id", "event_type")
+    shop = Shop(spark, data_dir)
+    events = shop.warehouse("events").select("event_id", "ts", "user_id", "event_type")
     events = as_changes(
         latest(events, ["event_id"], "struct(ts, user_id, event_type)"),
         key="event_id",
         parent_key="user_id",
         row=["event_id", "ts", "event_type"],
     )
-    collections = {
-        "order_list": _orders_by_customer(spark, data_dir, ["o_orderkey", "o_orderstatus", "o_totalprice"]),
-        "event_list": collect(table_members(events)),
-    }
-    return assemble(_customers(spark, data_dir), collections).selectExpr(
-        "key AS c_custkey", "parent.c_name", *collections
-    )
+    lists = {"order_list": _orders_of_customers(shop), "event_list": events}
+    return build_documents(_customers(shop), lists).selectExpr("key AS c_custkey", "parent.c_name", *lists)
 
 
 def three_level_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer with their orders and each order with its lines: order documents become children."""
-    lines = _table(spark, data_dir, "lineitem").where("l_linenumber IS NOT NULL")
-    lines = latest(
-        lines.select("l_orderkey", "l_linenumber", "l_shipdate", "l_partkey", "l_quantity"),
-        ["l_orderkey", "l_linenumber"],
-        "struct(l_shipdate, l_partkey, l_quantity)",
-    )
+    shop = Shop(spark, data_dir)
+    lines = shop.warehouse("lineitem").where("l_linenumber IS NOT NULL")
+    lines = lines.select("l_orderkey", "l_linenumber", "l_shipdate", "l_partkey", "l_quantity")
     lines = as_changes(
-        lines, key="l_linenumber", parent_key="l_orderkey", row=["l_linenumber", "l_partkey", "l_quantity"]
+        latest(lines, ["l_orderkey", "l_linenumber"], "struct(l_shipdate, l_partkey, l_quantity)"),
+        key="l_linenumber",
+        parent_key="l_orderkey",
+        row=["l_linenumber", "l_partkey", "l_quantity"],
     )
-    orders = as_changes(_table(spark, data_dir, "orders"), key="o_orderkey", row=["o_custkey", "o_orderstatus"])
+    orders = as_changes(shop.warehouse("orders"), key="o_orderkey", row=["o_custkey", "o_orderstatus"])
     order_documents = as_changes(
-        assemble(orders, {"line_list": collect(table_members(lines))}),
+        build_documents(orders, lines),
         key="key",
         parent_key="parent.o_custkey",
-        row=["key AS o_orderkey", "parent.o_orderstatus", "line_list"],
+        row=["key AS o_orderkey", "parent.o_orderstatus", "children AS line_list"],
     )
-    documents = assemble(_customers(spark, data_dir), {"order_list": collect(table_members(order_documents))})
-    return documents.selectExpr("key AS c_custkey", "parent.c_name", "order_list")
-
-
-def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(Shop(spark, data_dir).path(name).path)
+    documents = build_documents(_customers(shop), order_documents)
+    return documents.selectExpr("key AS c_custkey", "parent.c_name", "children AS order_list")
 
 
-def _customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return as_changes(_table(spark, data_dir, "customer"), key="c_custkey", row=CUSTOMER_FIELDS)
+def _customers(shop: Shop) -> DataFrame:
+    fields = ["c_name", "c_nationkey", "c_acctbal", "c_mktsegment"]
+    return as_changes(shop.warehouse("customer"), key="c_custkey", row=fields)
 
 
-def _orders_by_customer(spark: SparkSession, data_dir: str, fields: list[str]) -> DataFrame:
-    orders = as_changes(_table(spark, data_dir, "orders"), key="o_orderkey", parent_key="o_custkey", row=fields)
-    return collect(table_members(orders))
+def _orders_of_customers(shop: Shop, *more_fields: str) -> DataFrame:
+    fields = ["o_orderkey", "o_orderstatus", "o_totalprice", *more_fields]
+    return as_changes(shop.warehouse("orders"), key="o_orderkey", parent_key="o_custkey", row=fields)

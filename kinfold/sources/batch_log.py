@@ -58,6 +58,10 @@ class BatchLog:
         reader = self.folder.spark.read.option("recursiveFileLookup", True)
         return (reader.schema(schema) if schema else reader).parquet(*(folder.path for folder in folders))
 
+    def read_last(self) -> DataFrame:
+        """The rows of the last batch, for a log in which each batch supersedes the one before."""
+        return self.read(batches=[self.last_batch()])
+
     def stream(self, schema: StructType | str) -> DataFrame:
         """The rows as a stream. A micro-batch holds whole batches of the log."""
         return stream_table(self.folder.create(), schema)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from kinfold.operators.changes import latest
 from kinfold.operators.frames import extend, stack
+from kinfold.operators.skew import lookup
 from kinfold.sources.batch_log import BatchLog
 from kinfold.sources.storage import Folder
 
@@ -32,7 +33,7 @@ class KeyedTable:
             self.compact()
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The table after the last committed batch; with `only`, a frame of key columns, its matching rows."""
+        """The table after the last committed batch, or its rows for the distinct values of a key column in `only`."""
         return self._winners(only).where(self._live).drop("_batch")
 
     def compact(self) -> None:
@@ -52,7 +53,7 @@ class KeyedTable:
             raise FileNotFoundError(f"no batch has been merged into {self._updates.folder.path}")
         parts = [(self._snapshots, snapshot), (self._updates, updates)]
         rows = stack(log.read(batches=batches) for log, batches in parts if batches)
-        rows = rows if only is None else rows.join(only, only.columns, "semi")
+        rows = rows if only is None else lookup(rows, only, only.columns[0], "semi")
         return rows if len(snapshot) + len(updates) == 1 else latest(rows, self._keys, self._order)
 
     def _updates_outweigh_snapshot(self) -> bool:

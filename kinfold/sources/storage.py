@@ -3,6 +3,7 @@
 import json
 import tempfile
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -22,6 +23,10 @@ class Folder:
     def __repr__(self) -> str:
         return f"Folder({self.path!r})"
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     def exists(self) -> bool:
         file_system, location = self._resolve()
         return file_system.exists(location)
@@ -50,23 +55,19 @@ class Folder:
 
     def write_note(self, name: str, note: dict) -> None:
         """Save a small JSON file in the folder. Spark's readers skip names that start with an underscore."""
-        file_system, location = (self / name)._resolve()
-        stream = file_system.create(location, False)
-        try:
+        pending = self / f"_pending-{uuid.uuid4().hex}"
+        file_system, location = pending._resolve()
+        with closing(file_system.create(location, False)) as stream:
             stream.write(bytearray(json.dumps(note), "ascii"))
-        finally:
-            stream.close()
+        pending.rename(self / name)
 
     def read_note(self, name: str) -> dict | None:
         """The content of a file saved by `write_note`, or None if there is none."""
         file_system, location = (self / name)._resolve()
         if not file_system.exists(location):
             return None
-        stream = file_system.open(location)
-        try:
+        with closing(file_system.open(location)) as stream:
             return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
 
     def rename(self, target: "Folder") -> None:
         file_system, location = self._resolve()

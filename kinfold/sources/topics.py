@@ -36,7 +36,7 @@ class FolderTopic:
     """A topic kept as a Parquet file or a growing folder of them. `options` go to Spark's file stream."""
 
     def __init__(self, folder: Folder, **options):
-        self.name = folder.path.rpartition("/")[2].removesuffix(".parquet")
+        self.name = folder.name.removesuffix(".parquet")
         self._folder, self._options = folder, options
 
     def read(self) -> DataFrame:

@@ -21,6 +21,7 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_SETTINGS_LOCK = threading.Lock()
 
 
 class StreamJob:
@@ -52,9 +53,9 @@ class StreamJob:
     def checkpoint(self, stage: str) -> Folder:
         return self.folder / "checkpoints" / stage
 
-    def add(self, stage: str, stream: DataFrame, sink: Writer, *, mode: str = "append", beside: bool = False) -> None:
+    def add(self, stage: str, stream: DataFrame, sink: Writer, *, beside: bool = False) -> None:
         """Add a stage that hands each batch of `stream` to `sink`. `beside` says it needs nothing from the last."""
-        self.add_writer(stage, stream.writeStream.outputMode(mode).foreachBatch(sink), beside=beside)
+        self.add_writer(stage, stream.writeStream.foreachBatch(sink), beside=beside)
 
     def add_writer(self, stage: str, writer: DataStreamWriter, *, beside: bool = False) -> None:
         """Add a stage that has one of Spark's own sinks."""
@@ -110,11 +111,12 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in what the session leaves unset while queries start; each takes a copy of the settings."""
     defaults = STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    missing = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
+    with _SETTINGS_LOCK:
+        missing = [name for name in defaults if spark.conf.get(name, None) is None]
         for name in missing:
-            spark.conf.unset(name)
+            spark.conf.set(name, defaults[name])
+        try:
+            yield
+        finally:
+            for name in missing:
+                spark.conf.unset(name)

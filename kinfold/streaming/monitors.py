@@ -6,8 +6,8 @@ from collections.abc import Iterable, Iterator, Mapping
 from pyspark.sql import DataFrame
 
 from kinfold.functions.json_text import pack, unpack
-from kinfold.functions.sql import MICROS_PER_HOUR, floor_time
-from kinfold.operators.changes import with_previous_row
+from kinfold.functions.sql import MICROS_PER_HOUR, floor_time, literal
+from kinfold.operators.changes import latest, with_previous_row
 from kinfold.operators.frames import aggregate, extend, stack, stack_labelled
 from kinfold.operators.skew import lookup
 from kinfold.sources.batch_log import BatchLog
@@ -22,50 +22,49 @@ from kinfold.streaming.recall import PAGE_BITS, continued, with_recalled
 MEASURES = ("document_count", "child_count", "units")
 
 
-def count_hourly(job: StreamJob, feeds: Mapping[str, DataFrame], folder: Folder) -> KeyedTable:
-    """Keep a table of upserts, deletes and tombstones per `feed` and UTC hour of source time, however late they come.
+def count_hourly(job: StreamJob, feeds: Mapping[str, DataFrame], rates: BatchLog) -> None:
+    """After every batch, append the upserts, deletes and tombstones per `feed` and UTC hour of source time to `rates`.
 
-    Each feed as a whole must arrive in `seq` order. The watermark that bounds the memory of copies runs on `seq`,
-    read as microseconds, and not on source time, so it drops nothing but copies.
+    A change counts in its hour however late it comes. Each feed as a whole must arrive in `seq` order: the greatest
+    `seq` so far then tells copies from new changes, and no state is kept per change.
     """
-    position = "timestamp_micros(greatest(seq, 1000))"
-    marked = {
-        name: extend(feed, position=position).withWatermark("position", "1 second") for name, feed in feeds.items()
-    }
-    narrow = {name: feed.select("seq", "position", "changed_at", "op") for name, feed in marked.items()}
-    once = stack_labelled("feed", narrow).dropDuplicates(["feed", "seq", "position"])
-    counts = aggregate(
-        extend(once.where("changed_at IS NOT NULL"), hour_start=floor_time("changed_at", MICROS_PER_HOUR)),
-        ["feed", "hour_start"],
-        upserts="count_if(op = 'UPSERT')",
-        deletes="count_if(op = 'DELETE')",
-        tombstones="count_if(op = 'TOMBSTONE')",
-    )
-    table = KeyedTable(folder, ["feed", "hour_start"])
-    job.add("count", counts, table.merge, mode="update")
-    return table
+    ops = {"upserts": "UPSERT", "deletes": "DELETE", "tombstones": "TOMBSTONE"}
+    columns = ["seq", "op", f"{floor_time('changed_at', MICROS_PER_HOUR)} AS hour_start"]
+    changes = stack_labelled("feed", {name: feed.selectExpr(*columns) for name, feed in feeds.items()})
+
+    def add_up(batch: DataFrame, number: int) -> None:
+        earlier = _previous(rates, number)
+        if earlier:
+            for feed, reached in aggregate(earlier[0], ["feed"], reached="max(last_seq)").collect():
+                batch = batch.where(f"feed <> {literal(feed)} OR seq > {reached}")
+        ones = extend(batch.distinct(), last_seq="seq", **{name: f"BIGINT(op = '{op}')" for name, op in ops.items()})
+        sums = {name: f"sum({name})" for name in ops}
+        rates.append(
+            aggregate(stack([ones, *earlier]), ["feed", "hour_start"], **sums, last_seq="max(last_seq)"), number
+        )
+
+    job.add("count", changes.where("hour_start IS NOT NULL"), add_up)
 
 
 def track_waiting(job: StreamJob, parents: DataFrame, children: DataFrame, folder: Folder) -> KeyedTable:
     """Keep a table of the parents that some child named before their own first upsert, or that have none yet.
 
-    The state has one small row per parent and per pair of parent and child, so no parent's children meet in one
-    entry. Each batch recounts the parents that it touched.
+    A parent's stream may lag, so who had to wait is only known later. The first upsert of each parent, and of each
+    child in it, is therefore kept as a row of its own in a table, and each batch recounts the parents it touched.
     """
-    upserts = stack([children, parents.selectExpr("key AS parent_key", "seq", "changed_at", "op")]).where(
-        "op = 'UPSERT'"
-    )
-    first_upserts = aggregate(upserts, ["parent_key", "key"], seq="min(seq)", changed_at="min_by(changed_at, seq)")
-    firsts = KeyedTable(job.folder / "first-upserts", ["parent_key", "key"])
+    columns = ["seq", "changed_at", "op"]
+    changes = stack([children.select("parent_key", "key", *columns), parents.selectExpr("key AS parent_key", *columns)])
+    pair, earliest = ["parent_key", "key"], "-seq"
+    firsts = KeyedTable(job.folder / "first-upserts", pair, order=earliest)
     waiting = KeyedTable(folder, ["parent_key"], live="waiting_children > 0")
 
     def recount(batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            firsts.merge(batch, number)
-            with cached(firsts.read(only=batch.select("parent_key").distinct())) as touched:
+        with cached(latest(batch, pair, earliest)) as new:
+            firsts.merge(new, number)
+            with cached(firsts.read(only=new.select("parent_key").distinct()) if number else new) as touched:
                 waiting.merge(_waits(touched), number)
 
-    job.add("wait", first_upserts, recount, mode="update")
+    job.add("wait", changes.where("op = 'UPSERT'").drop("op"), recount)
     return waiting
 
 
@@ -87,8 +86,9 @@ def total_by_category(
             shifts.append(_shifts(*unpaired(batch)), number)
 
     def add_up(batch: DataFrame, number: int) -> None:
-        earlier = [totals.read(batches=[number - 1])] if number else []
-        sums = aggregate(stack([batch, *earlier]), ["category"], **{name: f"sum({name})" for name in MEASURES})
+        sums = aggregate(
+            stack([batch, *_previous(totals, number)]), ["category"], **{name: f"sum({name})" for name in MEASURES}
+        )
         totals.append(sums.where("document_count > 0"), number)
 
     layout = parents.selectExpr(
@@ -100,6 +100,11 @@ def total_by_category(
     job.add("total", extend(differences, category=unpack("category", parents.schema["category"].dataType)), add_up)
 
 
+def _previous(log: BatchLog, number: int) -> list[DataFrame]:
+    """The figures that the batch before published, if there was one."""
+    return [log.read(batches=[number - 1])] if number else []
+
+
 def _waits(firsts: DataFrame) -> DataFrame:
     arrivals = firsts.where("key IS NULL").selectExpr("parent_key", "seq AS parent_seq", "changed_at AS arrived_at")
     return aggregate(

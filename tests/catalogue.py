@@ -1,8 +1,11 @@
-"""Finds the ready-made jobs, and runs their SQL."""
+"""Finds and runs the ready-made jobs and their SQL."""
 
 import importlib
 import inspect
 import pkgutil
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 
 import duckdb
 import pyarrow as pa
@@ -19,6 +22,17 @@ JOBS = {
 }
 
 
+@contextmanager
+def running_ahead(request, spark, data_dir: str) -> Iterator[dict[str, Future]]:
+    """Start the jobs that the selected tests of a module name, a few at a time, as one leaves most cores idle."""
+    names = [test.callspec.params["name"] for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    try:
+        yield {name: pool.submit(lambda job: job(spark, data_dir).toArrow(), JOBS[name]) for name in names}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def run_in_duckdb(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in SCHEMAS:

@@ -1,4 +1,4 @@
-"""Every ready-made job with an exact result, against the brute-force model on tables full of odd rows."""
+"""Parameters, empty input and exact spellings of the ready-made jobs."""
 
 import json
 from datetime import datetime, timedelta, timezone
@@ -8,23 +8,14 @@ import pytest
 from kinfold.operators.decode import decode_mixed, valid_changes
 from kinfold.operators.frames import extend
 from kinfold.plans import capacity, documents, history, messages, publishing, shop, store
-from tests.catalogue import JOBS
-from tests.model.results import ORDER_VALUES, Results
+from tests.model.results import ORDER_VALUES
 from tests.model.wire import EPOCH
 from tests.odd_shop import write_tables
 from tests.rows import assert_same_rows, rows_of
 
-EXACT_JOBS = [job for name, job in JOBS.items() if hasattr(Results, name)]
 MILLISECOND = timedelta(milliseconds=1)
 
 
-@pytest.mark.parametrize("job", EXACT_JOBS)
-def test_job_matches_the_model_when_hot_keys_are_sliced(spark, odd_shop, tiny_slices, job):
-    expected = list(getattr(odd_shop, job.__name__)())
-    assert expected
-    assert_same_rows(job(spark, odd_shop.data_dir), expected, digits=10 if job is documents.order_totals else None)
-
-
 @pytest.mark.parametrize(
     ("job", "parameters"),
     [

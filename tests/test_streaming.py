@@ -19,10 +19,11 @@ from kinfold.sources.batch_log import BatchLog
 from kinfold.sources.keyed_table import KeyedTable
 from kinfold.sources.topics import ResultLog
 from kinfold.streaming import ingest, monitors
-from kinfold.streaming.documents import DocumentStream
+from kinfold.streaming.documents import DocumentStream, document_table
 from kinfold.streaming.job import StreamJob
 from kinfold.streaming.maintain import maintain
 from kinfold.streaming.pages import StateOptions
+from kinfold.streaming.replay import INSTALMENT_BYTES_SETTING
 from kinfold.streaming.unordered import rebuild_touched
 from tests.delivery import Inbox
 from tests.model import wire
@@ -41,7 +42,7 @@ def inbox(spark, tmp_path):
 
 @pytest.fixture
 def table(folder):
-    return KeyedTable(folder / "documents", ["key"], live="op = 'UPSERT'")
+    return document_table(folder / "documents")
 
 
 @pytest.fixture
@@ -58,11 +59,10 @@ def restarts(inbox, odd_shop, folder):
 
 
 @pytest.mark.parametrize("compat", [False, True])
-def test_the_main_job_resumes_after_every_piece(inbox, odd_shop, folder, compat):
+def test_the_main_job_resumes_after_every_piece(inbox, odd_shop, folder, restarts, compat):
     log = ResultLog(folder / "result")
-    for _ in inbox.in_pieces(odd_shop, *wire.TYPES):
-        job = maintain(*inbox.topics(), ORDER_DOCUMENT, log, folder / "progress", compat=compat)
-        job.run_available()
+    for job in restarts(*wire.TYPES):
+        maintain(job, *inbox.topics(), ORDER_DOCUMENT, log, compat=compat)
     assert_same_rows(log.read().groupBy("run", "batch", "msg_key").count().select("run", "count").distinct(), [(1, 1)])
     documents = order_documents(current_documents(log, ORDER_DOCUMENT))
     if compat:
@@ -75,7 +75,7 @@ def test_the_main_job_resumes_after_every_piece(inbox, odd_shop, folder, compat)
         rejected = ingest.quarantine(job, "line_topic").read().select("seq", "reason").distinct()
         assert_same_rows(rejected, [(c.seq, c.error) for c in odd_shop.decoded("line_topic") if c.error])
     with pytest.raises(ValueError, match="cannot resume"):
-        maintain(*inbox.topics(), ORDER_DOCUMENT, log, folder / "progress", compat=not compat)
+        maintain(StreamJob(job.folder), *inbox.topics(), ORDER_DOCUMENT, log, compat=not compat)
 
 
 def test_the_live_job_picks_up_new_messages_and_stops_cleanly(inbox, odd_shop, folder):
@@ -95,8 +95,10 @@ def test_the_live_job_picks_up_new_messages_and_stops_cleanly(inbox, odd_shop, f
 
     pieces = inbox.in_pieces(odd_shop, *wire.TYPES)
     next(pieces)
+    job = StreamJob(folder / "progress")
+    maintain(job, *inbox.topics(), ORDER_DOCUMENT, log)
     with ThreadPoolExecutor(1) as pool:
-        running = pool.submit(maintain(*inbox.topics(), ORDER_DOCUMENT, log, folder / "progress").run_until, stop)
+        running = pool.submit(job.run_until, stop)
         try:
             wait_for(published)
             list(pieces)
@@ -170,9 +172,10 @@ def test_totals_are_published_after_every_batch(inbox, odd_shop, folder, restart
 
 
 def test_hourly_rates(inbox, odd_shop, folder, restarts):
+    rates = BatchLog(folder / "rates")
     for job in restarts(*FEED_NAMES):
-        table = monitors.count_hourly(job, {feed.name: inbox.stream(feed) for feed in FEEDS}, folder / "rates")
-    assert_same_rows(table.read(), odd_shop.stream_hourly_change_rates())
+        monitors.count_hourly(job, {feed.name: inbox.stream(feed) for feed in FEEDS}, rates)
+    assert_same_rows(rates.read_last().drop("last_seq"), odd_shop.stream_hourly_change_rates())
 
 
 def test_waiting_children(inbox, odd_shop, folder, restarts):
@@ -195,6 +198,19 @@ def test_documents_and_mirror_from_changes_in_any_order(inbox, odd_shop, folder,
     assert_same_rows(mirrored.read().select("key", "seq"), [row[:2] for row in odd_shop.stream_order_mirror()])
 
 
+def test_a_large_unsorted_log_is_replayed_in_ordered_instalments(spark, odd_shop):
+    spark.conf.set(INSTALMENT_BYTES_SETTING, Shop(spark, odd_shop.data_dir).path("line_changes").size() // 3 + 1)
+    try:
+        shop = continuous.ShopReplay(spark, odd_shop.data_dir)
+        table = document_table(shop.output)
+        DocumentStream(shop.job, *shop.streams()).send_documents(table.merge)
+    finally:
+        spark.conf.unset(INSTALMENT_BYTES_SETTING)
+    shop.run()
+    assert len(shop.job.log("patches").batches()) == 3
+    assert_same_rows(order_documents(table.read()), odd_shop.nested_documents())
+
+
 def test_after_a_backfill_only_touched_documents_are_sent(spark, inbox, folder, tmp_path):
     history = {
         "order_changes": [_order(1, 1, 0), _order(2, 2, 0), _order(3, 3, 0)],
