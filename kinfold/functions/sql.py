@@ -27,21 +27,6 @@ def all_of(conditions: Iterable[str]) -> str:
     return "(" + " AND ".join(f"({condition})" for condition in conditions) + ")"
 
 
-def ranked_list(value: str, rank: str, condition: str) -> str:
-    """An aggregate: the values of the rows that meet `condition`, each in a struct with its rank."""
-    return f"collect_list(IF({condition}, named_struct('rank', {rank}, 'value', {value}), NULL))"
-
-
-def in_rank_order(ranked: str) -> str:
-    """The values of an array like that of `ranked_list`, by ascending rank. They need not be sortable."""
-    return f"array_sort({ranked}, (a, b) -> IF(a.rank < b.rank, -1, IF(a.rank > b.rank, 1, 0))).value"
-
-
-def ordered_list(value: str, rank: str, condition: str) -> str:
-    """An aggregate: the values of the rows that meet `condition`, by ascending rank."""
-    return in_rank_order(ranked_list(value, rank, condition))
-
-
 def floor_time(instant: str, micros: int) -> str:
     """An instant rounded down to a multiple of `micros` since the epoch, whatever the session's zone."""
     return f"timestamp_micros({_floor_micros(instant, micros)})"

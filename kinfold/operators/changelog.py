@@ -4,7 +4,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from kinfold.functions.sql import MICROS_PER_SECOND, floor_time, ordered_list
+from kinfold.functions.lists import ordered_rows
+from kinfold.functions.sql import MICROS_PER_SECOND, floor_time
 from kinfold.operators.frames import aggregate, extend, stack
 from kinfold.operators.routing import route
 from kinfold.operators.skew import Timeline, greatest, nearest, total
@@ -24,8 +25,8 @@ class Flush(NamedTuple):
 class Changelog:
     """The versions that a log of parent changes and a log of routed child changes give rise to.
 
-    A version has the `key`, `op` and `parent` of its document, its `child_count`, and the `seq`,
-    `changed_at` and `from_child` of its cause. On equal `seq` the parent's change comes first. Versions
+    A version has the `key`, `op` and `parent` of its document, its `child_count`, and the `seq`, `changed_at`,
+    `from_child` and JSON size (`cause_bytes`) of its cause. On equal `seq` the parent's change comes first. Versions
     are light; `with_children` adds the lists to those that are wanted.
     """
 
@@ -101,7 +102,7 @@ class Changelog:
             blocks.repartition(width, "key", "slice", "block"),
             ["key", "slice", "block"],
             wanted="collect_list(wanted)",
-            candidates=ordered_list("struct(since, until, row)", "struct(pos, child)", "row IS NOT NULL"),
+            candidates=ordered_rows("struct(pos, child)", spans.schema["row"].dataType, "struct(since, until, row)"),
         )
         seen = "filter(candidates, c -> c.since <= number AND number <= c.until).row"
         return gathered.selectExpr("inline(wanted)", "candidates").selectExpr(

@@ -7,15 +7,32 @@ a valid message and otherwise gives the reason, so no message is lost without tr
 parsed once, in the JVM.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType, StructType
 
-from kinfold.functions.json_values import conform, fits, is_blank, members_type
+from kinfold.functions.json_values import conform, fits, members_type
 from kinfold.functions.sql import all_of, literal, quoted, struct_of
 from kinfold.operators.frames import extend
-from kinfold.records import EVENT_TYPE, PAYLOAD, TAG, DocumentType, RecordType
+from kinfold.operators.parsing import (
+    ALL_MEMBERS,
+    IS_TOMBSTONE,
+    all_present,
+    as_key,
+    body,
+    finish,
+    has_tag,
+    is_envelope,
+    lacks_payload,
+    member,
+    parse,
+    read_key,
+    read_key_compat,
+    read_row,
+    row_members,
+)
+from kinfold.records import PAYLOAD, TAG, DocumentType, RecordType
 
 
 def decode_keys(messages: DataFrame, record: RecordType) -> DataFrame:
@@ -23,7 +40,7 @@ def decode_keys(messages: DataFrame, record: RecordType) -> DataFrame:
 
     A key is readable if its body has all key fields, they convert, and it has no other member but a tag.
     """
-    return _read_key(messages, record.key).withColumnsRenamed({"_key_form": "key_form", "_key": "key"})
+    return read_key(messages, record.key).withColumnsRenamed({"_key_form": "key_form", "_key": "key"})
 
 
 def decode_mixed(messages: DataFrame, record: RecordType, *, keep_body: bool = False) -> DataFrame:
@@ -31,18 +48,18 @@ def decode_mixed(messages: DataFrame, record: RecordType, *, keep_body: bool = F
 
     `keep_body` adds `body`, a map of the row's members as they were sent, unknown ones included.
     """
-    parsed = _parse(_read_key(messages, record.key), "value")
-    parsed = _read_row(parsed, "sent", _body("value", _row_members(record)), record.row)
-    op = f"""CASE WHEN {_IS_TOMBSTONE} THEN 'TOMBSTONE'
-        WHEN {_is_envelope("value")} AND is_variant_null(value_head.{PAYLOAD}) THEN 'DELETE'
+    parsed = _open(messages, record.key)
+    parsed = read_row(parsed, "sent", body("value", row_members(record)), record.row)
+    op = f"""CASE WHEN {IS_TOMBSTONE} THEN 'TOMBSTONE'
+        WHEN {is_envelope("value")} AND is_variant_null(value_head.{PAYLOAD}) THEN 'DELETE'
         ELSE sent_op END"""
     error = f"""CASE WHEN _key IS NULL THEN 'bad_key'
         WHEN _op IS NULL AND sent_members IS NULL THEN 'bad_json'
-        WHEN value_head.{TAG} IS NOT NULL AND NOT {_has_tag("value", record.tag)} THEN 'bad_tag'
+        WHEN value_head.{TAG} IS NOT NULL AND NOT {has_tag("value", record.tag)} THEN 'bad_tag'
         ELSE {_row_error("_op", "sent_row", record)} END"""
     parsed = extend(extend(parsed, _op=op), _error=error)
-    body = {"body": _body("value", _ALL_MEMBERS)} if keep_body else {}
-    return _finish(parsed, messages, **_change(record, "sent_row"), **body)
+    extra = {"body": body("value", ALL_MEMBERS)} if keep_body else {}
+    return finish(parsed, messages, **_change(record, "sent_row"), **extra)
 
 
 def decode_mixed_compat(messages: DataFrame, record: RecordType) -> DataFrame:
@@ -51,13 +68,11 @@ def decode_mixed_compat(messages: DataFrame, record: RecordType) -> DataFrame:
     An object is the row only if it has the right tag and all its fields convert. Any other is taken for
     an envelope, so bare and damaged rows become deletes and bare keys become null. Missing numbers are 0.
     """
-    parsed = _parse(_read_key_compat(messages, record), "value")
-    parsed = _read_row(parsed, "own", _tagged_members(record), record.row)
-    parsed = _read_row(parsed, "inner", _member("value", _row_members(record), PAYLOAD), record.row)
+    parsed = parse(read_key_compat(messages, record), "value")
     parsed = extend(
-        parsed,
-        _op=f"""CASE WHEN {_IS_TOMBSTONE} THEN 'TOMBSTONE' WHEN own_op IS NOT NULL THEN own_op
-            WHEN {_lacks_payload("value")} THEN 'DELETE' ELSE inner_op END""",
+        _read_payload(_read_if_tagged(parsed, "own", record), record),
+        _op=f"""CASE WHEN {IS_TOMBSTONE} THEN 'TOMBSTONE' WHEN own_op IS NOT NULL THEN own_op
+            WHEN {lacks_payload("value")} THEN 'DELETE' ELSE inner_op END""",
         _sent="IF(own_op IS NULL, inner_row, own_row)",
     )
     parsed = extend(
@@ -66,17 +81,17 @@ def decode_mixed_compat(messages: DataFrame, record: RecordType) -> DataFrame:
         _error="""CASE WHEN NOT _key_fits THEN 'bad_key'
             WHEN _op IS NULL THEN IF(inner_members IS NULL, 'bad_json', 'bad_field') END""",
     )
-    return _finish(parsed, messages, **_change(record, "_row"))
+    return finish(parsed, messages, **_change(record, "_row"))
 
 
 def decode_plain(messages: DataFrame, record: RecordType) -> DataFrame:
     """Decode a log in which every value must be a tombstone or a row with the record's tag."""
-    parsed = _read_row(_parse(_read_key(messages, record.key), "value"), "own", _tagged_members(record), record.row)
+    parsed = _read_if_tagged(_open(messages, record.key), "own", record)
     error = f"""CASE WHEN _key IS NULL THEN 'bad_key' WHEN _op = 'TOMBSTONE' THEN NULL
         WHEN value_head IS NULL THEN 'bad_json' WHEN own_members IS NULL THEN 'bad_tag'
         ELSE {_row_error("_op", "own_row", record)} END"""
-    parsed = extend(extend(parsed, _op=f"IF({_IS_TOMBSTONE}, 'TOMBSTONE', own_op)"), _error=error)
-    return _finish(parsed, messages, **_change(record, "own_row"))
+    parsed = extend(extend(parsed, _op=f"IF({IS_TOMBSTONE}, 'TOMBSTONE', own_op)"), _error=error)
+    return finish(parsed, messages, **_change(record, "own_row"))
 
 
 def decode_envelopes(messages: DataFrame, record: RecordType) -> DataFrame:
@@ -85,9 +100,9 @@ def decode_envelopes(messages: DataFrame, record: RecordType) -> DataFrame:
     Only `payload` counts; without one the message is a delete, which `has_payload` lets a reader tell
     from a real one. Missing numbers are 0.
     """
-    parsed = _read_row(_parse(messages, "value"), "inner", _member("value", _row_members(record), PAYLOAD), record.row)
-    op = f"CASE WHEN msg_value IS NULL THEN 'TOMBSTONE' WHEN {_lacks_payload('value')} THEN 'DELETE' ELSE inner_op END"
-    return _finish(
+    parsed = _read_payload(parse(messages, "value"), record)
+    op = f"CASE WHEN msg_value IS NULL THEN 'TOMBSTONE' WHEN {lacks_payload('value')} THEN 'DELETE' ELSE inner_op END"
+    return finish(
         extend(parsed, _op=op),
         messages,
         op="_op",
@@ -106,12 +121,12 @@ def decode_tagged(messages: DataFrame, records: Mapping[str, RecordType]) -> Dat
     key = next(iter(records.values())).key
     if any(record.key != key for record in records.values()):
         raise ValueError("the record types of one log must share a key schema")
-    parsed = _parse(_read_key(messages, key), "value")
+    parsed = _open(messages, key)
     for name, record in records.items():
-        parsed = _read_row(parsed, f"as_{name}", _tagged_members(record), record.row)
+        parsed = _read_if_tagged(parsed, f"as_{name}", record)
 
     def by_tag(choice) -> str:
-        cases = (f"WHEN {_has_tag('value', record.tag)} THEN {choice(name)}" for name, record in records.items())
+        cases = (f"WHEN {has_tag('value', record.tag)} THEN {choice(name)}" for name, record in records.items())
         return f"CASE {' '.join(cases)} END"
 
     parsed = extend(parsed, _type=by_tag(literal), _op=by_tag(lambda name: f"as_{name}_op"))
@@ -120,7 +135,7 @@ def decode_tagged(messages: DataFrame, records: Mapping[str, RecordType]) -> Dat
         parsed, _error=f"CASE WHEN _key IS NULL THEN 'bad_key' WHEN _type IS NULL THEN 'untyped' ELSE {row_error} END"
     )
     rows = {f"{name}_row": f"IF(_error IS NULL AND as_{name}_op = 'UPSERT', as_{name}_row, NULL)" for name in records}
-    return _finish(
+    return finish(
         parsed,
         messages,
         record_type="IF(_error IS NULL, _type, NULL)",
@@ -138,7 +153,7 @@ def changes_of_type(tagged: DataFrame, name: str, record: RecordType) -> DataFra
     )
     if not record.foreign_key:
         return changes
-    return extend(changes, parent_key=f"IF(op = 'UPSERT', {_as_key('row', record.foreign_key)}, NULL)")
+    return extend(changes, parent_key=f"IF(op = 'UPSERT', {as_key('row', record.foreign_key)}, NULL)")
 
 
 def decode_images(messages: DataFrame, record: RecordType) -> DataFrame:
@@ -149,10 +164,10 @@ def decode_images(messages: DataFrame, record: RecordType) -> DataFrame:
     """
     links = list(record.foreign_key.values())
     parsed = extend(
-        _parse(_read_key(messages, record.key), "value"),
-        images=_member("value", members_type("before", "after", "op"), PAYLOAD),
-        old=_member("value", members_type(*links), PAYLOAD, "before"),
-        new=_member("value", members_type(*record.row.names), PAYLOAD, "after"),
+        _open(messages, record.key),
+        images=member("value", members_type("before", "after", "op"), PAYLOAD),
+        old=member("value", members_type(*links), PAYLOAD, "before"),
+        new=member("value", members_type(*record.row.names), PAYLOAD, "after"),
     )
     parsed = extend(
         parsed,
@@ -163,13 +178,13 @@ def decode_images(messages: DataFrame, record: RecordType) -> DataFrame:
     # The operation codes of change capture: delete; create, snapshot read and update.
     op = f"""CASE WHEN code = 'd' THEN 'DELETE'
         WHEN code IN ('c', 'r', 'u') AND {fits("new", "new_row", record.row)}
-            AND {_all_present("new_row", links)} THEN 'UPSERT' END"""
-    decoded = _finish(
+            AND {all_present("new_row", links)} THEN 'UPSERT' END"""
+    decoded = finish(
         extend(extend(parsed, _op=op), _error="IF(_op IS NULL, 'bad_image', NULL)"),
         messages,
         **_change(record, "new_row"),
-        previous_parent_key=_as_key("old_row", record.foreign_key),
-        has_images=f"{_is_envelope('value')} AND (images.before IS NOT NULL OR images.after IS NOT NULL)",
+        previous_parent_key=as_key("old_row", record.foreign_key),
+        has_images=f"{is_envelope('value')} AND (images.before IS NOT NULL OR images.after IS NOT NULL)",
     )
     return decoded.where("has_images AND key IS NOT NULL").drop("has_images")
 
@@ -178,22 +193,22 @@ def decode_documents(messages: DataFrame, document: DocumentType) -> DataFrame:
     """Decode and check a log of whole documents. Each change's `row` is a struct of parent and children."""
     parent, child = document.parent, document.child
     parsed = extend(
-        _parse(_read_key(messages, parent.key), "value"),
-        parent_members=_member("value", members_type(*parent.row.names), "parent"),
-        child_members=_member("value", f"ARRAY<{members_type(*child.row.names)}>", "children"),
+        _open(messages, parent.key),
+        parent_members=member("value", members_type(*parent.row.names), "parent"),
+        child_members=member("value", f"ARRAY<{members_type(*child.row.names)}>", "children"),
     )
     parsed = extend(
         parsed,
         parent=conform("parent_members", parent.row),
         children=f"transform(child_members, sent -> {conform('sent', child.row)})",
-        _op=f"IF({_IS_TOMBSTONE}, 'TOMBSTONE', 'UPSERT')",
+        _op=f"IF({IS_TOMBSTONE}, 'TOMBSTONE', 'UPSERT')",
     )
     children_fit = f"zip_with(child_members, children, (sent, kept) -> {fits('sent', 'kept', child.row)})"
     error = f"""CASE WHEN _key IS NULL THEN 'bad_key' WHEN _op = 'TOMBSTONE' THEN NULL
         WHEN parent_members IS NULL OR child_members IS NULL THEN 'bad_json'
         WHEN NOT {fits("parent_members", "parent", parent.row)} OR array_contains({children_fit}, false)
             THEN 'bad_field' END"""
-    return _finish(extend(parsed, _error=error), messages, **_change(None, "struct(parent, children)"))
+    return finish(extend(parsed, _error=error), messages, **_change(None, "struct(parent, children)"))
 
 
 def valid_changes(decoded: DataFrame, *extra: str) -> DataFrame:
@@ -221,83 +236,17 @@ def without_decoded_text(decoded: DataFrame) -> DataFrame:
     return extend(decoded, **{column: f"IF(op = 'UPSERT', NULL, {column})" for column in ("msg_key", "msg_value")})
 
 
-_ALL_MEMBERS = "MAP<STRING, VARIANT>"
-_IS_TOMBSTONE = "(msg_value IS NULL OR (value_head IS NULL AND is_variant_null(variant_get(value_json, '$[0]'))))"
-
-
-def _parse(messages: DataFrame, part: str) -> DataFrame:
-    """Parse the key or value. `<part>_head` has its tag and payload, and is null unless it is an object."""
-    # Spark's parser stops after the first value and ignores what follows. Parsing the text as the first
-    # element of an array and finding its checksum as the second proves that it was exactly one value.
-    parsed, checksum = f"{part}_json", f"crc32(CAST(msg_{part} AS BINARY))"
-    rows = extend(messages, **{parsed: f"try_parse_json(concat('[', msg_{part}, ',', {checksum}, ']'))"})
-    rows = extend(rows, **{parsed: f"IF(try_variant_get({parsed}, '$[1]', 'BIGINT') = {checksum}, {parsed}, NULL)"})
-    return extend(rows, **{f"{part}_head": _member(part, members_type(TAG, PAYLOAD))})
-
-
-def _member(part: str, sql_type: str, *path: str) -> str:
-    return f"try_variant_get({part}_json, {literal('.'.join(['$[0]', *path]))}, {literal(sql_type)})"
-
-
-def _is_envelope(part: str) -> str:
-    return f"({part}_head.{PAYLOAD} IS NOT NULL AND {part}_head.{TAG} IS NULL)"
-
-
-def _lacks_payload(part: str) -> str:
-    return f"({part}_head IS NOT NULL AND {is_blank(f'{part}_head.{PAYLOAD}')})"
-
-
-def _has_tag(part: str, tag: str) -> str:
-    return f"(CAST({part}_head.{TAG} AS STRING) <=> {literal(tag)})"
-
-
-def _body(part: str, sql_type: str) -> str:
-    return f"IF({_is_envelope(part)}, {_member(part, sql_type, PAYLOAD)}, {_member(part, sql_type)})"
-
-
-def _row_members(record: RecordType) -> str:
-    return members_type(*dict.fromkeys([EVENT_TYPE, *record.row.names]))
-
-
-def _tagged_members(record: RecordType) -> str:
-    return f"IF({_has_tag('value', record.tag)}, {_member('value', _row_members(record))}, NULL)"
+def _open(messages: DataFrame, key: StructType) -> DataFrame:
+    return parse(read_key(messages, key), "value")
 
 
-def _read_key(messages: DataFrame, key: StructType) -> DataFrame:
-    parsed = extend(_parse(messages.where("msg_key IS NOT NULL"), "key"), key_members=_body("key", _ALL_MEMBERS))
-    parsed = extend(parsed, key_row=conform("key_members", key))
-    readable = f"{_all_present('key_row', key.names)} AND {_only_key_members('key_members', key)}"
-    form = f"""CASE WHEN key_head IS NULL THEN 'other' WHEN key_head.{TAG} IS NOT NULL THEN 'tagged'
-        WHEN key_head.{PAYLOAD} IS NOT NULL THEN 'envelope' ELSE 'bare' END"""
-    return _finish(parsed, messages, _key_form=form, _key=f"IF({readable}, {_own_key(key)}, NULL)")
+def _read_payload(parsed: DataFrame, record: RecordType) -> DataFrame:
+    return read_row(parsed, "inner", member("value", row_members(record), PAYLOAD), record.row)
 
 
-def _read_key_compat(messages: DataFrame, record: RecordType) -> DataFrame:
-    # A tagged key that fits has no payload, so the payload alone decides which object to look at.
-    no_payload = _lacks_payload("key")
-    members = f"IF({no_payload}, {_member('key', _ALL_MEMBERS)}, {_member('key', _ALL_MEMBERS, PAYLOAD)})"
-    parsed = extend(_parse(messages.where("msg_key IS NOT NULL"), "key"), key_members=members)
-    parsed = extend(parsed, key_row=conform("key_members", record.key))
-    converts = fits("key_members", "key_row", record.key)
-    parsed = extend(parsed, body_fits=f"{converts} AND {_only_key_members('key_members', record.key)}")
-    usable = f"body_fits AND ({_has_tag('key', record.key_tag)} OR NOT {no_payload})"
-    key = f"IF({usable}, {_own_key(record.key)}, NULL)"
-    return _finish(parsed, messages, _key=key, _key_fits=f"body_fits OR {no_payload}")
-
-
-def _only_key_members(members: str, key: StructType) -> str:
-    allowed = " + ".join(f"IF({members}.{quoted(name)} IS NULL, 0, 1)" for name in [TAG, *key.names])
-    return f"size({members}) = {allowed}"
-
-
-def _read_row(parsed: DataFrame, name: str, members: str, schema: StructType) -> DataFrame:
-    """Add `<name>_members`, `<name>_row` and `<name>_op`, which is null unless all members convert."""
-    sent, row = f"{name}_members", f"{name}_row"
-    event = f"coalesce(CAST({sent}.{EVENT_TYPE} AS STRING), 'UPSERT')"
-    op = f"IF({fits(sent, row, schema)} AND {event} IN ('UPSERT', 'DELETE'), {event}, NULL)"
-    for column, value in {sent: members, row: conform(sent, schema), f"{name}_op": op}.items():
-        parsed = parsed.selectExpr("*", _evaluated({column: value}))
-    return parsed
+def _read_if_tagged(parsed: DataFrame, name: str, record: RecordType) -> DataFrame:
+    members = f"IF({has_tag('value', record.tag)}, {member('value', row_members(record))}, NULL)"
+    return read_row(parsed, name, members, record.row)
 
 
 def _row_error(op: str, row: str, record: RecordType) -> str:
@@ -309,20 +258,6 @@ def _row_error(op: str, row: str, record: RecordType) -> str:
         WHEN {empty} THEN 'no_fields' {unlinked} END"""
 
 
-def _all_present(row: str, names: Iterable[str]) -> str:
-    return all_of(f"{row}.{quoted(name)} IS NOT NULL" for name in names)
-
-
-def _as_key(row: str, sources: Mapping[str, str]) -> str:
-    """A key from the row fields that hold its parts: one as it is, several as a struct."""
-    parts = {name: f"{row}.{quoted(source)}" for name, source in sources.items()}
-    return struct_of(parts) if len(parts) > 1 else next(iter(parts.values()))
-
-
-def _own_key(key: StructType) -> str:
-    return _as_key("key_row", {name: name for name in key.names})
-
-
 def _zero_filled(row: str, schema: StructType) -> str:
     values = {field.name: f"{row}.{quoted(field.name)}" for field in schema}
     numbers = [field.name for field in schema if isinstance(field.dataType, NumericType)]
@@ -330,22 +265,9 @@ def _zero_filled(row: str, schema: StructType) -> str:
 
 
 def _change(record: RecordType | None, row: str) -> dict[str, str]:
+    """A decoder's result columns, from `row` and the working columns `_key`, `_op` and `_error`."""
     is_upsert = "_error IS NULL AND _op = 'UPSERT'"
     columns = {"key": "_key", "op": "IF(_error IS NULL, _op, NULL)", "row": f"IF({is_upsert}, {row}, NULL)"}
     if record and record.foreign_key:
-        columns["parent_key"] = f"IF({is_upsert}, {_as_key(row, record.foreign_key)}, NULL)"
+        columns["parent_key"] = f"IF({is_upsert}, {as_key(row, record.foreign_key)}, NULL)"
     return columns | {"error": "_error"}
-
-
-def _finish(parsed: DataFrame, messages: DataFrame, /, **columns: str) -> DataFrame:
-    """The columns of `messages` and the given ones, without the working columns."""
-    return parsed.selectExpr(*map(quoted, messages.columns), _evaluated(columns))
-
-
-def _evaluated(columns: Mapping[str, str]) -> str:
-    """Columns computed by a one-row generator, which keeps them from being merged into their readers.
-
-    Spark would otherwise copy the expressions into any filter above them, parsing each message again for
-    every field, and would generate one method for the whole decoder, too long for the JVM to compile.
-    """
-    return f"inline(array({struct_of(columns)}))"

@@ -5,11 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinfold.functions.sql import ordered_list
+from kinfold.functions.lists import ordered_rows
 from kinfold.operators.changes import is_table, latest
 from kinfold.operators.frames import aggregate, extend, stack
 from kinfold.operators.routing import place
-from kinfold.operators.skew import Timeline, find_hot_keys, greatest, lookup, total
+from kinfold.operators.skew import Timeline, find_hot_keys, lookup, total
 from kinfold.sources.tables import materialize
 
 
@@ -43,10 +43,8 @@ def collect(placed: DataFrame) -> DataFrame:
     shuffle, so a task receives no more of a parent than its document holds. For parents whose children
     do not fit one row there is `paginate`.
     """
-    collected = aggregate(
-        placed, ["parent_key"], seq="max(seq)", children=ordered_list("row", "struct(pos, key)", "row IS NOT NULL")
-    )
-    return collected.withColumnRenamed("parent_key", "key")
+    children = ordered_rows("struct(pos, key)", placed.schema["row"].dataType)
+    return aggregate(placed, ["parent_key"], seq="max(seq)", children=children).withColumnRenamed("parent_key", "key")
 
 
 def assemble(parents: DataFrame, collections: Mapping[str, DataFrame], *, keep_childless: bool = False) -> DataFrame:
@@ -99,7 +97,7 @@ def paginate(parents: DataFrame, children: DataFrame, page_size: int) -> DataFra
     pages = aggregate(
         extend(numbered, page=page_of("place")),
         ["parent_key", "page"],
-        children=ordered_list("row", "place", "row IS NOT NULL"),
+        children=ordered_rows("place", placed.schema["row"].dataType),
     )
     headers = live(_last_changes(parents)).selectExpr("key AS parent_key", "row AS parent")
     headers = headers.join(aggregate(placed, ["parent_key"], page_count=page_of("count(row)")), "parent_key")
@@ -107,60 +105,6 @@ def paginate(parents: DataFrame, children: DataFrame, page_size: int) -> DataFra
     return paged.selectExpr("parent_key AS key", "page", "page_count", "parent", "children")
 
 
-def unnested(parents: DataFrame, children: DataFrame) -> DataFrame:
-    """The content of all documents without their lists: members, and a `parent` row for each live parent."""
-    current = live(_last_changes(parents)).selectExpr("key AS parent_key", "row AS parent")
-    return stack([place(children).drop("seq"), current])
-
-
-def compare(old: DataFrame, new: DataFrame) -> DataFrame:
-    """How each live document differs between two results of `unnested`; equal ones are left out.
-
-    Children are paired by key, and only counts are gathered per parent.
-    """
-    sides = {"old": old, "new": new}
-    both = stack(
-        rows.selectExpr("parent_key", "key", f"struct(pos, row, parent) AS {side}") for side, rows in sides.items()
-    )
-    pairs = aggregate(both, ["parent_key", "key"], **{side: f"any_value({side}, true)" for side in sides})
-    pairs = materialize(
-        pairs.selectExpr(
-            "parent_key",
-            "key",
-            *(f"{side}.pos AS {side}_pos" for side in sides),
-            *(f"{side}.row IS NOT NULL AS {side}_child" for side in sides),
-            *(f"{side}.parent IS NOT NULL AS {side}_parent" for side in sides),
-            "NOT (old.row <=> new.row) AS child_differs",
-            "NOT (old.parent <=> new.parent) AS parent_differs",
-        )
-    )
-    shared = "old_child AND new_child"
-    scanned = Timeline.of(pairs.where(shared), "parent_key", "old_pos", "key").before(
-        pairs.where(shared), furthest=greatest("struct(new_pos, key)")
-    )
-    counts = aggregate(
-        stack([scanned, pairs.where(f"NOT ({shared})")]),
-        ["parent_key"],
-        **{f"in_{side}": f"bool_or({side}_parent) AND count({side}_pos) > 0" for side in sides},
-        **{f"{side}_count": f"count_if({side}_child)" for side in sides},
-        shared=f"count_if({shared})",
-        updated=f"count_if({shared} AND child_differs)",
-        overtaken="count_if(furthest > struct(new_pos, key))",
-        parent_differs="bool_or(parent_differs)",
-    )
-    in_both = "in_old AND in_new"
-    differences = counts.where("in_old OR in_new").selectExpr(
-        "parent_key AS key",
-        f"CASE WHEN {in_both} THEN 'changed' WHEN in_new THEN 'added' ELSE 'removed' END AS change_type",
-        f"NOT ({in_both}) OR parent_differs AS parent_changed",
-        "IF(in_new, new_count - IF(in_old, shared, 0), 0) AS children_added",
-        "IF(in_old, old_count - IF(in_new, shared, 0), 0) AS children_removed",
-        f"IF({in_both}, updated, 0) AS children_updated",
-        f"{in_both} AND overtaken > 0 AS reordered",
-    )
-    return differences.where("parent_changed OR reordered OR children_added + children_removed + children_updated > 0")
-
-
 def affected_history(
     parents: DataFrame, children: DataFrame, new_parents: DataFrame, new_children: DataFrame
 ) -> tuple[DataFrame, DataFrame]:

@@ -5,7 +5,8 @@ A null `parent` marks a deleted document. Children are known only by a field of
 
 from pyspark.sql import DataFrame
 
-from kinfold.functions.sql import in_rank_order, literal, quoted, ranked_list
+from kinfold.functions.lists import in_rank_order, ranked_list
+from kinfold.functions.sql import literal, quoted
 from kinfold.operators.changes import latest
 from kinfold.operators.frames import aggregate, extend, stack
 from kinfold.operators.routing import place
@@ -31,36 +32,18 @@ def merge(store: DataFrame, parents: DataFrame, children: DataFrame, *, child_ke
     Only the keys of stored children meet the changes. The documents themselves are shuffled once and
     edited in place.
     """
-    changed = aggregate(
-        children,
-        ["key"],
-        only_parent="IF(bool_and(op = 'UPSERT') AND min(parent_key) = max(parent_key), min(parent_key), NULL)",
-        row="max_by(row, seq)",
-    )
-    held = store.selectExpr("key AS parent_key", f"posexplode(children.{quoted(child_key)}) AS (place, key)")
-    edits = lookup(held.where("key IS NOT NULL"), changed, "key").selectExpr(
-        "parent_key", "key", "place", "IF(only_parent = parent_key, row, NULL) AS row"
-    )
-    arrivals = place(children).join(edits.where("row IS NOT NULL"), ["parent_key", "key"], "anti")
-    patches = aggregate(
-        stack([edits, arrivals]),
-        ["parent_key"],
-        edited="collect_list(place)",
-        placed=ranked_list("row", "struct(pos, place, key)", "row IS NOT NULL"),
-    )
-
     stored = extend(store, listed="listed IS NOT FALSE" if "listed" in store.columns else "true")
-    joined = stored.join(
-        patches.withColumnRenamed("parent_key", "key").join(latest(parents), "key", "full"), "key", "full"
-    )
+    updates = _child_edits(store, children, child_key).join(latest(parents), "key", "full")
+    joined = stored.join(updates, "key", "full")
     # A null `pos` ranks stored children, by their place, before all that enter.
     untouched = """transform(
         array_except(transform(children, (child, place) -> place), coalesce(edited, array())),
         place -> struct(struct(NULL AS pos, place AS place, NULL AS key) AS rank, children[place] AS value))"""
+    ranked = f"concat(coalesce({untouched}, array()), coalesce(placed, array()))"
     return joined.selectExpr(
         "key",
         "IF(op IS NULL, parent, row) AS parent",
-        in_rank_order(f"concat(coalesce({untouched}, array()), coalesce(placed, array()))") + " AS children",
+        in_rank_order(ranked, children.schema["row"].dataType) + " AS children",
         "listed IS TRUE OR placed IS NOT NULL AS listed",
     )
 
@@ -85,3 +68,25 @@ def audit(store: DataFrame, *, parent_key: str, child_key: str, foreign_key: str
         "shared_child": lookup(identified, shared, "id", "semi"),
     }
     return stack(rows.selectExpr("key", "pos", f"{literal(name)} AS problem") for name, rows in problems.items())
+
+
+def _child_edits(store: DataFrame, children: DataFrame, child_key: str) -> DataFrame:
+    """Per document, the places whose stored child is `edited`, and the ranked rows to be `placed` in it."""
+    changed = aggregate(
+        children,
+        ["key"],
+        only_parent="IF(bool_and(op = 'UPSERT') AND min(parent_key) = max(parent_key), min(parent_key), NULL)",
+        row="max_by(row, seq)",
+    )
+    held = store.selectExpr("key AS parent_key", f"posexplode(children.{quoted(child_key)}) AS (place, key)")
+    edits = lookup(held.where("key IS NOT NULL"), changed, "key").selectExpr(
+        "parent_key", "key", "place", "IF(only_parent = parent_key, row, NULL) AS row"
+    )
+    arrivals = place(children).join(edits.where("row IS NOT NULL"), ["parent_key", "key"], "anti")
+    gathered = aggregate(
+        stack([edits, arrivals]),
+        ["parent_key"],
+        edited="collect_list(place)",
+        placed=ranked_list("row", "struct(pos, place, key)", "row IS NOT NULL"),
+    )
+    return gathered.withColumnRenamed("parent_key", "key")

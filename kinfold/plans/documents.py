@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinfold.operators.changes import by_source_time, latest_children
-from kinfold.operators.documents import build_documents, collect, compare, live, paginate, summarize, unnested
+from kinfold.operators.diff import compare, unnested
+from kinfold.operators.documents import build_documents, collect, live, paginate, summarize
 from kinfold.operators.routing import place, route
 from kinfold.plans.shop import LINE_FEED, LINE_FIELDS, Shop, live_order_documents, order_documents, routed_lines
 

@@ -1,6 +1,7 @@
 """Folders on any file system that Spark can reach, and scratch space that outlives an executor."""
 
 import json
+import re
 import tempfile
 import uuid
 from contextlib import closing
@@ -45,8 +46,10 @@ class Folder:
         file_system, location = self._resolve()
         if not file_system.exists(location):
             return []
-        names = (status.getPath().getName() for status in file_system.listStatus(location))
-        return sorted(int(name.partition("=")[2]) for name in names if name.startswith(f"{prefix}="))
+        # One text for all entries saves several calls into the JVM for each.
+        paths = self.spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+        listing = self.spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+        return sorted(map(int, re.findall(rf"/{prefix}=(\d+)[,}}]", listing)))
 
     def size(self) -> int:
         """The bytes of all files below the folder."""
@@ -74,6 +77,11 @@ class Folder:
         if target.exists() or not file_system.rename(location, target._resolve()[1]):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
+    def delete(self) -> None:
+        """Remove a folder that the caller has made itself in this run."""
+        file_system, location = self._resolve()
+        file_system.delete(location, True)
+
     def _resolve(self):
         location = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location

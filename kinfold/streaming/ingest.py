@@ -1,6 +1,7 @@
 """Stages that decode, land, filter and mirror a single stream."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from kinfold.functions.sql import utc_date
 from kinfold.jobs.ingest import Decoder
@@ -20,16 +21,28 @@ from kinfold.streaming.recall import continued, with_recalled
 
 
 def decode_topic(
-    job: StreamJob, topic: Topic, record: RecordType, *, decode: Decoder = decode_mixed, beside: bool = False
+    job: StreamJob,
+    topic: Topic,
+    record: RecordType,
+    *,
+    decode: Decoder = decode_mixed,
+    reader: str | None = None,
+    beside: bool = False,
 ) -> DataFrame:
-    """Add a stage that parses each message once and quarantines the malformed; return the decoded stream."""
+    """Add a stage that parses each message once and quarantines the malformed; return the decoded stream.
+
+    `reader` and `beside` are those of `StreamJob.log` and `StreamJob.add`.
+    """
     stage, messages = f"decode-{topic.name}", topic.stream()
-    log, rejects = job.log(stage), quarantine(job, topic.name)
+    log, rejects = job.log(stage, reader), quarantine(job, topic.name)
     schema = decode(messages, record).schema
 
     def land(batch: DataFrame, number: int) -> None:
-        log.append(without_decoded_text(decode(spread(batch, "seq"), record)), number)
-        rejects.append(malformed(log.read(schema, [number])), number)
+        tap = Observation()
+        decoded = decode(spread(batch, "seq"), record).observe(tap, F.count("error").alias("errors"))
+        log.append(without_decoded_text(decoded), number)
+        if number == 0 or tap.get.get("errors"):
+            rejects.append(malformed(log.read(schema, [number])), number)
 
     job.add(stage, messages, land, beside=beside)
     return log.stream(schema)

@@ -1,6 +1,7 @@
 """A continuous job: a few streaming queries that share one folder of saved progress."""
 
 import threading
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -11,8 +12,11 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from kinfold.sources.batch_log import BatchLog
 from kinfold.sources.storage import Folder
 from kinfold.sources.topics import Writer
+from kinfold.streaming.handover import Handover
 
 COMMIT_INTERVAL = "1 second"
+POLL_SECONDS = 0.2
+GRACE_SECONDS = 20
 
 # State lives on disk, and a commit uploads only what its batch changed.
 STATE_SETTINGS = {
@@ -35,6 +39,7 @@ class StreamJob:
     def __init__(self, folder: Folder):
         self.folder = folder
         self._waves: list[list[DataStreamWriter]] = []
+        self._inputs: dict[str, list[Handover]] = {}
 
     @property
     def identity(self) -> str:
@@ -46,16 +51,26 @@ class StreamJob:
         if recorded != settings:
             raise ValueError(f"{self.folder.path} was started with {recorded} and cannot resume with {settings}")
 
-    def log(self, name: str) -> BatchLog:
-        """A log through which one stage feeds another."""
-        return BatchLog(self.folder / "logs" / name)
+    def log(self, name: str, reader: str | None = None) -> BatchLog:
+        """A log in the job's folder. If one stage is named as its only `reader`, what that has read is dropped."""
+        folder = self.folder / "logs" / name
+        if reader is None:
+            return BatchLog(folder)
+        self._inputs.setdefault(reader, []).append(Handover(folder))
+        return self._inputs[reader][-1]
 
     def checkpoint(self, stage: str) -> Folder:
         return self.folder / "checkpoints" / stage
 
     def add(self, stage: str, stream: DataFrame, sink: Writer, *, beside: bool = False) -> None:
         """Add a stage that hands each batch of `stream` to `sink`. `beside` says it needs nothing from the last."""
-        self.add_writer(stage, stream.writeStream.foreachBatch(sink), beside=beside)
+
+        def run_batch(batch: DataFrame, number: int) -> None:
+            for log in self._inputs.get(stage, []):
+                log.reader_reached(number)
+            sink(batch, number)
+
+        self.add_writer(stage, stream.writeStream.foreachBatch(run_batch), beside=beside)
 
     def add_writer(self, stage: str, writer: DataStreamWriter, *, beside: bool = False) -> None:
         """Add a stage that has one of Spark's own sinks."""
@@ -71,13 +86,21 @@ class StreamJob:
                     query.awaitTermination()
 
     def run_until(self, stop: threading.Event, interval: str = COMMIT_INTERVAL) -> None:
-        """Commit every `interval` until `stop` is set or a stage fails. A batch cut short is redone on resuming."""
+        """Commit every `interval` until `stop` is set or a stage fails.
+
+        Running batches get a moment to finish. One that is cut short is done again when the job resumes.
+        """
         with self._started([writer for wave in self._waves for writer in wave], processingTime=interval) as queries:
-            while all(query.isActive for query in queries) and not stop.wait(0.2):
-                pass
+            while not stop.wait(POLL_SECONDS):
+                for query in queries:
+                    if not query.isActive:
+                        query.awaitTermination()
+                        return
+            deadline = time.monotonic() + GRACE_SECONDS
             for query in queries:
-                if not query.isActive:
-                    query.awaitTermination()
+                while query.status["isTriggerActive"] and time.monotonic() < deadline:
+                    time.sleep(POLL_SECONDS)
+                query.stop()
 
     @contextmanager
     def _started(self, writers: list[DataStreamWriter], **trigger) -> Iterator[list[StreamingQuery]]:

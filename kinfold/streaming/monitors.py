@@ -79,7 +79,8 @@ def total_by_category(
     options = StateOptions()
     share = f"IF(op = 'UPSERT', struct(parent_key, coalesce(CAST({units} AS BIGINT), 0) AS units), NULL)"
     parents = parents.selectExpr("key", "seq", "op", f"{category} AS category")
-    children, shifts = with_recalled(extend(children, row=share), "row", options), job.log("shifts")
+    children = with_recalled(extend(children, row=share), "row", options)
+    shifts = job.log("shifts", reader="total")
 
     def sum_per_parent(batch: DataFrame, number: int) -> None:
         with cached(batch):

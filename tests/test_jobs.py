@@ -8,7 +8,9 @@ from kinfold.cli import main
 from kinfold.jobs.backfill import write_state_tables
 from kinfold.jobs.ingest import compact_topic
 from kinfold.jobs.merge import merge_into_store
-from kinfold.jobs.publish import current_documents, publish_delta
+from kinfold.jobs.publish import current_documents, publish, publish_delta
+from kinfold.operators.documents import build_documents
+from kinfold.operators.encode import encode_documents
 from kinfold.plans.messages import quarantine_malformed
 from kinfold.plans.shop import LINE, ORDER_DOCUMENT, Shop
 from kinfold.records import DocumentType
@@ -105,6 +107,13 @@ def test_a_scheduled_refresh_goes_on_from_its_saved_position(shop, odd_shop, fol
     assert log.note(2) == {"position": max(change.seq for change in odd_shop.orders + odd_shop.lines)}
 
 
+def test_the_tap_leaves_the_records_as_they_are(shop, folder):
+    documents, log = build_documents(*shop.feeds()), BatchLog(folder)
+    counts = publish(documents, ORDER_DOCUMENT, lambda records: log.append(records, 0))
+    assert_same_rows(log.read(), encode_documents(documents, ORDER_DOCUMENT))
+    assert counts.records == log.read().count()
+
+
 def test_compacting_a_compacted_topic_changes_nothing(shop, folder):
     once = compact_topic(shop.topic("line_topic"), LINE, folder / "once", folder / "rejects")
     assert_same_rows(compact_topic(FolderTopic(folder / "once"), LINE, folder / "twice", folder / "none"), once)

@@ -11,6 +11,7 @@ from kinfold.sources.keyed_table import KeyedTable
 from kinfold.sources.storage import fresh_folder
 from kinfold.sources.tables import materialize
 from kinfold.sources.topics import BrokerTopic, ResultLog
+from kinfold.streaming.handover import Handover
 from tests.rows import assert_same_rows
 
 
@@ -25,6 +26,16 @@ def test_a_batch_is_committed_once_and_a_failed_one_not_at_all(spark, folder):
     assert_same_rows(log.read(), spark.range(4))
 
 
+def test_a_handover_drops_only_its_own_batches_and_only_once_they_are_read(spark, folder):
+    BatchLog(folder).append(spark.range(1), 0)
+    log, left = Handover(folder), []
+    for number in range(6):
+        log.append(spark.range(1), number)
+        log.reader_reached(number)
+        left.append(log.batches())
+    assert left[3:] == [[0, 1, 2, 3], [0, 2, 3, 4], [0, 3, 4, 5]]
+
+
 def test_a_keyed_table_keeps_deletes_in_force_across_compaction(spark, folder):
     table = KeyedTable(folder, ["key"], order="seq", live="value IS NOT NULL", compact_every=2)
     batches = [[(1, 5, "a"), (2, 5, "b"), (3, 5, "c")], [(1, 9, None), (2, 6, "d")], [(1, 7, "late"), (3, 8, "e")]]

@@ -199,7 +199,7 @@ def test_documents_and_mirror_from_changes_in_any_order(inbox, odd_shop, folder,
 
 
 def test_a_large_unsorted_log_is_replayed_in_ordered_instalments(spark, odd_shop):
-    spark.conf.set(INSTALMENT_BYTES_SETTING, Shop(spark, odd_shop.data_dir).path("line_changes").size() // 3 + 1)
+    spark.conf.set(INSTALMENT_BYTES_SETTING, Shop(spark, odd_shop.data_dir).path("line_changes").size() // 5 + 1)
     try:
         shop = continuous.ShopReplay(spark, odd_shop.data_dir)
         table = document_table(shop.output)
@@ -207,7 +207,7 @@ def test_a_large_unsorted_log_is_replayed_in_ordered_instalments(spark, odd_shop
     finally:
         spark.conf.unset(INSTALMENT_BYTES_SETTING)
     shop.run()
-    assert len(shop.job.log("patches").batches()) == 3
+    assert shop.job.log("patches").batches() == [3, 4, 5]
     assert_same_rows(order_documents(table.read()), odd_shop.nested_documents())
 
 
