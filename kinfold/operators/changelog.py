@@ -8,7 +8,7 @@ from kinfold.functions.lists import ordered_rows
 from kinfold.functions.sql import MICROS_PER_SECOND, floor_time
 from kinfold.operators.frames import aggregate, extend, stack
 from kinfold.operators.routing import route
-from kinfold.operators.skew import Timeline, greatest, nearest, total
+from kinfold.operators.skew import Timeline, greatest, nearest, shuffle_width, total
 from kinfold.sources.tables import materialize
 
 # The lists of this many consecutive versions are cut from one shared list of candidates.
@@ -97,9 +97,8 @@ class Changelog:
             spans, block=f"explode(sequence(since DIV {VERSIONS_PER_BLOCK}, until DIV {VERSIONS_PER_BLOCK}))"
         )
         # The number of partitions is fixed because blocks grow far beyond the size that is shuffled.
-        width = int(versions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         gathered = aggregate(
-            blocks.repartition(width, "key", "slice", "block"),
+            blocks.repartition(shuffle_width(blocks), "key", "slice", "block"),
             ["key", "slice", "block"],
             wanted="collect_list(wanted)",
             candidates=ordered_rows("struct(pos, child)", spans.schema["row"].dataType, "struct(since, until, row)"),

@@ -58,7 +58,8 @@ def with_parent_state(parents: DataFrame, children: DataFrame) -> DataFrame:
     addressed = materialize(traced.selectExpr("seq", "key", "coalesce(parent_key, previous_parent) AS parent_key"))
     states = parents.selectExpr("seq", "key AS parent_key", "false AS from_child", "struct(seq, op, row) AS state")
     events = stack([extend(addressed, from_child="true"), states])
-    scanned = Timeline.of(events, "parent_key", "seq", "from_child").through(events, parent=nearest("state"))
+    timeline = Timeline.of(events, "parent_key", "seq", "from_child")
+    scanned = timeline.through(timeline.without_heavy_copies(events), parent=nearest("state"))
     return scanned.where("from_child").select("seq", "key", "parent_key", "parent")
 
 

@@ -18,7 +18,7 @@ from kinfold.functions.sql import literal
 from kinfold.operators.frames import aggregate, extend, stack
 
 SLICE_ROWS_SETTING = "spark.kinfold.sliceRows"
-DEFAULT_SLICE_ROWS = 50_000
+DEFAULT_SLICE_ROWS = 20_000
 
 # These bound what is held in a plan. A key that is not among the heaviest MAX_HOT_KEYS has less than
 # 1 / MAX_HOT_KEYS of the rows, and a slice about 1 / MAX_SLICES at most.
@@ -44,18 +44,27 @@ class HotKeys:
 
 
 def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
-    """Estimate which values of `key` have more than `spark.kinfold.sliceRows` rows. Runs one job."""
-    slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    """Estimate which values of `key` have more rows than a slice, and more than a shuffle partition's even share.
+
+    If `spark.kinfold.sliceRows` is set, that size alone decides. This runs one job, which reads only the key.
+    """
+    setting = rows.sparkSession.conf.get(SLICE_ROWS_SETTING, None)
+    slice_rows = int(setting or DEFAULT_SLICE_ROWS)
     rate = min(1.0, PROBES_PER_SLICE / slice_rows)
     probes = rows.selectExpr(f"xxhash64({key}) AS digest").sample(rate, seed=0)
-    heaviest = (
-        aggregate(probes, ["digest"], hits="count(*)")
-        .where(f"hits > {slice_rows * rate}")
-        .orderBy(F.desc("hits"))
-        .take(MAX_HOT_KEYS)
-    )
-    total = round(sum(row.hits for row in heaviest) / rate)
-    return HotKeys(tuple(row.digest for row in heaviest), total, min(MAX_SLICES, math.ceil(total / slice_rows)))
+    heavy = probes.rollup("digest").count().where(f"count > {slice_rows * rate}").orderBy(F.desc("count"))
+    sizes = {digest: hits / rate for digest, hits in heavy.take(MAX_HOT_KEYS + 1)}
+    even_share = sizes.pop(None, 0) / shuffle_width(rows)
+    hot = {digest: size for digest, size in sizes.items() if setting or size > even_share}
+    hot_rows = round(sum(hot.values()))
+    return HotKeys(tuple(hot), hot_rows, min(MAX_SLICES, math.ceil(hot_rows / slice_rows)))
+
+
+def shuffle_width(rows: DataFrame) -> int:
+    """The number of partitions that a shuffle of `rows` starts with."""
+    conf = rows.sparkSession.conf
+    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or conf.get("spark.sql.shuffle.partitions"))
 
 
 def lookup(
@@ -124,12 +133,12 @@ class Timeline:
     has_heavy_ties: bool = False
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str, *order: str, hot: HotKeys | None = None) -> "Timeline":
+    def of(cls, rows: DataFrame, key: str, *order: str) -> "Timeline":
         """Plan the slices for `rows`, along the first `order` column.
 
         The result serves any frame with the same key and order columns.
         """
-        hot = find_hot_keys(rows, key) if hot is None else hot
+        hot = find_hot_keys(rows, key)
         if not hot:
             return cls((key,), order, hot)
         cuts = _quantiles(rows.where(hot.holds(key)), order[0], hot)

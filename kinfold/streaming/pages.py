@@ -78,9 +78,8 @@ def fold_pages(rows: DataFrame, fold: Fold, output: str, options: StateOptions)
     if idle_millis is not None:
         # Rows behind a watermark are dropped. So a copy of each row moves the clock, and the row itself has no time.
         ticking = extend(rows, tick="explode(array(NULL, timestamp_millis(changed_at)))")
-        rows, timeout = ticking.withWatermark("tick", "0 seconds").where(
-            "tick IS NULL"
-        ), GroupStateTimeout.EventTimeTimeout
+        rows = ticking.withWatermark("tick", "0 seconds").where("tick IS NULL")
+        timeout = GroupStateTimeout.EventTimeTimeout
     return rows.groupBy("page").applyInPandasWithState(step, output, "entries STRING", "append", timeout)
 
 

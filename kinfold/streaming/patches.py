@@ -89,7 +89,8 @@ def _empty_entry() -> dict:
 
 def _apply(entry: dict, patch: dict, changed_at: int) -> None:
     entry["seq"] = max(entry["seq"], patch["seq"])
-    entry["changed_at"] = changed_at and max(entry["changed_at"], changed_at)
+    # 0 stands for an unknown time, which counts as now when idle entries are looked for.
+    entry["changed_at"] = max(entry["changed_at"], changed_at) if changed_at else 0
     entry["named"] |= patch["named"]
     parent, children = patch["parent"], entry["children"]
     if parent and parent["seq"] > entry["parent_seq"]:

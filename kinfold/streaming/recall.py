@@ -23,8 +23,8 @@ def with_recalled(
 ) -> DataFrame:
     """A stream of changes plus the recalled ones. Those have `key`, `seq`, `op` and the last upsert's `column`.
 
-    `initial` is a stream of rows like the recalled ones, which are the state to start from. Each task sends
-    only a key's last changes to the state, so a hot key weighs no more there than any other.
+    `initial` is a stream of rows like the recalled ones, which are the state to start from. Of each chunk of
+    some thousand rows only a key's last changes go on to the state, so a hot key is thinned before the shuffle.
     """
     sources = {"false": changes} | ({} if initial is None else {"true": initial})
     columns = ["key", "seq", "op", "changed_at", f"IF({column} IS NULL, NULL, {pack(column)}) AS value"]

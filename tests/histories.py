@@ -34,14 +34,16 @@ HISTORIES = {
         "1:n[a] 1:n[a,b] 1:n[d,b]",
     ),
 }
+# Positions this large do not survive a detour through floats.
+FIRST_SEQ = 2**60
 LONGEST = max(len(events.split()) for events, *_ in HISTORIES.values())
 
 
 def changes(spark: SparkSession) -> tuple[DataFrame, DataFrame]:
-    """All histories side by side, with text keys for parents and struct keys for children. Event n has `seq` n."""
+    """All histories side by side, with text keys for parents and struct keys for children."""
     parents, children = [], []
     for name, (events, *_) in HISTORIES.items():
-        for seq, event in enumerate(events.split()):
+        for seq, event in enumerate(events.split(), FIRST_SEQ):
             kind, number, parent, sign, value = re.fullmatch(r"([PC])(\d+)(?:>(\d+))?([=~-])(\w?)", event).groups()
             op, row = {"=": "UPSERT", "-": "DELETE", "~": "TOMBSTONE"}[sign], (value,) if value else None
             if kind == "P":

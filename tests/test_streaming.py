@@ -78,6 +78,17 @@ def test_the_main_job_resumes_after_every_piece(inbox, odd_shop, folder, restart
         maintain(StreamJob(job.folder), *inbox.topics(), ORDER_DOCUMENT, log, compat=not compat)
 
 
+def test_an_empty_delivery_passes_through_every_stage(inbox, folder):
+    log = ResultLog(folder / "result")
+    for _ in range(2):
+        for name in wire.TYPES:
+            inbox.deliver(name, [])
+        job = StreamJob(folder / "progress")
+        maintain(job, *inbox.topics(), ORDER_DOCUMENT, log)
+        job.run_available()
+    assert current_documents(log, ORDER_DOCUMENT).count() == 0
+
+
 def test_the_live_job_picks_up_new_messages_and_stops_cleanly(inbox, odd_shop, folder):
     log, stop = ResultLog(folder / "result"), threading.Event()
     expected = set(plain(odd_shop.maintain_order_documents()))
