@@ -55,6 +55,7 @@ def _maintain(spark: SparkSession, arguments: argparse.Namespace) -> None:
         strict=arguments.strict,
         every_version=arguments.send == "all",
         flush=Flush() if arguments.send == "flushed" else None,
+        history=arguments.history and tuple(FolderTopic(Folder(spark, path)) for path in arguments.history),
         options=StateOptions(arguments.hashed_pages, arguments.forget_after_days),
     )
     if arguments.once:
@@ -121,6 +122,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--result", default="documents", help="the folder or topic to publish to (default: %(default)s)")
     add("--progress", help="the folder of saved progress to resume from (default: a new one)")
     add("--start-over", action="store_true", help="begin with no state and publish everything again, as --compat does")
+    add("--history", nargs=2, metavar=("PARENTS", "CHILDREN"), help="archives of the topics to load in batch first")
     add("--once", action="store_true", help="stop after the messages that are there now")
     add("--interval", default=COMMIT_INTERVAL, help="how often to commit (default: %(default)s)")
     add("--send", choices=["newest", "flushed", "all"], default="newest", help="which versions of a batch to publish")

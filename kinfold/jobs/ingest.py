@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from kinfold.operators.changes import as_table
 from kinfold.operators.decode import (
     changes_of_type,
+    decode_documents,
     decode_keys,
     decode_mixed,
     decode_mixed_compat,
@@ -19,8 +20,8 @@ from kinfold.operators.decode import (
 from kinfold.operators.frames import stack_labelled
 from kinfold.records import DocumentType, RecordType
 from kinfold.sources.storage import Folder
-from kinfold.sources.tables import concurrently, materialize, write_table
-from kinfold.sources.topics import Topic
+from kinfold.sources.tables import concurrently, materialize, replace_table, write_table, write_tables
+from kinfold.sources.topics import Topic, require_distinct_names
 
 Decoder = Callable[[DataFrame, RecordType], DataFrame]
 
@@ -33,8 +34,7 @@ def decoder(*, compat: bool = False, strict: bool = False) -> Decoder:
 
 def write_quarantine(decoded: Mapping[str, DataFrame], quarantine: Folder) -> DataFrame:
     """Replace the quarantine table by the malformed messages of the named logs, and return it as read back."""
-    rejected = stack_labelled("topic", {name: malformed(rows) for name, rows in decoded.items()})
-    return write_table(rejected, quarantine, replace=True)
+    return replace_table(stack_labelled("topic", {name: malformed(rows) for name, rows in decoded.items()}), quarantine)
 
 
 def set_aside(decoded: Mapping[str, DataFrame], quarantine: Folder) -> list[DataFrame]:
@@ -46,24 +46,27 @@ def set_aside(decoded: Mapping[str, DataFrame], quarantine: Folder) -> list[Data
 
 def read_changes(
     parents: Topic, children: Topic, document: DocumentType, quarantine: Folder, decode: Decoder = decode_mixed
-) -> tuple[DataFrame, DataFrame]:
+) -> list[DataFrame]:
     """The valid changes in a parent and a child topic. Their malformed messages go to `quarantine`."""
-    if parents.name == children.name:
-        raise ValueError(f"the parent and the child topic need different names, not both {parents.name}")
+    require_distinct_names(parents, children)
     decoded = {
-        parents.name: decode(parents.read(), document.parent), children.name: decode(children.read(), document.child)
+        parents.name: decode(parents.read(), document.parent),
+        children.name: decode(children.read(), document.child),
     }
-    parent_log, child_log = set_aside(decoded, quarantine)
-    return valid_changes(parent_log), valid_changes(child_log)
+    return [valid_changes(log) for log in set_aside(decoded, quarantine)]
+
+
+def read_document_changes(topic: Topic, document: DocumentType, quarantine: Folder) -> DataFrame:
+    """The valid changes in a topic of whole documents. Its malformed messages go to `quarantine`."""
+    (log,) = set_aside({topic.name: decode_documents(topic.read(), document)}, quarantine)
+    return valid_changes(log)
 
 
 def split_topic(topic: Topic, records: Mapping[str, RecordType], output: Folder) -> dict[str, DataFrame]:
     """Write a topic of several tagged types as one table of changes per type, plus the table `rejected`."""
     decoded = materialize(without_decoded_text(decode_tagged(topic.read(), records)).dropDuplicates(["seq"]))
     tables = {name: changes_of_type(decoded, name, record) for name, record in records.items()}
-    tables["rejected"] = malformed(decoded)
-    written = concurrently(lambda rows, name: write_table(rows, output / name, replace=True), tables.values(), tables)
-    return dict(zip(tables, written))
+    return write_tables(tables | {"rejected": malformed(decoded)}, output)
 
 
 def compact_topic(topic: Topic, record: RecordType, output: Folder, quarantine: Folder) -> DataFrame:
@@ -71,4 +74,4 @@ def compact_topic(topic: Topic, record: RecordType, output: Folder, quarantine:
     decoded = materialize(decode_mixed(topic.read(), record).drop("row", "parent_key"))
     write_quarantine({topic.name: decoded}, quarantine)
     kept = as_table(decoded.where("error IS NULL")).select("seq", "sent_at", "msg_key", "msg_value")
-    return decode_keys(write_table(kept, output, replace=True), record)
+    return decode_keys(write_table(kept, output), record)

@@ -1,10 +1,9 @@
-"""Views of a change log over time: validity intervals, stays, images and end-of-day totals."""
+"""Views of a change log over time: validity intervals, stays, images and earlier states."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from kinfold.functions.sql import literal, quoted, struct_of, utc_date
-from kinfold.operators.changes import effective, latest, with_previous_row
+from kinfold.functions.sql import literal, quoted, struct_of
+from kinfold.operators.changes import effective, with_previous_row
 from kinfold.operators.frames import aggregate, extend, stack
 from kinfold.operators.routing import route, trace
 from kinfold.operators.skew import Timeline, nearest
@@ -63,51 +62,6 @@ def with_parent_state(parents: DataFrame, children: DataFrame) -> DataFrame:
     return scanned.where("from_child").select("seq", "key", "parent_key", "parent")
 
 
-def daily_totals(parents: DataFrame, children: DataFrame, *, category: str, units: str) -> DataFrame:
-    """Documents, children and units per category, as they stood at the end of each UTC day with a change.
-
-    `category` is SQL over a parent's `row` and `units` over a child's. Nothing is replayed per day: each
-    level reports only how it changes from day to day, and running sums give the totals. Every window here
-    runs over at most one row per day.
-    """
-    parents, children = (
-        extend(changes.where("changed_at IS NOT NULL"), day=utc_date("changed_at")) for changes in (parents, children)
-    )
-    child_value = f"IF(op = 'UPSERT', struct(parent_key, coalesce(CAST({units} AS BIGINT), 0) AS units), NULL)"
-    moves = _differences(_end_of_day(children, child_value)).selectExpr(
-        "value.parent_key AS key", "day", "sign AS child_count", "sign * value.units AS units"
-    )
-    named = children.where("op = 'UPSERT'").selectExpr("parent_key AS key", "day", "0 AS child_count", "0L AS units")
-    states = _end_of_day(parents, f"struct(op, {category} AS category)").selectExpr("key", "day", "value AS state")
-    sums = {"child_count": "sum(child_count)", "units": "sum(units)"}
-    daily = aggregate(stack([moves, named, states]), ["key", "day"], state="any_value(state, true)", **sums)
-
-    so_far = "OVER (PARTITION BY key ORDER BY day)"
-    daily = extend(
-        daily, state=f"last(state, true) {so_far}", **{name: f"{value} {so_far}" for name, value in sums.items()}
-    )
-    document = "IF(state.op = 'UPSERT' AND child_count IS NOT NULL, struct(state.category, child_count, units), NULL)"
-    shifts = aggregate(
-        extend(_differences(extend(daily, value=document)), category="value.category"),
-        ["category", "day"],
-        document_count="sum(sign)",
-        child_count="sum(sign * value.child_count)",
-        units="sum(sign * value.units)",
-    )
-
-    so_far = "OVER (PARTITION BY category ORDER BY day)"
-    measures = ("document_count", "child_count", "units")
-    totals = extend(shifts, next_day=f"lead(day) {so_far}", **{name: f"sum({name}) {so_far}" for name in measures})
-    calendar = stack([parents.select("day"), children.select("day")]).distinct().agg(F.collect_list("day")).scalar()
-    return (
-        totals.where("document_count > 0")
-        .withColumn("calendar", calendar)
-        .selectExpr(
-            "explode(filter(calendar, d -> d >= day AND (d < next_day) IS NOT FALSE)) AS day", "category", *measures
-        )
-    )
-
-
 def child_changes(documents: DataFrame, *, child_key: str, fields: list[str]) -> DataFrame:
     """What each change in a log of whole documents does to single children: added, updated or removed.
 
@@ -134,15 +88,3 @@ def child_changes(documents: DataFrame, *, child_key: str, fields: list[str]) ->
         "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'updated' END AS change_type",
         "coalesce(new, old) AS row",
     )
-
-
-def _end_of_day(changes: DataFrame, value: str) -> DataFrame:
-    """Each key's `value` on the days at whose end it has a new last change."""
-    daily = latest(changes.selectExpr("key", "day", "seq", f"{value} AS value"), ["key", "day"])
-    return extend(daily, newest="max(seq) OVER (PARTITION BY key ORDER BY day)").where("seq = newest")
-
-
-def _differences(daily: DataFrame) -> DataFrame:
-    """Each day's `value` with sign 1, and the one that it replaces with sign -1."""
-    paired = extend(daily, replaced="lag(value) OVER (PARTITION BY key ORDER BY day)")
-    return paired.selectExpr("day", "stack(2, 1, value, -1, replaced) AS (sign, value)").where("value IS NOT NULL")

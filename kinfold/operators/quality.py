@@ -8,7 +8,7 @@ from kinfold.operators.changes import latest, latest_children, with_previous
 from kinfold.operators.decode import decode_mixed
 from kinfold.operators.frames import aggregate, extend, stack
 from kinfold.operators.routing import members, route
-from kinfold.operators.skew import Timeline, find_hot_keys, greatest, lookup, nearest
+from kinfold.operators.skew import HotKeys, Timeline, find_hot_keys, greatest, lookup, nearest
 from kinfold.records import EVENT_TYPE, TAG, RecordType
 from kinfold.sources.tables import materialize
 
@@ -37,7 +37,7 @@ def field_usage(messages: DataFrame, record: RecordType) -> DataFrame:
         f"transform(map_entries(body), m -> struct(m.key AS field_name, {json_type('m.value')} AS json_type)) AS shape",
     )
     fields = shapes.dropDuplicates(["seq"]).selectExpr("seq", "inline(shape)")
-    usage = aggregate(
+    return aggregate(
         fields.where(f"field_name NOT IN ({literal(TAG)}, {literal(EVENT_TYPE)})"),
         ["field_name", "json_type"],
         known=f"field_name IN ({', '.join(map(literal, record.row.names))})",
@@ -45,7 +45,6 @@ def field_usage(messages: DataFrame, record: RecordType) -> DataFrame:
         first_seq="min(seq)",
         last_seq="max(seq)",
     )
-    return usage
 
 
 def mismatched_ids(changes: DataFrame, id_field: str) -> DataFrame:
@@ -130,5 +129,5 @@ def _parent_states(parents: DataFrame) -> DataFrame:
     return latest(parents.select("key", "seq", "op")).selectExpr("key AS parent_key", "op")
 
 
-def _hot_parents(children: DataFrame):
+def _hot_parents(children: DataFrame) -> HotKeys:
     return find_hot_keys(children.where("op = 'UPSERT'"), "parent_key")

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kinfold.operators.components import linked_parents
-from kinfold.operators.history import daily_totals, stays, validity_intervals, with_images, with_parent_state
+from kinfold.operators.daily import daily_totals
+from kinfold.operators.history import stays, validity_intervals, with_images, with_parent_state
 from kinfold.plans.shop import LINE_FEED, ORDER_FEED, ORDER_FIELDS, Shop
 from kinfold.sources.storage import fresh_folder
 from kinfold.sources.tables import write_table

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kinfold.functions.sql import MICROS_PER_SECOND
-from kinfold.jobs.ingest import read_changes, set_aside
+from kinfold.jobs.ingest import read_changes, read_document_changes
 from kinfold.jobs.publish import publish, publish_delta
 from kinfold.operators.changelog import Changelog
 from kinfold.operators.changes import as_table, midpoint
-from kinfold.operators.decode import decode_documents, valid_changes
 from kinfold.operators.documents import build_documents
 from kinfold.operators.encode import encode_documents, restore_documents
 from kinfold.operators.history import child_changes
@@ -64,21 +63,16 @@ def read_document_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_topic_line_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line-level changes derived from successive whole documents, for a consumer that has only their log."""
-    changes = child_changes(
-        _received_documents(spark, data_dir), child_key="id", fields=["product", "price", "quantity"]
-    )
+    documents = _received_documents(spark, data_dir)
+    changes = child_changes(documents, child_key="id", fields=["product", "price", "quantity"])
     return changes.selectExpr("seq", "key AS line_id", "parent_key AS order_id", "change_type", *LINE_FIELDS)
 
 
 def _topic_changelog(spark: SparkSession, data_dir: str) -> Changelog:
-    return Changelog.of(
-        *read_changes(*Shop(spark, data_dir).topics(), ORDER_DOCUMENT, fresh_folder(spark, "quarantine"))
-    )
+    topics, quarantine = Shop(spark, data_dir).topics(), fresh_folder(spark, "quarantine")
+    return Changelog.of(*read_changes(*topics, ORDER_DOCUMENT, quarantine))
 
 
 def _received_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = Shop(spark, data_dir).topic("document_topic")
-    (decoded,) = set_aside(
-        {topic.name: decode_documents(topic.read(), ORDER_DOCUMENT)}, fresh_folder(spark, "quarantine")
-    )
-    return valid_changes(decoded)
+    return read_document_changes(topic, ORDER_DOCUMENT, fresh_folder(spark, "quarantine"))

@@ -35,9 +35,8 @@ def stale_after_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and lines whose newest messages were malformed, so that their documents may be stale."""
     shop = Shop(spark, data_dir)
     found = concurrently(quality.stale_keys, [shop.decoded(name) for name in TOPICS])
-    return stack_labelled("topic", dict(zip(TOPICS, found))).withColumnsRenamed(
-        {"key": "key_id", "document_key": "order_id"}
-    )
+    stale = stack_labelled("topic", dict(zip(TOPICS, found)))
+    return stale.withColumnsRenamed({"key": "key_id", "document_key": "order_id"})
 
 
 def orphan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,9 +64,8 @@ def purge_deleted_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def purge(keys: DataFrame, feed: Feed) -> DataFrame:
         rows = feed.valid_rows(shop.table(feed))
-        kept = lookup(
-            rows.dropDuplicates(["seq"]), keys.toDF(feed.key), feed.key, "anti", hot=find_hot_keys(rows, feed.key)
-        )
+        hot = find_hot_keys(rows, feed.key)
+        kept = lookup(rows.dropDuplicates(["seq"]), keys.toDF(feed.key), feed.key, "anti", hot=hot)
         copy = write_table(kept.select(*rows.columns), output / feed.name)
         return copy.selectExpr("seq", f"{feed.key} AS id", f"{FEED_OP} AS op")
 

@@ -28,6 +28,10 @@ class Folder:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
+    @property
+    def parent(self) -> "Folder":
+        return Folder(self.spark, self.path.rpartition("/")[0] if "/" in self.path else ".")
+
     def exists(self) -> bool:
         file_system, location = self._resolve()
         return file_system.exists(location)

@@ -1,6 +1,7 @@
 """Parquet tables, read with declared schemas."""
 
-from collections.abc import Callable, Collection, Iterable
+import uuid
+from collections.abc import Callable, Collection, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -9,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from kinfold.sources.storage import Folder, fresh_folder
 
+# How many tasks may share the rows of one input split.
 MAX_FAN_OUT = 8
 
 
@@ -22,17 +24,34 @@ def stream_table(folder: Folder, schema: StructType | str, **options) -> DataFra
 
     `options` go to Spark's file source; `maxFilesPerTrigger` and `maxBytesPerTrigger` bound a batch.
     """
-    path = folder.path
-    if folder.is_file():
-        # The file source takes a folder or a pattern, so a single file is named by a pattern.
-        parent, _, name = path.rpartition("/")
-        path = f"{parent or '.'}/{{{name}}}"
+    # The file source takes a folder or a pattern, so a single file is named by a pattern.
+    path = (folder.parent / f"{{{folder.name}}}").path if folder.is_file() else folder.path
     return folder.spark.readStream.schema(schema).options(recursiveFileLookup=True, **options).parquet(path)
 
 
-def write_table(rows: DataFrame, folder: Folder, *, replace: bool = False) -> DataFrame:
-    """Write `rows` and return them as read back. An existing table is an error unless `replace` is set."""
-    rows.write.mode("overwrite" if replace else "errorifexists").parquet(folder.path)
+def write_table(rows: DataFrame, folder: Folder) -> DataFrame:
+    """Write `rows` as a new table and return them as read back."""
+    rows.write.parquet(folder.path)
+    return read_table(folder, rows.schema)
+
+
+def write_tables(tables: Mapping[str, DataFrame], output: Folder) -> dict[str, DataFrame]:
+    """Write new tables, side by side, under their names below `output`, and return them as read back."""
+    return dict(zip(tables, concurrently(write_table, tables.values(), [output / name for name in tables])))
+
+
+def replace_table(rows: DataFrame, folder: Folder) -> DataFrame:
+    """Put `rows` in the place of the table in `folder`, if there is one, and return them as read back.
+
+    The old table stays until the new one is complete. It is then kept beside it, under a name that starts with
+    `_replaced`, so that a bad run can be undone.
+    """
+    suffix = f"{folder.name}-{uuid.uuid4().hex}"
+    pending = folder.parent / f"_pending-{suffix}"
+    rows.write.parquet(pending.path)
+    if folder.exists():
+        folder.rename(folder.parent / f"_replaced-{suffix}")
+    pending.rename(folder)
     return read_table(folder, rows.schema)
 
 

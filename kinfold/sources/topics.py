@@ -32,6 +32,12 @@ class Outlet(Protocol):
         """The function that publishes the numbered batches of the job with this identity."""
 
 
+def require_distinct_names(parents: Topic, children: Topic) -> None:
+    """Jobs file their progress and quarantine under the topics' names."""
+    if parents.name == children.name:
+        raise ValueError(f"the parent and the child topic need different names, not both {parents.name}")
+
+
 class FolderTopic:
     """A topic kept as a Parquet file or a growing folder of them. `options` go to Spark's file stream."""
 

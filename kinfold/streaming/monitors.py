@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from kinfold.functions.json_text import pack, unpack
 from kinfold.functions.sql import MICROS_PER_HOUR, floor_time, literal
 from kinfold.operators.changes import latest, with_previous_row
+from kinfold.operators.daily import MEASURES, contribution
 from kinfold.operators.frames import aggregate, extend, stack, stack_labelled
 from kinfold.operators.skew import lookup
 from kinfold.sources.batch_log import BatchLog
@@ -19,8 +20,6 @@ from kinfold.streaming.pair import paired, unpaired
 from kinfold.streaming.patches import BEFORE_ALL
 from kinfold.streaming.recall import PAGE_BITS, continued, with_recalled
 
-MEASURES = ("document_count", "child_count", "units")
-
 
 def count_hourly(job: StreamJob, feeds: Mapping[str, DataFrame], rates: BatchLog) -> None:
     """After every batch, append the upserts, deletes and tombstones per `feed` and UTC hour of source time to `rates`.
@@ -38,10 +37,8 @@ def count_hourly(job: StreamJob, feeds: Mapping[str, DataFrame], rates: BatchLog
             for feed, reached in aggregate(earlier[0], ["feed"], reached="max(last_seq)").collect():
                 batch = batch.where(f"feed <> {literal(feed)} OR seq > {reached}")
         ones = extend(batch.distinct(), last_seq="seq", **{name: f"BIGINT(op = '{op}')" for name, op in ops.items()})
-        sums = {name: f"sum({name})" for name in ops}
-        rates.append(
-            aggregate(stack([ones, *earlier]), ["feed", "hour_start"], **sums, last_seq="max(last_seq)"), number
-        )
+        sums = {name: f"sum({name})" for name in ops} | {"last_seq": "max(last_seq)"}
+        rates.append(aggregate(stack([ones, *earlier]), ["feed", "hour_start"], **sums), number)
 
     job.add("count", changes.where("hour_start IS NOT NULL"), add_up)
 
@@ -77,9 +74,8 @@ def total_by_category(
     before, so the state is a few numbers per child and parent, and no list of children exists.
     """
     options = StateOptions()
-    share = f"IF(op = 'UPSERT', struct(parent_key, coalesce(CAST({units} AS BIGINT), 0) AS units), NULL)"
     parents = parents.selectExpr("key", "seq", "op", f"{category} AS category")
-    children = with_recalled(extend(children, row=share), "row", options)
+    children = with_recalled(extend(children, row=contribution(units)), "row", options)
     shifts = job.log("shifts", reader="total")
 
     def sum_per_parent(batch: DataFrame, number: int) -> None:
@@ -87,9 +83,8 @@ def total_by_category(
             shifts.append(_shifts(*unpaired(batch)), number)
 
     def add_up(batch: DataFrame, number: int) -> None:
-        sums = aggregate(
-            stack([batch, *_previous(totals, number)]), ["category"], **{name: f"sum({name})" for name in MEASURES}
-        )
+        parts = stack([batch, *_previous(totals, number)])
+        sums = aggregate(parts, ["category"], **{name: f"sum({name})" for name in MEASURES})
         totals.append(sums.where("document_count > 0"), number)
 
     layout = parents.selectExpr(

@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from kinfold.cli import main
 from kinfold.jobs.backfill import write_state_tables
@@ -15,6 +16,7 @@ from kinfold.plans.messages import quarantine_malformed
 from kinfold.plans.shop import LINE, ORDER_DOCUMENT, Shop
 from kinfold.records import DocumentType
 from kinfold.sources.batch_log import BatchLog
+from kinfold.sources.tables import replace_table
 from kinfold.sources.topics import FolderTopic, ResultLog
 from tests.odd_shop import write_tables
 from tests.rows import assert_same_rows
@@ -48,6 +50,13 @@ def test_a_second_backfill_replaces_documents_and_quarantine(spark, small_shop,
     assert_same_rows(spark.read.parquet(f"{tmp_path}/quarantine").drop("sent_at"), odd_shop.quarantine_malformed())
 
 
+def test_a_failed_rewrite_leaves_the_old_table_in_place(spark, folder):
+    replace_table(spark.range(3), folder / "table")
+    with pytest.raises(SparkRuntimeException):
+        replace_table(spark.range(8).selectExpr("IF(id = 7, raise_error('lost'), id) AS id"), folder / "table")
+    assert spark.read.parquet((folder / "table").path).count() == 3
+
+
 def test_a_ready_made_job_runs_from_the_command_line(spark, odd_shop, tmp_path):
     main(["run", "documents.latest_lines", odd_shop.data_dir, f"{tmp_path}/lines"])
     assert_same_rows(spark.read.parquet(f"{tmp_path}/lines"), odd_shop.latest_lines())

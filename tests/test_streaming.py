@@ -5,6 +5,7 @@ import random
 import threading
 import time
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 from datetime import timedelta
 
 import pytest
@@ -78,6 +79,19 @@ def test_the_main_job_resumes_after_every_piece(inbox, odd_shop, folder, restart
         maintain(StreamJob(job.folder), *inbox.topics(), ORDER_DOCUMENT, log, compat=not compat)
 
 
+@pytest.mark.parametrize("compat", [False, True])
+def test_the_main_job_goes_on_from_archives_that_overlap_its_topics(spark, inbox, odd_shop, folder, tmp_path, compat):
+    archive, log = Inbox(spark, tmp_path / "archive"), ResultLog(folder / "result")
+    for name in wire.TYPES:
+        archive.deliver(name, [message for message in odd_shop.table(name) if message["seq"] < 1000])
+        inbox.deliver(name, [message for message in odd_shop.table(name) if message["seq"] > 800])
+    job = StreamJob(folder / "progress")
+    maintain(job, *inbox.topics(), ORDER_DOCUMENT, log, compat=compat, history=archive.topics())
+    job.run_available()
+    expected = odd_shop.maintain_order_documents_compat() if compat else odd_shop.maintain_order_documents()
+    assert_same_rows(order_documents(current_documents(log, ORDER_DOCUMENT)), expected)
+
+
 def test_an_empty_delivery_passes_through_every_stage(inbox, folder):
     log = ResultLog(folder / "result")
     for _ in range(2):
@@ -144,6 +158,13 @@ def test_a_batch_that_fails_after_its_write_is_applied_once(inbox, odd_shop, fol
     assert_same_rows(order_documents(table.read()), odd_shop.nested_documents())
 
 
+def test_a_batch_whose_cache_is_lost_is_recomputed_from_the_same_state(inbox, odd_shop, restarts, table, monkeypatch):
+    monkeypatch.setattr("kinfold.streaming.documents.cached", nullcontext)
+    for job in restarts(*FEED_NAMES):
+        DocumentStream(job, *inbox.streams()).send_documents(table.merge)
+    assert_same_rows(order_documents(table.read()), odd_shop.nested_documents())
+
+
 def test_collections_with_hot_keys(inbox, odd_shop, folder, restarts, tiny_slices):
     table = KeyedTable(folder / "collections", ["key"])
     for job in restarts("line_changes"):
