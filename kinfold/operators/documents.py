@@ -9,7 +9,7 @@ from kinfold.functions.lists import ordered_rows
 from kinfold.operators.changes import is_table, latest
 from kinfold.operators.frames import aggregate, extend, stack
 from kinfold.operators.routing import place
-from kinfold.operators.skew import Timeline, find_hot_keys, lookup, total
+from kinfold.operators.skew import Timeline, lookup, total
 from kinfold.sources.tables import materialize
 
 
@@ -113,15 +113,16 @@ def affected_history(
     Each set of keys is written before it is used, so Spark knows its size: a small one filters the logs
     as they are scanned, and only a large one makes them shuffle.
     """
-    hot = find_hot_keys(children, "key")
+    by_parent, by_child = (Timeline.of(log, "key", "seq") for log in (parents, children))
+    parents, children = by_parent.without_heavy_copies(parents), by_child.without_heavy_copies(children)
     changed = materialize(new_children.select("key").distinct())
     links = children.where("op = 'UPSERT'").select("key", "parent_key", "seq")
-    homes = lookup(links, changed, "key", "semi", hot=hot).select("parent_key")
+    homes = lookup(links, changed, "key", "semi", hot=by_child.hot).select("parent_key")
     touched = materialize(stack([homes, new_parents.selectExpr("key AS parent_key")]).distinct())
     relatives = materialize(lookup(links, touched, "parent_key", "semi").select("key").distinct())
     return (
-        lookup(parents, touched.toDF("key"), "key", "semi"),
-        materialize(lookup(children, relatives, "key", "semi", hot=hot)),
+        lookup(parents, touched.toDF("key"), "key", "semi", hot=by_parent.hot),
+        materialize(lookup(children, relatives, "key", "semi", hot=by_child.hot)),
     )
 
 

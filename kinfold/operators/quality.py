@@ -70,11 +70,11 @@ def stale_keys(decoded: DataFrame) -> DataFrame:
         last_valid_seq="max(seq)",
         last_named="max_by(named, IF(named IS NULL, NULL, seq))",
     )
-    rejected = lookup(rows.where("error IS NOT NULL").select("key", "seq"), known, "key", "left")
+    rejected = lookup(rows.where("error IS NOT NULL").select("key", "seq").distinct(), known, "key", "left")
     return aggregate(
         rejected.where("(seq > last_valid_seq) IS NOT FALSE"),
         ["key", "last_valid_seq"],
-        missed="count(DISTINCT seq)",
+        missed="count(*)",
         document_key="any_value(last_named)" if is_child else "key",
     )
 

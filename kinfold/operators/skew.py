@@ -72,8 +72,9 @@ def lookup(
 ) -> DataFrame:
     """Join `many` to a table with one row per `key`; `how` is inner, left, semi or anti.
 
-    The rows of a hot key are salted, and its one partner is repeated for each salt. Pass `hot` if
-    `many` is costly to compute and a cheaper frame has the same heavy keys.
+    The rows of a hot key are salted, and its one partner is repeated for each salt. The salt is a hash of the whole
+    row, so that a retried task gives the same; masses of identical rows must be merged first. Pass `hot` if `many`
+    is costly to compute and a cheaper frame has the same heavy keys.
     """
     hot = find_hot_keys(many, key) if hot is None else hot
     if not hot:
