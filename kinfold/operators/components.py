@@ -45,7 +45,8 @@ def connected_components(edges: DataFrame, *, edges_per_task: int = EDGES_PER_TA
     ship_by_value()
     edges = materialize(edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
     tasks = max(1, math.ceil(edges.count() / edges_per_task))
-    ranked = extend(edges.repartition(tasks, "a", "b"), rank_a=f"xxhash64({level}, a)", rank_b=f"xxhash64({level}, b)")
+    shares = edges.repartition(tasks, "a", "b") if tasks > 1 else edges.coalesce(1)
+    ranked = extend(shares, rank_a=f"xxhash64({level}, a)", rank_b=f"xxhash64({level}, b)")
     reached = ranked.mapInArrow(_local_leaders, "node BIGINT, leader BIGINT, rank BIGINT")
     labels = materialize(aggregate(reached, ["node"], label="min_by(leader, rank)"))
     if tasks == 1:
@@ -69,12 +70,17 @@ def _local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     ranks = np.concatenate([rank_a, rank_b])[first]
     by_rank = np.argsort(ranks)
     nodes, ranks, ends = nodes[by_rank], ranks[by_rank], np.argsort(by_rank)[ends].reshape(2, -1)
+    leader = least_connected(ends, len(nodes))
+    yield pa.record_batch({"node": nodes, "leader": nodes[leader], "rank": ranks[leader]})
+
 
-    leader = np.arange(len(nodes))
+def least_connected(ends: np.ndarray, count: int) -> np.ndarray:
+    """For each of the nodes 0 to `count` - 1, the least one that it is connected with. A column of `ends` is an edge."""
+    leader = np.arange(count)
     while ends.size:
         np.minimum.at(leader, ends.max(axis=0), ends.min(axis=0))
         while not np.array_equal(leader, leader[leader]):
             leader = leader[leader]
         ends = leader[ends]
         ends = ends[:, ends[0] != ends[1]]
-    yield pa.record_batch({"node": nodes, "leader": nodes[leader], "rank": ranks[leader]})
+    return leader
