@@ -41,9 +41,17 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def small_shop():
+def sample_dir():
+    """The folder of the smallest sample data set."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample data set sf0.001", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def small_shop(sample_dir):
     """The smallest of the sample data sets, with the results that it must give."""
-    return Results(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return Results(sample_dir)
 
 
 @pytest.fixture(scope="session")
