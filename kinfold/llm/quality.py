@@ -1,6 +1,9 @@
 """A quality classifier: regularised quadratic discriminant analysis over document statistics.
 
 Each class is a Gaussian whose covariance is shrunk towards the pooled one and towards a sphere (Friedman, JASA 1989).
+A bad document is taken for a good one plus damage, so its class varies as the good one does and more. It is then the
+wider in every direction, and also claims oddities of a kind that no example had.
+
 Means and covariances are sums, so they are computed over every labelled row and not over a sample.
 """
 
@@ -34,6 +37,8 @@ STATISTICS = (
 SYMBOL, UPPER, LOWER, DIGIT, SPACE, PUNCTUATION = range(6)
 PROSE_PUNCTUATION = """.,;:?'"()-"""
 SHORT_WORD = 3
+# Added to the whole of which a share is taken, so that one comma does not make a text of three words look extreme.
+SHARE_DAMPING = 20
 
 
 @dataclass(frozen=True)
@@ -101,8 +106,8 @@ def train_quality_model(
     means, covariances = map(np.array, zip(*map(_mean_and_covariance, moments)))
     pooled = np.average(covariances, axis=0, weights=counts)
     sphere = np.diag(np.diag(_mean_and_covariance(moments.sum(axis=0))[1]) + 1e-4)
-    shrunk = (1 - ridge) * ((1 - pooling) * covariances + pooling * pooled) + ridge * sphere
-    return QualityModel(tuple(map(ClassDensity.of, means, shrunk, (1 - prior, prior))), prior)
+    bad, good = (1 - ridge) * ((1 - pooling) * covariances + pooling * pooled) + ridge * sphere
+    return QualityModel(tuple(map(ClassDensity.of, means, (good + bad, good), (1 - prior, prior))), prior)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, *, text_col: str = "text") -> DataFrame:
@@ -127,7 +132,7 @@ def document_statistics(texts: pa.Array) -> np.ndarray:
     short_words = row_sums(pc.binary_length(words).to_numpy() <= SHORT_WORD, word_offsets)
 
     def share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
-        return np.arcsin(np.sqrt(part / np.maximum(whole, 1)))
+        return np.arcsin(np.sqrt(part / (whole + SHARE_DAMPING)))
 
     values = {
         "words": np.log1p(word_count),

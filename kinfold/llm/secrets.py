@@ -72,7 +72,7 @@ def clearing_steps(docs: DataFrame, text: Column, fdr: float) -> dict[str, int]:
 
     Every candidate of the corpus is counted. What is shuffled and collected is bounded by strata times steps.
     """
-    tested = docs.select(F.inline(tested_tokens(text)))
+    tested = docs.select(F.inline(judged_tokens(text)))
     histogram = tested.groupBy("stratum", "step").count()
     stratum = Window.partitionBy("stratum")
     share_as_small = F.sum("count").over(stratum.orderBy(F.desc("step"))) / F.sum("count").over(stratum)
@@ -82,7 +82,7 @@ def clearing_steps(docs: DataFrame, text: Column, fdr: float) -> dict[str, int]:
     return dict(cleared.groupBy("stratum").min("step").collect())
 
 
-def tested_tokens(text: Column) -> Column:
+def judged_tokens(text: Column) -> Column:
     """The encoded tokens long enough for a key: their spans, their `stratum`, and their p-value as a `step` below 1."""
 
     def test(span: Column, encoding: Column) -> Column:
@@ -118,7 +118,7 @@ def secret_spans(text: Column, thresholds: Mapping[str, int]) -> Column:
             cleared = token["step"] >= F.coalesce(cleared_from[token["stratum"]], F.lit(MAX_STEP + 1))
             return ~cleared & ~F.exists(known, lambda span: (span["start"] <= token["start"]) & (token["end"] <= span["end"]))
 
-        random = sortable(F.filter(tested_tokens(text), is_new_secret), len(KNOWN_PATTERNS))
+        random = sortable(F.filter(judged_tokens(text), is_new_secret), len(KNOWN_PATTERNS))
         return F.transform(
             F.sort_array(F.concat(known, random)),
             lambda span: F.struct(kinds[span["kind"]].alias("kind"), span["start"].alias("start"), span["end"].alias("end")),
