@@ -1,6 +1,6 @@
 """Typed values to JSON text and back, for text that this library writes itself."""
 
-from pyspark.sql.types import DataType, LongType, StructField, StructType, TimestampType
+from pyspark.sql.types import ArrayType, DataType, LongType, StructField, StructType, TimestampType
 
 from kinfold.functions.sql import literal, quoted, struct_of
 
@@ -16,20 +16,22 @@ def to_text(value: str) -> str:
 
 
 def wire_fields(row: str, schema: StructType) -> dict[str, str]:
-    """The fields of a row as messages carry them: instants become epoch milliseconds, rounded down."""
-    return _map_instants(row, schema, "unix_millis")
+    """The fields of a row as messages carry them: instants, at any depth, become epoch milliseconds, rounded down."""
+    return _fields_with_instants(row, schema, "unix_millis", 0)
 
 
-def wire_schema(schema: StructType) -> StructType:
-    """The schema of `wire_fields`."""
-    return StructType(
-        [StructField(f.name, LongType() if f.dataType == TimestampType() else f.dataType) for f in schema]
-    )
+def wire_schema(data_type: DataType) -> DataType:
+    """The type that a value has in `wire_fields`."""
+    if isinstance(data_type, StructType):
+        return StructType([StructField(field.name, wire_schema(field.dataType)) for field in data_type])
+    if isinstance(data_type, ArrayType):
+        return ArrayType(wire_schema(data_type.elementType))
+    return LongType() if data_type == TimestampType() else data_type
 
 
-def from_wire(row: str, schema: StructType) -> str:
-    """A row of `schema` from one of `wire_schema(schema)`."""
-    return f"IF({row} IS NULL, NULL, {struct_of(_map_instants(row, schema, 'timestamp_millis'))})"
+def from_wire(value: str, data_type: DataType) -> str:
+    """A value of `data_type` from one of `wire_schema(data_type)`."""
+    return _with_instants(value, data_type, "timestamp_millis", 0)
 
 
 def pack(value: str) -> str:
@@ -57,7 +59,17 @@ def join_packed(texts) -> str:
     return "[" + ",".join(text[1:-1] for text in texts) + "]"
 
 
-def _map_instants(row: str, schema: StructType, function: str) -> dict[str, str]:
-    values = {field.name: f"{row}.{quoted(field.name)}" for field in schema}
-    instants = [field.name for field in schema if field.dataType == TimestampType()]
-    return values | {name: f"{function}({values[name]})" for name in instants}
+def _with_instants(value: str, data_type: DataType, function: str, depth: int) -> str:
+    """`value` with `function` applied wherever `data_type` has an instant."""
+    if wire_schema(data_type) == data_type:
+        return value
+    if isinstance(data_type, StructType):
+        return f"IF({value} IS NULL, NULL, {struct_of(_fields_with_instants(value, data_type, function, depth))})"
+    if isinstance(data_type, ArrayType):
+        part = f"_part{depth}"
+        return f"transform({value}, {part} -> {_with_instants(part, data_type.elementType, function, depth + 1)})"
+    return f"{function}({value})"
+
+
+def _fields_with_instants(row: str, schema: StructType, function: str, depth: int) -> dict[str, str]:
+    return {f.name: _with_instants(f"{row}.{quoted(f.name)}", f.dataType, function, depth) for f in schema}

@@ -6,16 +6,20 @@ producers are known to use, and `fits` tells whether everything that was sent ha
 """
 
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     DataType,
+    DateType,
+    DecimalType,
     DoubleType,
+    FloatType,
     IntegralType,
     StringType,
     StructType,
     TimestampType,
 )
 
-from kinfold.functions.sql import all_of, quoted, struct_of
+from kinfold.functions.sql import all_of, let, quoted, struct_of, utc_date
 
 # The accepted spellings of numbers and instants inside JSON strings.
 INTEGER_TEXT = r"^-?[0-9]+\z"
@@ -49,24 +53,34 @@ def json_type(value: str) -> str:
         left(schema_of_variant({value}), 4)), 'number')"""
 
 
-def convert(value: str, data_type: DataType) -> str:
-    """A JSON value as `data_type`; null if it is blank or does not convert."""
-    if isinstance(data_type, IntegralType):
-        return _integer(value, data_type.simpleString())
-    if isinstance(data_type, DoubleType):
-        return _double(value)
-    if isinstance(data_type, StringType):
-        return _string(value)
-    if isinstance(data_type, TimestampType):
-        return _timestamp(value)
-    if isinstance(data_type, BooleanType):
-        return f"IF(schema_of_variant({value}) = 'BOOLEAN', try_cast({value} AS BOOLEAN), NULL)"
+def convert(value: str, data_type: DataType, depth: int = 0) -> str:
+    """A JSON value as `data_type`; null if it is blank or does not convert.
+
+    A list or object converts if all its parts do. `depth` keeps the variables of nested ones apart.
+    """
+    match data_type:
+        case IntegralType():
+            return _integer(value, data_type.simpleString())
+        case DoubleType() | DecimalType():
+            return _number(value, data_type.simpleString())
+        case FloatType():
+            return let("_float", f"FLOAT({_number(value, 'DOUBLE')})", "IF(abs(_float) < FLOAT('inf'), _float, NULL)")
+        case StringType():
+            return _string(value)
+        case TimestampType():
+            return _timestamp(value)
+        case DateType():
+            return let("_instant", _timestamp(value), utc_date("_instant"))
+        case BooleanType():
+            return f"IF(schema_of_variant({value}) = 'BOOLEAN', try_cast({value} AS BOOLEAN), NULL)"
+        case ArrayType() | StructType():
+            return f"IF({is_blank(value)}, NULL, {_nested(value, data_type, depth + 1)})"
     raise TypeError(f"JSON fields cannot be converted to {data_type.simpleString()}")
 
 
-def conform(members: str, schema: StructType) -> str:
+def conform(members: str, schema: StructType, depth: int = 0) -> str:
     """A row of `schema` from the members of a JSON object."""
-    return struct_of({f.name: convert(f"{members}.{quoted(f.name)}", f.dataType) for f in schema})
+    return struct_of({f.name: convert(f"{members}.{quoted(f.name)}", f.dataType, depth) for f in schema})
 
 
 def fits(members: str, row: str, schema: StructType) -> str:
@@ -75,6 +89,16 @@ def fits(members: str, row: str, schema: StructType) -> str:
     return all_of([f"{members} IS NOT NULL", *kept])
 
 
+def _nested(value: str, data_type: ArrayType | StructType, depth: int) -> str:
+    sent, kept, part = (f"_{name}{depth}" for name in ("sent", "kept", "part"))
+    if isinstance(data_type, StructType):
+        shape, converted, whole = members_type(*data_type.names), conform(sent, data_type, depth), fits(sent, kept, data_type)
+    else:
+        shape, converted = "ARRAY<VARIANT>", f"transform({sent}, {part} -> {convert(part, data_type.elementType, depth)})"
+        whole = f"size(array_compact({kept})) = size(filter({sent}, {part} -> NOT {is_blank(part)}))"
+    return let(sent, f"try_cast({value} AS {shape})", let(kept, converted, f"IF({whole}, {kept}, NULL)"))
+
+
 def _integer(value: str, sql_type: str) -> str:
     # A double goes through a decimal because the direct cast saturates at the edge of the 64-bit range.
     kind, text = f"schema_of_variant({value})", f"CAST({value} AS STRING)"
@@ -84,11 +108,11 @@ def _integer(value: str, sql_type: str) -> str:
         WHEN {text} RLIKE r'{INTEGER_TEXT}' THEN try_cast({text} AS {sql_type}) END"""
 
 
-def _double(value: str) -> str:
+def _number(value: str, sql_type: str) -> str:
     return f"""IF(
         left(schema_of_variant({value}), 3) IN ('BIG', 'DEC', 'DOU')
             OR CAST({value} AS STRING) RLIKE r'{NUMBER_TEXT}',
-        try_cast({value} AS DOUBLE), NULL)"""
+        try_cast({value} AS {sql_type}), NULL)"""
 
 
 def _string(value: str) -> str:

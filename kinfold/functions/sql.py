@@ -23,8 +23,13 @@ def struct_of(fields: Mapping[str, str]) -> str:
 
 
 def all_of(conditions: Iterable[str]) -> str:
-    """The conjunction of one or more conditions."""
-    return "(" + " AND ".join(f"({condition})" for condition in conditions) + ")"
+    """The conjunction of the conditions; true if there are none."""
+    return "(" + (" AND ".join(f"({condition})" for condition in conditions) or "true") + ")"
+
+
+def let(name: str, value: str, body: str) -> str:
+    """`body`, in which `name` stands for `value`, computed once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
 
 def floor_time(instant: str, micros: int) -> str:

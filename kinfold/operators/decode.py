@@ -157,22 +157,22 @@ def changes_of_type(tagged: DataFrame, name: str, record: RecordType) -> DataFra
 
 
 def decode_images(messages: DataFrame, record: RecordType) -> DataFrame:
-    """Decode the messages of a child log whose payload holds `before` and `after` images, not a row.
+    """Decode the messages whose payload holds `before` and `after` images, not a row.
 
     Such messages come from a capture connector that lacks its flattening step. Others are left out, as
-    are those without a readable key. `previous_parent_key` is the foreign key of the `before` image.
+    are those without a readable key. `previous_parent_key` is the foreign key of the `before` image, if any.
     """
     links = list(record.foreign_key.values())
     parsed = extend(
         _open(messages, record.key),
         images=member("value", members_type("before", "after", "op"), PAYLOAD),
-        old=member("value", members_type(*links), PAYLOAD, "before"),
+        old=member("value", members_type(*record.row.names), PAYLOAD, "before"),
         new=member("value", members_type(*record.row.names), PAYLOAD, "after"),
     )
     parsed = extend(
         parsed,
         code="CAST(images.op AS STRING)",
-        old_row=conform("old", StructType([record.row[name] for name in links])),
+        old_row=conform("old", record.row),
         new_row=conform("new", record.row),
     )
     # The operation codes of change capture: delete; create, snapshot read and update.
@@ -183,7 +183,7 @@ def decode_images(messages: DataFrame, record: RecordType) -> DataFrame:
         extend(extend(parsed, _op=op), _error="IF(_op IS NULL, 'bad_image', NULL)"),
         messages,
         **_change(record, "new_row"),
-        previous_parent_key=as_key("old_row", record.foreign_key),
+        previous_parent_key=as_key("old_row", record.foreign_key) if links else "NULL",
         has_images=f"{is_envelope('value')} AND (images.before IS NOT NULL OR images.after IS NOT NULL)",
     )
     return decoded.where("has_images AND key IS NOT NULL").drop("has_images")
@@ -260,8 +260,8 @@ def _row_error(op: str, row: str, record: RecordType) -> str:
 
 def _zero_filled(row: str, schema: StructType) -> str:
     values = {field.name: f"{row}.{quoted(field.name)}" for field in schema}
-    numbers = [field.name for field in schema if isinstance(field.dataType, NumericType)]
-    return struct_of(values | {name: f"coalesce({values[name]}, 0Y)" for name in numbers})
+    numbers = {field.name: field.dataType.simpleString() for field in schema if isinstance(field.dataType, NumericType)}
+    return struct_of(values | {name: f"coalesce({values[name]}, CAST(0 AS {kind}))" for name, kind in numbers.items()})
 
 
 def _change(record: RecordType | None, row: str) -> dict[str, str]:

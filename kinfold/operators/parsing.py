@@ -24,7 +24,8 @@ def parse(messages: DataFrame, part: str) -> DataFrame:
     # element of an array and finding its checksum as the second shows that it was exactly one value.
     parsed, checksum = f"{part}_json", f"crc32(CAST(msg_{part} AS BINARY))"
     rows = extend(messages, **{parsed: f"try_parse_json(concat('[', msg_{part}, ',', {checksum}, ']'))"})
-    rows = extend(rows, **{parsed: f"IF(try_variant_get({parsed}, '$[1]', 'BIGINT') = {checksum}, {parsed}, NULL)"})
+    whole = f"try_variant_get({parsed}, '$[1]', 'BIGINT') = {checksum} AND is_valid_utf8(msg_{part})"
+    rows = extend(rows, **{parsed: f"IF({whole}, {parsed}, NULL)"})
     return extend(rows, **{f"{part}_head": member(part, members_type(TAG, PAYLOAD))})
 
 

@@ -3,12 +3,19 @@
 import json
 import re
 from datetime import datetime, timedelta, timezone
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
+
+import numpy as np
 
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 ORDER_FIELDS = {"id": "bigint", "ordernumber": "string", "orderdate": "timestamp", "orderstatus": "string"}
 LINE_FIELDS = {"id": "bigint", "order_id": "bigint", "product": "string", "price": "double", "quantity": "int"}
 TYPES = {"order_topic": ("shop.Order", ORDER_FIELDS), "line_topic": ("shop.OrderLine", LINE_FIELDS)}
+ORIGIN = {"id": "int", "tags": ["string"]}
+RICH_TYPES = {
+    "order_topic": ("shop.Order", ORDER_FIELDS | {"orderdate": "date", "origin": ORIGIN}),
+    "line_topic": ("shop.OrderLine", LINE_FIELDS | {"price": "money", "discount": "float", "origin": ORIGIN}),
+}
 BROKEN = object()
 
 
@@ -22,6 +29,7 @@ def parse(text):
         raise ValueError(constant)
 
     try:
+        text = text.decode() if isinstance(text, bytes) else text
         return json.loads(text, object_pairs_hook=unique, parse_float=Decimal, parse_constant=refuse)
     except ValueError:
         return BROKEN
@@ -59,6 +67,17 @@ def convert(value, kind):
         return float(value)
     if kind == "string" and (isinstance(value, str) or type(value) is int):
         return str(value)
+    if kind == "money" and abs(convert(value, "double")) < 1e17:
+        if abs(cents := Decimal(value).quantize(Decimal("0.01"), ROUND_HALF_UP)) < 10**16:
+            return cents
+    if kind == "float" and abs(number := convert(value, "double")) <= float(np.finfo(np.float32).max):
+        return float(np.float32(number))
+    if kind == "date":
+        return convert(value, "timestamp").date()
+    if isinstance(kind, list) and isinstance(value, list):
+        return [convert(part, *kind) for part in value]
+    if isinstance(kind, dict) and is_object(value):
+        return {name: convert(value.get(name), part) for name, part in kind.items()}
     if kind == "timestamp":
         try:
             if whole is not None:
@@ -118,6 +137,19 @@ def decode(key_text, text, tag, fields):
     return key, op, row, None
 
 
+def decode_or_recover(key_text, text, tag, fields):
+    """Like `decode`, but a malformed envelope whose before and after images are usable counts as their change."""
+    key, op, row, error = decode(key_text, text, tag, fields)
+    images = parse(text)["payload"] if error and key is not None and form(parse(text)) == "envelope" else None
+    if is_object(images) and {"before", "after"} & set(images):
+        after = conform(images.get("after"), fields)
+        if images.get("op") == "d":
+            return key, "DELETE", None, None
+        if images.get("op") in ("c", "r", "u") and after and after.get("order_id", 0) is not None:
+            return key, "UPSERT", after, None
+    return key, op, row, error
+
+
 def zero_filled(row, fields):
     numbers = [name for name, kind in fields.items() if kind in ("int", "bigint", "double")]
     return row and row | {name: row[name] or 0 for name in numbers}
