@@ -20,10 +20,9 @@ from kinfold.records import DocumentType
 from kinfold.session import get_session
 from kinfold.sources.storage import Folder, fresh_folder
 from kinfold.sources.tables import write_table
-from kinfold.sources.topics import BrokerTopic, FolderTopic, ResultLog, Topic
-from kinfold.streaming.job import COMMIT_INTERVAL, StreamJob
+from kinfold.sources.topics import BrokerTopic, FolderTopic, Outlet, ResultLog, Topic
+from kinfold.streaming.job import COMMIT_INTERVAL, MAX_WAIT, StreamJob
 from kinfold.streaming.maintain import maintain
-from kinfold.streaming.pages import StateOptions
 
 logger = logging.getLogger("kinfold")
 
@@ -41,30 +40,26 @@ def _maintain(spark: SparkSession, arguments: argparse.Namespace) -> None:
     if arguments.progress and (arguments.start_over or arguments.compat):
         progress = progress / f"run-{uuid.uuid4().hex}"
     logger.info("progress and quarantine are kept in %s", progress.path)
-    if arguments.brokers:
-        outlet = BrokerTopic(spark, arguments.brokers, arguments.result)
-    else:
-        outlet = ResultLog(Folder(spark, arguments.result))
-    job = StreamJob(progress)
+    job = StreamJob(progress, arguments.state_partitions)
     maintain(
         job,
         *_topics(spark, arguments),
         _document_type(arguments),
-        outlet,
+        _outlet(spark, arguments),
         compat=arguments.compat,
         strict=arguments.strict,
         every_version=arguments.send == "all",
         flush=Flush() if arguments.send == "flushed" else None,
         history=arguments.history and tuple(FolderTopic(Folder(spark, path)) for path in arguments.history),
-        options=StateOptions(arguments.hashed_pages, arguments.forget_after_days),
+        forget_after=arguments.forget_after_days,
     )
     if arguments.once:
-        job.run_available()
+        job.run_available(complete=True)
         return
     stop = threading.Event()
     for number in (signal.SIGINT, signal.SIGTERM):
         signal.signal(number, lambda *_: stop.set())
-    job.run_until(stop, arguments.interval)
+    job.run_until(stop, arguments.interval, timedelta(seconds=arguments.max_wait_seconds))
 
 
 def _backfill(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -81,10 +76,18 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _topics(spark: SparkSession, arguments: argparse.Namespace) -> list[Topic]:
     names, options = [arguments.parent_topic, arguments.child_topic], dict(arguments.source_option)
     if arguments.brokers:
+        options = dict(arguments.broker_option) | options
         return [BrokerTopic(spark, arguments.brokers, name, arguments.seq_header, **options) for name in names]
     return [FolderTopic(Folder(spark, name), **options) for name in names]
 
 
+def _outlet(spark: SparkSession, arguments: argparse.Namespace) -> Outlet:
+    if arguments.brokers:
+        options = dict(arguments.broker_option + arguments.result_option)
+        return BrokerTopic(spark, arguments.brokers, arguments.result, **options)
+    return ResultLog(Folder(spark, arguments.result))
+
+
 def _document_type(arguments: argparse.Namespace) -> DocumentType:
     return DocumentType.from_dict(json.loads(arguments.types.read_text())) if arguments.types else ORDER_DOCUMENT
 
@@ -110,8 +113,10 @@ def _parser() -> argparse.ArgumentParser:
     add("--compat", action="store_true", help="use the legacy rules, defects included")
     add("--strict", action="store_true", help="fail at a malformed message instead of quarantining it")
     add("--brokers", help="bootstrap servers, if the topics are on a broker")
-    add("--seq-header", help="the message header that holds a global position, to use instead of offsets")
-    add("--source-option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="passed to Spark")
+    add("--seq-header", help="the message header that holds a global position, to use instead of append times")
+    option = {"nargs": 2, "action": "append", "default": [], "metavar": ("NAME", "VALUE")}
+    add("--broker-option", **option, help="passed to Spark's connector for reading and for producing, such as logins")
+    add("--source-option", **option, help="passed to Spark for reading the two topics")
 
     parser = argparse.ArgumentParser(prog="kinfold", description="Build nested documents from change logs.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -120,14 +125,21 @@ def _parser() -> argparse.ArgumentParser:
     command.set_defaults(command=_maintain)
     add = command.add_argument
     add("--result", default="documents", help="the folder or topic to publish to (default: %(default)s)")
+    add("--result-option", **option, help="passed to Spark's connector for producing")
     add("--progress", help="the folder of saved progress to resume from (default: a new one)")
     add("--start-over", action="store_true", help="begin with no state and publish everything again, as --compat does")
     add("--history", nargs=2, metavar=("PARENTS", "CHILDREN"), help="archives of the topics to load in batch first")
-    add("--once", action="store_true", help="stop after the messages that are there now")
+    add("--once", action="store_true", help="stop when no more messages are waiting")
     add("--interval", default=COMMIT_INTERVAL, help="how often to commit (default: %(default)s)")
     add("--send", choices=["newest", "flushed", "all"], default="newest", help="which versions of a batch to publish")
     add("--forget-after-days", type=_days, help="drop deleted keys from the state after this much source time")
-    add("--hashed-pages", type=int, help="the number of state pages, for keys that are not dense integers")
+    add("--state-partitions", type=int, help="fixed at the first start (default: spark.sql.shuffle.partitions)")
+    add(
+        "--max-wait-seconds",
+        type=float,
+        default=MAX_WAIT.total_seconds(),
+        help="with --send flushed or all, how long versions wait for a silent topic (default: %(default)s)",
+    )
 
     command = commands.add_parser(
         "backfill", parents=[topics], help="build the table of current documents in one batch"

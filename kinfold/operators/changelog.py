@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from kinfold.functions.lists import ordered_rows
 from kinfold.functions.sql import MICROS_PER_SECOND, floor_time
+from kinfold.operators.changes import running_time
 from kinfold.operators.frames import aggregate, extend, stack
 from kinfold.operators.routing import route
 from kinfold.operators.skew import Timeline, greatest, nearest, shuffle_width, total
@@ -22,6 +23,11 @@ class Flush(NamedTuple):
     max_bytes: int = 10 * 1024
 
 
+def clock_tick(micros: int) -> str:
+    """The interval of a change's source time. A time in the future is ignored, as it would stop the clock till then."""
+    return f"IF(changed_at <= current_timestamp(), {floor_time('changed_at', micros)}, NULL)"
+
+
 class Changelog:
     """The versions that a log of parent changes and a log of routed child changes give rise to.
 
@@ -77,10 +83,13 @@ class Changelog:
     def last_per_flush(self, versions: DataFrame, flush: Flush) -> DataFrame:
         """What a buffer per document would send of `versions`, with `versions`, the number that each stands for.
 
-        The buffer is flushed when the document's clock, its latest source time so far, enters a new interval,
-        each time the changes of that interval pass a multiple of `max_bytes`, and at the end.
+        All buffers are flushed when the log's clock, the latest source time of any change so far, enters a new
+        interval, and at the end. One is also flushed each time its changes of that interval pass a multiple of
+        `max_bytes`.
         """
-        clocked = self._timeline.through(versions, tick=greatest(floor_time("changed_at", flush.micros)))
+        ticks = self._touches.selectExpr("seq", f"{clock_tick(flush.micros)} AS time", "false AS is_version")
+        clocked = running_time(stack([ticks, extend(versions, is_version="true")]), "time", "is_version")
+        clocked = clocked.where("is_version").withColumnRenamed("clock", "tick")
         weighed = self._timeline.within("tick").before(clocked, pending=total("cause_bytes"))
         buffered = extend(weighed, filling=f"coalesce(pending, 0) DIV {flush.max_bytes}")
         return _last_of_each(buffered, "tick", "filling").drop("tick", "filling")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import NullType
 
 from kinfold.operators.frames import aggregate, extend, stack
-from kinfold.operators.skew import Running, Timeline, nearest
+from kinfold.operators.skew import Running, Timeline, greatest, nearest
 
 
 def is_valid_change(*, key: str, op: str, parent_key: str | None = None) -> str:
@@ -96,6 +96,15 @@ def effective(changes: DataFrame, timeline: Timeline | None = None) -> DataFrame
     return with_previous_row(changes, timeline).where("NOT (row <=> previous_row)").select(*changes.columns)
 
 
+def running_time(rows: DataFrame, time: str, *ties: str) -> DataFrame:
+    """Add `clock`: the greatest `time` of all rows up to this one, in the order of `seq` and then `ties`.
+
+    The whole log counts as one key, which is sliced like any hot one.
+    """
+    log = extend(rows, _log="0")
+    return Timeline.of(log, "_log", "seq", *ties).through(log, clock=greatest(time)).drop("_log")
+
+
 def midpoint(*logs: DataFrame) -> int:
     """The mean of the least and the greatest `seq` in the logs, rounded down; 0 if they are empty."""
     low, high = stack(log.select("seq") for log in logs).selectExpr("min(seq)", "max(seq)").first()

@@ -1,4 +1,4 @@
-"""Differences between two states of the documents, found without building a single list."""
+"""Differences between two states of the documents."""
 
 from pyspark.sql import DataFrame
 
@@ -11,6 +11,16 @@ from kinfold.sources.tables import materialize
 SIDES = ("old", "new")
 
 
+def corrections(old: DataFrame, new: DataFrame) -> DataFrame:
+    """What turns the live documents of `old` into those of `new`: `key`, `change_type`, and the new document or nulls."""
+    old, new = (
+        rows.where("op = 'UPSERT'").selectExpr("key", f"struct(parent, children) AS {side}")
+        for side, rows in zip(SIDES, (old, new))
+    )
+    change_type = "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END AS change_type"
+    return old.join(new, "key", "full").where("NOT (old <=> new)").selectExpr("key", change_type, "new.*")
+
+
 def unnested(parents: DataFrame, children: DataFrame) -> DataFrame:
     """The content of all documents: members, and for each live parent a row with its `parent` and no `key`."""
     current = latest(parents.select("key", "seq", "row")).where("row IS NOT NULL")
@@ -18,7 +28,7 @@ def unnested(parents: DataFrame, children: DataFrame) -> DataFrame:
 
 
 def compare(old: DataFrame, new: DataFrame) -> DataFrame:
-    """How each live document differs between two results of `unnested`; equal ones are left out."""
+    """How each live document differs between two results of `unnested`; equal ones are left out. No list is built."""
     counts = _count_per_parent(materialize(_pair_up(old, new)))
     in_both = "in_old AND in_new"
     differences = counts.where("in_old OR in_new").selectExpr(

@@ -43,13 +43,16 @@ class HotKeys:
         return f"xxhash64({key}) IN ({', '.join(f'{value}L' for value in self.hashes)})"
 
 
-def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
+def find_hot_keys(rows: DataFrame, key: str, about: int | None = None) -> HotKeys:
     """Estimate which values of `key` have more rows than a slice, and more than a shuffle partition's even share.
 
-    If `spark.kinfold.sliceRows` is set, that size alone decides. This runs one job, which reads only the key.
+    If `spark.kinfold.sliceRows` is set, that size alone decides. This runs one job, which reads only the key, unless
+    the caller knows that all rows together number `about` a slice or less.
     """
     setting = rows.sparkSession.conf.get(SLICE_ROWS_SETTING, None)
     slice_rows = int(setting or DEFAULT_SLICE_ROWS)
+    if about is not None and about <= slice_rows:
+        return HotKeys((), 0, 0)
     rate = min(1.0, PROBES_PER_SLICE / slice_rows)
     probes = rows.selectExpr(f"xxhash64({key}) AS digest").sample(rate, seed=0)
     heavy = probes.rollup("digest").count().where(f"count > {slice_rows * rate}").orderBy(F.desc("count"))
@@ -134,18 +137,18 @@ class Timeline:
     has_heavy_ties: bool = False
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str, *order: str) -> "Timeline":
+    def of(cls, rows: DataFrame, key: str, *order: str, about: int | None = None) -> "Timeline":
         """Plan the slices for `rows`, along the first `order` column.
 
-        The result serves any frame with the same key and order columns.
+        The result serves any frame with the same key and order columns. `about` is that of `find_hot_keys`.
         """
-        hot = find_hot_keys(rows, key)
+        hot = find_hot_keys(rows, key, about)
         if not hot:
             return cls((key,), order, hot)
         cuts = _quantiles(rows.where(hot.holds(key)), order[0], hot)
         distinct = list(dict.fromkeys(cuts))
         cut_array = unpack_all(literal(join_packed(distinct)), rows.schema[order[0]].dataType)
-        number = f"IF({hot.holds(key)}, {_bisect(cut_array, len(distinct), order[0])}, 0)"
+        number = f"IF({hot.holds(key)}, {bisect(cut_array, len(distinct), order[0])}, 0)"
         return cls((key,), order, replace(hot, slices=len(distinct) + 1), number, len(distinct) < len(cuts))
 
     def within(self, *columns: str) -> "Timeline":
@@ -205,7 +208,7 @@ def _quantiles(hot_rows: DataFrame, column: str, hot: HotKeys) -> list[str]:
     return [row[0] for row in ordered[stride::stride]]
 
 
-def _bisect(sorted_array: str, length: int, value: str) -> str:
+def bisect(sorted_array: str, length: int, value: str) -> str:
     """SQL for the number of elements that are at most `value`, by binary search."""
     strides = ", ".join(str(1 << bit) for bit in range(length.bit_length(), -1, -1))
     return f"""aggregate(array({strides}), 0,

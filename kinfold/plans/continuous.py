@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from kinfold.jobs.publish import current_documents
 from kinfold.operators.changelog import Flush
 from kinfold.operators.changes import midpoint
-from kinfold.operators.decode import valid_changes
 from kinfold.operators.documents import build_documents
 from kinfold.operators.encode import restore_documents
 from kinfold.operators.frames import stack_labelled
@@ -16,6 +15,7 @@ from kinfold.plans.shop import (
     LINE,
     LINE_FEED,
     LINE_FIELDS,
+    LOG_SCHEMAS,
     ORDER_DOCUMENT,
     ORDER_FEED,
     ORDER_FIELDS,
@@ -27,26 +27,27 @@ from kinfold.plans.shop import (
 from kinfold.sources.batch_log import BatchLog
 from kinfold.sources.keyed_table import KeyedTable
 from kinfold.sources.storage import Folder, fresh_folder
+from kinfold.sources.tables import read_table
 from kinfold.sources.topics import ResultLog
 from kinfold.streaming.documents import DocumentStream, document_table
-from kinfold.streaming.ingest import decode_topic, land_by_day, mirror, pass_effective, route_children
+from kinfold.streaming.feeds import TopicFeed
+from kinfold.streaming.ingest import land_by_day, mirror, pass_effective, route_children
 from kinfold.streaming.job import StreamJob
 from kinfold.streaming.maintain import maintain
 from kinfold.streaming.monitors import count_hourly, total_by_category, track_waiting
-from kinfold.streaming.pages import StateOptions
 from kinfold.streaming.replay import Replay
 
 
 class ShopReplay(Shop):
-    """The shop's logs as they reach one new `job`, in `seq` order, with a folder for that job's `output`."""
+    """The shop's logs beyond `after` as they reach one new `job`, in `seq` order, with a folder for its `output`."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, after: int | None = None):
         super().__init__(spark, data_dir)
-        folder, self._replay = fresh_folder(spark, "stream"), Replay()
+        folder, self._replay = fresh_folder(spark, "stream"), Replay(spark, after)
         self.job, self.output = StreamJob(folder / "progress"), folder / "output"
 
     def path(self, name: str) -> Folder:
-        return self._replay.source(super().path(name))
+        return self._replay.source(super().path(name), LOG_SCHEMAS[name])
 
     def run(self) -> None:
         self._replay.run(self.job)
@@ -87,12 +88,13 @@ def stream_timed_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_then_stream(spark: SparkSession, data_dir: str, *, cut: int | None = None) -> DataFrame:
     """Load the changes up to `cut`, by default the middle of the feeds, in batch, and stream only the rest."""
-    stored, shop = Shop(spark, data_dir), ShopReplay(spark, data_dir)
+    stored = Shop(spark, data_dir)
     cut = midpoint(*map(stored.table, FEEDS)) if cut is None else cut
+    shop = ShopReplay(spark, data_dir, after=cut)
     history = [changes.where(f"seq <= {cut}") for changes in stored.feeds()]
     table = document_table(shop.output)
     table.merge(build_documents(*history), 0)
-    stream = DocumentStream(shop.job, *(changes.where(f"seq > {cut}") for changes in shop.streams()))
+    stream = DocumentStream(shop.job, *shop.streams())
     stream.start_from(*history)
     stream.send_documents(lambda documents, number: table.merge(documents, number + 1))
     shop.run()
@@ -111,14 +113,14 @@ def stream_document_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_expire_idle_state(spark: SparkSession, data_dir: str, *, idle: timedelta = timedelta(days=7)) -> DataFrame:
     """Maintain the document table while forgetting deleted lines and orders that stay `idle` by source time.
 
-    Returns what the job's state still holds in the end, one row per order and line.
+    Returns the orders and lines whose last change the job's state still holds in the end.
     """
     shop = ShopReplay(spark, data_dir)
-    stream = DocumentStream(shop.job, *shop.streams(), options=StateOptions(forget_after=idle))
+    stream = DocumentStream(shop.job, *shop.streams(), forget_after=idle)
     stream.send_documents(document_table(shop.output).merge)
     shop.run()
     return stack_labelled("kind", dict(zip(["order", "line"], stream.remembered()))).selectExpr(
-        "kind", "key AS id", "(op <> 'UPSERT') IS TRUE AS deleted", "seq AS last_seq", "changed_at AS idle_since"
+        "kind", "key AS id", "op <> 'UPSERT' AS deleted", "seq AS last_seq", "changed_at AS idle_since"
     )
 
 
@@ -134,11 +136,11 @@ def stream_line_collections(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_land_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every decoded change of the raw line topic exactly once, in daily folders."""
     shop = ShopReplay(spark, data_dir)
-    changes = valid_changes(decode_topic(shop.job, shop.topic("line_topic"), LINE))
-    flat = changes.selectExpr("seq", "changed_at", "key AS line_id", "op", "row.order_id", *LINE_FIELDS)
-    land_by_day(shop.job, flat, shop.output)
+    lines = TopicFeed(shop.job, shop.topic("line_topic"), LINE)
+    columns = ["seq", "changed_at", "key AS line_id", "op", "row.order_id", *LINE_FIELDS]
+    land_by_day(shop.job, lines, shop.output, columns)
     shop.run()
-    landed = spark.read.schema(f"{flat.schema.toDDL()}, sent_date DATE").parquet(shop.output.path)
+    landed = read_table(shop.output, f"{lines.layout.selectExpr(*columns).schema.toDDL()}, sent_date DATE")
     return landed.select("seq", "sent_date", "line_id", "op", "order_id", "product", "price", "quantity")
 
 

@@ -12,7 +12,7 @@ from kinfold.operators.documents import live
 from kinfold.records import DocumentType, RecordType
 from kinfold.sources.storage import Folder
 from kinfold.sources.tables import read_table, stream_table
-from kinfold.sources.topics import FolderTopic
+from kinfold.sources.topics import MESSAGE_SCHEMA, FolderTopic
 
 KEY = StructType().add("id", LongType())
 ORDER = RecordType(
@@ -78,6 +78,7 @@ class Feed:
 ORDER_FEED = Feed("order_changes", "order_id", ORDER)
 LINE_FEED = Feed("line_changes", "line_id", LINE)
 FEEDS = (ORDER_FEED, LINE_FEED)
+LOG_SCHEMAS = dict.fromkeys(TOPICS, MESSAGE_SCHEMA) | {feed.name: feed.schema for feed in FEEDS}
 
 
 class Shop:

@@ -64,4 +64,5 @@ class BatchLog:
 
     def stream(self, schema: StructType | str) -> DataFrame:
         """The rows as a stream. A micro-batch holds whole batches of the log."""
-        return stream_table(self.folder.create(), schema)
+        # Batches are written in the order in which they arrive, so Spark may forget the names of old files.
+        return stream_table(self.folder.create(), schema, maxFileAge="7d")

@@ -1,15 +1,19 @@
 """A Parquet table that is kept current by merging in batches of upserts and deletes."""
 
+import time
+from collections import deque
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
 from kinfold.operators.changes import latest
-from kinfold.operators.frames import extend, stack
-from kinfold.operators.skew import lookup
+from kinfold.operators.frames import extend
 from kinfold.sources.batch_log import BatchLog
 from kinfold.sources.storage import Folder
 
+Run = tuple[int, int]
+
 
 class KeyedTable:
     """One row per key, merged on read, so that applying a batch costs no more than writing it.
@@ -17,47 +21,65 @@ class KeyedTable:
     Of a key's rows the one with the greatest `order` wins; by default that is the one merged last. A winner
     that does not meet the condition `live` is a delete. It is hidden but kept, so that an older row which
     arrives later cannot revive its key.
+
+    A batch is a run of level 0, and every `fan_in` runs of a level are merged into one of the next. Both the folders
+    that a reader opens and the times that a row is rewritten thus grow only with the logarithm of the number of
+    batches. Merged runs that this object wrote are dropped after `keep_for`, which lets running reads finish.
     """
 
     def __init__(
-        self, folder: Folder, keys: Sequence[str], *, order: str = "_batch", live: str = "true", compact_every: int = 32
+        self,
+        folder: Folder,
+        keys: Sequence[str],
+        *,
+        order: str = "_batch",
+        live: str = "true",
+        fan_in: int = 16,
+        keep_for: timedelta = timedelta(hours=1),
     ):
-        self._keys, self._order, self._live, self._compact_every = list(keys), order, live, compact_every
-        self._updates = BatchLog(folder / "updates")
-        self._snapshots = BatchLog(folder / "snapshots")
+        self._folder, self._keys, self._order, self._live = folder, list(keys), order, live
+        self._fan_in, self._keep_for = fan_in, keep_for
+        self._own: set[Run] = set()
+        self._superseded: deque[tuple[float, Run]] = deque()
 
     def merge(self, rows: DataFrame, batch: int) -> None:
         """Apply a batch that has at most one row per key. Numbers must rise; repeating one changes nothing."""
-        self._updates.append(extend(rows, _batch=f"{batch}L"), batch)
-        if batch % self._compact_every == self._compact_every - 1 and self._updates_outweigh_snapshot():
-            self.compact()
-
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The table after the last committed batch, or its rows for the distinct values of a key column in `only`."""
-        return self._winners(only).where(self._live).drop("_batch")
-
-    def compact(self) -> None:
-        """Write the winners as a snapshot. Reads then need nothing older, which retention may remove."""
-        last = self._updates.last_batch()
-        if last > self._snapshots.last_batch():
-            self._snapshots.append(self._winners(), last)
-
-    def _parts(self) -> tuple[list[int], list[int]]:
-        """The newest snapshot, if there is one, and the updates since."""
-        snapshot = self._snapshots.batches()[-1:]
-        return snapshot, [batch for batch in self._updates.batches() if not snapshot or batch > snapshot[0]]
-
-    def _winners(self, only: DataFrame | None = None) -> DataFrame:
-        snapshot, updates = self._parts()
-        if not snapshot and not updates:
-            raise FileNotFoundError(f"no batch has been merged into {self._updates.folder.path}")
-        parts = [(self._snapshots, snapshot), (self._updates, updates)]
-        rows = stack(log.read(batches=batches) for log, batches in parts if batches)
-        rows = rows if only is None else lookup(rows, only, only.columns[0], "semi")
-        return rows if len(snapshot) + len(updates) == 1 else latest(rows, self._keys, self._order)
-
-    def _updates_outweigh_snapshot(self) -> bool:
-        # Waiting for this keeps the cost of all snapshots proportional to the bytes that were merged.
-        snapshot, updates = self._parts()
-        merged = sum(self._updates.batch_folder(batch).size() for batch in updates)
-        return 2 * merged >= sum(self._snapshots.batch_folder(batch).size() for batch in snapshot)
+        runs = self._runs()
+        if runs and batch <= runs[-1][1]:
+            return
+        run = self._write(extend(rows, _batch=f"{batch}L"), (0, batch))
+        while len(peers := [other for other in runs if other[0] == run[0]] + [run]) >= self._fan_in:
+            run = self._write(self._winners(peers), (run[0] + 1, batch))
+            self._superseded.extend((time.monotonic(), peer) for peer in peers if peer in self._own)
+            self._own.difference_update(peers)
+        while self._superseded and time.monotonic() - self._superseded[0][0] >= self._keep_for.total_seconds():
+            self._run_folder(self._superseded.popleft()[1]).delete()
+
+    def read(self) -> DataFrame:
+        """The table after the last committed batch."""
+        if not (runs := self._runs()):
+            raise FileNotFoundError(f"no batch has been merged into {self._folder.path}")
+        return self._winners(runs).where(self._live).drop("_batch")
+
+    def _runs(self) -> list[Run]:
+        """The level and last batch of each run that no higher one covers, oldest first."""
+        runs = []
+        for level in reversed(self._folder.numbered("level")):
+            runs += [(level, batch) for batch in self._level(level).batches() if not runs or batch > runs[-1][1]]
+        return runs
+
+    def _winners(self, runs: list[Run]) -> DataFrame:
+        reader = self._folder.spark.read.option("recursiveFileLookup", True)
+        rows = reader.parquet(*(self._run_folder(run).path for run in runs))
+        return rows if len(runs) == 1 else latest(rows, self._keys, self._order)
+
+    def _write(self, rows: DataFrame, run: Run) -> Run:
+        self._level(run[0]).append(rows, run[1])
+        self._own.add(run)
+        return run
+
+    def _level(self, level: int) -> BatchLog:
+        return BatchLog(self._folder / f"level={level}")
+
+    def _run_folder(self, run: Run) -> Folder:
+        return self._level(run[0]).batch_folder(run[1])

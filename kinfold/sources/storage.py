@@ -5,6 +5,8 @@ import re
 import tempfile
 import uuid
 from contextlib import closing
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -96,12 +98,20 @@ def fresh_folder(spark: SparkSession, label: str) -> Folder:
     return Folder(spark, _shared_root(spark)) / f"kinfold-{label}-{uuid.uuid4().hex}"
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of Spark runs on this machine."""
+    return spark.sparkContext.master.partition("[")[0] in ("local", "local-cluster")
+
+
 def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    root = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
-    if context.master.partition("[")[0] not in ("local", "local-cluster"):
+    if not is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="kinfold-"))
-    return context.getCheckpointDir()
+    return _own_root()
+
+
+@cache
+def _own_root() -> str:
+    return Path(tempfile.mkdtemp(prefix="kinfold-")).resolve().as_uri()

@@ -12,6 +12,7 @@ from kinfold.sources.storage import Folder, fresh_folder
 
 # How many tasks may share the rows of one input split.
 MAX_FAN_OUT = 8
+ANY_AGE = "365000d"
 
 
 def read_table(folder: Folder, schema: StructType | str) -> DataFrame:
@@ -22,11 +23,13 @@ def read_table(folder: Folder, schema: StructType | str) -> DataFrame:
 def stream_table(folder: Folder, schema: StructType | str, **options) -> DataFrame:
     """Read a Parquet file or folder as a stream, from its oldest file on.
 
-    `options` go to Spark's file source; `maxFilesPerTrigger` and `maxBytesPerTrigger` bound a batch.
+    `options` go to Spark's file source; `maxFilesPerTrigger` and `maxBytesPerTrigger` bound a batch. A file is read
+    however old it is when it arrives, for which Spark remembers the name of every file unless `maxFileAge` is given.
     """
     # The file source takes a folder or a pattern, so a single file is named by a pattern.
     path = (folder.parent / f"{{{folder.name}}}").path if folder.is_file() else folder.path
-    return folder.spark.readStream.schema(schema).options(recursiveFileLookup=True, **options).parquet(path)
+    options = {"recursiveFileLookup": True, "maxFileAge": ANY_AGE} | options
+    return folder.spark.readStream.schema(schema).options(**options).parquet(path)
 
 
 def write_table(rows: DataFrame, folder: Folder) -> DataFrame:

@@ -11,6 +11,7 @@ from kinfold.sources.storage import Folder
 from kinfold.sources.tables import read_table, spread, stream_table
 
 MESSAGE_SCHEMA = "seq BIGINT, sent_at TIMESTAMP_LTZ, msg_key STRING, msg_value STRING"
+RECORD_SCHEMA = "msg_offset BIGINT, msg_partition INT, appended_at TIMESTAMP_LTZ, msg_key BINARY, msg_value BINARY"
 
 Writer = Callable[[DataFrame, int], None]
 
@@ -53,6 +54,37 @@ class FolderTopic:
         return stream_table(self._folder, MESSAGE_SCHEMA, **self._options)
 
 
+def record_position(appended_at: str, partition: str, offset: str) -> str:
+    """SQL for a `seq` that orders a broker's records by append time, then by partition, then by offset.
+
+    Offsets of different partitions cannot be compared, and the spellings of one key lie in several partitions. The
+    number has 14 digits for the milliseconds, 5 for the partition and 19 for the offset.
+    """
+    return f"CAST(unix_millis({appended_at}) * {10**24}BD + {partition} * {10**19}BD + {offset} AS DECIMAL(38, 0))"
+
+
+class RecordArchive:
+    """A partitioned topic whose records a subscriber has saved as Parquet, with the columns of `RECORD_SCHEMA`."""
+
+    def __init__(self, folder: Folder, **options):
+        self.name = folder.name.removesuffix(".parquet")
+        self._folder, self._options = folder, options
+
+    def read(self) -> DataFrame:
+        return self._messages(spread(read_table(self._folder, RECORD_SCHEMA), "msg_offset"))
+
+    def stream(self) -> DataFrame:
+        return self._messages(stream_table(self._folder, RECORD_SCHEMA, **self._options))
+
+    def _messages(self, records: DataFrame) -> DataFrame:
+        return records.selectExpr(
+            f"{record_position('appended_at', 'msg_partition', 'msg_offset')} AS seq",
+            "appended_at AS sent_at",
+            "CAST(msg_key AS STRING) AS msg_key",
+            "CAST(msg_value AS STRING) AS msg_value",
+        )
+
+
 class ResultLog:
     """Published records in a folder: one subfolder per run, and in it one per batch. Nothing is overwritten.
 
@@ -84,13 +116,11 @@ class ResultLog:
 class BrokerTopic:
     """A partitioned topic behind Spark's `kafka` data source, whose connector must be on the class path.
 
-    A broker orders messages only within a partition, so `seq` is made of offset and partition. That is right
-    for every key that keeps to one partition. Producers that know a global order can send it, as digits, in
-    the header that `seq_header` names.
+    `seq` is the `record_position`, for which the topic should be stamped with the broker's append time. Producers that
+    know a global order can send it instead, as digits, in the header that `seq_header` names.
     """
 
     FORMAT = "kafka"
-    MAX_PARTITIONS = 1 << 16
 
     def __init__(self, spark: SparkSession, servers: str, name: str, seq_header: str | None = None, **options):
         self.name = name
@@ -115,7 +145,7 @@ class BrokerTopic:
 
     def messages(self, records: DataFrame) -> DataFrame:
         """The connector's records as messages."""
-        seq = f"`offset` * {self.MAX_PARTITIONS} + `partition`"
+        seq = record_position("timestamp", "`partition`", "`offset`")
         if self._seq_header:
             header = f"try_element_at(filter(headers, header -> header.key = {literal(self._seq_header)}), -1).value"
             missing = literal(f"a message of {self.name} lacks the header {self._seq_header}")

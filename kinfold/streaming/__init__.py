@@ -1,7 +1,9 @@
 """Continuous jobs on Structured Streaming.
 
 Within a micro-batch the work is done by the batch operators, in the JVM and with their handling of hot
-keys. Spark's state store only carries what one batch must tell the next, so a batch costs in proportion
-to its own size and not to the state's. Unless a job says otherwise, `seq` is a BIGINT and each key's
-changes arrive in `seq` order across batches; within a batch they may lie in any order.
+keys. Spark's state store only carries what one batch must tell the next, one typed entry per key, so a batch
+costs in proportion to its own size and not to the state's.
+
+`seq` is a whole number. Unless a job says otherwise, each key's changes arrive in `seq` order across batches;
+within a batch they may lie in any order. A change that breaks this order goes to the job's quarantine.
 """

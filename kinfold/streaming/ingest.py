@@ -1,86 +1,64 @@
-"""Stages that decode, land, filter and mirror a single stream."""
+"""Stages that land, route, filter and mirror a single stream."""
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+import uuid
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
 
 from kinfold.functions.sql import utc_date
-from kinfold.jobs.ingest import Decoder
 from kinfold.operators.changes import effective, latest
-from kinfold.operators.decode import decode_mixed, malformed, without_decoded_text
 from kinfold.operators.frames import extend
 from kinfold.operators.routing import route
-from kinfold.records import RecordType
-from kinfold.sources.batch_log import BatchLog
+from kinfold.operators.skew import Timeline
 from kinfold.sources.keyed_table import KeyedTable
 from kinfold.sources.storage import Folder
-from kinfold.sources.tables import spread
-from kinfold.sources.topics import Topic, Writer
-from kinfold.streaming.job import StreamJob, cached
-from kinfold.streaming.pages import StateOptions
-from kinfold.streaming.recall import continued, with_recalled
-
-
-def decode_topic(
-    job: StreamJob,
-    topic: Topic,
-    record: RecordType,
-    *,
-    decode: Decoder = decode_mixed,
-    reader: str | None = None,
-    beside: bool = False,
-) -> DataFrame:
-    """Add a stage that parses each message once and quarantines the malformed; return the decoded stream.
-
-    `reader` and `beside` are those of `StreamJob.log` and `StreamJob.add`.
-    """
-    stage, messages = f"decode-{topic.name}", topic.stream()
-    log, rejects = job.log(stage, reader), quarantine(job, topic.name)
-    schema = decode(messages, record).schema
+from kinfold.sources.topics import Writer
+from kinfold.streaming.feeds import ChangeFeed
+from kinfold.streaming.job import StreamJob
+from kinfold.streaming.memory import Memory
+from kinfold.streaming.microbatch import MicroBatch
+from kinfold.streaming.recall import continued, in_order, last_changes
 
-    def land(batch: DataFrame, number: int) -> None:
-        tap = Observation()
-        decoded = decode(spread(batch, "seq"), record).observe(tap, F.count("error").alias("errors"))
-        log.append(without_decoded_text(decoded), number)
-        if number == 0 or tap.get.get("errors"):
-            rejects.append(malformed(log.read(schema, [number])), number)
+# The name that Spark gives the folder of a null partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-    job.add(stage, messages, land, beside=beside)
-    return log.stream(schema)
 
-
-def quarantine(job: StreamJob, name: str) -> BatchLog:
-    """The messages that a job has set aside under this name, each with its `reason`."""
-    return BatchLog(job.folder / "quarantine" / name)
-
-
-def land_by_day(job: StreamJob, changes: DataFrame, table: Folder) -> None:
+def land_by_day(job: StreamJob, source: DataFrame | ChangeFeed, table: Folder, columns: Sequence[str] = ("*",)) -> None:
     """Append each change exactly once to a Parquet table with one folder per UTC `sent_date`.
 
-    Changes may come in any order and however late, so every `seq` is remembered.
+    `columns` is SQL over a change and must keep `seq` and `changed_at`. Changes may come in any order and however late,
+    and the job keeps no state: copies share their date, so a batch looks for its rows only in the folders of its own
+    days, and there only in the files that reach into its range of `seq`. That also makes a repeated batch harmless.
     """
-    once = extend(changes.dropDuplicates(["seq"]), sent_date=utc_date("changed_at"))
-    job.add_writer("land", once.writeStream.format("parquet").partitionBy("sent_date").option("path", table.path))
-
-
-def route_children(job: StreamJob, children: DataFrame, sink: Writer, options: StateOptions = StateOptions()) -> None:
+    feed = ChangeFeed.of(source)
+
+    def land(batch: MicroBatch) -> None:
+        rows = extend(feed.changes(batch, "changes").selectExpr(*columns), sent_date=utc_date("changed_at"))
+        day = f"'sent_date=' || coalesce(CAST(sent_date AS STRING), '{NULL_PARTITION}')"
+        days, first, last = rows.selectExpr(f"collect_set({day})", "min(seq)", "max(seq)").first()
+        if known := [(table / name).path for name in days if (table / name).exists()]:
+            reader = rows.sparkSession.read.schema(rows.select("seq").schema).option("recursiveFileLookup", True)
+            rows = rows.join(reader.parquet(*known).where(f"seq BETWEEN {first} AND {last}"), "seq", "anti")
+        once = rows.repartitionByRange("sent_date", "seq").dropDuplicates(["sent_date", "seq"])
+        load = f"{batch.number}-{uuid.uuid4().hex}"
+        pending = table / f"_pending-{load}"
+        once.write.partitionBy("sent_date").parquet(pending.path)
+        for name in days:
+            if (pending / name).exists():
+                (pending / name).rename((table / name).create() / f"load={load}")
+        pending.delete()
+
+    job.add_parts("land", {"changes": feed.rows}, land)
+
+
+def route_children(job: StreamJob, children: DataFrame, sink: Writer) -> None:
     """Send every child change, routed to its parents, to `sink`."""
+    _continue(job, "route", children, "parent_key", lambda changes, timeline: route(changes, timeline=timeline), sink)
 
-    def emit(batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            changes, timeline = continued(batch)
-            sink(route(changes, timeline=timeline).where("NOT recalled").drop("recalled"), number)
-
-    job.add("route", with_recalled(children, "parent_key", options), emit)
 
-
-def pass_effective(job: StreamJob, changes: DataFrame, sink: Writer, options: StateOptions = StateOptions()) -> None:
+def pass_effective(job: StreamJob, changes: DataFrame, sink: Writer) -> None:
     """Send to `sink` only the changes that alter their table."""
-
-    def emit(batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            sink(effective(*continued(batch)).where("NOT recalled").drop("recalled"), number)
-
-    job.add("filter", with_recalled(changes, "row", options), emit)
+    _continue(job, "filter", changes, "row", effective, sink)
 
 
 def mirror(job: StreamJob, changes: DataFrame, folder: Folder) -> KeyedTable:
@@ -88,3 +66,23 @@ def mirror(job: StreamJob, changes: DataFrame, folder: Folder) -> KeyedTable:
     table = KeyedTable(folder, ["key"], order="seq", live="op = 'UPSERT'")
     job.add("mirror", changes, lambda batch, number: table.merge(latest(batch), number))
     return table
+
+
+def _continue(
+    job: StreamJob,
+    stage: str,
+    changes: DataFrame,
+    column: str,
+    operator: Callable[[DataFrame, Timeline], DataFrame],
+    sink: Writer,
+) -> None:
+    """Add a stage that runs a batch operator which needs each key's previous change and last upserted `column`."""
+    previous = Memory(job, stage, "previous", changes.select("key", "seq", "changed_at", "op", column).schema)
+
+    def emit(batch: MicroBatch) -> None:
+        fresh = in_order(batch, batch["changes"], "changes", "previous", job.quarantine(f"late-{stage}"))
+        rows, timeline = continued(batch, fresh, "previous")
+        result = operator(rows, timeline).where("NOT recalled").drop("recalled")
+        batch.write((previous.save, last_changes(rows, column)), (sink, result))
+
+    job.add_parts(stage, {"changes": changes, "previous": previous.recall(changes)}, emit)

@@ -3,43 +3,74 @@
 import threading
 import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from datetime import timedelta
+from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from kinfold.sources.batch_log import BatchLog
-from kinfold.sources.storage import Folder
+from kinfold.sources.storage import Folder, is_local
 from kinfold.sources.topics import Writer
 from kinfold.streaming.handover import Handover
+from kinfold.streaming.microbatch import MicroBatch, bundled
 
 COMMIT_INTERVAL = "1 second"
+MAX_WAIT = timedelta(seconds=5)
 POLL_SECONDS = 0.2
 GRACE_SECONDS = 20
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
-# State lives on disk, and a commit uploads only what its batch changed.
-STATE_SETTINGS = {
+# State lives on disk, a commit uploads only what its batch changed, and idle stages do not list folders flat out.
+STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.pollingDelay": "50ms",
+}
+# On one machine, Hadoop starts a process for each rename and checksum file, and a class loader per query would make Spark
+# compile the same code again for every stage.
+LOCAL_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 _SETTINGS_LOCK = threading.Lock()
 
 
+class Gate(Protocol):
+    """A part of a stage that holds rows back until more input has come."""
+
+    def open(self) -> None:
+        """Let everything pass that is held now."""
+
+    def open_if_stuck(self, max_wait: timedelta) -> None:
+        """Likewise, if nothing has passed for that long."""
+
+
 class StreamJob:
     """The stages of one job, each a streaming query with its own checkpoint below `folder`.
 
-    Spark allows one custom stateful operator per query, so stages hand their results on through logs in the
-    same folder. Building the job again on a used folder resumes it. An empty folder gives it a new `identity`,
-    no state, and makes it read from the earliest message.
+    Stages hand their results on through logs in the same folder. Building the job again on a used folder resumes it.
+    An empty folder gives it a new `identity`, no state, and makes it read from the earliest message.
+
+    `state_partitions` is fixed for good at the first start, so choose it for the size that the state will reach. It
+    defaults to `spark.sql.shuffle.partitions`, or on a single machine where that is unset, to the number of cores.
     """
 
-    def __init__(self, folder: Folder):
+    def __init__(self, folder: Folder, state_partitions: int | None = None):
         self.folder = folder
-        self._waves: list[list[DataStreamWriter]] = []
+        self.gates: list[Gate] = []
+        self._state_partitions = state_partitions
+        self._stages: list[DataStreamWriter] = []
         self._inputs: dict[str, list[Handover]] = {}
+        if state_partitions:
+            self.pin("partitions", {"state_partitions": state_partitions})
 
     @property
     def identity(self) -> str:
@@ -51,51 +82,70 @@ class StreamJob:
         if recorded != settings:
             raise ValueError(f"{self.folder.path} was started with {recorded} and cannot resume with {settings}")
 
-    def log(self, name: str, reader: str | None = None) -> BatchLog:
-        """A log in the job's folder. If one stage is named as its only `reader`, what that has read is dropped."""
-        folder = self.folder / "logs" / name
-        if reader is None:
-            return BatchLog(folder)
-        self._inputs.setdefault(reader, []).append(Handover(folder))
+    def log(self, name: str, reader: str) -> BatchLog:
+        """A log in the job's folder, from which what the stage `reader` has read is dropped."""
+        self._inputs.setdefault(reader, []).append(Handover(self.folder / "logs" / name))
         return self._inputs[reader][-1]
 
+    def quarantine(self, name: str) -> BatchLog:
+        """The messages or changes that the job has set aside under this name, each with its `reason`."""
+        return BatchLog(self.folder / "quarantine" / name)
+
     def checkpoint(self, stage: str) -> Folder:
         return self.folder / "checkpoints" / stage
 
-    def add(self, stage: str, stream: DataFrame, sink: Writer, *, beside: bool = False) -> None:
-        """Add a stage that hands each batch of `stream` to `sink`. `beside` says it needs nothing from the last."""
+    def add(self, stage: str, stream: DataFrame, sink: Writer) -> None:
+        """Add a stage that hands each batch of `stream` to `sink`. Add those that feed it first."""
 
         def run_batch(batch: DataFrame, number: int) -> None:
             for log in self._inputs.get(stage, []):
                 log.reader_reached(number)
             sink(batch, number)
 
-        self.add_writer(stage, stream.writeStream.foreachBatch(run_batch), beside=beside)
+        writer = stream.writeStream.outputMode("update").foreachBatch(run_batch)
+        self._stages.append(writer.option("checkpointLocation", self.checkpoint(stage).path))
 
-    def add_writer(self, stage: str, writer: DataStreamWriter, *, beside: bool = False) -> None:
-        """Add a stage that has one of Spark's own sinks."""
-        if not (beside and self._waves):
-            self._waves.append([])
-        self._waves[-1].append(writer.option("checkpointLocation", self.checkpoint(stage).path))
+    def add_parts(self, stage: str, parts: Mapping[str, DataFrame], handle: Callable[[MicroBatch], None]) -> None:
+        """Add a stage that reads several named streams."""
+        self.add(stage, bundled(parts), lambda rows, number: MicroBatch(rows, number).process(handle))
 
-    def run_available(self) -> None:
-        """Take everything that the sources hold now through all stages, then stop."""
-        for wave in self._waves:
-            with self._started(wave, availableNow=True) as queries:
-                for query in queries:
-                    query.awaitTermination()
+    def run_available(self, *, complete: bool = False) -> None:
+        """Take everything that the sources hold through all stages, then stop.
+
+        `complete` says that no source lags behind another, so that nothing need be held back.
+        """
+        with self.running() as catch_up:
+            catch_up(complete)
+
+    @contextmanager
+    def running(self) -> Iterator[Callable[[bool], None]]:
+        """Keep the stages running, and give a function of `complete` that waits as `run_available` does."""
+
+        def catch_up(complete: bool) -> None:
+            for query in queries:
+                query.processAllAvailable()
+            if complete and self.gates:
+                for gate in self.gates:
+                    gate.open()
+                catch_up(False)
 
-    def run_until(self, stop: threading.Event, interval: str = COMMIT_INTERVAL) -> None:
-        """Commit every `interval` until `stop` is set or a stage fails.
+        # The available-now trigger lists its sources only once, and so would miss the state that a batch saves.
+        with self._started("0 seconds") as queries:
+            yield catch_up
+
+    def run_until(self, stop: threading.Event, interval: str = COMMIT_INTERVAL, max_wait: timedelta = MAX_WAIT) -> None:
+        """Commit every `interval` until `stop` is set or a stage fails. A silent source holds rows back for `max_wait`.
 
         Running batches get a moment to finish. One that is cut short is done again when the job resumes.
         """
-        with self._started([writer for wave in self._waves for writer in wave], processingTime=interval) as queries:
+        with self._started(interval) as queries:
             while not stop.wait(POLL_SECONDS):
                 for query in queries:
                     if not query.isActive:
                         query.awaitTermination()
                         return
+                for gate in self.gates:
+                    gate.open_if_stuck(max_wait)
             deadline = time.monotonic() + GRACE_SECONDS
             for query in queries:
                 while query.status["isTriggerActive"] and time.monotonic() < deadline:
@@ -103,43 +153,39 @@ class StreamJob:
                 query.stop()
 
     @contextmanager
-    def _started(self, writers: list[DataStreamWriter], **trigger) -> Iterator[list[StreamingQuery]]:
+    def _started(self, interval: str) -> Iterator[list[StreamingQuery]]:
         queries = []
         try:
-            with _stream_defaults(self.folder.spark):
-                for writer in writers:
-                    queries.append(writer.trigger(**trigger).start())
+            with self._settings():
+                for writer in self._stages:
+                    queries.append(writer.trigger(processingTime=interval).start())
             yield queries
         finally:
             for query in queries:
                 query.stop()
 
+    @contextmanager
+    def _settings(self) -> Iterator[None]:
+        """Apply the job's settings while its queries start; each takes a copy."""
+        spark = self.folder.spark
+        local = LOCAL_DEFAULTS | {PARTITIONS_SETTING: spark.sparkContext.defaultParallelism}
+        defaults = STREAM_DEFAULTS | (local if is_local(spark) else {})
+        chosen = {PARTITIONS_SETTING: self._state_partitions} if self._state_partitions else {}
+        with _SETTINGS_LOCK:
+            before = {name: spark.conf.get(name, None) for name in defaults | chosen}
+            applied = {name: value for name, value in defaults.items() if before[name] is None} | chosen
+            for name, value in applied.items():
+                spark.conf.set(name, value)
+            try:
+                yield
+            finally:
+                for name in applied:
+                    spark.conf.unset(name)
+                    if before[name] is not None:
+                        spark.conf.set(name, before[name])
+
     def _first_recorded(self, name: str, value: dict) -> dict:
         recorded = self.folder.read_note(f"_{name}.json")
         if recorded is None:
             self.folder.write_note(f"_{name}.json", value)
         return recorded or value
-
-
-@contextmanager
-def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """Compute a micro-batch once for a sink that reads it several times."""
-    try:
-        yield batch.persist()
-    finally:
-        batch.unpersist()
-
-
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in what the session leaves unset while queries start; each takes a copy of the settings."""
-    defaults = STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with _SETTINGS_LOCK:
-        missing = [name for name in defaults if spark.conf.get(name, None) is None]
-        for name in missing:
-            spark.conf.set(name, defaults[name])
-        try:
-            yield
-        finally:
-            for name in missing:
-                spark.conf.unset(name)

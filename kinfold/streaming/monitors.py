@@ -1,12 +1,10 @@
 """Live figures about the change streams and the documents that they make."""
 
-from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from kinfold.functions.json_text import pack, unpack
-from kinfold.functions.sql import MICROS_PER_HOUR, floor_time, literal
+from kinfold.functions.sql import MICROS_PER_HOUR, floor_time
 from kinfold.operators.changes import latest, with_previous_row
 from kinfold.operators.daily import MEASURES, contribution
 from kinfold.operators.frames import aggregate, extend, stack, stack_labelled
@@ -14,55 +12,77 @@ from kinfold.operators.skew import lookup
 from kinfold.sources.batch_log import BatchLog
 from kinfold.sources.keyed_table import KeyedTable
 from kinfold.sources.storage import Folder
-from kinfold.streaming.job import StreamJob, cached
-from kinfold.streaming.pages import StateOptions, fold_pages, paged
-from kinfold.streaming.pair import paired, unpaired
-from kinfold.streaming.patches import BEFORE_ALL
-from kinfold.streaming.recall import PAGE_BITS, continued, with_recalled
+from kinfold.streaming.alignment import Alignment
+from kinfold.streaming.job import StreamJob
+from kinfold.streaming.memory import Memory
+from kinfold.streaming.microbatch import MicroBatch
+from kinfold.streaming.recall import continued, in_order, last_changes, set_aside
 
 
 def count_hourly(job: StreamJob, feeds: Mapping[str, DataFrame], rates: BatchLog) -> None:
     """After every batch, append the upserts, deletes and tombstones per `feed` and UTC hour of source time to `rates`.
 
-    A change counts in its hour however late it comes. Each feed as a whole must arrive in `seq` order: the greatest
-    `seq` so far then tells copies from new changes, and no state is kept per change.
+    A change counts in its hour however late that is. Each feed as a whole must arrive in `seq` order: the greatest
+    `seq` so far then tells copies from new changes, and no state is kept per change. Changes below it are not counted
+    and go to the quarantine `late-<feed>`.
     """
     ops = {"upserts": "UPSERT", "deletes": "DELETE", "tombstones": "TOMBSTONE"}
     columns = ["seq", "op", f"{floor_time('changed_at', MICROS_PER_HOUR)} AS hour_start"]
-    changes = stack_labelled("feed", {name: feed.selectExpr(*columns) for name, feed in feeds.items()})
-
-    def add_up(batch: DataFrame, number: int) -> None:
-        earlier = _previous(rates, number)
-        if earlier:
-            for feed, reached in aggregate(earlier[0], ["feed"], reached="max(last_seq)").collect():
-                batch = batch.where(f"feed <> {literal(feed)} OR seq > {reached}")
-        ones = extend(batch.distinct(), last_seq="seq", **{name: f"BIGINT(op = '{op}')" for name, op in ops.items()})
+
+    def add_up(batch: MicroBatch) -> None:
+        earlier, changes = _previous(rates, batch.number), {name: batch[name].distinct() for name in feeds}
+        for name, reached in aggregate(earlier[0], ["feed"], reached="max(last_seq)").collect() if earlier else []:
+            if name in batch.spans and batch.spans[name].first <= reached:
+                late = extend(changes[name].where(f"seq < {reached}"), reason="'out_of_order'")
+                set_aside(job.quarantine(f"late-{name}"), late, batch.number)
+                changes[name] = changes[name].where(f"seq > {reached}")
+        flags = {name: f"BIGINT(op = '{op}')" for name, op in ops.items()}
+        ones = extend(stack_labelled("feed", changes), last_seq="seq", **flags)
         sums = {name: f"sum({name})" for name in ops} | {"last_seq": "max(last_seq)"}
-        rates.append(aggregate(stack([ones, *earlier]), ["feed", "hour_start"], **sums), number)
+        rates.append(aggregate(stack([ones, *earlier]), ["feed", "hour_start"], **sums), batch.number)
 
-    job.add("count", changes.where("hour_start IS NOT NULL"), add_up)
+    parts = {name: feed.selectExpr(*columns).where("hour_start IS NOT NULL") for name, feed in feeds.items()}
+    job.add_parts("count", parts, add_up)
 
 
 def track_waiting(job: StreamJob, parents: DataFrame, children: DataFrame, folder: Folder) -> KeyedTable:
     """Keep a table of the parents that some child named before their own first upsert, or that have none yet.
 
-    A parent's stream may lag, so who had to wait is only known later. The first upsert of each parent, and of each
-    child in it, is therefore kept as a row of its own in a table, and each batch recounts the parents it touched.
+    Each stream as a whole must arrive in `seq` order. They are aligned first, so whether a child has to wait is known
+    when it comes. The state is one entry per parent and one per child that did wait.
     """
     columns = ["seq", "changed_at", "op"]
-    changes = stack([children.select("parent_key", "key", *columns), parents.selectExpr("key AS parent_key", *columns)])
-    pair, earliest = ["parent_key", "key"], "-seq"
-    firsts = KeyedTable(job.folder / "first-upserts", pair, order=earliest)
-    waiting = KeyedTable(folder, ["parent_key"], live="waiting_children > 0")
-
-    def recount(batch: DataFrame, number: int) -> None:
-        with cached(latest(batch, pair, earliest)) as new:
-            firsts.merge(new, number)
-            with cached(firsts.read(only=new.select("parent_key").distinct()) if number else new) as touched:
-                waiting.merge(_waits(touched), number)
-
-    job.add("wait", changes.where("op = 'UPSERT'").drop("op"), recount)
-    return waiting
+    inputs = {
+        "parents": parents.select("key", *columns),
+        "children": children.selectExpr("parent_key AS key", "key AS child", *columns),
+    }
+    gate, aligned = Alignment(job, "align", list(inputs)), job.log("upserts", reader="wait")
+
+    def hand_on(batch: MicroBatch) -> None:
+        upserts = stack(batch[name] for name in inputs).where("op = 'UPSERT'").drop("op")
+        aligned.append(gate.release(batch, _earliest(upserts)), batch.number)
+
+    def as_pairs(rows: DataFrame) -> DataFrame:
+        return rows.where("child IS NOT NULL").selectExpr("struct(key, child) AS key", "seq")
+
+    def recount(batch: MicroBatch) -> None:
+        firsts, held = _earliest(batch["upserts"]), batch["waits"]
+        arrivals = firsts.where("child IS NULL").selectExpr("key", "seq", "changed_at AS arrived_at")
+        arrived = aggregate(stack([arrivals, held]), ["key"], parent_seq="min(seq)")
+        unseen = firsts.where("child IS NOT NULL").join(batch["waited"].select("key.*"), ["key", "child"], "anti")
+        early = batch.cache(lookup(unseen, arrived, "key", "left").where("(seq < parent_seq) IS NOT FALSE"))
+        entries = batch.cache(_waits(stack([held, arrivals, _as_waits(early)])))
+        shown = entries.withColumnsRenamed({"key": "parent_key", "seq": "parent_seq"}).where("waiting_children > 0")
+        batch.write((waits.save, entries), (waited.save, as_pairs(early)), (table.merge, shown))
+
+    upserts = aligned.stream(inputs["children"].drop("op").schema)
+    layout = extend(_as_waits(upserts), seq="first_child_seq", arrived_at="waiting_since")
+    waits, waited = Memory(job, "wait", "waits", layout.schema), Memory(job, "wait", "waited", as_pairs(upserts).schema)
+    table = KeyedTable(folder, ["parent_key"])
+    job.add_parts("align", inputs | gate.parts, hand_on)
+    recalled = {"waits": waits.recall(upserts), "waited": waited.recall(as_pairs(upserts))}
+    job.add_parts("wait", {"upserts": upserts} | recalled, recount)
+    return table
 
 
 def total_by_category(
@@ -73,79 +93,72 @@ def total_by_category(
     `category` is SQL over a parent's `row` and `units` over a child's. Each level takes back what it reported
     before, so the state is a few numbers per child and parent, and no list of children exists.
     """
-    options = StateOptions()
     parents = parents.selectExpr("key", "seq", "op", f"{category} AS category")
-    children = with_recalled(extend(children, row=contribution(units)), "row", options)
-    shifts = job.log("shifts", reader="total")
+    children = extend(children, row=contribution(units)).select("key", "seq", "changed_at", "op", "row")
+    layout = extend(parents, named="true", child_count="0L", units="0L").schema
+    log, previous = job.log("shifts", reader="total"), Memory(job, "shift", "previous", children.schema)
+    shifts, sums = log.stream(layout), Memory(job, "total", "sums", layout)
+
+    def sum_per_parent(batch: MicroBatch) -> None:
+        fresh = in_order(batch, batch["children"], "children", "previous", job.quarantine("late-children"))
+        changes, timeline = continued(batch, fresh, "previous")
+        replaced = with_previous_row(changes, timeline).where("NOT recalled")
+        signed = replaced.selectExpr("stack(2, 1L, row, -1L, previous_row) AS (sign, row)").where("row IS NOT NULL")
+        steps = signed.selectExpr("row.parent_key AS key", "true AS named", "sign AS child_count", "sign * row.units AS units")
+        batch.write((previous.save, last_changes(changes, "row")), (log.append, _sums(stack([batch["parents"], steps]))))
+
+    def add_up(batch: MicroBatch) -> None:
+        own = batch["shifts"].where("seq IS NOT NULL").select(*parents.columns)
+        own = in_order(batch, own, "shifts", "sums", job.quarantine("late-parents"))
+        entries = batch.cache(_sums(stack([batch["sums"], own, batch["shifts"].drop("seq", "op", "category")])))
+        parts = [_shares(entries, 1), _shares(batch["sums"], -1), *_previous(totals, batch.number)]
+        added = aggregate(stack(parts), ["category"], **{name: f"sum({name})" for name in MEASURES})
+        batch.write((sums.save, entries), (totals.append, added.where("document_count > 0")))
+
+    job.add_parts("shift", {"parents": parents, "children": children, "previous": previous.recall(children)}, sum_per_parent)
+    job.add_parts("total", {"shifts": shifts, "sums": sums.recall(shifts)}, add_up)
 
-    def sum_per_parent(batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            shifts.append(_shifts(*unpaired(batch)), number)
 
-    def add_up(batch: DataFrame, number: int) -> None:
-        parts = stack([batch, *_previous(totals, number)])
-        sums = aggregate(parts, ["category"], **{name: f"sum({name})" for name in MEASURES})
-        totals.append(sums.where("document_count > 0"), number)
+def _previous(log: BatchLog, number: int) -> list[DataFrame]:
+    """The figures that an earlier batch published last, if there was one."""
+    return [log.read(batches=[batch]) for batch in [batch for batch in log.batches() if batch < number][-1:]]
 
-    layout = parents.selectExpr(
-        "key", "seq", "'' AS category", "true AS named", "0L AS child_count", "0L AS units", "now() AS changed_at"
-    )
-    output = "category STRING, " + ", ".join(f"{name} BIGINT" for name in MEASURES)
-    differences = fold_pages(paged(shifts.stream(layout.schema), PAGE_BITS, options), _recount, output, options)
-    job.add("shift", paired(parents, children), sum_per_parent)
-    job.add("total", extend(differences, category=unpack("category", parents.schema["category"].dataType)), add_up)
 
+def _earliest(upserts: DataFrame) -> DataFrame:
+    return latest(upserts, ["key", "child"], "-seq")
 
-def _previous(log: BatchLog, number: int) -> list[DataFrame]:
-    """The figures that the batch before published, if there was one."""
-    return [log.read(batches=[number - 1])] if number else []
+
+def _as_waits(upserts: DataFrame) -> DataFrame:
+    return upserts.selectExpr("key", "seq AS first_child_seq", "changed_at AS waiting_since", "1L AS waiting_children")
 
 
-def _waits(firsts: DataFrame) -> DataFrame:
-    arrivals = firsts.where("key IS NULL").selectExpr("parent_key", "seq AS parent_seq", "changed_at AS arrived_at")
+def _waits(rows: DataFrame) -> DataFrame:
     return aggregate(
-        lookup(firsts.where("key IS NOT NULL"), arrivals, "parent_key", "left"),
-        ["parent_key", "parent_seq", "arrived_at"],
-        first_child_seq="min(seq)",
-        waiting_since="min_by(changed_at, seq)",
-        waiting_children="count_if((seq < parent_seq) IS NOT FALSE)",
+        rows,
+        ["key"],
+        arrived_at="min_by(arrived_at, seq)",
+        waiting_since="min_by(waiting_since, first_child_seq)",
+        seq="min(seq)",
+        first_child_seq="min(first_child_seq)",
+        waiting_children="coalesce(sum(waiting_children), 0)",
     )
 
 
-def _shifts(parents: DataFrame, children: DataFrame) -> DataFrame:
-    """Per touched parent, its last change in the batch and what the batch adds to its children and units."""
-    replaced = with_previous_row(*continued(children)).where("NOT recalled")
-    signed = replaced.selectExpr("stack(2, 1L, row, -1L, previous_row) AS (sign, row)")
-    steps = signed.where("row IS NOT NULL").selectExpr("row.parent_key AS key", "sign", "sign * row.units AS units")
-    states = extend(parents, category=f"IF(op = 'UPSERT', {pack('category')}, NULL)")
-    return aggregate(
-        stack([steps, states]),
+def _sums(rows: DataFrame) -> DataFrame:
+    """Per parent, its last change and the sums of what its children add."""
+    sums = aggregate(
+        rows,
         ["key"],
-        seq=f"coalesce(max(seq), {BEFORE_ALL}L)",
-        category="max_by(category, seq)",
-        named="count(sign) > 0",
-        child_count="coalesce(sum(sign), 0)",
+        last="max_by(struct(seq, op, category), seq)",
+        named="bool_or(named) IS TRUE",
+        child_count="coalesce(sum(child_count), 0)",
         units="coalesce(sum(units), 0)",
     )
+    return sums.select("key", "last.*", "named", "child_count", "units")
 
 
-def _recount(entries: dict[str, dict], rows: Iterable[tuple]) -> Iterator[tuple]:
-    """Apply the shifts and emit by how much the page's share of each category's totals has changed."""
-    documents, children, units = Counter(), Counter(), Counter()
-
-    def report(entry: dict, sign: int) -> None:
-        if entry["named"] and entry["category"]:
-            documents[entry["category"]] += sign
-            children[entry["category"]] += sign * entry["children"]
-            units[entry["category"]] += sign * entry["units"]
-
-    for key, seq, category, named, more_children, more_units, _ in rows:
-        entry = entries.setdefault(key, dict(seq=BEFORE_ALL, category=None, named=False, children=0, units=0))
-        report(entry, -1)
-        if seq > entry["seq"]:
-            entry.update(seq=seq, category=category)
-        entry["named"] |= named
-        entry["children"] += more_children
-        entry["units"] += more_units
-        report(entry, 1)
-    return ((category, documents[category], children[category], units[category]) for category in documents)
+def _shares(sums: DataFrame, sign: int) -> DataFrame:
+    """What the live documents among `sums` add to their categories, or with a negative sign take back."""
+    values = dict(zip(MEASURES, ["1L", "child_count", "units"]))
+    shares = (f"{sign} * {value} AS {name}" for name, value in values.items())
+    return sums.where("named AND op = 'UPSERT'").selectExpr("category", *shares)

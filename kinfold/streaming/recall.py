@@ -4,72 +4,66 @@ For every key that a batch touches, the key's last earlier change is put back in
 An operator that looks at a key's previous change then sees the same as it would in the whole log.
 """
 
-from collections.abc import Iterable, Iterator
+import logging
+from functools import partial
 
-import pandas as pd
 from pyspark.sql import DataFrame
 
-from kinfold.functions.json_text import pack, unpack
-from kinfold.operators.frames import extend, stack
-from kinfold.operators.skew import Timeline, greatest
-from kinfold.session import ship_by_value
-from kinfold.streaming.pages import StateOptions, fold_pages, paged
+from kinfold.operators.frames import aggregate, extend, stack
+from kinfold.operators.skew import Timeline, lookup
+from kinfold.sources.batch_log import BatchLog
+from kinfold.streaming.microbatch import MicroBatch
 
-PAGE_BITS = 10
+logger = logging.getLogger(__name__)
 
 
-def with_recalled(
-    changes: DataFrame, column: str, options: StateOptions, initial: DataFrame | None = None
-) -> DataFrame:
-    """A stream of changes plus the recalled ones. Those have `key`, `seq`, `op` and the last upsert's `column`.
-
-    `initial` is a stream of rows like the recalled ones, which are the state to start from. Of each chunk of
-    some thousand rows only a key's last changes go on to the state, so a hot key is thinned before the shuffle.
-    """
-    sources = {"false": changes} | ({} if initial is None else {"true": initial})
-    columns = ["key", "seq", "op", "changed_at", f"IF({column} IS NULL, NULL, {pack(column)}) AS value"]
-    narrow = stack(rows.selectExpr(*columns, f"{flag} AS initial") for flag, rows in sources.items())
-    narrow = paged(narrow, PAGE_BITS, options)
-    ship_by_value()
-    thinned = narrow.mapInPandas(_last_of_each_kind, narrow.schema)
-    recalled = fold_pages(thinned, _exchange, "key STRING, seq BIGINT, op STRING, value STRING", options).selectExpr(
-        f"{unpack('key', changes.schema['key'].dataType)} AS key",
-        "seq",
-        "op",
-        f"{unpack('value', changes.schema[column].dataType)} AS {column}",
-        "true AS recalled",
-    )
-    return stack([extend(changes, recalled="false"), recalled])
-
-
-def continued(batch: DataFrame) -> tuple[DataFrame, Timeline]:
-    """A cached batch of `with_recalled` without the changes that were delivered before, and its timeline."""
-    timeline = Timeline.of(batch, "key", "seq", "recalled")
-    # With a hot key the scan costs a shuffle, which is worth a look at whether any change can be an old one.
-    if timeline.hot and not batch.selectExpr("min(IF(recalled, NULL, seq)) <= max(IF(recalled, seq, NULL))").first()[0]:
-        return batch, timeline
-    scanned = timeline.after(timeline.without_heavy_copies(batch), _redelivered=greatest("recalled"))
-    return scanned.where("_redelivered IS NOT TRUE").drop("_redelivered"), timeline
+def continued(batch: MicroBatch, changes: DataFrame, recalled: str) -> tuple[DataFrame, Timeline]:
+    """A batch's changes together with those of its part `recalled`, and their timeline."""
+    rows = stack([extend(changes, recalled="false"), extend(batch[recalled], recalled="true")])
+    return rows, batch.timeline(rows)
 
 
-def _last_of_each_kind(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for frame in frames:
-        yield frame.sort_values("seq").drop_duplicates(["key", "op", "initial"], keep="last")
-
+def last_changes(rows: DataFrame, column: str) -> DataFrame:
+    """What to recall next time of the rows of `continued`: each key's last change, with its last upsert's `column`."""
+    reduced = aggregate(
+        rows,
+        ["key"],
+        last="max_by(struct(seq, changed_at, op, recalled), seq)",
+        kept=f"max_by({column}, IF({column} IS NULL, NULL, seq))",
+    )
+    return reduced.where("NOT last.recalled").selectExpr("key", "last.*", f"kept AS {column}").drop("recalled")
 
-def _exchange(entries: dict[str, dict], rows: Iterable[tuple]) -> Iterator[tuple]:
-    """Store each key's last change and give back the one that was stored."""
-    newest = {}
-    for key, seq, op, changed_at, value, initial in rows:
-        target = entries if initial else newest
-        entry = {"seq": seq, "op": op, "changed_at": changed_at, "upsert": [] if value is None else [seq, value]}
-        target[key] = _later(target[key], entry) if key in target else entry
-    for key, entry in newest.items():
-        stored = entries.get(key)
-        if stored:
-            yield key, stored["seq"], stored["op"], stored["upsert"][1] if stored["upsert"] else None
-        entries[key] = _later(stored, entry) if stored else entry
 
+def in_order(batch: MicroBatch, changes: DataFrame, part: str, recalled: str, quarantine: BatchLog) -> DataFrame:
+    """The `changes`, made from one part of the batch, that lie above the `seq` which the part `recalled` has for their key.
 
-def _later(one: dict, other: dict) -> dict:
-    return (one if one["seq"] >= other["seq"] else other) | {"upsert": max(one["upsert"], other["upsert"])}
+    A change at that `seq` is a copy. One below it is either out of order or delivered again long after, which a job
+    without state per message cannot tell apart, and goes to `quarantine`.
+    """
+    arrived, reached = batch.spans.get(part), batch.spans.get(recalled)
+    if not arrived or not reached or reached.last is None or reached.last < arrived.first:
+        return changes
+    # Keys are wrapped, since the legacy rules know a null key.
+    positions = batch[recalled].selectExpr("struct(key) AS _id", "seq AS _reached")
+    once = extend(changes.dropDuplicates(["key", "seq"]), _id="struct(key)")
+    compared = batch.cache(lookup(once, positions, "_id", "left"))
+    late = compared.where("seq < _reached").select(*changes.columns)
+    batch.write((partial(set_aside, quarantine), extend(late, reason="'out_of_order'")))
+    return compared.where("_reached IS NULL OR seq > _reached").select(*changes.columns)
+
+
+def set_aside(quarantine: BatchLog, rows: DataFrame, number: int) -> None:
+    """Report the distinct `rows` and append those to `quarantine` whose `seq` it does not hold yet.
+
+    The quarantine is read only if some row lies at or below its greatest `seq`, which it keeps in a note.
+    """
+    count, first, last = rows.selectExpr("count(*)", "min(seq)", "max(seq)").first()
+    if not count or quarantine.holds(number):
+        return
+    logger.warning("%d rows are set aside in %s", count, quarantine.folder.path)
+    if (previous := quarantine.last_batch()) >= 0:
+        reached = quarantine.note(previous)["last_seq"]
+        if first <= reached:
+            held = quarantine.read(rows.select("seq").schema).where(f"seq BETWEEN {first} AND {last}")
+            rows, last = rows.join(held, "seq", "anti"), max(last, reached)
+    quarantine.append(rows, number, {"last_seq": int(last)})

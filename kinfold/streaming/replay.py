@@ -2,8 +2,14 @@
 
 import math
 
-from kinfold.operators.frames import extend
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from kinfold.operators.frames import extend, stack
+from kinfold.operators.skew import bisect
 from kinfold.sources.storage import Folder, fresh_folder
+from kinfold.sources.tables import concurrently, read_table
 from kinfold.streaming.job import StreamJob
 
 INSTALMENT_BYTES_SETTING = "spark.kinfold.instalmentBytes"
@@ -13,30 +19,53 @@ DEFAULT_BYTES_PER_CORE = 128 << 20
 class Replay:
     """Feeds stored logs to a continuous job in `seq` order, in micro-batches of bounded size.
 
-    Spark's file stream can bound a batch only by files, which would deliver such a log out of order. So a log larger
-    than `spark.kinfold.instalmentBytes` is first cut into ranges of `seq`, and those are released one at a time.
+    Spark's file stream can bound a batch only by files, which would deliver such a log out of order. So all logs of a
+    job are cut at the same values of `seq`, into instalments of about `spark.kinfold.instalmentBytes` together, and
+    those are released one at a time. Rows up to the position `after` are left out before anything is copied.
     """
 
-    def __init__(self):
-        self._waiting: list[list[tuple[Folder, Folder]]] = []
+    def __init__(self, spark: SparkSession, after: int | None = None):
+        self._spark, self._after = spark, after
+        self._folder = fresh_folder(spark, "replay")
+        self._logs: dict[str, DataFrame] = {}
+        self._bytes = 0
 
-    def source(self, log: Folder) -> Folder:
+    def source(self, log: Folder, schema: StructType | str) -> Folder:
         """The folder from which the job is to stream `log`."""
-        cores = log.spark.sparkContext.defaultParallelism
-        limit = int(log.spark.conf.get(INSTALMENT_BYTES_SETTING, str(cores * DEFAULT_BYTES_PER_CORE)))
-        instalments = math.ceil(log.size() / limit)
-        if instalments <= 1:
-            return log
-        held, released = fresh_folder(log.spark, "instalments"), (fresh_folder(log.spark, "replay") / log.name).create()
-        ranges = log.spark.read.parquet(log.path).repartitionByRange(instalments * cores, "seq")
-        extend(ranges, part=f"spark_partition_id() DIV {cores}").write.partitionBy("part").parquet(held.path)
-        self._waiting.append([(held / f"part={n}", released / f"part={n}") for n in held.numbered("part")])
-        return released
+        if log.name not in self._logs:
+            self._logs[log.name] = read_table(log, schema).where("true" if self._after is None else f"seq > {self._after}")
+            self._bytes += log.size()
+        return (self._folder / "released" / log.name).create()
 
     def run(self, job: StreamJob) -> None:
-        """Run the job until it has taken in all logs."""
-        for step in range(max([1, *map(len, self._waiting)])):
-            for instalments in self._waiting:
-                for held, released in instalments[step : step + 1]:
-                    held.rename(released)
-            job.run_available()
+        """Run the job until it has taken in all logs, and drop their copies."""
+        cores = self._spark.sparkContext.defaultParallelism
+        limit = int(self._spark.conf.get(INSTALMENT_BYTES_SETTING, str(cores * DEFAULT_BYTES_PER_CORE)))
+        cuts = self._cuts(math.ceil(self._bytes / limit))
+        concurrently(lambda rows, name: self._stage(rows, name, cuts, cores), self._logs.values(), self._logs)
+        self._release(0)
+        with job.running() as catch_up:
+            for instalment in range(1, len(cuts) + 1):
+                catch_up(False)
+                self._release(instalment)
+            catch_up(True)
+        self._folder.delete()
+
+    def _cuts(self, instalments: int) -> list[int]:
+        """The positions at which the instalments after the first begin."""
+        shares = [number / instalments for number in range(1, instalments)]
+        positions = stack(log.select("seq") for log in self._logs.values())
+        return shares and sorted(set(positions.agg(F.percentile_approx("seq", shares)).first()[0] or []))
+
+    def _stage(self, rows: DataFrame, name: str, cuts: list[int], files: int) -> None:
+        numbered = extend(rows, instalment=bisect(f"array({', '.join(map(str, cuts))})", len(cuts), "seq"))
+        task = F.expr(f"instalment * {files} + pmod(hash(seq), {files})")
+        dealt = numbered.repartitionById((len(cuts) + 1) * files, task)
+        dealt.write.partitionBy("instalment").parquet((self._folder / "staged" / name).path)
+
+    def _release(self, instalment: int) -> None:
+        for name, rows in self._logs.items():
+            staged, released = (self._folder / place / name / f"instalment={instalment}" for place in ("staged", "released"))
+            if not staged.exists():
+                rows.limit(0).write.parquet(staged.path)
+            staged.rename(released)

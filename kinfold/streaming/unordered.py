@@ -1,28 +1,87 @@
-"""Documents from streams whose changes arrive in any order."""
+"""Documents from streams whose changes arrive in any order.
+
+A child stands where its last change puts it. Its place there is the first of its changes after the *barrier*, the last
+change that is not an upsert into that parent. A late change can move the barrier between any two earlier ones, so the
+positions of all of a child's changes have to be known. They are kept in the state store as a shallow radix tree: a node
+lists the first position of each of its subranges. The successor of a position is then in one of the few nodes on its
+own path, so a batch reads only those, and no node outgrows its fan-out however often a child changes.
+"""
 
 from pyspark.sql import DataFrame
 
-from kinfold.operators.documents import affected_history, build_documents
+from kinfold.operators.frames import aggregate, extend, stack
+from kinfold.operators.skew import find_hot_keys, lookup
 from kinfold.sources.topics import Writer
+from kinfold.streaming.assembly import Assembly, touches
 from kinfold.streaming.job import StreamJob
-from kinfold.streaming.pair import paired, unpaired
+from kinfold.streaming.memory import Memory
+from kinfold.streaming.microbatch import MicroBatch
+
+PLACE = "place"
+BITS_PER_LEVEL = 16
 
 
-def rebuild_touched(job: StreamJob, parents: DataFrame, children: DataFrame, sink: Writer) -> None:
+def send_unordered_documents(job: StreamJob, parents: DataFrame, children: DataFrame, sink: Writer) -> None:
     """After each batch, send every document that it may have altered, as the changes so far give it in `seq` order.
 
-    A late delete can fall between any two upserts of a child and change its place, so no bounded summary per key
-    is enough. The history is kept as a table instead, where a hot key's share is spread over many files, and each
-    batch scans it for the keys that it touched. That suits large, infrequent batches such as late files.
+    `seq` is a BIGINT. A batch reads and writes the state of its own children and of their parents, and nothing else.
     """
-    stream, history = paired(parents, children), job.log("history")
-    schema = stream.schema
+    layout = children.selectExpr("key", "seq", "changed_at", "parent_key", "row", "seq AS barrier", "seq AS pos")
+    places = Memory(job, PLACE, "places", layout.schema)
+    nodes = Memory(job, PLACE, "nodes", _paths(children).selectExpr("key", "seq", "array(seq) AS firsts").schema)
+    assembly = Assembly(job, parents, children, any_order=True)
+
+    def hand_on(batch: MicroBatch) -> None:
+        changes, held = batch.cache(batch["children"].dropDuplicates(["key", "seq"])), batch["places"]
+        listed = stack([_paths(changes), batch["nodes"].selectExpr("key", "explode(firsts) AS seq")])
+        placed = batch.cache(_place(changes, held, listed.selectExpr("key.child AS key", "seq", "key.shift")))
+        routed = touches(batch["parents"], _moves(changes, held, placed), batch.number)
+        batch.write((places.save, placed), (nodes.save, _nodes(listed)), (assembly.inbox.append, routed))
+
+    parts = {"places": places.recall(children), "nodes": nodes.recall(_paths(children))}
+    job.add_parts(PLACE, {"parents": parents, "children": children} | parts, hand_on)
+    assembly.send_documents(sink)
+
+
+def _paths(changes: DataFrame) -> DataFrame:
+    """Each change's `seq` under the `key` of each node on its path."""
+    levels = extend(changes.select("key", "seq"), shift=f"explode(sequence(0, 63, {BITS_PER_LEVEL}))")
+    prefix = f"shiftright(shiftright(seq, shift), {BITS_PER_LEVEL})"
+    return levels.selectExpr(f"struct(key AS child, shift, {prefix} AS prefix) AS key", "seq")
+
+
+def _nodes(listed: DataFrame) -> DataFrame:
+    firsts = aggregate(extend(listed, subrange="shiftright(seq, key.shift)"), ["key", "subrange"], seq="min(seq)")
+    return aggregate(firsts, ["key"], firsts="collect_list(seq)", seq="min(seq)")
+
+
+def _place(changes: DataFrame, held: DataFrame, positions: DataFrame) -> DataFrame:
+    """Each touched child's last change, `barrier` and `pos`. `positions` has the successor of each new change."""
+    known, hot = stack([changes.drop("op"), held]), find_hot_keys(changes, "key")
+    # The barrier is the last change in any parent but the final one, where a delete counts as a parent of its own.
+    stays = aggregate(
+        known, ["key", "parent_key"], last="max_by(struct(seq, changed_at, row), seq)", barrier="max(barrier)"
+    )
+    final = aggregate(stays, ["key"], home="max_by(struct(parent_key, last), last.seq)")
+    barriers = aggregate(
+        lookup(stays.selectExpr("key", "last.seq", "barrier"), final.selectExpr("key", "home.last.seq AS top"), "key", hot=hot),
+        ["key"],
+        barrier="max(greatest(barrier, IF(seq < top, seq, NULL)))",
+    )
+    candidates = lookup(stack([positions, held.selectExpr("key", "pos AS seq")]), barriers, "key", hot=hot)
+    first_after = aggregate(candidates, ["key"], barrier="max(barrier)", pos="min(IF(seq <= barrier, NULL, seq))")
+    return final.join(first_after, "key").select("key", "home.parent_key", "home.last.*", "barrier", "pos")
 
-    def emit(batch: DataFrame, number: int) -> None:
-        history.append(batch, number)
-        changes = unpaired(history.read(schema, [number]))
-        if number > 0:
-            changes = affected_history(*unpaired(history.read(schema)), *changes)
-        sink(build_documents(*changes), number)
 
-    job.add("rebuild", stream, emit)
+def _moves(changes: DataFrame, held: DataFrame, placed: DataFrame) -> DataFrame:
+    """Routed rows that put each touched child in its place, and take it out of every other parent that it was seen in."""
+    seen = [rows.select("parent_key", "key", "seq", "changed_at") for rows in (changes, held)]
+    return aggregate(
+        stack([*seen, placed]).where("parent_key IS NOT NULL"),
+        ["parent_key", "key"],
+        seq="max(seq)",
+        changed_at="max(changed_at)",
+        row="max_by(row, pos)",
+        pos="max(pos)",
+        step="0",
+    )

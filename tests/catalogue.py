@@ -25,7 +25,8 @@ JOBS = {
 @contextmanager
 def running_ahead(request, spark, data_dir: str) -> Iterator[dict[str, Future]]:
     """Start the jobs that the selected tests of a module name, a few at a time, as one leaves most cores idle."""
-    names = [test.callspec.params["name"] for test in request.session.items if test.module is request.module]
+    selected = (test for test in request.session.items if test.module is request.module)
+    names = [test.callspec.params["name"] for test in selected if "name" in test.fixturenames]
     pool = ThreadPoolExecutor(4)
     try:
         yield {name: pool.submit(lambda job: job(spark, data_dir).toArrow(), JOBS[name]) for name in names}

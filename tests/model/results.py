@@ -253,6 +253,25 @@ class Results(Tables):
         lines = self.decode(self.log("line_topic"), "shop.OrderLine", wire.LINE_FIELDS | {"discount": "double"})
         return Replay(self.valid("order_topic"), [c for c in lines if not c.error]).documents()
 
+    def rich_schema_documents(self):
+        logs = (self.decode(self.log(name), *record) for name, record in wire.RICH_TYPES.items())
+        return Replay(*([c for c in log if not c.error] for log in logs)).documents()
+
+    def repair_from_quarantine(self):
+        repaired = Replay(*(self.valid(name, wire.decode_or_recover) for name in wire.TYPES))
+        old, new = ({key: rest for key, *rest in replay.documents()} for replay in (self.topics, repaired))
+        for key in old.keys() | new.keys():
+            if old.get(key) != new.get(key):
+                change_type = "added" if key not in old else "changed" if key in new else "removed"
+                yield key, change_type, *new.get(key, (None, None))
+
+    def partitioned_topic_documents(self):
+        logs = []
+        for name, record in zip(["order_records", "line_records"], wire.TYPES.values()):
+            records = {(r["appended_at"], r["msg_partition"], r["msg_offset"]): r for r in self.table(name)}
+            logs.append(self.decode([r | {"seq": seq, "sent_at": seq[0]} for seq, r in records.items()], *record))
+        return Replay(*([c for c in log if not c.error] for log in logs)).documents()
+
     def tagged_topic_documents(self):
         return Replay(*map(self.tagged, wire.TYPES)).documents()
 

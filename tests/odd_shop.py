@@ -16,7 +16,9 @@ ORDER = {"id": BIG, "ordernumber": TEXT, "orderdate": INSTANT, "orderstatus": TE
 LINE = {"id": BIG, "order_id": BIG, "product": TEXT, "price": REAL, "quantity": pa.int32()}
 MESSAGE = {"seq": BIG, "sent_at": INSTANT, "msg_key": TEXT, "msg_value": TEXT}
 CHANGE = {"seq": BIG, "changed_at": INSTANT}
+RECORD = {"msg_offset": BIG, "msg_partition": pa.int32(), "appended_at": INSTANT}
 SCHEMAS = {
+    **dict.fromkeys(["order_records", "line_records"], RECORD | {"msg_key": pa.binary(), "msg_value": pa.binary()}),
     **dict.fromkeys(["order_topic", "line_topic", "tagged_topic", "document_topic"], MESSAGE),
     "order_changes": CHANGE | {"order_id": BIG, "op": TEXT} | {name: ORDER[name] for name in list(ORDER)[1:]},
     "line_changes": CHANGE | {"line_id": BIG, "op": TEXT} | {name: LINE[name] for name in list(LINE)[1:]},
@@ -76,6 +78,18 @@ def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
     return str(folder)
 
 
+def as_record(message: dict) -> dict:
+    """A message as a partitioned topic holds it: times tie, later partitions have lower offsets, some bytes are bad."""
+    seq, key, value = message["seq"], message["msg_key"], message["msg_value"]
+    return {
+        "msg_partition": seq % 3,
+        "msg_offset": (2 - seq % 3) * 2**61 + 200 + seq,
+        "appended_at": START + timedelta(milliseconds=seq // 8),
+        "msg_key": None if key is None else key.encode(),
+        "msg_value": None if value is None else value.encode().replace(b"bolt", b"b\xf6lt" if seq % 7 == 0 else b"bolt"),
+    }
+
+
 class OddShop:
     """One order and one line each draw a third of the changes, and positions tie, repeat and cross zero."""
 
@@ -97,6 +111,8 @@ class OddShop:
             "orders": [self.warehouse_row("orders", key) for key in range(30)],
             "lineitem": self.with_copies([self.warehouse_row("lineitem", self.skewed(range(40))) for _ in range(200)]),
             "events": self.with_copies([self.warehouse_row("events", self.skewed(range(40))) for _ in range(200)]),
+            "order_records": list(map(as_record, logs["order_topic"])),
+            "line_records": list(map(as_record, logs["line_topic"])),
         }
 
     def chance(self, share: float) -> bool:

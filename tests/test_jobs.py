@@ -1,6 +1,8 @@
 """What the batch jobs write, and what happens when they run again."""
 
 import json
+from datetime import date, timedelta
+from decimal import Decimal
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -10,14 +12,16 @@ from kinfold.jobs.backfill import write_state_tables
 from kinfold.jobs.ingest import compact_topic
 from kinfold.jobs.merge import merge_into_store
 from kinfold.jobs.publish import current_documents, publish, publish_delta
+from kinfold.jobs.repair import repair
 from kinfold.operators.documents import build_documents
-from kinfold.operators.encode import encode_documents
+from kinfold.operators.encode import encode_documents, restore_documents
 from kinfold.plans.messages import quarantine_malformed
 from kinfold.plans.shop import LINE, ORDER_DOCUMENT, Shop
 from kinfold.records import DocumentType
 from kinfold.sources.batch_log import BatchLog
 from kinfold.sources.tables import replace_table
 from kinfold.sources.topics import FolderTopic, ResultLog
+from tests.model import wire
 from tests.odd_shop import write_tables
 from tests.rows import assert_same_rows
 
@@ -92,6 +96,52 @@ def test_the_main_job_takes_other_record_types_with_composite_keys(spark, folder
     assert_same_rows(restored.selectExpr("key", "unix_millis(children[0].recorded)"), [(("x", 7), track["recorded"])])
 
 
+def test_decimal_date_float_and_nested_fields_pass_through_both_main_jobs(spark, folder, tmp_path):
+    fields = "album INT, price DECIMAL(6, 2), gain FLOAT, takes ARRAY<STRUCT<at: TIMESTAMP, marks: ARRAY<INT>>>"
+    types = {
+        "parent": {"tag": "Album", "row": "released DATE", "key_tag": "Id", "key": "id INT"},
+        "child": {"tag": "Track", "row": fields, "key_tag": "Id", "key": "id INT", "foreign_key": {"id": "album"}},
+    }
+    good = ['"price":1.005,"gain":0.1,"takes":[{"at":5,"marks":[1,null,"2"],"x":0},{},null]', '"price":"-2.5e-2","takes":[]']
+    bad = ['"price":9999.995', '"gain":1e39', '"takes":{}', '"takes":"[]"', '"takes":[7]', '"takes":[{"marks":["x"]}]']
+    logs = {"order_topic": ['"released":"2024-02-29T23:30:00-01:00"'], "line_topic": good + bad}
+    tables = {
+        name: [{"seq": n, "msg_key": f'{{"id":{n}}}', "msg_value": f'{{"album":0,{row}}}'} for n, row in enumerate(log)]
+        for name, log in logs.items()
+    }
+    (tmp_path / "types.json").write_text(json.dumps(types))
+    inputs = [*topic_paths(write_tables(tmp_path, tables)), "--types", f"{tmp_path}/types.json"]
+    main(["backfill", *inputs, f"{tmp_path}/backfill"])
+    main(["maintain", *inputs, "--result", f"{tmp_path}/result", "--once", "--state-partitions", "2"])
+
+    takes = [(wire.EPOCH + timedelta(milliseconds=5), [1, None, 2]), (None, None), None]
+    tracks = [(0, Decimal("1.01"), wire.convert("0.1", "float"), takes), (0, Decimal("-0.03"), None, [])]
+    expected, log = [(0, (date(2024, 3, 1),), tracks)], ResultLog(folder / "result")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/backfill/documents").drop("seq"), expected)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/backfill/quarantine").select("reason"), len(bad) * [("bad_field",)])
+    assert_same_rows(current_documents(log, DocumentType.from_dict(types)).select("key", "parent", "children"), expected)
+    assert '"price":1.01,"gain":0.1,"takes":[{"at":5,"marks":[1,null,2]}' in log.read().first().msg_value
+
+
+def test_connector_options_reach_the_producer(spark, monkeypatch):
+    topics = []
+    monkeypatch.setattr("kinfold.cli.maintain", lambda job, parents, _, __, outlet, **rules: topics.extend([parents, outlet]))
+    options = ["--broker-option", "kafka.security.protocol", "SSL", "--result-option", "kafka.acks", "all"]
+    main(["maintain", "a", "b", "--brokers", "broker.invalid", "--once", *options, "--source-option", "minPartitions", "9"])
+    shared = {"kafka.bootstrap.servers": "broker.invalid", "kafka.security.protocol": "SSL"}
+    assert topics[1].write_options == shared | {"topic": "documents", "kafka.acks": "all"}
+    assert topics[0].read_options.items() >= (shared | {"minPartitions": "9"}).items()
+
+
+def test_a_repair_keeps_the_rest_in_quarantine_and_publishes_nothing_twice(spark, shop, odd_shop, folder):
+    for _ in range(2):
+        repair(*shop.topics(), ORDER_DOCUMENT, folder)
+    published = restore_documents(BatchLog(folder / "corrections").read(), ORDER_DOCUMENT)
+    assert_same_rows(published.select("key", "change_type", "parent", "children"), odd_shop.repair_from_quarantine())
+    rest = [(name, c.seq, c.error) for name in wire.TYPES for c in odd_shop.decoded(name, wire.decode_or_recover) if c.error]
+    assert_same_rows(spark.read.parquet((folder / "quarantine").path).select("topic", "seq", "reason"), rest)
+
+
 def test_the_strict_quarantine_fails_instead(spark, odd_shop):
     with pytest.raises(Exception, match="malformed message at seq"):
         quarantine_malformed(spark, odd_shop.data_dir, strict=True)

@@ -1,5 +1,6 @@
 """Logs, tables and topics."""
 
+from datetime import timedelta
 from types import SimpleNamespace
 
 import pytest
@@ -12,6 +13,7 @@ from kinfold.sources.storage import fresh_folder
 from kinfold.sources.tables import materialize
 from kinfold.sources.topics import BrokerTopic, ResultLog
 from kinfold.streaming.handover import Handover
+from tests.odd_shop import START
 from tests.rows import assert_same_rows
 
 
@@ -37,13 +39,25 @@ def test_a_handover_drops_only_its_own_batches_and_only_once_they_are_read(spark
 
 
 def test_a_keyed_table_keeps_deletes_in_force_across_compaction(spark, folder):
-    table = KeyedTable(folder, ["key"], order="seq", live="value IS NOT NULL", compact_every=2)
+    table = KeyedTable(folder, ["key"], order="seq", live="value IS NOT NULL", fan_in=2)
     batches = [[(1, 5, "a"), (2, 5, "b"), (3, 5, "c")], [(1, 9, None), (2, 6, "d")], [(1, 7, "late"), (3, 8, "e")]]
     for number in (0, 1, 1, 2, 0):
         table.merge(spark.createDataFrame(batches[number], "key INT, seq INT, value STRING"), number)
     assert_same_rows(table.read(), [(2, 6, "d"), (3, 8, "e")])
-    assert_same_rows(table.read(only=spark.range(3).toDF("key")), [(2, 6, "d")])
-    assert not any("updates/batch=000000000000" in name for name in table.read().inputFiles())
+    assert not any("batch=000000000000" in name for name in table.read().inputFiles())
+
+
+def test_a_keyed_table_keeps_few_folders_and_drops_only_its_own(spark, folder, tmp_path):
+    def batch(number):
+        return spark.range(number, number + 2, numPartitions=1).selectExpr("id AS key", f"{number} AS value")
+
+    KeyedTable(folder, ["key"]).merge(batch(0), 0)
+    table = KeyedTable(folder, ["key"], fan_in=3, keep_for=timedelta(0))
+    for number in range(1, 14):
+        table.merge(batch(number), number)
+    assert_same_rows(table.read(), [(key, min(key, 13)) for key in range(15)])
+    runs = sorted((path.parent.name, int(path.name.partition("=")[2])) for path in tmp_path.glob("level=*/batch=*"))
+    assert runs == [("level=0", 0), ("level=0", 12), ("level=0", 13), ("level=1", 11), ("level=2", 8)]
 
 
 def test_a_result_log_continues_the_run_of_a_known_identity(spark, folder):
@@ -74,14 +88,15 @@ def test_unpacking_restores_any_packed_value(spark):
     assert_same_rows(restored, row)
 
 
-def test_broker_records_become_messages_in_partition_order_or_by_header(spark):
+def test_broker_records_become_messages_in_the_order_of_appending_or_by_header(spark):
+    later = START + timedelta(milliseconds=1)
     records = spark.createDataFrame(
-        [(b"k", None, 1, 0, None, [("position", b"30")]), (None, "é".encode(), 0, 1, None, [("position", b"20")])],
+        [(b"k", None, 1, 2**62, START, [("position", b"30")]), (None, "é".encode(), 0, 7, later, [("position", b"20")])],
         """key BINARY, value BINARY, partition INT, offset BIGINT, timestamp TIMESTAMP,
             headers ARRAY<STRUCT<key: STRING, value: BINARY>>""",
     )
     topic = BrokerTopic(spark, "broker.invalid:9092", "lines", maxOffsetsPerTrigger="500")
-    assert_same_rows(topic.messages(records), [(1, None, "k", None), (65536, None, None, "é")])
+    assert topic.messages(records).sort("seq").select("msg_key", "msg_value").collect() == [("k", None), (None, "é")]
     assert topic.read_options.items() >= {"subscribe": "lines", "startingOffsets": "earliest"}.items()
     assert topic.read_options["maxOffsetsPerTrigger"] == "500"
     assert_same_rows(BrokerTopic(spark, "", "lines", "position").messages(records).select("seq"), [(30,), (20,)])

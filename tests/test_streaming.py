@@ -1,11 +1,11 @@
 """The continuous jobs across batches, restarts, redelivery and failures."""
 
 import json
+import os
 import random
 import threading
 import time
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import nullcontext
 from datetime import timedelta
 
 import pytest
@@ -13,19 +13,29 @@ from pyspark.errors import StreamingQueryException
 
 from kinfold.jobs.publish import current_documents
 from kinfold.operators.changelog import Flush
-from kinfold.operators.decode import valid_changes
+from kinfold.operators.encode import restore_documents
 from kinfold.plans import continuous
-from kinfold.plans.shop import FEEDS, LINE, LINE_FEED, ORDER_DOCUMENT, ORDER_FEED, Shop, order_documents, routed_lines
+from kinfold.plans.shop import (
+    FEEDS,
+    LINE,
+    LINE_FEED,
+    ORDER_DOCUMENT,
+    ORDER_FEED,
+    SOURCE,
+    Shop,
+    order_documents,
+    routed_lines,
+)
 from kinfold.sources.batch_log import BatchLog
 from kinfold.sources.keyed_table import KeyedTable
-from kinfold.sources.topics import ResultLog
+from kinfold.sources.topics import RecordArchive, ResultLog
 from kinfold.streaming import ingest, monitors
 from kinfold.streaming.documents import DocumentStream, document_table
+from kinfold.streaming.feeds import TopicFeed
 from kinfold.streaming.job import StreamJob
 from kinfold.streaming.maintain import maintain
-from kinfold.streaming.pages import StateOptions
-from kinfold.streaming.replay import INSTALMENT_BYTES_SETTING
-from kinfold.streaming.unordered import rebuild_touched
+from kinfold.streaming.microbatch import MicroBatch
+from kinfold.streaming.unordered import send_unordered_documents
 from tests.delivery import Inbox
 from tests.model import wire
 from tests.model.replay import by_key, last_by_key, with_previous
@@ -34,6 +44,7 @@ from tests.odd_shop import START, write_tables
 from tests.rows import assert_same_rows, plain, rows_of
 
 FEED_NAMES = ("order_changes", "line_changes")
+STATE_PARTITIONS = 2
 
 
 @pytest.fixture
@@ -51,14 +62,27 @@ def restarts(inbox, odd_shop, folder):
     """Yields a new job on the same progress for each piece of the named tables, and runs it once it is set up."""
 
     def jobs(*names):
-        for _ in inbox.in_pieces(odd_shop, *names):
-            job = StreamJob(folder / "progress")
+        for step in inbox.in_pieces(odd_shop, *names):
+            job = StreamJob(folder / "progress", STATE_PARTITIONS)
             yield job
-            job.run_available()
+            job.run_available(complete=step == 2)
 
     return jobs
 
 
+@pytest.fixture
+def handled(monkeypatch):
+    """The spans of the parts of every micro-batch that has any, in the order in which they ran."""
+    spans, process = [], MicroBatch.process
+
+    def process_and_note(batch, handle):
+        process(batch, handle)
+        spans.extend([batch.spans] if batch.spans else [])
+
+    monkeypatch.setattr(MicroBatch, "process", process_and_note)
+    return spans
+
+
 @pytest.mark.parametrize("compat", [False, True])
 def test_the_main_job_resumes_after_every_piece(inbox, odd_shop, folder, restarts, compat):
     log = ResultLog(folder / "result")
@@ -70,10 +94,10 @@ def test_the_main_job_resumes_after_every_piece(inbox, odd_shop, folder, restart
         assert_same_rows(documents, odd_shop.maintain_order_documents_compat())
         lines = with_previous(odd_shop.valid("line_topic", wire.decode_compat))
         unseen = [(c.seq, c.source["msg_value"]) for c, _, home in lines if c.op == "DELETE" and home is None]
-        assert_same_rows(ingest.quarantine(job, "unseen-deletes").read().select("seq", "msg_value"), unseen)
+        assert_same_rows(job.quarantine("unseen-deletes").read().select("seq", "msg_value"), unseen)
     else:
         assert_same_rows(documents, odd_shop.maintain_order_documents())
-        rejected = ingest.quarantine(job, "line_topic").read().select("seq", "reason").distinct()
+        rejected = job.quarantine("line_topic").read().select("seq", "reason")
         assert_same_rows(rejected, [(c.seq, c.error) for c in odd_shop.decoded("line_topic") if c.error])
     with pytest.raises(ValueError, match="cannot resume"):
         maintain(StreamJob(job.folder), *inbox.topics(), ORDER_DOCUMENT, log, compat=not compat)
@@ -85,7 +109,7 @@ def test_the_main_job_goes_on_from_archives_that_overlap_its_topics(spark, inbox
     for name in wire.TYPES:
         archive.deliver(name, [message for message in odd_shop.table(name) if message["seq"] < 1000])
         inbox.deliver(name, [message for message in odd_shop.table(name) if message["seq"] > 800])
-    job = StreamJob(folder / "progress")
+    job = StreamJob(folder / "progress", STATE_PARTITIONS)
     maintain(job, *inbox.topics(), ORDER_DOCUMENT, log, compat=compat, history=archive.topics())
     job.run_available()
     expected = odd_shop.maintain_order_documents_compat() if compat else odd_shop.maintain_order_documents()
@@ -97,7 +121,7 @@ def test_an_empty_delivery_passes_through_every_stage(inbox, folder):
     for _ in range(2):
         for name in wire.TYPES:
             inbox.deliver(name, [])
-        job = StreamJob(folder / "progress")
+        job = StreamJob(folder / "progress", STATE_PARTITIONS)
         maintain(job, *inbox.topics(), ORDER_DOCUMENT, log)
         job.run_available()
     assert current_documents(log, ORDER_DOCUMENT).count() == 0
@@ -120,7 +144,7 @@ def test_the_live_job_picks_up_new_messages_and_stops_cleanly(inbox, odd_shop, f
 
     pieces = inbox.in_pieces(odd_shop, *wire.TYPES)
     next(pieces)
-    job = StreamJob(folder / "progress")
+    job = StreamJob(folder / "progress", STATE_PARTITIONS)
     maintain(job, *inbox.topics(), ORDER_DOCUMENT, log)
     with ThreadPoolExecutor(1) as pool:
         running = pool.submit(job.run_until, stop)
@@ -134,7 +158,7 @@ def test_the_live_job_picks_up_new_messages_and_stops_cleanly(inbox, odd_shop, f
     assert not folder.spark.streams.active
 
 
-@pytest.mark.parametrize("failing_log", ["patches", "updates"])
+@pytest.mark.parametrize("failing_log", ["touches", "level=0"])
 def test_a_batch_that_fails_after_its_write_is_applied_once(inbox, odd_shop, folder, table, monkeypatch, failing_log):
     append = BatchLog.append
 
@@ -144,7 +168,7 @@ def test_a_batch_that_fails_after_its_write_is_applied_once(inbox, odd_shop, fol
             raise OSError("lost before the commit")
 
     def run():
-        job = StreamJob(folder / "progress")
+        job = StreamJob(folder / "progress", STATE_PARTITIONS)
         DocumentStream(job, *inbox.streams()).send_documents(table.merge)
         job.run_available()
 
@@ -159,7 +183,7 @@ def test_a_batch_that_fails_after_its_write_is_applied_once(inbox, odd_shop, fol
 
 
 def test_a_batch_whose_cache_is_lost_is_recomputed_from_the_same_state(inbox, odd_shop, restarts, table, monkeypatch):
-    monkeypatch.setattr("kinfold.streaming.documents.cached", nullcontext)
+    monkeypatch.setattr(MicroBatch, "cache", lambda batch, rows: rows)
     for job in restarts(*FEED_NAMES):
         DocumentStream(job, *inbox.streams()).send_documents(table.merge)
     assert_same_rows(order_documents(table.read()), odd_shop.nested_documents())
@@ -188,9 +212,8 @@ def test_dropping_changes_without_effect(inbox, odd_shop, folder, restarts):
 
 def test_landing(spark, inbox, odd_shop, folder, restarts):
     for job in restarts("line_topic"):
-        ingest.land_by_day(
-            job, valid_changes(ingest.decode_topic(job, inbox.topic("line_topic"), LINE)), folder / "out"
-        )
+        ingest.land_by_day(job, TopicFeed(job, inbox.topic("line_topic"), LINE), folder / "out")
+    assert not (job.checkpoint("land") / "state").exists()
     landed = spark.read.parquet((folder / "out").path).select("seq", "sent_date")
     assert_same_rows(landed, [row[:2] for row in odd_shop.stream_land_lines()])
 
@@ -199,8 +222,8 @@ def test_totals_are_published_after_every_batch(inbox, odd_shop, folder, restart
     log = BatchLog(folder / "totals")
     for job in restarts(*FEED_NAMES):
         monitors.total_by_category(job, *inbox.streams(), log, category="row.orderstatus", units="row.quantity")
-    assert log.batches() == [0, 1, 2]
-    assert_same_rows(log.read(batches=[2]), odd_shop.stream_status_totals())
+    assert len(log.batches()) == 3
+    assert_same_rows(log.read_last(), odd_shop.stream_status_totals())
 
 
 def test_hourly_rates(inbox, odd_shop, folder, restarts):
@@ -222,25 +245,113 @@ def test_documents_and_mirror_from_changes_in_any_order(inbox, odd_shop, folder,
     for step in range(3):
         for name, rows in shuffled.items():
             inbox.deliver(name, rows[step::3] + rows[:20])
-        job = StreamJob(folder / "progress")
-        rebuild_touched(job, *inbox.streams(), table.merge)
+        job = StreamJob(folder / "progress", STATE_PARTITIONS)
+        send_unordered_documents(job, *inbox.streams(), table.merge)
         mirrored = ingest.mirror(job, inbox.stream(ORDER_FEED), folder / "mirror")
         job.run_available()
     assert_same_rows(order_documents(table.read()), odd_shop.nested_documents())
     assert_same_rows(mirrored.read().select("key", "seq"), [row[:2] for row in odd_shop.stream_order_mirror()])
 
 
-def test_a_large_unsorted_log_is_replayed_in_ordered_instalments(spark, odd_shop):
-    spark.conf.set(INSTALMENT_BYTES_SETTING, Shop(spark, odd_shop.data_dir).path("line_changes").size() // 5 + 1)
+def test_versions_are_those_of_the_whole_logs_whichever_topic_leads(inbox, odd_shop, folder, restarts):
+    log = ResultLog(folder / "result")
+    for job in restarts(*wire.TYPES):
+        maintain(job, *inbox.topics(), ORDER_DOCUMENT, log, every_version=True)
+    versions = order_documents(restore_documents(log.read(), ORDER_DOCUMENT), SOURCE, "seq")
+    assert_same_rows(versions, odd_shop.publish_document_changelog())
+
+
+def test_a_silent_topic_holds_live_versions_back_only_for_a_while(inbox, folder):
+    inbox.deliver("order_changes", [_order(1, 1, 0)])
+    inbox.deliver("line_changes", [_line(2, 10, 1, 0)])
+    job, stop, sent = StreamJob(folder / "progress", STATE_PARTITIONS), threading.Event(), []
+
+    def sink(versions, number):
+        sent.extend(versions.select("seq", "children.id").collect())
+        if sent:
+            stop.set()
+
+    DocumentStream(job, *inbox.streams()).send_versions(sink, Flush())
+    give_up = threading.Timer(180, stop.set)
+    give_up.start()
     try:
-        shop = continuous.ShopReplay(spark, odd_shop.data_dir)
-        table = document_table(shop.output)
-        DocumentStream(shop.job, *shop.streams()).send_documents(table.merge)
+        job.run_until(stop, max_wait=timedelta(seconds=1))
     finally:
-        spark.conf.unset(INSTALMENT_BYTES_SETTING)
-    shop.run()
-    assert shop.job.log("patches").batches() == [3, 4, 5]
-    assert_same_rows(order_documents(table.read()), odd_shop.nested_documents())
+        give_up.cancel()
+    assert sent == [(2, [10])]
+
+
+def test_a_file_that_is_a_month_old_takes_effect(inbox, folder, tmp_path):
+    for seq, age in [(1, timedelta(0)), (2, timedelta(days=30))]:
+        inbox.deliver("order_changes", [_order(seq, seq, 0)])
+        os.utime(max(tmp_path.glob("inbox/*/part-*")), 2 * (time.time() - age.total_seconds(),))
+        job = StreamJob(folder / "progress", STATE_PARTITIONS)
+        mirrored = ingest.mirror(job, inbox.stream(ORDER_FEED), folder / "mirror")
+        job.run_available()
+    assert_same_rows(mirrored.read().select("key"), [(1,), (2,)])
+
+
+def test_changes_out_of_order_are_quarantined_once_and_copies_are_not(inbox, folder, table):
+    first = [_order(5, 1, 0)], [_line(6, 10, 1, 0)]
+    late = [*first[0], _order(3, 1, 0, "DELETE")], [*first[1], _line(4, 10, None, 0, "DELETE")]
+    for piece in (first, late, late):
+        for name, rows in zip(FEED_NAMES, piece):
+            inbox.deliver(name, rows)
+        job = StreamJob(folder / "progress", STATE_PARTITIONS)
+        DocumentStream(job, *inbox.streams()).send_documents(table.merge)
+        job.run_available()
+    assert_same_rows(table.read().select("key", "children.id"), [(1, [10])])
+    for name, seq in {"late-parents": 3, "late-children": 4}.items():
+        assert_same_rows(job.quarantine(name).read().select("seq", "op", "reason"), [(seq, "DELETE", "out_of_order")])
+
+
+def test_a_delete_with_a_lower_offset_on_another_partition_takes_effect(inbox, folder):
+    def record(second, partition, offset, value):
+        position = {"appended_at": START + timedelta(seconds=second), "msg_partition": partition, "msg_offset": offset}
+        return position | {"msg_key": b'{"id":1}', "msg_value": value}
+
+    log = ResultLog(folder / "result")
+    inbox.deliver("order_records", [record(0, 0, 0, b'{"id":1}')])
+    for line in (record(1, 1, 100, b'{"order_id":1}'), record(2, 0, 7, None)):
+        inbox.deliver("line_records", [line])
+        job = StreamJob(folder / "progress", STATE_PARTITIONS)
+        maintain(job, *(RecordArchive(inbox.path(name)) for name in ("order_records", "line_records")), ORDER_DOCUMENT, log)
+        job.run_available()
+    assert_same_rows(current_documents(log, ORDER_DOCUMENT).select("key", "children"), [(1, [])])
+
+
+@pytest.mark.parametrize(
+    "add_stages",
+    [
+        lambda job, streams, folder: DocumentStream(job, *streams).send_documents(document_table(folder).merge),
+        lambda job, streams, folder: send_unordered_documents(job, *streams, document_table(folder).merge),
+        lambda job, streams, folder: monitors.track_waiting(job, *streams, folder),
+    ],
+    ids=["documents", "unordered", "waiting"],
+)
+def test_a_small_batch_reads_the_same_after_a_hundred_times_the_history(inbox, folder, handled, add_stages):
+    def deliver(seq, keys):
+        inbox.deliver("line_changes", [_line(seq + key, key << 40, key << 40, 0) for key in keys])
+
+    def rows_read_for(seq, keys):
+        handled.clear()
+        deliver(seq, keys)
+        catch_up(True)
+        return sum(span.rows for spans in handled for span in spans.values())
+
+    inbox.deliver("order_changes", [])
+    deliver(0, range(20))
+    job = StreamJob(folder / "progress", STATE_PARTITIONS)
+    add_stages(job, inbox.streams(), folder / "out")
+    with job.running() as catch_up:
+        catch_up(True)
+        early, _, late = (rows_read_for(*batch) for batch in [(100, [1, 2]), (200, range(2_000)), (9_000, [1, 2])])
+    assert early == late < 30
+
+
+def test_a_stream_after_a_backfill_reads_no_change_up_to_the_cut(spark, odd_shop, handled):
+    assert_same_rows(continuous.backfill_then_stream(spark, odd_shop.data_dir, cut=700), odd_shop.nested_documents())
+    assert min(spans[part].first for spans in handled for part in spans.keys() & {"parents", "children"}) > 700
 
 
 def test_after_a_backfill_only_touched_documents_are_sent(spark, inbox, folder, tmp_path):
@@ -250,7 +361,7 @@ def test_after_a_backfill_only_touched_documents_are_sent(spark, inbox, folder,
     }
     inbox.deliver("order_changes", [])
     inbox.deliver("line_changes", [_line(8, 10, 2, 0)])
-    job, sent = StreamJob(folder / "progress"), BatchLog(folder / "sent")
+    job, sent = StreamJob(folder / "progress", STATE_PARTITIONS), BatchLog(folder / "sent")
     stream = DocumentStream(job, *inbox.streams())
     stream.start_from(*Shop(spark, write_tables(tmp_path, history)).feeds())
     stream.send_documents(sent.append)
@@ -269,12 +380,12 @@ def test_only_deleted_and_idle_keys_are_forgotten(inbox, folder, table):
     for piece in [(orders, lines + deletes), returns]:
         for name, rows in zip(FEED_NAMES, piece):
             inbox.deliver(name, rows)
-        job = StreamJob(folder / "progress")
-        stream = DocumentStream(job, *inbox.streams(), options=StateOptions(forget_after=timedelta(days=7)))
+        job = StreamJob(folder / "progress", STATE_PARTITIONS)
+        stream = DocumentStream(job, *inbox.streams(), forget_after=timedelta(days=7))
         stream.send_documents(table.merge)
         job.run_available()
     assert sorted(row.key for row in stream.remembered()[1].collect()) == [10, 11, 20, 21, 30]
-    assert_same_rows(table.read().select("key", "children.id"), [(1, [10]), (2, [21]), (3, [30])])
+    assert_same_rows(table.read().select("key", "children.id"), [(1, [10]), (2, [20, 21]), (3, [30])])
 
 
 def test_the_expiring_job_keeps_all_live_keys_and_no_long_deleted_ones(spark, small_shop):
