@@ -74,6 +74,8 @@ def _bin_edges(column: np.ndarray) -> np.ndarray:
 
 def _split_gains(cells: np.ndarray, derivatives: tuple[np.ndarray, np.ndarray], nodes: int, l2: float) -> np.ndarray:
     """For each node and bin, how much a split after that bin lowers the loss, up to a constant per node."""
-    gradient, curvature = (np.bincount(cells, part, nodes * BINS).reshape(-1, BINS).cumsum(axis=1) for part in derivatives)
+    gradient, curvature = (
+        np.bincount(cells, part, nodes * BINS).reshape(-1, BINS).cumsum(axis=1) for part in derivatives
+    )
     rest_gradient, rest_curvature = gradient[:, -1:] - gradient, curvature[:, -1:] - curvature
     return gradient**2 / (curvature + l2) + rest_gradient**2 / (rest_curvature + l2)

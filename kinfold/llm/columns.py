@@ -31,6 +31,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def record(**fields: Column) -> Column:
+    """A struct with the given fields, in their order."""
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
 def annotate(rows: DataFrame, result: Column) -> DataFrame:
     """Append the fields of the struct `result` as columns, in place of any that have their names."""
     holder = f"result_{uuid.uuid4().hex}"
@@ -52,7 +57,7 @@ def text_function(
 
 def document_key(id_col: str, text_col: str) -> Column:
     """What identifies a document even if its id is null or taken twice: the id and a digest of the text."""
-    return F.struct(F.col(id_col).alias("id"), F.xxhash64(whole_text(text_col)).alias("digest"))
+    return record(id=F.col(id_col), digest=F.xxhash64(whole_text(text_col)))
 
 
 def without(docs: DataFrame, key: Column, removed: DataFrame) -> DataFrame:

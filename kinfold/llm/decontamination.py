@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinfold.llm.columns import document_key, without
+from kinfold.llm.columns import document_key, record, without
 from kinfold.llm.inverted_index import build_index, indexed_documents, search_index
 from kinfold.llm.spans import merged_spans
 from kinfold.sources.storage import fresh_folder
@@ -72,7 +72,7 @@ def drop_contaminated(
     report = contamination_report(
         docs, benchmark, id_col=id_col, text_col=text_col, window=window, slop=0, min_percent=min_percent
     )
-    keys = F.struct(F.col(id_col).alias("id"), F.col("text_digest").alias("digest"))
+    keys = record(id=F.col(id_col), digest=F.col("text_digest"))
     return without(docs, document_key(id_col, text_col), report.where("contaminated").select(keys))
 
 

@@ -42,9 +42,18 @@ INLINE, TEXT = len(TAG_GROUPS), len(TAG_GROUPS) + 1
 # From the HTML standard: elements without content, elements whose content is not text on the page, those of them whose
 # content is not markup either, and the open elements that a start tag ends.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = frozenset("script style title template noscript iframe object svg canvas audio video select textarea button".split())
+UNSEEN = frozenset(
+    "script style title template noscript iframe object svg canvas audio video select textarea button".split()
+)
 RAW = ("script", "style", "title", "textarea")
-ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("td", "th", "tr")}
+ENDS = {
+    "li": ("li",),
+    "dt": ("dt", "dd"),
+    "dd": ("dt", "dd"),
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+    "tr": ("td", "th", "tr"),
+}
 
 ATTRIBUTE_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -110,7 +119,7 @@ class _PageReader(HTMLParser):
             node, self.run = self.forest.add(node, GROUP_OF_TAG.get(tag, INLINE), tokens, label), None
         else:
             self.forest.inline_tags[node] += 1
-        self.open.append((tag, node, tag if is_block else block_tag))
+        self.open.append((tag, node, tag if is_block or tag in UNSEEN else block_tag))
         self.open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:

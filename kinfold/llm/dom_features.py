@@ -5,7 +5,8 @@ import numpy as np
 from kinfold.llm.dom import TAG_GROUPS, TEXT, TOKEN_GROUPS, Forest
 
 BOILERPLATE_TAGS = ("nav", "header", "footer", "aside", "form")
-# A marked element with more of the page's text than this is a wrapper of the layout, such as <body class="has-sidebar">.
+# A marked element with more of the page's text than this is a wrapper of the layout, such as <body class="has-
+# sidebar">.
 WRAPPER_SHARE = 0.9
 
 
@@ -50,7 +51,7 @@ class Hierarchy:
 
 
 def node_features(forest: Forest, tree: Hierarchy) -> np.ndarray:
-    """One row per node: tags and attribute tokens on its path, densities of its subtree, its place, and its siblings."""
+    """One row per node: tags and attribute tokens on its path, its subtree's densities, its place and siblings."""
     group, tokens, parent, root = np.array(forest.group), np.array(forest.tokens), tree.parent, tree.root
     is_text = group == TEXT
     element = np.where(is_text, parent, np.arange(tree.size))
@@ -59,14 +60,15 @@ def node_features(forest: Forest, tree: Hierarchy) -> np.ndarray:
     own_chars = np.array([len("".join(pieces).strip()) if pieces else 0 for pieces in forest.text])
     own_linked = np.minimum(forest.linked, own_chars)
 
+    own_tags = ~is_text + np.array(forest.inline_tags)
     chars, linked, tags, runs, headlines, articles = tree.subtree_sums(
-        own_chars, own_linked, ~is_text + np.array(forest.inline_tags), is_text, tag["headline"], tag["article"] | tag["main"]
+        own_chars, own_linked, own_tags, is_text, tag["headline"], tag["article"] | tag["main"]
     )
-    marked = np.any([tag[name] for name in BOILERPLATE_TAGS] + [token[name] for name in token if name != "content"], axis=0)
+    kinds = [tag[name] for name in BOILERPLATE_TAGS] + [token[name] for name in token if name != "content"]
+    marked = np.any(kinds, axis=0)
     holds_story = (headlines > 0) & (_ratio(chars, chars[root]) > 0.5) & ~tag["header"]
     wraps = (_ratio(chars, chars[root]) > WRAPPER_SHARE) & (headlines == headlines[root]) & (articles == articles[root])
     boilerplate = marked & ~wraps & ~holds_story
-    kinds = [tag[name] for name in BOILERPLATE_TAGS] + [token[name] for name in token if name != "content"]
     in_boilerplate, *in_kinds = tree.path_sums(boilerplate, *(kind & boilerplate for kind in kinds))
 
     own_prose = (own_chars - own_linked) * (in_boilerplate == 0)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinfold.llm.boosting import BoostedTrees
-from kinfold.llm.columns import annotate, text_function, whole_text
+from kinfold.llm.columns import annotate, record, text_function, whole_text
 from kinfold.llm.dom import TEXT, Forest
 from kinfold.llm.dom_features import Hierarchy, node_features
 from kinfold.llm.layouts import generated_pages
@@ -49,7 +49,7 @@ def default_extractor(spark: SparkSession) -> BoostedTrees:
 
 
 def extract_main_text(pages: DataFrame, model: BoostedTrees, *, html_col: str = "html") -> DataFrame:
-    """Append `text`: the page's article, without menus, headers, footers, sidebars, notices, adverts, forms or comments.
+    """Append `text`: the article, without menus, headers, footers, sidebars, notices, adverts, forms or comments.
 
     Character references are decoded, white space within a block becomes one blank, and the blocks are joined by line
     feeds in page order. `<br>` ends a block. A page that is null, empty or all boilerplate gives the empty text, and
@@ -62,7 +62,7 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees, *, html_col: str =
         kept = decode_subtree(tree, model.log_odds(node_features(forest, tree)), is_text)
         return pa.array(_render(forest, tree, np.flatnonzero(kept & is_text)), pa.string())
 
-    return annotate(pages, F.struct(text_function(extract, "STRING")(whole_text(html_col)).alias("text")))
+    return annotate(pages, record(text=text_function(extract, "STRING")(whole_text(html_col))))
 
 
 def decode_subtree(tree: Hierarchy, log_odds: np.ndarray, is_text: np.ndarray) -> np.ndarray:

@@ -124,7 +124,8 @@ class Phrases:
         owners = np.repeat(np.arange(len(block)), counts)
         places = ranges(offsets[:-1], counts)[:, None] + np.arange(window)
         padded = np.append(encoded.indices.to_numpy(), np.full(window, -1, np.int32))
-        words, phrase = np.unique(np.where(places < offsets[owners + 1, None], padded[places], -1), axis=0, return_inverse=True)
+        windows = np.where(places < offsets[owners + 1, None], padded[places], -1)
+        words, phrase = np.unique(windows, axis=0, return_inverse=True)
         phrase, items = np.unique(np.stack([phrase.ravel(), owners]), axis=1)
         item_ids = pa.array([item_id for item_id, _ in block], pa.string())
         item_offsets = np.searchsorted(phrase, np.arange(len(words) + 1))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from kinfold.llm.columns import annotate, text_function, whole_text
 from kinfold.llm.ragged import character_table, code_points, offsets_of, ranges, row_numbers, row_sums, text_chunks
+from kinfold.operators.frames import aggregate
 from kinfold.session import ship_by_value
 
 UNDETERMINED = "und"
@@ -118,23 +119,29 @@ def train_language_model(
     text_col: str = "text",
     label_col: str = "lang",
     max_examples: int = 5_000,
+    sample_bytes: int = 64 << 20,
     optimizer: Ftrl = Ftrl(),
 ) -> LanguageModel:
     """Learn the languages named in `label_col`. Rows with a null label or without a letter teach nothing.
 
-    The weights and the temperature are fitted on at most `max_examples` distinct whole texts, chosen by hash and shared
-    evenly among the languages. Without any usable row the model knows no language and calls every text undetermined.
+    The weights and the temperature are fitted on at most `max_examples` distinct whole texts, or on fewer if those
+    would exceed about `sample_bytes`. They are chosen by hash and shared evenly among the languages. Without any usable
+    row the model knows no language and calls every text undetermined.
     """
     labelled = docs.select(whole_text(text_col).alias("text"), F.col(label_col).cast("string").alias("label"))
     labelled = labelled.where(F.col("label").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    census = labelled.groupBy("label").agg(F.count("*"), F.approx_count_distinct("text")).collect()
-    languages = tuple(sorted(label for label, _, _ in census))
+    sizes = {"texts": "count(*)", "different": "approx_count_distinct(text)", "mean_bytes": "avg(octet_length(text))"}
+    census = aggregate(labelled, ["label"], **sizes).collect()
+    languages = tuple(sorted(row.label for row in census))
     if not languages:
         return LanguageModel((), np.ones(BUCKETS, np.float32), np.zeros((0, BUCKETS), np.float32), 1.0)
 
-    total = sum(rows for _, rows, _ in census)
+    total = sum(row.texts for row in census)
     idf = (np.log((1 + total) / (1 + _document_frequencies(labelled))) + 1).astype(np.float32)
-    shares = {label: max_examples / len(languages) / max(distinct, 1) for label, _, distinct in census}
+    shares = {
+        row.label: min(max_examples, sample_bytes / row.mean_bytes) / len(languages) / max(row.different, 1)
+        for row in census
+    }
     examples, names = _sample_examples(labelled, shares, max_examples)
     examples = examples.tf_idf(idf)
     labels = pc.index_in(names, pa.array(languages)).to_numpy()

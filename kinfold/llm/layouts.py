@@ -69,17 +69,21 @@ class PageLayout:
         return f"<main>{story}</main>" if tag == "article" and self.chance(0.4) else self.wrapped(story)
 
     def headline(self) -> str:
-        return f"<h1{MAIN}>{self.words(1, 12)}</h1>"
+        title = self.words(1, 12)
+        return f"<h1{MAIN}><a href=#>{title}</a></h1>" if self.chance(0.1) else f"<h1{MAIN}>{title}</h1>"
 
     def paragraphs(self) -> str:
-        form = self.draws.choices(["<p>{}</p>", "<div>{}</div>", "{}<br><br>", "<section><p>{}</p></section>"], [12, 1, 1, 1])[0]
+        forms = ["<p>{}</p>", "<div>{}</div>", "{}<br><br>", "<section><p>{}</p></section>"]
+        form = self.draws.choices(forms, [12, 1, 1, 1])[0]
         longest = self.draws.choice([6, 30, 120, 120, 400])
         blocks = []
         for _ in range(self.draws.choice([1, 1, 2, 3, 5, 8, 14, 30])):
             blocks.append(form.format(self.sentence(longest)))
             blocks.append(self.maybe(0.2, self.rich_block))
             if self.style != "plain":
-                blocks.append(self.some((0.06, self.advert), (0.03, self.related), (0.02, self.notice), (0.02, self.form)))
+                blocks.append(
+                    self.some((0.06, self.advert), (0.03, self.related), (0.02, self.notice), (0.02, self.form))
+                )
         return "".join(blocks)
 
     def sentence(self, longest: int) -> str:
@@ -98,6 +102,7 @@ class PageLayout:
                 f"<h3>{self.words(1, 8)}</h3>",
                 f"<ul>{self.repeated(2, 5, lambda: f'<li>{self.sentence(15)}</li>')}</ul>",
                 f"<blockquote><p>{self.words(4, 50)}</p></blockquote>",
+                f"<p><a href=#>{self.words(1, 90)}</a></p>",
                 f"<pre>{self.words(2, 40)}</pre>",
                 f"<figure><img><figcaption>{self.words(2, 15)}</figcaption></figure>",
                 f"<table>{self.repeated(1, 3, lambda: f'<tr><td>{self.words(1, 4)}<td>{self.words(1, 9)}')}</table>",
@@ -105,7 +110,9 @@ class PageLayout:
         )
 
     def masthead(self) -> str:
-        name = self.draws.choice(["<h1><a href=/>{}</a></h1>", "<h1>{}</h1>", "<div>{}</div>", "<a href=/>{}</a>", "{}"])
+        name = self.draws.choice(
+            ["<h1><a href=/>{}</a></h1>", "<h1>{}</h1>", "<div>{}</div>", "<a href=/>{}</a>", "{}"]
+        )
         tagline = f"<p>{self.words(2, 20)}</p>" * self.chance(0.4)
         return self.part("header", name.format(self.words(1, 4)) + tagline + self.maybe(0.4, self.menu))
 
@@ -137,13 +144,17 @@ class PageLayout:
     def comments(self) -> str:
         tag = self.draws.choice(["div", "li", "p", "article" if self.style == "semantic" else "div"])
         names, longest = self.names("comment") * self.chance(0.7), self.draws.choice([15, 60, 200])
-        form = "{1}" if tag == "p" else self.draws.choice(["<div><a href=#>{}</a></div><p>{}</p>", "<b>{}</b> {}", "<p>{1}</p>"])
+        form = "{1}" if tag == "p" else self.draws.choice(
+            ["<div><a href=#>{}</a></div><p>{}</p>", "<b>{}</b> {}", "<p>{1}</p>"]
+        )
         thread = self.repeated(
             1, 7, lambda: f"<{tag}{names}{NOISE}>{form.format(self.words(1, 3), self.words(2, longest))}</{tag}>"
         )
         if names and self.style != "plain" and self.chance(0.2):
             return thread
-        return self.part("comment", f"<h2>{self.words(1, 3)}</h2>" * self.chance(0.6) + thread + self.maybe(0.3, self.form))
+        return self.part(
+            "comment", f"<h2>{self.words(1, 3)}</h2>" * self.chance(0.6) + thread + self.maybe(0.3, self.form)
+        )
 
     def footer(self) -> str:
         return self.part("footer", self.some((0.4, lambda: self.links(3)), (0.4, self.blurb)) or self.words(2, 50))

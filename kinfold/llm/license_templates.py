@@ -17,7 +17,9 @@ MARKER_PHRASES = {"cc-by": "cc by", "gpl": "general public license", "reserved":
 
 # The standard notices and opening sentences of widely used licences, labelled by SPDX identifier or family.
 TEMPLATES = (
-    LicenseTemplate("agpl", "under the terms of the GNU Affero General Public License", ("affero general public license",)),
+    LicenseTemplate(
+        "agpl", "under the terms of the GNU Affero General Public License", ("affero general public license",)
+    ),
     LicenseTemplate("apache-2.0", "Licensed under the Apache License, Version 2.0", ("apache license", "2.0")),
     LicenseTemplate("apache-2.0", "www.apache.org/licenses/LICENSE-2.0", ("apache.org", "license-2.0")),
     LicenseTemplate(
@@ -26,7 +28,9 @@ TEMPLATES = (
         "the following conditions are met",
         ("source and binary forms", "are permitted"),
     ),
-    LicenseTemplate("bsl-1.0", "Distributed under the Boost Software License, Version 1.0", ("boost software license",)),
+    LicenseTemplate(
+        "bsl-1.0", "Distributed under the Boost Software License, Version 1.0", ("boost software license",)
+    ),
     LicenseTemplate("cc-by", "Creative Commons Attribution 4.0 International License", ("commons attribution 4.0",)),
     LicenseTemplate("cc-by-nc", "Creative Commons Attribution-NonCommercial", ("attribution-noncommercial",)),
     LicenseTemplate("cc-by-nc", "CC BY-NC", ("cc by-nc",)),
@@ -55,7 +59,9 @@ TEMPLATES = (
         "hereby granted",
         ("with or without fee", "hereby granted"),
     ),
-    LicenseTemplate("lgpl", "under the terms of the GNU Lesser General Public License", ("lesser general public license",)),
+    LicenseTemplate(
+        "lgpl", "under the terms of the GNU Lesser General Public License", ("lesser general public license",)
+    ),
     LicenseTemplate("mit", "under the MIT License", ("mit license",)),
     LicenseTemplate(
         "mit",

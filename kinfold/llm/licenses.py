@@ -11,14 +11,14 @@ Only built-in functions are used, and no text is shuffled.
 import math
 import re
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinfold.functions.sql import literal, struct_of
-from kinfold.llm.columns import annotate, let, lower_ascii, whole_text
+from kinfold.llm.columns import annotate, let, lower_ascii, record, whole_text
 from kinfold.llm.license_templates import MARKER_PHRASES, TEMPLATES, LicenseTemplate
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -35,25 +35,26 @@ def scan_licenses(
 ) -> DataFrame:
     """Append `n_words`, `markers` and `licenses`. Words are counted from 0, and A to Z match either case.
 
-    `markers` lists every place (`label`, `word`) where the words of a marker phrase stand in a row. `licenses` lists for
-    each matching template its best match (`label`, `word`, `score`), the first of equals. The score is the share of the
-    template's weight that stands within `slack` words of its place; it is at least `min_score`. Both lists are sorted by
-    place, and empty for a null or empty text. The texts are read twice, first for the document frequencies, in which
-    a repeated row counts each time.
+    `markers` lists every place (`label`, `word`) where the words of a marker phrase stand in a row. `licenses` lists
+    for each matching template its best match (`label`, `word`, `score`), the first of equals. The score is the share of
+    the template's weight that stands within `slack` words of its place; it is at least `min_score`. Both lists are
+    sorted by place, and empty for a null or empty text. The texts are read twice, first for the document frequencies,
+    in which a repeated row counts each time.
     """
     if not 0 < min_score <= 1:
         raise ValueError("min_score must lie in (0, 1]")
     words = F.regexp_extract_all(lower_ascii(whole_text(text_col)), F.lit(WORD), 0)
-    idf = inverse_document_frequencies(docs, words, {word for template in templates for word in words_of(template.text)})
+    vocabulary = {word for template in templates for word in words_of(template.text)}
+    idf = inverse_document_frequencies(docs, words, vocabulary)
     postings = rare_word_postings(templates, idf, min_score)
     triggers = {*postings, *(words_of(phrase)[0] for phrase in markers.values())}
 
     def scan(words: Column, places: Column) -> Column:
         matches = _template_matches(words, _proposals(words, places, postings), _catalogue(templates, idf), slack)
-        return F.struct(
-            F.size(words).cast("long").alias("n_words"),
-            _marker_places(words, places, markers).alias("markers"),
-            _best_per_template(F.filter(matches, lambda match: match["score"] >= min_score)).alias("licenses"),
+        return record(
+            n_words=F.size(words).cast("long"),
+            markers=_marker_places(words, places, markers),
+            licenses=_best_per_template(F.filter(matches, lambda match: match["score"] >= min_score)),
         )
 
     def places_of_triggers(words: Column) -> Column:
@@ -96,7 +97,7 @@ def _marker_places(words: Column, places: Column, markers: Mapping[str, str]) ->
 
     def starting_at(place: Column) -> Column:
         found = F.filter(F.expr(phrases), lambda it: F.slice(words, place + 1, F.size(it["words"])) == it["words"])
-        return F.transform(found, lambda it: F.struct(it["label"].alias("label"), place.cast("long").alias("word")))
+        return F.transform(found, lambda it: record(label=it["label"], word=place.cast("long")))
 
     return F.flatten(F.transform(places, starting_at))
 
@@ -109,7 +110,7 @@ def _proposals(words: Column, places: Column, postings: Mapping[str, list[tuple[
     def look_up(place: Column) -> Column:
         return F.transform(
             F.coalesce(index[words[place]], F.array()),
-            lambda posting: F.struct(posting["template"].alias("template"), (place - posting["place"]).alias("start")),
+            lambda posting: record(template=posting["template"], start=place - posting["place"]),
         )
 
     return _first_of_runs(F.sort_array(F.flatten(F.transform(places, look_up))), lambda proposal: proposal)
@@ -124,9 +125,8 @@ def _template_matches(words: Column, proposals: Column, catalogue: Column, slack
 
     def match(proposal: Column) -> Column:
         template, start = catalogue[proposal["template"]], proposal["start"]
-        missing = F.transform(
-            template["words"],
-            lambda word, at: F.when(F.array_contains(around(start + at, 1), word), 0.0).otherwise(template["weights"][at]),
+        missing = F.filter(
+            template["weights"], lambda _, at: ~F.array_contains(around(start + at, 1), template["words"][at])
         )
         passage = F.concat(F.lit(" "), F.array_join(around(start, F.size(template["words"])), " "), F.lit(" "))
         verified = F.forall(template["key_phrases"], lambda phrase: passage.contains(phrase))
@@ -138,21 +138,21 @@ def _template_matches(words: Column, proposals: Column, catalogue: Column, slack
 
 def _best_per_template(matches: Column) -> Column:
     def by_merit(it: Column) -> Column:
-        return F.struct(it["template"].alias("template"), -it["score"], it["start"], it.alias("match"))
+        return record(template=it["template"], shortfall=-it["score"], start=it["start"], match=it)
 
     def by_place(ranked: Column) -> Column:
         word = F.greatest(ranked["match"]["start"], F.lit(0)).cast("long")
-        return F.struct(word.alias("word"), *(ranked["match"][name].alias(name) for name in ("label", "score")))
+        return record(word=word, label=ranked["match"]["label"], score=ranked["match"]["score"])
 
     best = _first_of_runs(F.sort_array(F.transform(matches, by_merit)), lambda ranked: ranked["template"])
     return F.transform(
         F.sort_array(F.transform(best, by_place)),
-        lambda it: F.struct(*(it[name].alias(name) for name in ("label", "word", "score"))),
+        lambda it: record(label=it["label"], word=it["word"], score=it["score"]),
     )
 
 
-def _first_of_runs(ordered: Column, key) -> Column:
-    return let(ordered, lambda items: F.filter(items, lambda item, at: ~key(item).eqNullSafe(key(F.get(items, at - 1)))))
+def _first_of_runs(ordered: Column, key: Callable[[Column], Column]) -> Column:
+    return let(ordered, lambda items: F.filter(items, lambda it, at: ~key(it).eqNullSafe(key(F.get(items, at - 1)))))
 
 
 def _catalogue(templates: Sequence[LicenseTemplate], idf: Mapping[str, float]) -> Column:

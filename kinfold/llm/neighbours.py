@@ -55,8 +55,8 @@ def nearest_neighbours(
     """For each query the `k` vectors of largest inner product that the search finds, or all if there are fewer.
 
     Both frames have an integer `id_col` and `vector_col`; other columns are ignored. The result has `query_id`, `rank`
-    from 1, `id_col` and `score`, the inner product in double precision. Of equal scores the smaller id is first. A query
-    never finds the vector with its own id.
+    from 1, `id_col` and `score`, the inner product in double precision. Of equal scores the smaller id is first. A
+    query never finds the vector with its own id.
 
     Rows take no part if the id is null, or the vector null, zero, or with a null or non-finite component. Of rows that
     share an id, the one with the greatest vector stands for all. Shorter vectors are filled up with zeros.
@@ -122,7 +122,9 @@ def _places_on_curves(candidates: DataFrame, queries: DataFrame, curves: Curves,
 
     order = ["curve", "key", "is_candidate", "id"]
     ordered = materialize(keyed(candidates, True).union(keyed(queries, False))).repartitionByRange(*order)
-    ordered = ordered.sortWithinPartitions(*order).select("curve", "is_candidate", "id", F.spark_partition_id().alias("part"))
+    ordered = ordered.sortWithinPartitions(*order).select(
+        "curve", "is_candidate", "id", F.spark_partition_id().alias("part")
+    )
     ranges = materialize(ordered.mapInArrow(count_before, f"{ordered.schema.toDDL()}, before BIGINT"))
 
     sizes = dict(ranges.groupBy("part").agg(F.count_if("is_candidate")).collect())
@@ -150,14 +152,23 @@ def _reach_for_recall(truth: DataFrame, places: DataFrame, recall: float) -> int
     """How many places to either side of a query hold the share `recall` of the pairs in `truth`, on some curve."""
     # The pairs number probes times k at most, and that times the curves once they are placed.
     pairs = F.broadcast(truth.select("query_id", "id"))
-    asked = places.where(~F.col("is_candidate")).select("curve", F.col("id").alias("query_id"), F.col("place").alias("home"))
+    asked = places.where(~F.col("is_candidate")).select(
+        "curve", F.col("id").alias("query_id"), F.col("place").alias("home")
+    )
     met = places.where("is_candidate").join(F.broadcast(asked.join(pairs, "query_id")), ["curve", "id"])
     nearest = met.groupBy("query_id", "id").agg(F.min(F.abs(F.col("place") - F.col("home"))).alias("distance"))
     return math.ceil(nearest.agg(F.percentile("distance", recall)).first()[0] or 0)
 
 
 def _search_windows(
-    candidates: DataFrame, queries: DataFrame, places: DataFrame, reach: int, count: int, k: int, width: int, block_rows: int
+    candidates: DataFrame,
+    queries: DataFrame,
+    places: DataFrame,
+    reach: int,
+    count: int,
+    k: int,
+    width: int,
+    block_rows: int,
 ) -> DataFrame:
     """The best `k` of each block of places for each query whose window overlaps it."""
     first, last = f"greatest(place - {reach}, 0)", f"least(place + {reach}, {count - 1})"

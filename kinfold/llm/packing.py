@@ -48,8 +48,8 @@ def pack_sequences(
     row of zero tokens and no sequence. Every input row is packed, also if it repeats or its id is null. Pieces of equal
     size are placed in the order of their ids. Other columns are ignored.
 
-    Pieces are dealt by hash into shards of about `pieces_per_shard`, each a fair sample of all lengths, which are packed
-    independently. That wastes at most a part of one sequence per shard. Only ids and lengths are shuffled.
+    Pieces are dealt by hash into shards of about `pieces_per_shard`, each a fair sample of all lengths, which are
+    packed independently. That wastes at most a part of one sequence per shard. Only ids and lengths are shuffled.
     """
     costs = dict(training_costs() if costs is None else costs)
     if not costs or min(costs) < 1:

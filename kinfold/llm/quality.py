@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinfold.llm.columns import annotate, text_function, whole_text
+from kinfold.llm.columns import annotate, record, text_function, whole_text
 from kinfold.llm.ragged import byte_runs, character_table, code_points, matrix_rows, row_numbers, row_sums, utf8_bytes
 from kinfold.session import ship_by_value
 
@@ -86,7 +86,7 @@ def train_quality_model(
     pooling: float = 0.5,
     ridge: float = 0.1,
 ) -> QualityModel:
-    """Fit the classifier to all documents that `labels` marks 0 (bad) or 1 (good). Other labels and null ids are ignored.
+    """Learn from all documents that `labels` marks 0 (bad) or 1 (good). Other labels and null ids are ignored.
 
     `pooling` is the weight of the pooled covariance in each class's, and `ridge` that of the sphere, whose axes are the
     overall deviations of the statistics. A repeated document counts each time, and one with both labels is bad. The
@@ -113,7 +113,7 @@ def train_quality_model(
 def score_quality(docs: DataFrame, model: QualityModel, *, text_col: str = "text") -> DataFrame:
     """Append `score`, the probability that a document is good. A text without words scores 0. Nothing is shuffled."""
     score = text_function(lambda texts: pa.array(model.scores(texts)), "DOUBLE")(whole_text(text_col))
-    return annotate(docs, F.struct(score.alias("score")))
+    return annotate(docs, record(score=score))
 
 
 def document_statistics(texts: pa.Array) -> np.ndarray:

@@ -12,7 +12,7 @@ from string import ascii_lowercase, ascii_uppercase, digits
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kinfold.llm.columns import let
+from kinfold.llm.columns import let, record
 
 # The classes of symbols of each encoding, narrowest encoding first.
 ENCODINGS = {
@@ -32,9 +32,7 @@ def infer_encoding(token: Column) -> Column:
 
     Words, numbers and rules of dashes thus have no encoding.
     """
-    known = F.array(
-        *(F.struct(F.lit(name).alias("name"), F.lit(list(classes)).alias("classes")) for name, classes in ENCODINGS.items())
-    )
+    known = F.array(*(record(name=F.lit(name), classes=F.lit(list(classes))) for name, classes in ENCODINGS.items()))
 
     def spells(encoding: Column) -> Column:
         counts = _class_counts(token, encoding["classes"])
@@ -44,7 +42,7 @@ def infer_encoding(token: Column) -> Column:
 
 
 def randomness_p_value(token: Column, classes: Column) -> Column:
-    """The chance that a random token of this length and encoding looks as patterned. Small for names, paths and counts.
+    """The chance that a random token of this length and encoding looks as patterned. Small for names and paths.
 
     Fisher's method joins four nearly independent results: chi-squared uniformity between the classes of symbols and
     within them, the number of runs of one class, and the serial correlation of neighbouring symbols.
@@ -79,7 +77,7 @@ def _uniformity(token: Column, classes: Column, counts: Column) -> tuple[Column,
 
 def _runs(symbols: Column, classes: Column, counts: Column) -> Column:
     """The Wald-Wolfowitz statistic for several classes: how far the number of runs is from that of a shuffled token."""
-    kinds = F.transform(symbols, lambda symbol: F.array_position(F.transform(classes, lambda c: c.contains(symbol)), True))
+    kinds = F.transform(symbols, lambda symbol: F.filter(classes, lambda members: members.contains(symbol))[0])
     runs = let(kinds, lambda kinds: F.size(F.filter(kinds, lambda kind, at: ~kind.eqNullSafe(F.get(kinds, at - 1)))))
     n, squares, cubes = (_total(counts, power) for power in (1, 2, 3))
     variance = (squares * (squares + n * (n + 1)) - 2 * n * cubes - n**3) / (n**2 * (n - 1))

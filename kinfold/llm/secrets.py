@@ -12,9 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kinfold.llm.columns import annotate, let, whole_text
+from kinfold.llm.columns import annotate, let, record, whole_text
 from kinfold.llm.randomness import infer_encoding, randomness_p_value
-from kinfold.llm.spans import pattern_spans, replace_spans
+from kinfold.llm.spans import pattern_spans, replace_spans, running
 
 
 @dataclass(frozen=True)
@@ -41,7 +41,7 @@ RANDOM_KIND = "random"
 CANDIDATE = "[A-Za-z0-9+/_-]{20,}"
 MIN_KEY_BITS = 96
 FALSE_DISCOVERY_RATE = 0.05
-# P-values are rounded up to steps of a twentieth of a decade, which makes their histogram small and the control no weaker.
+# P-values are rounded up to a twentieth of a decade, which makes their histogram small and the control no weaker.
 STEPS_PER_DECADE = 20
 MAX_STEP = 15 * STEPS_PER_DECADE
 
@@ -83,49 +83,46 @@ def clearing_steps(docs: DataFrame, text: Column, fdr: float) -> dict[str, int]:
 
 
 def judged_tokens(text: Column) -> Column:
-    """The encoded tokens long enough for a key: their spans, their `stratum`, and their p-value as a `step` below 1."""
+    """The encoded tokens long enough for a key: their spans, `stratum`, and p-value as a number of `step`s below 1."""
 
-    def test(span: Column, encoding: Column) -> Column:
+    def judge(span: Column, encoding: Column) -> Column:
         token, classes = span["value"], encoding["classes"]
         band = F.floor(2 * F.log2(F.length(token)))
         p_value = F.greatest(randomness_p_value(token, classes), F.lit(1e-300))
         step = F.greatest(F.least(F.floor(-STEPS_PER_DECADE * F.log10(p_value)), F.lit(MAX_STEP)), F.lit(0))
         stratum = F.concat_ws("/", encoding["name"], band.cast("string"))
-        result = F.struct(span["start"].alias("start"), span["end"].alias("end"), stratum.alias("stratum"), step.alias("step"))
-        return F.when(F.length(token) * F.log2(F.length(F.array_join(classes, ""))) >= MIN_KEY_BITS, result)
+        bits = F.length(token) * F.log2(F.length(F.array_join(classes, "")))
+        return F.when(bits >= MIN_KEY_BITS, record(start=span["start"], end=span["end"], stratum=stratum, step=step))
 
     candidates = pattern_spans(text, CANDIDATE)
-    tested = F.transform(candidates, lambda span: let(infer_encoding(span["value"]), lambda found: test(span, found)))
-    return F.filter(tested, lambda token: token.isNotNull())
+    judged = F.transform(candidates, lambda span: let(infer_encoding(span["value"]), lambda found: judge(span, found)))
+    return F.filter(judged, lambda token: token.isNotNull())
 
 
 def secret_spans(text: Column, thresholds: Mapping[str, int]) -> Column:
     """The list that `scan_secrets` describes, given the result of `clearing_steps`."""
-    kinds = F.lit([*(known.kind for known in KNOWN_PATTERNS), RANDOM_KIND])
+    kinds, random = F.lit([*(known.kind for known in KNOWN_PATTERNS), RANDOM_KIND]), len(KNOWN_PATTERNS)
     cleared_from = F.map_from_arrays(F.lit(["", *thresholds]), F.lit([0, *thresholds.values()]))
 
-    def sortable(spans: Column, kind: int) -> Column:
-        return F.transform(
-            spans, lambda span: F.struct(span["start"].alias("start"), F.lit(kind).alias("kind"), span["end"].alias("end"))
-        )
-
     def matches(text: Column, known: SecretPattern) -> Column:
         spans = pattern_spans(text, known.pattern, known.group)
         return F.filter(spans, lambda span: span["end"] - span["start"] >= known.min_length)
 
-    def with_random(text: Column, known: Column) -> Column:
-        def is_new_secret(token: Column) -> Column:
-            cleared = token["step"] >= F.coalesce(cleared_from[token["stratum"]], F.lit(MAX_STEP + 1))
-            return ~cleared & ~F.exists(known, lambda span: (span["start"] <= token["start"]) & (token["end"] <= span["end"]))
+    def is_uncleared(token: Column) -> Column:
+        return token["step"] < F.coalesce(cleared_from[token["stratum"]], F.lit(MAX_STEP + 1))
 
-        random = sortable(F.filter(judged_tokens(text), is_new_secret), len(KNOWN_PATTERNS))
-        return F.transform(
-            F.sort_array(F.concat(known, random)),
-            lambda span: F.struct(kinds[span["kind"]].alias("kind"), span["start"].alias("start"), span["end"].alias("end")),
-        )
+    def sortable(spans: Column, kind: int) -> Column:
+        return F.transform(spans, lambda span: record(start=span["start"], kind=F.lit(kind), end=span["end"]))
+
+    def sorted_spans(text: Column) -> Column:
+        by_kind = [*(matches(text, known) for known in KNOWN_PATTERNS), F.filter(judged_tokens(text), is_uncleared)]
+        return F.sort_array(F.concat(*(sortable(spans, kind) for kind, spans in enumerate(by_kind))))
 
-    def all_spans(text: Column) -> Column:
-        known = F.concat(*(sortable(matches(text, known), kind) for kind, known in enumerate(KNOWN_PATTERNS)))
-        return let(known, lambda known: with_random(text, known))
+    def without_covered(spans: Column) -> Column:
+        return let(
+            F.array_prepend(running(spans["end"], F.greatest), 0),
+            lambda reached: F.filter(spans, lambda span, at: (span["kind"] != random) | (span["end"] > reached[at])),
+        )
 
-    return let(text, all_spans)
+    found = let(let(text, sorted_spans), without_covered)
+    return F.transform(found, lambda span: record(kind=kinds[span["kind"]], start=span["start"], end=span["end"]))

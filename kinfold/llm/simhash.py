@@ -62,9 +62,9 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """One row per input row: `id_col`, `fingerprint`, and `component_id`, the least id that its links reach.
 
-    Fingerprints link at `max_distance` or fewer differing bits, and no link is missed. Null and blank texts all have the
-    fingerprint 0 and so form a group. A null id links like any other but names no group, so a group of null ids alone
-    has a null `component_id`. Other columns are ignored.
+    Fingerprints link at `max_distance` or fewer differing bits, and no link is missed. Null and blank texts all have
+    the fingerprint 0 and so form a group. A null id links like any other but names no group, so a group of null ids
+    alone has a null `component_id`. Other columns are ignored.
     """
     grouped = _leaders(docs, id_col, text_col, shingle_words, max_distance, shard_rows)
     return grouped.select(F.col("key.id").alias(id_col), "fingerprint", F.col("leader.id").alias("component_id"))

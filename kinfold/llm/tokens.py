@@ -1,7 +1,7 @@
 """Exact token counts for byte-level BPE vocabularies, by rank-synchronous merging of ragged arrays.
 
-A chunk of texts is cut into pre-tokens, and its distinct pre-tokens are laid end to end in one array of symbols. In each
-step every pre-token merges its own lowest-ranked pair, all at once. The symbols that survive are the tokens.
+A chunk of texts is cut into pre-tokens, and its distinct pre-tokens are laid end to end in one array of symbols. In
+each step every pre-token merges its own lowest-ranked pair, all at once. The symbols that survive are the tokens.
 """
 
 import json
@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinfold.llm.columns import annotate, text_function, whole_text
+from kinfold.llm.columns import annotate, record, text_function, whole_text
 from kinfold.llm.ragged import binary_array, character_table, code_points, offsets_of, row_sums, utf8_bytes
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
@@ -132,8 +132,7 @@ def count_tokens(docs: DataFrame, vocabulary: BytePairVocabulary, *, text_col: s
     No begin or end token is added and nothing is truncated. A task holds one chunk of texts, or one longer text.
     """
     text = whole_text(text_col)
-    sizes = F.struct(F.octet_length(text).cast("long").alias("n_bytes"), vocabulary.token_count(text).alias("n_tokens"))
-    return annotate(docs, sizes)
+    return annotate(docs, record(n_bytes=F.octet_length(text).cast("long"), n_tokens=vocabulary.token_count(text)))
 
 
 def pre_tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -170,9 +169,13 @@ def pre_tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def _character_classes(characters: pa.Array) -> np.ndarray:
-    tests = pc.utf8_is_alpha(characters), pc.utf8_is_numeric(characters), pc.match_substring_regex(characters, WHITE_SPACE)
-    masks = [test.to_numpy(zero_copy_only=False) for test in tests]
-    return np.select(masks, [LETTER, NUMBER, SPACE], OTHER).astype(np.uint8)
+    tests = {
+        LETTER: pc.utf8_is_alpha(characters),
+        NUMBER: pc.utf8_is_numeric(characters),
+        SPACE: pc.match_substring_regex(characters, WHITE_SPACE),
+    }
+    masks = [test.to_numpy(zero_copy_only=False) for test in tests.values()]
+    return np.select(masks, list(tests), OTHER).astype(np.uint8)
 
 
 def _without_overlaps(places: np.ndarray) -> np.ndarray:

@@ -28,7 +28,7 @@ LEAF_ROWS = 192
 SAMPLES_PER_SHARD = 32
 # Bounds the sample at 16 MB. Beyond 65,536 shards per tree, it is the shards that grow.
 MAX_SAMPLES = 1 << 21
-ROUTING_ROWS = 1 << 21
+ROUTING_ROWS = 1 << 19
 COMPARED_ROWS = 8_192
 VANTAGE_TRIALS = 4
 
@@ -60,7 +60,7 @@ class VantageTree:
                 self._split(node, draws)
 
     def _split(self, node: Node, draws: np.random.Generator) -> None:
-        """Take the most even of a few splits. Near copies that agree in the whole block are parted by all their bits."""
+        """Take the most even of a few splits. Near copies that agree in the whole block are parted by all bits."""
         points, node.points = node.points, None
         node.bits = self.block if ((points ^ points[0]) & self.block).any() else ALL_BITS
         trials = []
@@ -80,7 +80,8 @@ class VantageTree:
         A query carries the bits of the block in which a partner on this branch could still differ from it. Changing a
         bit that agrees with the vantage point leads one step away from it, and changing any other one step closer.
         """
-        pending = [(0, queries, np.full(len(queries), self.block), np.ones(len(queries), bool), np.ones(len(queries), bool))]
+        everyone = np.ones(len(queries), bool)
+        pending = [(0, queries, np.full(len(queries), self.block), everyone, everyone)]
         while pending:
             number, queries, flips, same_block, at_home = pending.pop()
             node = self.nodes[number]

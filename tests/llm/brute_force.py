@@ -53,7 +53,11 @@ def known_secrets(text):
 
 def marker_places(text):
     parts = words(text)
-    return [(label, at) for at in range(len(parts)) for label, phrase in MARKERS.items() if parts[at : at + len(phrase)] == phrase]
+    return [
+        (label, at) for at in range(len(parts)) for label, phrase in MARKERS.items() if parts[
+            at : at + len(phrase)
+        ] == phrase
+    ]
 
 
 def benchmark_windows(items, size=13):

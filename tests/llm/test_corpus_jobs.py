@@ -1,6 +1,8 @@
 """The ready-made jobs on the sample tables, and the pipeline on a corpus with one case for each stage."""
 
 import hashlib
+import html
+import re
 import zlib
 
 import pyarrow.parquet as pq
@@ -67,6 +69,29 @@ def test_benchmark_contamination(spark, sample_dir, texts):
     assert_same_rows(reports.benchmark_contamination(spark, sample_dir).drop("contaminated", "n_near_items"), expected)
 
 
+def test_page_texts(spark, sample_dir):
+    def article(page):
+        blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
+        return "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
+
+    pages = column_pairs(sample_dir, "pages", "page_id", "html")
+    expected = [(key, article(page), len(article(page))) for key, page in pages]
+    assert_same_rows(reports.page_texts(spark, sample_dir).drop("url"), expected)
+
+
+def test_packed_sequences_hold_all_counted_tokens(spark, sample_dir):
+    packed = reports.packed_sequences(spark, sample_dir).groupBy("doc_id").sum("piece_tokens").collect()
+    expected = [(key, tokens, tokens > 1_024) for key, tokens in packed]
+    assert_same_rows(reports.token_counts(spark, sample_dir).drop("n_bytes"), expected)
+
+
+def test_embedding_neighbours(spark, sample_dir):
+    vectors = dict(column_pairs(sample_dir, "embeddings", "vec_id", "embedding"))
+    truth = {(key, *pair) for key in vectors if key % 20 == 0 for pair in brute_force.nearest(vectors, key, 20)}
+    found = reports.embedding_neighbours(spark, sample_dir).drop("rank").collect()
+    assert len(found) == len(truth) and len(truth & set(map(tuple, found))) >= 0.9 * len(truth)
+
+
 @pytest.mark.parametrize(
     ("job", "table", "label", "prediction", "fold"),
     [

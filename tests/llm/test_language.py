@@ -2,7 +2,14 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from kinfold.llm.language import Ftrl, count_grams, fit_temperature, identify_languages, keep_identified, train_language_model
+from kinfold.llm.language import (
+    Ftrl,
+    count_grams,
+    fit_temperature,
+    identify_languages,
+    keep_identified,
+    train_language_model,
+)
 from tests.llm.corpus import SYLLABLES, documents, odd_rows, plan_of, prose
 from tests.rows import assert_same_rows
 

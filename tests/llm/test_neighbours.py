@@ -12,11 +12,17 @@ from tests.rows import assert_same_rows
 
 
 def table(spark, rows):
-    return spark.createDataFrame([(*row, "extra") for row in rows], "vec_id BIGINT, embedding ARRAY<FLOAT>, score STRING")
+    return spark.createDataFrame(
+        [(*row, "extra") for row in rows], "vec_id BIGINT, embedding ARRAY<FLOAT>, score STRING"
+    )
 
 
 def ranking(vectors, query_ids, k):
-    return [(query, rank, *pair) for query in query_ids for rank, pair in enumerate(brute_force.nearest(vectors, query, k), 1)]
+    return [
+        (query, rank, *pair) for query in query_ids for rank, pair in enumerate(
+            brute_force.nearest(vectors, query, k), 1
+        )
+    ]
 
 
 @pytest.mark.parametrize(("dimensions", "bits"), [(1, 4), (2, 4), (3, 3), (5, 2)])
@@ -52,7 +58,9 @@ def test_among_masses_of_equal_vectors_the_smallest_ids_win(spark, monkeypatch):
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     usable = {1: [1.0, 0.0], 2: [100.0, 1.0], 3: [-1.0, -2.0], 4: [0.5, 0.0]}
     unusable = [(5, None), (6, [0.0, -0.0]), (7, [1.0, None]), (8, [math.nan, 1.0]), (9, [-math.inf, 1.0]), (10, [])]
-    rows = table(spark, [*(usable | {4: [0.5]}).items(), *unusable, (None, [1.0, 1.0]), (1, [1.0, 0.0]), (2, [3.0, 3.0])])
+    rows = table(
+        spark, [*(usable | {4: [0.5]}).items(), *unusable, (None, [1.0, 1.0]), (1, [1.0, 0.0]), (2, [3.0, 3.0])]
+    )
     assert_same_rows(nearest_neighbours(rows, rows, 20), ranking(usable, usable, 20))
 
 

@@ -9,12 +9,15 @@ LINEAR = {4: 5, 8: 9, 16: 17}
 
 
 def sized(spark, rows):
-    return spark.createDataFrame([(*row, "extra", None) for row in rows], "doc_id BIGINT, n_tokens INT, shard STRING, id INT")
+    return spark.createDataFrame(
+        [(*row, "extra", None) for row in rows], "doc_id BIGINT, n_tokens INT, shard STRING, id INT"
+    )
 
 
 def test_a_piece_takes_the_tightest_gap_and_the_last_bin_shrinks():
     bins, capacities, offsets = best_fit([13, 10, 9, 6, 3, 3], LINEAR)
-    assert (bins.tolist(), offsets.tolist(), capacities.tolist()) == ([0, 1, 2, 1, 0, 2], [0, 0, 0, 10, 13, 9], 3 * [16])
+    assert (bins.tolist(), offsets.tolist()) == ([0, 1, 2, 1, 0, 2], [0, 0, 0, 10, 13, 9])
+    assert capacities.tolist() == 3 * [16]
     assert best_fit([15, 3], LINEAR)[1].tolist() == [16, 4]
     assert best_fit([11, 11, 6, 5, 5], LINEAR)[1].tolist() == [16, 16, 8]
 
@@ -37,7 +40,10 @@ def test_every_token_gets_exactly_one_place(spark, tiny_slices):
 
     filled, capacities = defaultdict(int), {}
     for row in sorted((row for row in plan if row.piece_tokens), key=lambda row: row.offset):
-        assert (row.offset, row.capacity) == (filled[row.sequence_id], capacities.setdefault(row.sequence_id, row.capacity))
+        assert (row.offset, row.capacity) == (
+            filled[row.sequence_id],
+            capacities.setdefault(row.sequence_id, row.capacity),
+        )
         filled[row.sequence_id] += row.piece_tokens
     assert capacities == {key: min(size for size in training_costs() if size >= used) for key, used in filled.items()}
     assert sum(filled.values()) > 0.97 * sum(capacities.values())

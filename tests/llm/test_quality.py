@@ -35,8 +35,12 @@ def test_unseen_documents_are_told_apart(spark, model):
 
 def test_damage_of_a_kind_that_no_example_had_is_bad(spark):
     known = [number for number in range(200) if number % 16 != 12]
-    model = train_quality_model(documents(spark, map(example, known)), labels(spark, [(n, int(n % 4 > 0)) for n in known]))
-    assert all(row.score < 0.3 for row in score_quality(documents(spark, map(example, range(12, 200, 16))), model).collect())
+    model = train_quality_model(
+        documents(spark, map(example, known)), labels(spark, [(n, int(n % 4 > 0)) for n in known])
+    )
+    assert all(
+        row.score < 0.3 for row in score_quality(documents(spark, map(example, range(12, 200, 16))), model).collect()
+    )
 
 
 def test_odd_rows_each_get_a_probability(spark, model):

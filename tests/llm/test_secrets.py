@@ -43,7 +43,10 @@ def keys():
 def rows(keys):
     draws = random.Random(1)
     texts = ["".join(draws.choices(FRAGMENTS, k=25)) for _ in range(300)] + ["token:token:abcdefg"]
-    texts += [" é ".join(20_000 * ["token=abcdef"]), *(f"see {token} here" for token in keys + PATTERNED)]
+    texts += [
+        " é ".join(5_000 * ["token=abcdef", "0f9a3c71be52d8460a9c3e1b"]),
+        *(f"see {token} here" for token in keys + PATTERNED),
+    ]
     return [*enumerate(texts), *odd_rows()]
 
 
@@ -67,7 +70,9 @@ def test_generated_keys_are_added_and_patterned_tokens_are_not(keys, scanned):
 def test_p_values_of_random_tokens_are_about_uniform_in_every_encoding(spark):
     draws = random.Random(2)
     tokens = [(random_key(draws, "".join(classes), 48),) for classes in ENCODINGS.values() for _ in range(400)]
-    encoded = spark.createDataFrame(tokens, "token STRING").select("token", F.inline(F.array(infer_encoding(F.col("token")))))
+    encoded = spark.createDataFrame(tokens, "token STRING").select(
+        "token", F.inline(F.array(infer_encoding(F.col("token"))))
+    )
     tested = encoded.dropna().groupBy("name").agg(F.collect_list(randomness_p_value(F.col("token"), F.col("classes"))))
     p_values = dict(tested.collect())
     assert set(p_values) == set(ENCODINGS)

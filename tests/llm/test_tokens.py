@@ -33,7 +33,9 @@ def test_counts_equal_those_of_the_library(vocabulary, library, texts):
 
 
 def test_characters_of_all_planes_are_split_as_the_library_splits_them(library):
-    characters = [chr(code) for code in [*range(0x3000), *range(0x3000, sys.maxunicode, 13)] if not 0xD800 <= code < 0xE000]
+    characters = [
+        chr(code) for code in [*range(0x3000), *range(0x3000, sys.maxunicode, 13)] if not 0xD800 <= code < 0xE000
+    ]
     text = "".join(f"a{character}1{character}!{character}" for character in characters)
     expected = [text[start:end].encode() for _, (start, end) in library.pre_tokenizer.pre_tokenize_str(text)]
     assert pre_tokenize(pa.array([text]))[0].to_pylist() == expected
