@@ -92,9 +92,12 @@ def fits(members: str, row: str, schema: StructType) -> str:
 def _nested(value: str, data_type: ArrayType | StructType, depth: int) -> str:
     sent, kept, part = (f"_{name}{depth}" for name in ("sent", "kept", "part"))
     if isinstance(data_type, StructType):
-        shape, converted, whole = members_type(*data_type.names), conform(sent, data_type, depth), fits(sent, kept, data_type)
+        shape = members_type(*data_type.names)
+        converted = conform(sent, data_type, depth)
+        whole = fits(sent, kept, data_type)
     else:
-        shape, converted = "ARRAY<VARIANT>", f"transform({sent}, {part} -> {convert(part, data_type.elementType, depth)})"
+        shape = "ARRAY<VARIANT>"
+        converted = f"transform({sent}, {part} -> {convert(part, data_type.elementType, depth)})"
         whole = f"size(array_compact({kept})) = size(filter({sent}, {part} -> NOT {is_blank(part)}))"
     return let(sent, f"try_cast({value} AS {shape})", let(kept, converted, f"IF({whole}, {kept}, NULL)"))
 

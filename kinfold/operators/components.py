@@ -75,7 +75,7 @@ def _local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def least_connected(ends: np.ndarray, count: int) -> np.ndarray:
-    """For each of the nodes 0 to `count` - 1, the least one that it is connected with. A column of `ends` is an edge."""
+    """For each of the nodes 0 to `count` - 1, the least one that it reaches. A column of `ends` is an edge."""
     leader = np.arange(count)
     while ends.size:
         np.minimum.at(leader, ends.max(axis=0), ends.min(axis=0))

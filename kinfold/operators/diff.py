@@ -12,7 +12,7 @@ SIDES = ("old", "new")
 
 
 def corrections(old: DataFrame, new: DataFrame) -> DataFrame:
-    """What turns the live documents of `old` into those of `new`: `key`, `change_type`, and the new document or nulls."""
+    """What turns the live documents of `old` into those of `new`: `key`, `change_type` and the new document."""
     old, new = (
         rows.where("op = 'UPSERT'").selectExpr("key", f"struct(parent, children) AS {side}")
         for side, rows in zip(SIDES, (old, new))

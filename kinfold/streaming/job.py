@@ -31,8 +31,8 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.pollingDelay": "50ms",
 }
-# On one machine, Hadoop starts a process for each rename and checksum file, and a class loader per query would make Spark
-# compile the same code again for every stage.
+# On one machine, Hadoop starts a process for each rename and checksum file, and a class loader per query would make
+# Spark compile the same code again for every stage.
 LOCAL_DEFAULTS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"

@@ -10,6 +10,9 @@ from kinfold.operators.skew import Timeline
 from kinfold.sources.tables import concurrently
 from kinfold.sources.topics import Writer
 
+# A batch up to this size is done sooner by one task, without shuffles, than by many.
+SMALL_BATCH_ROWS = 5_000
+
 
 class Span(NamedTuple):
     """The least and the greatest `seq` of some rows, and their number."""
@@ -21,7 +24,9 @@ class Span(NamedTuple):
 
 def bundled(parts: Mapping[str, DataFrame]) -> DataFrame:
     """Named streams, each with a column `seq`, as one."""
-    return stack_labelled("part", {name: rows.selectExpr("seq", f"struct(*) AS {name}") for name, rows in parts.items()})
+    return stack_labelled(
+        "part", {name: rows.selectExpr("seq", f"struct(*) AS {name}") for name, rows in parts.items()}
+    )
 
 
 class MicroBatch:
@@ -33,7 +38,8 @@ class MicroBatch:
         self._rows, self._cached, self._outputs = rows, [], []
 
     def __getitem__(self, part: str) -> DataFrame:
-        return self._rows.where(f"part = '{part}'").select(f"{part}.*")
+        rows = self._rows.where(f"part = '{part}'" if part in self.spans else "false").select(f"{part}.*")
+        return rows.coalesce(1) if self._size() <= SMALL_BATCH_ROWS else rows
 
     def process(self, handle: Callable[["MicroBatch"], None]) -> None:
         """Call `handle` unless the batch only stores state. The first is always handled, so that outputs exist."""
@@ -61,4 +67,7 @@ class MicroBatch:
 
     def timeline(self, rows: DataFrame) -> Timeline:
         """The timeline by `key` and `seq` of rows made from this batch. A small batch needs no search for hot keys."""
-        return Timeline.of(rows, "key", "seq", about=sum(span.rows for span in self.spans.values()))
+        return Timeline.of(rows, "key", "seq", about=self._size())
+
+    def _size(self) -> int:
+        return sum(span.rows for span in self.spans.values())

@@ -104,8 +104,12 @@ def total_by_category(
         changes, timeline = continued(batch, fresh, "previous")
         replaced = with_previous_row(changes, timeline).where("NOT recalled")
         signed = replaced.selectExpr("stack(2, 1L, row, -1L, previous_row) AS (sign, row)").where("row IS NOT NULL")
-        steps = signed.selectExpr("row.parent_key AS key", "true AS named", "sign AS child_count", "sign * row.units AS units")
-        batch.write((previous.save, last_changes(changes, "row")), (log.append, _sums(stack([batch["parents"], steps]))))
+        steps = signed.selectExpr(
+            "row.parent_key AS key", "true AS named", "sign AS child_count", "sign * row.units AS units"
+        )
+        batch.write(
+            (previous.save, last_changes(changes, "row")), (log.append, _sums(stack([batch["parents"], steps])))
+        )
 
     def add_up(batch: MicroBatch) -> None:
         own = batch["shifts"].where("seq IS NOT NULL").select(*parents.columns)
@@ -115,7 +119,9 @@ def total_by_category(
         added = aggregate(stack(parts), ["category"], **{name: f"sum({name})" for name in MEASURES})
         batch.write((sums.save, entries), (totals.append, added.where("document_count > 0")))
 
-    job.add_parts("shift", {"parents": parents, "children": children, "previous": previous.recall(children)}, sum_per_parent)
+    job.add_parts(
+        "shift", {"parents": parents, "children": children, "previous": previous.recall(children)}, sum_per_parent
+    )
     job.add_parts("total", {"shifts": shifts, "sums": sums.recall(shifts)}, add_up)
 
 

@@ -35,7 +35,7 @@ def last_changes(rows: DataFrame, column: str) -> DataFrame:
 
 
 def in_order(batch: MicroBatch, changes: DataFrame, part: str, recalled: str, quarantine: BatchLog) -> DataFrame:
-    """The `changes`, made from one part of the batch, that lie above the `seq` which the part `recalled` has for their key.
+    """The `changes` made from `part` that lie above the `seq` which the part `recalled` has for their key.
 
     A change at that `seq` is a copy. One below it is either out of order or delivered again long after, which a job
     without state per message cannot tell apart, and goes to `quarantine`.

@@ -33,7 +33,9 @@ class Replay:
     def source(self, log: Folder, schema: StructType | str) -> Folder:
         """The folder from which the job is to stream `log`."""
         if log.name not in self._logs:
-            self._logs[log.name] = read_table(log, schema).where("true" if self._after is None else f"seq > {self._after}")
+            self._logs[log.name] = read_table(log, schema).where(
+                "true" if self._after is None else f"seq > {self._after}"
+            )
             self._bytes += log.size()
         return (self._folder / "released" / log.name).create()
 
@@ -65,7 +67,9 @@ class Replay:
 
     def _release(self, instalment: int) -> None:
         for name, rows in self._logs.items():
-            staged, released = (self._folder / place / name / f"instalment={instalment}" for place in ("staged", "released"))
+            staged, released = (
+                self._folder / place / name / f"instalment={instalment}" for place in ("staged", "released")
+            )
             if not staged.exists():
                 rows.limit(0).write.parquet(staged.path)
             staged.rename(released)

@@ -63,18 +63,16 @@ def _place(changes: DataFrame, held: DataFrame, positions: DataFrame) -> DataFra
         known, ["key", "parent_key"], last="max_by(struct(seq, changed_at, row), seq)", barrier="max(barrier)"
     )
     final = aggregate(stays, ["key"], home="max_by(struct(parent_key, last), last.seq)")
-    barriers = aggregate(
-        lookup(stays.selectExpr("key", "last.seq", "barrier"), final.selectExpr("key", "home.last.seq AS top"), "key", hot=hot),
-        ["key"],
-        barrier="max(greatest(barrier, IF(seq < top, seq, NULL)))",
-    )
+    tops = final.selectExpr("key", "home.last.seq AS top")
+    ends = lookup(stays.select("key", "last.seq", "barrier"), tops, "key", hot=hot)
+    barriers = aggregate(ends, ["key"], barrier="max(greatest(barrier, IF(seq < top, seq, NULL)))")
     candidates = lookup(stack([positions, held.selectExpr("key", "pos AS seq")]), barriers, "key", hot=hot)
     first_after = aggregate(candidates, ["key"], barrier="max(barrier)", pos="min(IF(seq <= barrier, NULL, seq))")
     return final.join(first_after, "key").select("key", "home.parent_key", "home.last.*", "barrier", "pos")
 
 
 def _moves(changes: DataFrame, held: DataFrame, placed: DataFrame) -> DataFrame:
-    """Routed rows that put each touched child in its place, and take it out of every other parent that it was seen in."""
+    """Routed rows that put each touched child in its place, and take it out of the other parents it was seen in."""
     seen = [rows.select("parent_key", "key", "seq", "changed_at") for rows in (changes, held)]
     return aggregate(
         stack([*seen, placed]).where("parent_key IS NOT NULL"),

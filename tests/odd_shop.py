@@ -81,12 +81,13 @@ def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
 def as_record(message: dict) -> dict:
     """A message as a partitioned topic holds it: times tie, later partitions have lower offsets, some bytes are bad."""
     seq, key, value = message["seq"], message["msg_key"], message["msg_value"]
+    word = b"b\xf6lt" if seq % 7 == 0 else b"bolt"
     return {
         "msg_partition": seq % 3,
         "msg_offset": (2 - seq % 3) * 2**61 + 200 + seq,
         "appended_at": START + timedelta(milliseconds=seq // 8),
         "msg_key": None if key is None else key.encode(),
-        "msg_value": None if value is None else value.encode().replace(b"bolt", b"b\xf6lt" if seq % 7 == 0 else b"bolt"),
+        "msg_value": None if value is None else value.encode().replace(b"bolt", word),
     }
 
 

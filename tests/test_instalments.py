@@ -57,6 +57,7 @@ def test_a_large_log_comes_in_ordered_batches_that_leave_little_behind(session,
     sent = BatchLog(shop.output)
     route_children(shop.job, shop.stream(LINE_FEED), sent.append)
     shop.run()
-    ends = [end for batch in sent.batches() for end in sent.read(batches=[batch]).selectExpr("min(seq)", "max(seq)").first()]
+    spans = (sent.read(batches=[batch]).selectExpr("min(seq)", "max(seq)").first() for batch in sent.batches())
+    ends = [end for span in spans for end in span]
     assert len(ends) == 2 * 6 and ends == sorted(set(ends))
     assert len(BatchLog(shop.job.folder / "logs" / "route-previous").batches()) <= 3

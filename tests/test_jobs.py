@@ -102,7 +102,10 @@ def test_decimal_date_float_and_nested_fields_pass_through_both_main_jobs(spark,
         "parent": {"tag": "Album", "row": "released DATE", "key_tag": "Id", "key": "id INT"},
         "child": {"tag": "Track", "row": fields, "key_tag": "Id", "key": "id INT", "foreign_key": {"id": "album"}},
     }
-    good = ['"price":1.005,"gain":0.1,"takes":[{"at":5,"marks":[1,null,"2"],"x":0},{},null]', '"price":"-2.5e-2","takes":[]']
+    good = [
+        '"price":1.005,"gain":0.1,"takes":[{"at":5,"marks":[1,null,"2"],"x":0},{},null]',
+        '"price":"-2.5e-2","takes":[]',
+    ]
     bad = ['"price":9999.995', '"gain":1e39', '"takes":{}', '"takes":"[]"', '"takes":[7]', '"takes":[{"marks":["x"]}]']
     logs = {"order_topic": ['"released":"2024-02-29T23:30:00-01:00"'], "line_topic": good + bad}
     tables = {
@@ -118,16 +121,35 @@ def test_decimal_date_float_and_nested_fields_pass_through_both_main_jobs(spark,
     tracks = [(0, Decimal("1.01"), wire.convert("0.1", "float"), takes), (0, Decimal("-0.03"), None, [])]
     expected, log = [(0, (date(2024, 3, 1),), tracks)], ResultLog(folder / "result")
     assert_same_rows(spark.read.parquet(f"{tmp_path}/backfill/documents").drop("seq"), expected)
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/backfill/quarantine").select("reason"), len(bad) * [("bad_field",)])
-    assert_same_rows(current_documents(log, DocumentType.from_dict(types)).select("key", "parent", "children"), expected)
+    assert_same_rows(
+        spark.read.parquet(f"{tmp_path}/backfill/quarantine").select("reason"), len(bad) * [("bad_field",)]
+    )
+    assert_same_rows(
+        current_documents(log, DocumentType.from_dict(types)).select("key", "parent", "children"), expected
+    )
     assert '"price":1.01,"gain":0.1,"takes":[{"at":5,"marks":[1,null,2]}' in log.read().first().msg_value
 
 
 def test_connector_options_reach_the_producer(spark, monkeypatch):
     topics = []
-    monkeypatch.setattr("kinfold.cli.maintain", lambda job, parents, _, __, outlet, **rules: topics.extend([parents, outlet]))
+    monkeypatch.setattr(
+        "kinfold.cli.maintain", lambda job, parents, _, __, outlet, **rules: topics.extend([parents, outlet])
+    )
     options = ["--broker-option", "kafka.security.protocol", "SSL", "--result-option", "kafka.acks", "all"]
-    main(["maintain", "a", "b", "--brokers", "broker.invalid", "--once", *options, "--source-option", "minPartitions", "9"])
+    main(
+        [
+            "maintain",
+            "a",
+            "b",
+            "--brokers",
+            "broker.invalid",
+            "--once",
+            *options,
+            "--source-option",
+            "minPartitions",
+            "9",
+        ]
+    )
     shared = {"kafka.bootstrap.servers": "broker.invalid", "kafka.security.protocol": "SSL"}
     assert topics[1].write_options == shared | {"topic": "documents", "kafka.acks": "all"}
     assert topics[0].read_options.items() >= (shared | {"minPartitions": "9"}).items()
@@ -138,7 +160,9 @@ def test_a_repair_keeps_the_rest_in_quarantine_and_publishes_nothing_twice(spark
         repair(*shop.topics(), ORDER_DOCUMENT, folder)
     published = restore_documents(BatchLog(folder / "corrections").read(), ORDER_DOCUMENT)
     assert_same_rows(published.select("key", "change_type", "parent", "children"), odd_shop.repair_from_quarantine())
-    rest = [(name, c.seq, c.error) for name in wire.TYPES for c in odd_shop.decoded(name, wire.decode_or_recover) if c.error]
+    rest = [
+        (name, c.seq, c.error) for name in wire.TYPES for c in odd_shop.decoded(name, wire.decode_or_recover) if c.error
+    ]
     assert_same_rows(spark.read.parquet((folder / "quarantine").path).select("topic", "seq", "reason"), rest)
 
 

@@ -91,7 +91,10 @@ def test_unpacking_restores_any_packed_value(spark):
 def test_broker_records_become_messages_in_the_order_of_appending_or_by_header(spark):
     later = START + timedelta(milliseconds=1)
     records = spark.createDataFrame(
-        [(b"k", None, 1, 2**62, START, [("position", b"30")]), (None, "é".encode(), 0, 7, later, [("position", b"20")])],
+        [
+            (b"k", None, 1, 2**62, START, [("position", b"30")]),
+            (None, "é".encode(), 0, 7, later, [("position", b"20")]),
+        ],
         """key BINARY, value BINARY, partition INT, offset BIGINT, timestamp TIMESTAMP,
             headers ARRAY<STRUCT<key: STRING, value: BINARY>>""",
     )

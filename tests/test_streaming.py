@@ -315,7 +315,9 @@ def test_a_delete_with_a_lower_offset_on_another_partition_takes_effect(inbox, f
     for line in (record(1, 1, 100, b'{"order_id":1}'), record(2, 0, 7, None)):
         inbox.deliver("line_records", [line])
         job = StreamJob(folder / "progress", STATE_PARTITIONS)
-        maintain(job, *(RecordArchive(inbox.path(name)) for name in ("order_records", "line_records")), ORDER_DOCUMENT, log)
+        maintain(
+            job, *(RecordArchive(inbox.path(name)) for name in ("order_records", "line_records")), ORDER_DOCUMENT, log
+        )
         job.run_available()
     assert_same_rows(current_documents(log, ORDER_DOCUMENT).select("key", "children"), [(1, [])])
 
