@@ -17,7 +17,9 @@ from kinfold.llm.quality import score_quality, train_quality_model
 from kinfold.llm.secrets import KNOWN_PATTERNS, RANDOM_KIND, scan_secrets
 from kinfold.llm.simhash import near_duplicate_groups
 from kinfold.llm.tokens import BytePairVocabulary, count_tokens
+from kinfold.sources.storage import Folder
 
+SMALLEST_SPLIT_BYTES = 4 << 20
 CONTEXT_TOKENS = 1_024
 QUALITY_THRESHOLD = 0.3
 NEIGHBOURS = 20
@@ -28,16 +30,23 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def text_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
+    """A table of texts, which are slow to process. One too small to give each core a split is dealt out among them."""
+    table, cores = corpus_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    is_small = (Folder(spark, data_dir) / f"{name}.parquet").size() < cores * SMALLEST_SPLIT_BYTES
+    return table.repartition(cores) if is_small else table
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document. A quarter of them is `held_out` of training, to measure the accuracy on."""
-    docs = corpus_table(spark, data_dir, "documents").withColumn("held_out", _in_fold(2, of=4))
+    docs = text_table(spark, data_dir).withColumn("held_out", _in_fold(2, of=4))
     model = train_language_model(docs.where(~F.col("held_out")))
     return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash in hexadecimal, and the least id among its direct and indirect near copies."""
-    groups = near_duplicate_groups(corpus_table(spark, data_dir, "documents"))
+    groups = near_duplicate_groups(text_table(spark, data_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
@@ -50,7 +59,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter("secrets", lambda span: span["kind"] == kind)).cast("long")
 
-    return scan_secrets(corpus_table(spark, data_dir, "documents")).select(
+    return scan_secrets(text_table(spark, data_dir)).select(
         "doc_id",
         *(count(known.kind).alias(f"n_{known.kind}") for known in KNOWN_PATTERNS),
         F.sha2(as_text(F.filter("secrets", lambda span: span["kind"] != RANDOM_KIND)), 256).alias("base_sha256"),
@@ -60,18 +69,18 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page."""
-    texts = extract_main_text(corpus_table(spark, data_dir, "pages"), default_extractor(spark))
+    texts = extract_main_text(text_table(spark, data_dir, "pages"), default_extractor(spark))
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the tokens of each document go in training sequences of 512 to 8,192 tokens."""
-    return pack_sequences(count_tokens(corpus_table(spark, data_dir, "documents"), BytePairVocabulary.load()))
+    return pack_sequences(count_tokens(text_table(spark, data_dir), BytePairVocabulary.load()))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of each document. A fifth of them is `held_out` of training, to measure the accuracy on."""
-    docs = corpus_table(spark, data_dir, "documents").withColumn("held_out", _in_fold(0, of=5))
+    docs = text_table(spark, data_dir).withColumn("held_out", _in_fold(0, of=5))
     model = train_quality_model(docs.where(~F.col("held_out")), corpus_table(spark, data_dir, "labels"))
     predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted")
     return score_quality(docs, model).select("doc_id", "held_out", "score", predicted)
@@ -93,7 +102,7 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
 
     marker_score = F.when(F.size("markers") > 0, 0.5).otherwise(0.0)
-    return scan_licenses(corpus_table(spark, data_dir, "documents")).select(
+    return scan_licenses(text_table(spark, data_dir)).select(
         "doc_id",
         "n_words",
         F.size("markers").cast("long").alias("n_base"),
@@ -107,13 +116,13 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bytes and tokens of each document, and whether it exceeds a context of 1,024 tokens."""
-    counted = count_tokens(corpus_table(spark, data_dir, "documents"), BytePairVocabulary.load())
+    counted = count_tokens(text_table(spark, data_dir), BytePairVocabulary.load())
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document quotes the benchmark, and how many items it quotes exactly or only nearly."""
-    report = contamination_report(*(corpus_table(spark, data_dir, name) for name in ("documents", "benchmark")))
+    report = contamination_report(text_table(spark, data_dir), corpus_table(spark, data_dir, "benchmark"))
     return report.select(
         "doc_id",
         "n_words",
