@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kinfold.llm.decontamination import drop_contaminated
 from kinfold.llm.language import keep_identified, train_language_model
 from kinfold.llm.packing import pack_sequences
-from kinfold.llm.reports import corpus_table
+from kinfold.llm.reports import corpus_table, text_table
 from kinfold.llm.secrets import redact_secrets
 from kinfold.llm.simhash import drop_near_duplicates
 from kinfold.llm.tokens import BytePairVocabulary, count_tokens
@@ -58,7 +58,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table `documents`. Each result is stored in the shared folder, under the stage's name."""
     output = fresh_folder(spark, "corpus")
-    docs = corpus_table(spark, sf_dir, "documents")
+    docs = text_table(spark, sf_dir)
     for name, stage in STAGES:
         docs = write_table(stage(spark, docs, sf_dir), output / name)
     return docs
