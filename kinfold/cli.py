@@ -40,6 +40,8 @@ def _maintain(spark: SparkSession, arguments: argparse.Namespace) -> None:
     if arguments.progress and (arguments.start_over or arguments.compat):
         progress = progress / f"run-{uuid.uuid4().hex}"
     logger.info("progress and quarantine are kept in %s", progress.path)
+    if arguments.show_samples:
+        logger.setLevel(logging.DEBUG)
     job = StreamJob(progress, arguments.state_partitions)
     maintain(
         job,
@@ -132,6 +134,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--once", action="store_true", help="stop when no more messages are waiting")
     add("--interval", default=COMMIT_INTERVAL, help="how often to commit (default: %(default)s)")
     add("--send", choices=["newest", "flushed", "all"], default="newest", help="which versions of a batch to publish")
+    add("--show-samples", action="store_true", help="log one published record of each batch")
     add("--forget-after-days", type=_days, help="drop deleted keys from the state after this much source time")
     add("--state-partitions", type=int, help="fixed at the first start (default: spark.sql.shuffle.partitions)")
     add(

@@ -18,6 +18,7 @@ from kinfold.streaming.handover import Handover
 from kinfold.streaming.microbatch import MicroBatch, bundled
 
 COMMIT_INTERVAL = "1 second"
+AT_ONCE = "0 seconds"
 MAX_WAIT = timedelta(seconds=5)
 POLL_SECONDS = 0.2
 GRACE_SECONDS = 20
@@ -130,7 +131,7 @@ class StreamJob:
                 catch_up(False)
 
         # The available-now trigger lists its sources only once, and so would miss the state that a batch saves.
-        with self._started("0 seconds") as queries:
+        with self._started(AT_ONCE) as queries:
             yield catch_up
 
     def run_until(self, stop: threading.Event, interval: str = COMMIT_INTERVAL, max_wait: timedelta = MAX_WAIT) -> None:
@@ -157,8 +158,9 @@ class StreamJob:
         queries = []
         try:
             with self._settings():
+                # Only the first stage waits for the interval. The others follow at once whatever is handed to them.
                 for writer in self._stages:
-                    queries.append(writer.trigger(processingTime=interval).start())
+                    queries.append(writer.trigger(processingTime=AT_ONCE if queries else interval).start())
             yield queries
         finally:
             for query in queries:

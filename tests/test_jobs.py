@@ -190,11 +190,13 @@ def test_a_scheduled_refresh_goes_on_from_its_saved_position(shop, odd_shop, fol
     assert log.note(2) == {"position": max(change.seq for change in odd_shop.orders + odd_shop.lines)}
 
 
-def test_the_tap_leaves_the_records_as_they_are(shop, folder):
+def test_the_tap_leaves_the_records_as_they_are(shop, folder, caplog):
+    caplog.set_level("DEBUG", "kinfold")
     documents, log = build_documents(*shop.feeds()), BatchLog(folder)
     counts = publish(documents, ORDER_DOCUMENT, lambda records: log.append(records, 0))
     assert_same_rows(log.read(), encode_documents(documents, ORDER_DOCUMENT))
     assert counts.records == log.read().count()
+    assert any(f"among them {record.msg_key}" in caplog.text for record in log.read().collect())
 
 
 def test_compacting_a_compacted_topic_changes_nothing(shop, folder):
