@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from kinfold.operators.frames import aggregate, extend, stack
 from kinfold.operators.skew import Timeline, lookup
 from kinfold.sources.batch_log import BatchLog
-from kinfold.streaming.microbatch import MicroBatch
+from kinfold.streaming.microbatch import MicroBatch, Span
 
 logger = logging.getLogger(__name__)
 
@@ -40,8 +40,8 @@ def in_order(batch: MicroBatch, changes: DataFrame, part: str, recalled: str, qu
     A change at that `seq` is a copy. One below it is either out of order or delivered again long after, which a job
     without state per message cannot tell apart, and goes to `quarantine`.
     """
-    arrived, reached = batch.spans.get(part), batch.spans.get(recalled)
-    if not arrived or not reached or reached.last is None or reached.last < arrived.first:
+    arrived, reached = (batch.spans.get(name, Span(None, None, 0)) for name in (part, recalled))
+    if None in (arrived.first, reached.last) or reached.last < arrived.first:
         return changes
     # Keys are wrapped, since the legacy rules know a null key.
     positions = batch[recalled].selectExpr("struct(key) AS _id", "seq AS _reached")
