@@ -1,7 +1,7 @@
 """Near-duplicate detection by SimHash fingerprints (Charikar, STOC 2002) and vantage-point trees.
 
 Texts are read once and never shuffled to find the groups. Equal fingerprints are merged before the search, and each
-shard passes on a spanning forest of its pairs, so neither exact nor near copies cost the square of their number.
+task passes on a spanning forest of its pairs, so neither exact nor near copies cost the square of their number.
 """
 
 import uuid
@@ -24,7 +24,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 HASHES_PER_VOTE = 1 << 18
-PAIRS_PER_FOREST = 1 << 20
+EDGES_HELD = 1 << 20
 
 
 def fingerprint_documents(
@@ -105,10 +105,11 @@ def _leaders(
     precedence = F.struct(F.col("key.id").isNull().alias("unnamed"), "key")
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min(precedence).alias("first")))
 
-    def link(shard: pa.Table) -> pa.Table:
-        return _spanning_forest(shard, max_distance)
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for forest in _spanning_forests(shard_pairs(batches, max_distance)):
+            yield pa.record_batch(list(forest), ["a", "b"])
 
-    links = shard_fingerprints(distinct, max_distance, shard_rows).applyInArrow(link, "a BIGINT, b BIGINT")
+    links = shard_fingerprints(distinct, max_distance, shard_rows).mapInArrow(link, "a BIGINT, b BIGINT")
     labels = connected_components(links).withColumnRenamed("node", "fingerprint")
     labelled = materialize(
         distinct.join(labels, "fingerprint", "left").withColumn("label", F.coalesce("label", "fingerprint"))
@@ -118,21 +119,26 @@ def _leaders(
     return lookup(prints, by_fingerprint, "fingerprint").drop("row")
 
 
-def _spanning_forest(shard: pa.Table, radius: int) -> pa.Table:
-    """Links that connect what the shard's pairs connect, one per fingerprint at most. Pairs are folded as they come."""
+def _spanning_forests(pairs: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[np.ndarray]:
+    """Few links that connect what the pairs connect. Pairs are folded as they come, and a large forest is passed on."""
 
     def fold(edges: list[np.ndarray]) -> np.ndarray:
         nodes, ends = np.unique(np.concatenate(edges, axis=1), return_inverse=True)
         roots = nodes[least_connected(ends.reshape(2, -1), len(nodes))]
         return np.stack([roots, nodes])[:, roots != nodes]
 
-    edges, unfolded = [np.empty((2, 0), np.int64)], 0
-    for pair in shard_pairs(shard, radius):
+    edges, count = [], 0
+    for pair in pairs:
         edges.append(np.stack(pair))
-        unfolded += len(pair[0])
-        if unfolded > PAIRS_PER_FOREST:
-            edges, unfolded = [fold(edges)], 0
-    return pa.table(list(fold(edges)), ["a", "b"])
+        count += len(pair[0])
+        if count > EDGES_HELD:
+            edges = [fold(edges)]
+            count = edges[0].shape[1]
+            if 2 * count > EDGES_HELD:
+                yield edges.pop()
+                count = 0
+    if edges:
+        yield fold(edges)
 
 
 def _majority_bits(hashes: pa.Array) -> pa.Array:

@@ -12,12 +12,14 @@ The tops of the trees, grown from a sample, deal fingerprints into shards. Each
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinfold.session import ship_by_value
@@ -28,7 +30,7 @@ LEAF_ROWS = 192
 SAMPLES_PER_SHARD = 32
 # Bounds the sample at 16 MB. Beyond 65,536 shards per tree, it is the shards that grow.
 MAX_SAMPLES = 1 << 21
-ROUTING_ROWS = 1 << 19
+RUN_ROWS = 1 << 19
 COMPARED_ROWS = 8_192
 VANTAGE_TRIALS = 4
 
@@ -119,11 +121,11 @@ def bit_blocks(radius: int) -> list[np.uint64]:
     return [np.uint64(sum(1 << bit for bit in range(first, 64, count))) for first in range(count)]
 
 
-def shard_fingerprints(fingerprints: DataFrame, radius: int, shard_rows: int = SHARD_ROWS) -> GroupedData:
-    """Group distinct values of `fingerprint` by `tree` and `shard`, so that each linked pair meets in some shard.
+def shard_fingerprints(fingerprints: DataFrame, radius: int, shard_rows: int = SHARD_ROWS) -> DataFrame:
+    """Partition distinct values of `fingerprint` by `tree` and `shard`, so that each linked pair meets in some shard.
 
-    In each tree a fingerprint is `at_home` in one shard, and visits those before it whose boundary it overlaps. The
-    input is read three times and should be a stored table.
+    In each tree a fingerprint is `at_home` in one shard, and visits those before it whose boundary it overlaps. A
+    shard's residents come before its visitors. The input is read three times and should be a stored table.
     """
     total = fingerprints.count()
     wanted = min(MAX_SAMPLES, SAMPLES_PER_SHARD * math.ceil(total / shard_rows))
@@ -133,7 +135,7 @@ def shard_fingerprints(fingerprints: DataFrame, radius: int, shard_rows: int = S
     trees = [VantageTree(points, block, radius, SAMPLES_PER_SHARD) for block in bit_blocks(radius)]
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for queries in _sorted_runs(batches):
+        for queries in _sorted_runs(map(_fingerprints, batches)):
             for number, tree in enumerate(trees):
                 leaves, reached, at_home = zip(*tree.descend(queries))
                 shards = np.repeat([leaf.number for leaf in leaves], [len(rows) for rows in reached])
@@ -145,41 +147,60 @@ def shard_fingerprints(fingerprints: DataFrame, radius: int, shard_rows: int = S
 
     ship_by_value()
     schema = "tree BIGINT, shard BIGINT, fingerprint BIGINT, at_home BOOLEAN"
-    return fingerprints.select("fingerprint").mapInArrow(route, schema).groupBy("tree", "shard")
+    routed = fingerprints.select("fingerprint").mapInArrow(route, schema)
+    return routed.repartition("tree", "shard").sortWithinPartitions("tree", "shard", F.desc("at_home"))
 
 
-def shard_pairs(shard: pa.Table, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The linked pairs that one shard answers for. Over all shards, each pair comes exactly once."""
-    *earlier_blocks, block = bit_blocks(radius)[: shard["tree"][0].as_py() + 1]
-    fingerprints, at_home = shard["fingerprint"].to_numpy().view(np.uint64), shard["at_home"].to_numpy()
-    tree = VantageTree(fingerprints[at_home], block, radius, LEAF_ROWS)
-    for residents in (True, False):
-        for a, b in tree.search(fingerprints[at_home == residents]):
-            new = a < b if residents else np.ones(len(a), bool)
-            for earlier in earlier_blocks:
-                new &= np.bitwise_count((a ^ b) & earlier) > 1
-            if new.any():
-                yield a[new].view(np.int64), b[new].view(np.int64)
+def shard_pairs(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The linked pairs in one partition of `shard_fingerprints`. Over all partitions, each pair comes exactly once.
+
+    Only a shard's residents are held. Its visitors, which a dense cluster makes many, stream past them.
+    """
+    blocks = bit_blocks(radius)
+    for (number, _, at_home), stretches in groupby(_stretches(batches), itemgetter(0)):
+        arriving = map(itemgetter(1), stretches)
+        if at_home:
+            arriving = [np.concatenate(list(arriving))]
+            tree = VantageTree(arriving[0], blocks[number], radius, LEAF_ROWS)
+        for queries in _sorted_runs(arriving):
+            for a, b in tree.search(queries):
+                new = a < b if at_home else np.ones(len(a), bool)
+                for earlier in blocks[:number]:
+                    new &= np.bitwise_count((a ^ b) & earlier) > 1
+                if new.any():
+                    yield a[new].view(np.int64), b[new].view(np.int64)
 
 
 def hamming_pairs(fingerprints: DataFrame, radius: int, *, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """Every pair `a` < `b` of the distinct values of `fingerprint` whose `distance` is at most `radius` bits."""
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for a, b in shard_pairs(pa.Table.from_batches(batches), radius):
+        for a, b in shard_pairs(batches, radius):
             yield pa.record_batch({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
-    found = shard_fingerprints(fingerprints, radius, shard_rows).applyInArrow(pairs, "a BIGINT, b BIGINT")
+    found = shard_fingerprints(fingerprints, radius, shard_rows).mapInArrow(pairs, "a BIGINT, b BIGINT")
     return found.withColumn("distance", F.bit_count(F.col("a").bitwiseXOR(F.col("b"))))
 
 
-def _sorted_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """A task's fingerprints in runs that are long enough to pay for a walk through the trees."""
-    held, count = [], 0
+def _fingerprints(batch: pa.RecordBatch) -> np.ndarray:
+    return batch["fingerprint"].to_numpy().view(np.uint64)
+
+
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, np.ndarray]]:
+    """Each stretch of rows with the same (`tree`, `shard`, `at_home`): those values and its fingerprints."""
     for batch in batches:
-        held.append(batch["fingerprint"].to_numpy().view(np.uint64))
-        count += len(batch)
-        if count >= ROUTING_ROWS:
+        roles = np.column_stack([batch[name].to_numpy(zero_copy_only=False) for name in ("tree", "shard", "at_home")])
+        starts = np.flatnonzero(np.diff(roles, axis=0, prepend=-1).any(axis=1))
+        yield from zip(map(tuple, roles[starts]), np.split(_fingerprints(batch), starts[1:]))
+
+
+def _sorted_runs(pieces: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """Fingerprints in runs that are long enough to pay for a walk through a tree."""
+    held, count = [], 0
+    for piece in pieces:
+        held.append(piece)
+        count += len(piece)
+        if count >= RUN_ROWS:
             yield np.sort(np.concatenate(held))
             held, count = [], 0
     if count:

@@ -43,6 +43,8 @@ def groups(rows):
 
 @pytest.mark.parametrize("radius", [1, 4, 7])
 def test_the_shards_give_every_pair_exactly_once(spark, radius):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "70")
     values = clustered_fingerprints(1_500)
     signed, distances = values.view(np.int64), np.bitwise_count(values[:, None] ^ values)
     a, b = np.nonzero((distances <= radius) & (signed[:, None] < signed))
@@ -58,7 +60,8 @@ def test_a_query_reaches_few_leaves_of_a_deep_tree():
     assert len(reached) > 1_000 and visits.max() <= 1 + int(block).bit_count()
 
 
-def test_groups_equal_those_of_comparing_all_pairs(spark, rows, groups, tiny_slices):
+def test_groups_equal_those_of_comparing_all_pairs(spark, rows, groups, tiny_slices, monkeypatch):
+    monkeypatch.setattr("kinfold.llm.simhash.EDGES_HELD", 8)
     found = near_duplicate_groups(documents(spark, rows), shard_rows=16).collect()
     expected = [(rows[number][0], value, rows[leader][0]) for number, (value, leader) in groups.items()]
     assert_same_rows([(key, value % 2**64, least) for key, value, least in found], expected)
