@@ -5,7 +5,7 @@ from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinfold.llm.ragged import CHUNK_BYTES, text_chunks
@@ -14,6 +14,7 @@ from kinfold.sources.tables import materialize
 
 # Keys of removed rows are broadcast up to this number, which takes some 60 MB.
 MAX_BROADCAST_KEYS = 500_000
+ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
 
 
 def whole_text(column: str) -> Column:
@@ -43,11 +44,22 @@ def annotate(rows: DataFrame, result: Column) -> DataFrame:
     return held.drop(*held.schema[holder].dataType.names).select("*", f"{holder}.*").drop(holder)
 
 
+def prepare_text_tasks() -> None:
+    """Get ready to send texts to Python. Unless the session has its own limit, Arrow batches are kept to 4 MB.
+
+    Spark's default is sixteen times that, and each core holds a batch several times over outside the heap.
+    """
+    ship_by_value()
+    conf = SparkSession.active().conf
+    if conf.get(ARROW_BATCH_SETTING, None) is None:
+        conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
+
 def text_function(
     compute: Callable[[pa.Array], pa.Array], result_type: str, chunk_bytes: int = CHUNK_BYTES
 ) -> Callable[[Column], Column]:
     """A column function that gives `compute` whole texts in chunks of about `chunk_bytes`."""
-    ship_by_value()
+    prepare_text_tasks()
 
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(chunk) for _, chunk in text_chunks(texts, chunk_bytes)])

@@ -18,10 +18,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinfold.llm.columns import document_key, whole_text
+from kinfold.llm.columns import document_key, prepare_text_tasks, whole_text
 from kinfold.llm.ragged import byte_runs, offsets_of, ranges, slices_by_weight, text_chunks, utf8_bytes
 from kinfold.operators.frames import stack
-from kinfold.session import ship_by_value
 from kinfold.sources.storage import Folder
 from kinfold.sources.tables import materialize, read_table
 
@@ -45,7 +44,7 @@ def build_index(docs: DataFrame, folder: Folder, *, id_col: str = "doc_id", text
             for rows, texts in text_chunks(batch["text"], SEGMENT_BYTES):
                 yield _segment(batch["key"][rows], texts)
 
-    ship_by_value()
+    prepare_text_tasks()
     keyed = docs.select(document_key(id_col, text_col).alias("key"), whole_text(text_col).alias("text"))
     schema = (
         f"documents ARRAY<{keyed.schema['key'].dataType.simpleString()}>, lengths ARRAY<BIGINT>, "
@@ -91,7 +90,7 @@ def search_index(
 
         return materialize(index.mapInArrow(in_segments, schema))
 
-    ship_by_value()
+    prepare_text_tasks()
     queries = items.select(F.col(id_col).cast("string"), whole_text(text_col))
     return stack(search(Phrases.of(block, window)) for block in _blocks(queries, block_characters))
 

@@ -14,10 +14,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinfold.llm.columns import annotate, text_function, whole_text
+from kinfold.llm.columns import annotate, prepare_text_tasks, text_function, whole_text
 from kinfold.llm.ragged import character_table, code_points, offsets_of, ranges, row_numbers, row_sums, text_chunks
 from kinfold.operators.frames import aggregate
-from kinfold.session import ship_by_value
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 3
@@ -245,7 +244,7 @@ def _document_frequencies(labelled: DataFrame) -> np.ndarray:
         seen = np.flatnonzero(texts_with)
         yield pa.record_batch({"bucket": seen, "texts": texts_with[seen]})
 
-    ship_by_value()
+    prepare_text_tasks()
     partial = labelled.select("text").mapInArrow(count, "bucket BIGINT, texts BIGINT")
     totals = partial.groupBy("bucket").agg(F.sum("texts").alias("texts")).toArrow()
     frequencies = np.zeros(BUCKETS, np.int64)

@@ -12,12 +12,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kinfold.llm.columns import document_key, let, lower_ascii, whole_text, without
+from kinfold.llm.columns import document_key, let, lower_ascii, prepare_text_tasks, whole_text, without
 from kinfold.llm.ragged import offsets_of, row_numbers, slices_by_weight
 from kinfold.llm.vantage import SHARD_ROWS, shard_fingerprints, shard_pairs
 from kinfold.operators.components import connected_components, least_connected
 from kinfold.operators.skew import lookup
-from kinfold.session import ship_by_value
 from kinfold.sources.tables import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -45,7 +44,7 @@ def fingerprint_documents(
         for batch in batches:
             yield pa.record_batch({"key": batch["key"], "fingerprint": _majority_bits(batch["hashes"])})
 
-    ship_by_value()
+    prepare_text_tasks()
     words = F.regexp_extract_all(lower_ascii(whole_text(text_col)), F.lit(WORD), 0)
     hashed = docs.select(document_key(id_col, text_col).alias("key"), let(words, shingle_hashes).alias("hashes"))
     return hashed.mapInArrow(vote, f"key {hashed.schema['key'].dataType.simpleString()}, fingerprint BIGINT")

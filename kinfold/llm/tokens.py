@@ -21,8 +21,9 @@ from kinfold.llm.ragged import binary_array, character_table, code_points, offse
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 NO_MERGE = np.iinfo(np.int32).max
-# The larger a chunk, the more of its pre-tokens are repeats, which are merged only once.
-CHUNK_BYTES = 1 << 22
+# The larger a chunk, the more of its pre-tokens are repeats, which are merged only once. Its arrays take some
+# forty times its size.
+CHUNK_BYTES = 1 << 20
 # Most pairs are of bytes and early merges. Their ranks are kept in a square table, which needs no search.
 COMMON_SYMBOLS = 1_024
 OTHER, LETTER, NUMBER, SPACE = range(4)
