@@ -4,7 +4,9 @@ import json
 import re
 import tempfile
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from functools import cache
 from pathlib import Path
 
@@ -12,6 +14,8 @@ from pyspark.sql import SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scratch_in_scope: ContextVar[list["Folder"]] = ContextVar("scratch_in_scope")
+
 
 class Folder:
     """A folder on a Hadoop-compatible file system. It need not exist yet."""
@@ -98,6 +102,29 @@ def fresh_folder(spark: SparkSession, label: str) -> Folder:
     return Folder(spark, _shared_root(spark)) / f"kinfold-{label}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> Folder:
+    """A fresh folder for an intermediate result. It lasts until the end of the `scratch_scope`, if there is one."""
+    folder = fresh_folder(spark, "scratch")
+    _scratch_in_scope.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes within the block, when the block ends or fails.
+
+    Whatever is needed afterwards must be written elsewhere by then.
+    """
+    made: list[Folder] = []
+    token = _scratch_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _scratch_in_scope.reset(token)
+        for folder in made:
+            folder.delete()
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all of Spark runs on this machine."""
     return spark.sparkContext.master.partition("[")[0] in ("local", "local-cluster")

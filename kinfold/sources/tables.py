@@ -8,7 +8,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from kinfold.sources.storage import Folder, fresh_folder
+from kinfold.sources.storage import Folder, scratch_folder
 
 # How many tasks may share the rows of one input split.
 MAX_FAN_OUT = 8
@@ -61,9 +61,10 @@ def replace_table(rows: DataFrame, folder: Folder) -> DataFrame:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, into the shared folder, for a plan that reads them several times.
 
-    Unlike a cache, the copy survives the loss of executors, and each reader scans only its columns.
+    Unlike a cache, the copy survives the loss of executors, and each reader scans only its columns. A surrounding
+    `scratch_scope` frees it.
     """
-    return write_table(rows, fresh_folder(rows.sparkSession, "scratch"))
+    return write_table(rows, scratch_folder(rows.sparkSession))
 
 
 def concurrently(action: Callable, frames: Collection[DataFrame], *arguments: Iterable) -> list:

@@ -9,7 +9,7 @@ from pyspark.errors import SparkRuntimeException
 from kinfold.functions.json_text import pack, unpack
 from kinfold.sources.batch_log import BatchLog
 from kinfold.sources.keyed_table import KeyedTable
-from kinfold.sources.storage import fresh_folder
+from kinfold.sources.storage import fresh_folder, scratch_folder, scratch_scope
 from kinfold.sources.tables import materialize
 from kinfold.sources.topics import BrokerTopic, ResultLog
 from kinfold.streaming.handover import Handover
@@ -114,3 +114,14 @@ def test_versions_of_one_key_are_produced_in_their_order(spark):
     )
     records = BrokerTopic(spark, "", "documents").records(published).collect()
     assert [tuple(record) for record in records] == [(b"k", b"first"), (b"k", b"second"), (b"k", None)]
+
+
+def test_a_scope_frees_its_own_scratch_and_nothing_else(spark):
+    earlier = scratch_folder(spark).create()
+    with scratch_scope():
+        outer, result = scratch_folder(spark).create(), fresh_folder(spark, "result").create()
+        with pytest.raises(ValueError), scratch_scope():
+            inner = scratch_folder(spark).create()
+            raise ValueError
+        assert outer.exists() and not inner.exists()
+    assert earlier.exists() and result.exists() and not outer.exists()
