@@ -12,7 +12,7 @@ from kinfold.llm.ragged import CHUNK_BYTES, text_chunks
 from kinfold.session import ship_by_value
 from kinfold.sources.tables import materialize
 
-# Keys of removed rows are broadcast up to this number, which takes some 60 MB.
+# Keys that select rows are broadcast up to this number, which takes some 60 MB.
 MAX_BROADCAST_KEYS = 500_000
 ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
 
@@ -73,12 +73,19 @@ def document_key(id_col: str, text_col: str) -> Column:
 
 
 def without(docs: DataFrame, key: Column, removed: DataFrame) -> DataFrame:
-    """The rows of `docs` whose `key` is not in the one column of `removed`.
+    """The rows of `docs` whose `key` is not in the one column of `removed`."""
+    return _filter_by_keys(docs, key, removed, "anti")
 
-    The keys are counted first. If they are few, they go to the texts; otherwise both sides are shuffled.
-    """
-    name = f"removed_{uuid.uuid4().hex}"
-    keys = materialize(removed.toDF(name).distinct())
+
+def among(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
+    """The rows of `docs` whose `key` is in the one column of `wanted`."""
+    return _filter_by_keys(docs, key, wanted, "semi")
+
+
+def _filter_by_keys(docs: DataFrame, key: Column, listed: DataFrame, how: str) -> DataFrame:
+    """The keys are counted first. If they are few, they go to the texts; otherwise both sides are shuffled."""
+    name = f"listed_{uuid.uuid4().hex}"
+    keys = materialize(listed.toDF(name).distinct())
     if keys.count() <= MAX_BROADCAST_KEYS:
         keys = F.broadcast(keys)
-    return docs.join(keys, key == F.col(name), "anti")
+    return docs.join(keys, key == F.col(name), how)

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kinfold.llm.columns import document_key, let, lower_ascii, prepare_text_tasks, whole_text, without
+from kinfold.llm.columns import among, document_key, let, lower_ascii, prepare_text_tasks, whole_text, without
 from kinfold.llm.ragged import offsets_of, row_numbers, slices_by_weight
 from kinfold.llm.vantage import SHARD_ROWS, shard_fingerprints, shard_pairs
 from kinfold.operators.components import connected_components, least_connected
@@ -85,13 +85,15 @@ def drop_near_duplicates(
     grouped = materialize(_leaders(docs, id_col, text_col, shingle_words, max_distance, shard_rows))
     leads = F.col("key") == F.col("leader")
     key = document_key(id_col, text_col)
-    kept = without(docs, key, grouped.where(~leads).select("key"))
-    if grouped.where(leads).groupBy("key").count().where("count > 1").isEmpty():
+    repeated = materialize(grouped.where(leads).groupBy("key").count().where("count > 1").select("key"))
+    kept = without(docs, key, grouped.where(~leads).select("key").union(repeated))
+    if repeated.isEmpty():
         return kept
-    # Rows that share id and text can be told apart only by bringing them together. Each task sends one per key.
+    # Only rows that share id and text have to meet to be told apart. Each task sends one per key.
     copy = f"copy_{uuid.uuid4().hex}"
     order = Window.partitionBy(key).orderBy(F.xxhash64(F.to_json(F.struct("*"))))
-    return kept.withColumn(copy, F.row_number().over(order)).where(F.col(copy) == 1).drop(copy)
+    copies = among(docs, key, repeated).withColumn(copy, F.row_number().over(order))
+    return kept.union(copies.where(F.col(copy) == 1).drop(copy))
 
 
 def _leaders(

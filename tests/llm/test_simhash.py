@@ -7,7 +7,7 @@ import pytest
 from kinfold.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from kinfold.llm.vantage import VantageTree, bit_blocks, hamming_pairs
 from tests.llm import brute_force
-from tests.llm.corpus import documents, odd_rows, prose
+from tests.llm.corpus import documents, odd_rows, plan_of, prose
 from tests.rows import assert_same_rows
 
 
@@ -73,5 +73,13 @@ def test_one_unchanged_row_of_each_group_stays(spark, rows, groups):
     assert_same_rows(drop_near_duplicates(documents(spark, rows)), documents(spark, leaders))
 
 
+def test_a_repeated_row_does_not_make_the_other_texts_shuffle(spark):
+    distinct = [(number, prose(number, 40)) for number in range(20)]
+    kept = drop_near_duplicates(documents(spark, distinct + 3 * distinct[:1]))
+    unshuffled, shuffled = plan_of(kept).split("Exchange hashpartitioning")
+    assert "LeftAnti" in unshuffled and "LeftSemi" in shuffled and "LeftAnti" not in shuffled
+    assert_same_rows(kept, documents(spark, distinct))
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
