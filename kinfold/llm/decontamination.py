@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kinfold.llm.columns import document_key, record, without
 from kinfold.llm.inverted_index import build_index, indexed_documents, search_index
 from kinfold.llm.spans import merged_spans
-from kinfold.sources.storage import fresh_folder
+from kinfold.sources.storage import scratch_folder
 
 WINDOW_WORDS = 13
 MIN_HIT_PERCENT = 5
@@ -33,7 +33,7 @@ def contamination_report(
     repeated item counts once. Documents with a null or repeated id are judged by their own text. Other columns are
     ignored.
     """
-    index = build_index(docs, fresh_folder(docs.sparkSession, "index"), id_col=id_col, text_col=text_col)
+    index = build_index(docs, scratch_folder(docs.sparkSession), id_col=id_col, text_col=text_col)
     passages = search_index(index, benchmark, window=window, slop=slop)
     exact = F.col("exact")
     quoted = passages.groupBy("key").agg(

@@ -5,8 +5,7 @@ import numpy as np
 from kinfold.llm.dom import TAG_GROUPS, TEXT, TOKEN_GROUPS, Forest
 
 BOILERPLATE_TAGS = ("nav", "header", "footer", "aside", "form")
-# A marked element with more of the page's text than this is a wrapper of the layout, such as <body class="has-
-# sidebar">.
+# A marked element with more of the page's text than this only wraps the layout, like <body class="has-sidebar">.
 WRAPPER_SHARE = 0.9
 
 
