@@ -7,6 +7,7 @@ blocks are merged. Scores always come from the original vectors.
 How wide a window has to be depends on the data, so it is measured: the true neighbours of a bounded sample of queries
 are found by brute force, and the window is the narrowest that holds the wanted share of them on some curve. Clustered
 embeddings get narrow windows. Vectors without any structure get wide ones, and then cost as much as a full scan.
+Each further curve narrows the windows but shuffles all vectors once more, so only as many are searched as pay for that.
 """
 
 import math
@@ -27,15 +28,22 @@ from kinfold.sources.tables import materialize
 SHORTLISTS = "query_id BIGINT, ids ARRAY<BIGINT>, scores ARRAY<DOUBLE>"
 RANKING = "query_id BIGINT, rank INT, id BIGINT, score DOUBLE"
 # A block that more queries visit is copied, and they are shared among the copies.
-QUERIES_PER_TILE = 1_024
+QUERIES_PER_TILE = 4_096
+MAX_BLOCK_ROWS = 4_096
 PRODUCTS_AT_ONCE = 1 << 21
+# A rough rate of exchange: the inner products that take as long as sending one vector through a shuffle to Python.
+PRODUCTS_PER_SHUFFLED_VECTOR = 1_000
 
 
 @dataclass(frozen=True)
 class CurveSearch:
-    """Settings of the search. `fit_rows` and `probe_queries` bound the two samples, which is all that is collected."""
+    """Settings of the search. `fit_rows` and `probe_queries` bound the two samples, which is all that is collected.
+
+    Of the `curves` that are laid, at least `fewest_curves` are searched, in blocks of at least `block_rows` places.
+    """
 
     curves: int = 8
+    fewest_curves: int = 3
     projected_dimensions: int = 12
     block_rows: int = 512
     target_recall: float = 0.95
@@ -43,6 +51,26 @@ class CurveSearch:
     probe_queries: int = 256
 
 
+@dataclass(frozen=True)
+class Windows:
+    """A way to search: `reach` places to either side of a query, on each of the first `curves` curves."""
+
+    curves: int
+    reach: int
+    least_block_rows: int
+
+    @property
+    def block_rows(self) -> int:
+        """Blocks grow with the windows, so that a query is copied to about five of them per curve."""
+        return max(self.least_block_rows, min(self.reach // 2, MAX_BLOCK_ROWS))
+
+    def cost(self, candidates: int, queries: int) -> float:
+        """The work of scoring and of shuffling, counted in inner products."""
+        products = self.curves * queries * min(candidates, 2 * self.reach + self.block_rows)
+        shuffled = self.curves * candidates + products / self.block_rows + products / QUERIES_PER_TILE
+        return products + PRODUCTS_PER_SHUFFLED_VECTOR * shuffled
+
+
 def nearest_neighbours(
     vectors: DataFrame,
     queries: DataFrame,
@@ -65,16 +93,16 @@ def nearest_neighbours(
     candidates, queries = (materialize(_usable(rows, id_col, vector_col)) for rows in (vectors, queries))
     squares = F.aggregate("vector", F.lit(0.0), lambda total, part: total + part.cast("double") * part)
     count, width, radius = candidates.agg(F.count("*"), F.max(F.size("vector")), F.sqrt(F.max(squares))).first()
-    probes = _sample(queries, search.probe_queries)
-    if not count or not len(probes):
+    query_count = queries.count()
+    if not count or not query_count:
         return vectors.sparkSession.createDataFrame([], RANKING).withColumnRenamed("id", id_col)
 
-    sample = _matrix(_sample(candidates, search.fit_rows)["vector"], width)
+    sample = _matrix(_sample(candidates, count, search.fit_rows)["vector"], width)
     curves = Curves.fit(sample, radius or 1.0, search.curves, search.projected_dimensions)
     places = _places_on_curves(candidates, queries, curves, width)
-    truth = _exact_neighbours(candidates, probes, k, width)
-    reach = max(k + 1, _reach_for_recall(truth, places, search.target_recall))
-    shortlists = _search_windows(candidates, queries, places, reach, count, k, width, search.block_rows)
+    truth = _exact_neighbours(candidates, _sample(queries, query_count, search.probe_queries), k, width)
+    chosen = min(_windows_for_recall(truth, places, search), key=lambda windows: windows.cost(count, query_count))
+    shortlists = _search_windows(candidates, queries, places, chosen, count, k, width)
     return _merge_shortlists(shortlists, k).withColumnRenamed("id", id_col)
 
 
@@ -85,10 +113,10 @@ def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return usable.groupBy("id").agg(F.max("vector").alias("vector"))
 
 
-def _sample(rows: DataFrame, size: int) -> pa.Table:
-    """The rows whose ids have the least hashes. Only about twice as many vectors leave their tasks."""
+def _sample(rows: DataFrame, count: int, size: int) -> pa.Table:
+    """Of `count` rows, the `size` whose ids have the least hashes. Only about twice as many vectors leave their tasks."""
     drawn = rows.withColumn("draw", F.xxhash64("id") / 2.0**64 + 0.5)
-    return drawn.where(F.col("draw") <= (2 * size + 64) / max(rows.count(), 1)).orderBy("draw").limit(size).toArrow()
+    return drawn.where(F.col("draw") <= (2 * size + 64) / count).orderBy("draw").limit(size).toArrow()
 
 
 def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
@@ -148,29 +176,29 @@ def _exact_neighbours(candidates: DataFrame, probes: pa.Table, k: int, width: in
     return _merge_shortlists(candidates.mapInArrow(scan, SHORTLISTS), k)
 
 
-def _reach_for_recall(truth: DataFrame, places: DataFrame, recall: float) -> int:
-    """How many places to either side of a query hold the share `recall` of the pairs in `truth`, on some curve."""
+def _windows_for_recall(truth: DataFrame, places: DataFrame, search: CurveSearch) -> list[Windows]:
+    """For each number of curves that may be used, the narrowest windows that hold the wanted share of `truth`."""
     # The pairs number probes times k at most, and that times the curves once they are placed.
     pairs = F.broadcast(truth.select("query_id", "id"))
     asked = places.where(~F.col("is_candidate")).select(
         "curve", F.col("id").alias("query_id"), F.col("place").alias("home")
     )
     met = places.where("is_candidate").join(F.broadcast(asked.join(pairs, "query_id")), ["curve", "id"])
-    nearest = met.groupBy("query_id", "id").agg(F.min(F.abs(F.col("place") - F.col("home"))).alias("distance"))
-    return math.ceil(nearest.agg(F.percentile("distance", recall)).first()[0] or 0)
+    counts = range(min(search.fewest_curves, search.curves), search.curves + 1)
+    distance = F.abs(F.col("place") - F.col("home"))
+    nearest = met.groupBy("query_id", "id").agg(
+        *(F.min(F.when(F.col("curve") < count, distance)).alias(f"on_{count}") for count in counts)
+    )
+    reaches = nearest.agg(*(F.percentile(f"on_{count}", search.target_recall) for count in counts)).first()
+    return [Windows(count, math.ceil(reach or 0), search.block_rows) for count, reach in zip(counts, reaches)]
 
 
 def _search_windows(
-    candidates: DataFrame,
-    queries: DataFrame,
-    places: DataFrame,
-    reach: int,
-    count: int,
-    k: int,
-    width: int,
-    block_rows: int,
+    candidates: DataFrame, queries: DataFrame, places: DataFrame, chosen: Windows, count: int, k: int, width: int
 ) -> DataFrame:
     """The best `k` of each block of places for each query whose window overlaps it."""
+    places = places.where(F.col("curve") < chosen.curves)
+    reach, block_rows = max(chosen.reach, k + 1), chosen.block_rows
     first, last = f"greatest(place - {reach}, 0)", f"least(place + {reach}, {count - 1})"
     blocks = F.expr(f"explode(sequence({first} DIV {block_rows}, {last} DIV {block_rows})) AS block")
     windows = places.where(~F.col("is_candidate"))
@@ -200,6 +228,7 @@ def _shortlists(
     A matrix product picks them, with a margin for its rounding, which varies with a vector's place in the matrix. Their
     scores are then summed in the order of the components, so that equal vectors score alike wherever they are.
     """
+    ids, vectors = _without_surplus_copies(ids, vectors, k + 1)
     step = max(1, PRODUCTS_AT_ONCE // len(ids))
     rounding = 4 * vectors.shape[1] * np.finfo(float).eps * np.abs(vectors).max()
     components = np.ascontiguousarray(vectors.T)
@@ -217,6 +246,15 @@ def _shortlists(
         yield _as_shortlists(*_best(asking[row], ids[column], scores, k))
 
 
+def _without_surplus_copies(ids: np.ndarray, vectors: np.ndarray, kept: int) -> tuple[np.ndarray, np.ndarray]:
+    """Of equal vectors, only those with the `kept` smallest ids. The others lose every tie against them."""
+    as_bytes = np.ascontiguousarray(vectors).view(f"V{vectors.shape[1] * vectors.itemsize}").ravel()
+    groups = np.unique(as_bytes, return_inverse=True)[1]
+    order = np.lexsort((ids, groups))
+    order = order[np.arange(len(order)) - np.searchsorted(groups[order], groups[order]) < kept]
+    return ids[order], vectors[order]
+
+
 def _merge_shortlists(shortlists: DataFrame, k: int) -> DataFrame:
     """Each query's best `k` of all its shortlists, ranked. A task folds them as they come, sorted by query."""
 

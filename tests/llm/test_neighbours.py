@@ -6,7 +6,7 @@ import pytest
 
 from kinfold.llm import neighbours
 from kinfold.llm.hilbert import hilbert_keys
-from kinfold.llm.neighbours import CurveSearch, nearest_neighbours
+from kinfold.llm.neighbours import CurveSearch, Windows, nearest_neighbours
 from tests.llm import brute_force
 from tests.rows import assert_same_rows
 
@@ -35,11 +35,16 @@ def test_the_curve_visits_every_cell_by_steps_of_one(dimensions, bits):
 
 @pytest.mark.parametrize(("spread", "widest_reach"), [(0.05, 100), (10, 3_000)])
 def test_recall_holds_and_clustered_vectors_need_narrow_windows(spark, monkeypatch, spread, widest_reach):
-    draws, reaches, measure = np.random.default_rng(0), [], neighbours._reach_for_recall
+    draws, reaches, search_windows = np.random.default_rng(0), [], neighbours._search_windows
+
+    def noting_the_reach(candidates, queries, places, chosen, *sizes):
+        reaches.append(chosen.reach)
+        return search_windows(candidates, queries, places, chosen, *sizes)
+
     matrix = np.repeat(draws.normal(size=(100, 24)), 30, axis=0) + spread * draws.normal(size=(3_000, 24))
     matrix *= draws.uniform(0.98, 1, (3_000, 1)) / np.linalg.norm(matrix, axis=1, keepdims=True)
     vectors = dict(enumerate(draws.permutation(matrix).astype(np.float32).tolist()))
-    monkeypatch.setattr(neighbours, "_reach_for_recall", lambda *given: reaches.append(measure(*given)) or reaches[0])
+    monkeypatch.setattr(neighbours, "_search_windows", noting_the_reach)
     rows, search = table(spark, vectors.items()), CurveSearch(block_rows=32, probe_queries=100)
     found = nearest_neighbours(rows, rows.where("vec_id % 10 = 0"), 10, search=search).collect()
     truth = {(query, *pair) for query, _, *pair in ranking(vectors, range(0, 3_000, 10), 10)}
@@ -47,6 +52,20 @@ def test_recall_holds_and_clustered_vectors_need_narrow_windows(spark, monkeypat
     assert len(truth & {(row.query_id, row.vec_id, row.score) for row in found}) >= 0.9 * len(truth)
 
 
+def test_more_curves_pay_only_if_they_narrow_the_windows_enough():
+    def cost(curves, reach):
+        return Windows(curves, reach, 512).cost(candidates=10**8, queries=5 * 10**6)
+
+    assert cost(3, 400) < cost(8, 100) < cost(3, 1_000_000)
+    assert [Windows(3, reach, 512).block_rows for reach in (10, 4_000, 10**9)] == [512, 2_000, 4_096]
+
+
+def test_a_block_scores_only_those_copies_that_can_win():
+    vectors = np.array([[1.0, 2.0]] * 500 + [[1.0, 2.5]])
+    ids, kept = neighbours._without_surplus_copies(np.arange(501)[::-1], vectors, 3)
+    assert dict(zip(ids.tolist(), kept[:, 1].tolist())) == {0: 2.5, 1: 2.0, 2: 2.0, 3: 2.0}
+
+
 def test_among_masses_of_equal_vectors_the_smallest_ids_win(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "QUERIES_PER_TILE", 8)
     vectors = {number: [0.5, 0.25, 0.125] if number % 2 == 0 else [-0.5, number / 2048, 0.0] for number in range(600)}
