@@ -5,6 +5,10 @@ from pyspark.sql import DataFrame
 from kinfold.operators.frames import aggregate, stack_labelled
 from kinfold.operators.store import merge
 from kinfold.sources.batch_log import BatchLog
+from kinfold.sources.storage import scratch_scope
+
+# With more changes per stored document than this, so many are touched that picking them out saves little.
+FEW_CHANGES_PER_DOCUMENT = 0.5
 
 
 def merge_into_store(
@@ -20,8 +24,11 @@ def merge_into_store(
     feeds = {"parents": parents, "children": children}
     feeds = {name: rows.where(f"seq > {reached[name]}") if name in reached else rows for name, rows in feeds.items()}
     positions = stack_labelled("feed", {name: rows.select("seq") for name, rows in feeds.items()})
-    newest = dict(aggregate(positions, ["feed"], seq="max(seq)").collect())
-    if newest or last < 0:
+    unmerged = aggregate(positions, ["feed"], seq="max(seq)", changes="count(*)").collect()
+    if unmerged or last < 0:
         store = copies.read_last() if last >= 0 else original
-        copies.append(merge(store, *feeds.values(), child_key=child_key), last + 1, reached | newest)
+        few_changes = sum(row.changes for row in unmerged) <= FEW_CHANGES_PER_DOCUMENT * store.count()
+        with scratch_scope():
+            merged = merge(store, *feeds.values(), child_key=child_key, few_changes=few_changes)
+            copies.append(merged, last + 1, reached | {row.feed: row.seq for row in unmerged})
     return copies.read_last().where("listed AND parent IS NOT NULL").drop("listed")

@@ -4,6 +4,7 @@ A null `parent` marks a deleted document. Children are known only by a field of
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from kinfold.functions.lists import in_rank_order, ranked_list
 from kinfold.functions.sql import literal, quoted
@@ -11,6 +12,10 @@ from kinfold.operators.changes import latest
 from kinfold.operators.frames import aggregate, extend, stack
 from kinfold.operators.routing import place
 from kinfold.operators.skew import lookup
+from kinfold.sources.tables import materialize
+
+# The hashes of touched keys are broadcast up to this number. They have eight bytes each, whatever the type of key.
+MAX_BROADCAST_HASHES = 4_000_000
 
 
 def flatten(store: DataFrame) -> DataFrame:
@@ -21,7 +26,9 @@ def flatten(store: DataFrame) -> DataFrame:
     return extend(elements, pos="coalesce(pos + 1, 0)")
 
 
-def merge(store: DataFrame, parents: DataFrame, children: DataFrame, *, child_key: str) -> DataFrame:
+def merge(
+    store: DataFrame, parents: DataFrame, children: DataFrame, *, child_key: str, few_changes: bool = False
+) -> DataFrame:
     """The store after the given changes.
 
     A stored child keeps its place if all its changes are upserts that name its document, and is removed
@@ -30,11 +37,12 @@ def merge(store: DataFrame, parents: DataFrame, children: DataFrame, *, child_ke
     child, which are not `listed`.
 
     Only the keys of stored children meet the changes. The documents themselves are shuffled once and
-    edited in place.
+    edited in place. With `few_changes`, the touched ones are picked out first and the rest is not shuffled at all;
+    the result is the same.
     """
     stored = extend(store, listed="listed IS NOT FALSE" if "listed" in store.columns else "true")
     updates = _child_edits(store, children, child_key).join(latest(parents), "key", "full")
-    joined = stored.join(updates, "key", "full")
+    joined = _join_touched(stored, updates) if few_changes else stored.join(updates, "key", "full")
     # A null `pos` ranks stored children, by their place, before all that enter.
     untouched = """transform(
         array_except(transform(children, (child, place) -> place), coalesce(edited, array())),
@@ -70,6 +78,18 @@ def audit(store: DataFrame, *, parent_key: str, child_key: str, foreign_key: str
     return stack(rows.selectExpr("key", "pos", f"{literal(name)} AS problem") for name, rows in problems.items())
 
 
+def _join_touched(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    """The full outer join on `key`, which documents without an update bypass unless the updates are too many."""
+    updates = materialize(updates)
+    if updates.count() > MAX_BROADCAST_HASHES:
+        return stored.join(updates, "key", "full")
+    # Equal numbers of different widths hash differently.
+    as_stored = F.col("key").try_cast(stored.schema["key"].dataType)
+    hashes = F.broadcast(updates.select(F.xxhash64(as_stored).alias("_hash")))
+    touched, untouched = (stored.join(hashes, F.xxhash64("key") == F.col("_hash"), how) for how in ("semi", "anti"))
+    return stack([touched.join(updates, "key", "full"), untouched])
+
+
 def _child_edits(store: DataFrame, children: DataFrame, child_key: str) -> DataFrame:
     """Per document, the places whose stored child is `edited`, and the ranked rows to be `placed` in it."""
     changed = aggregate(

@@ -15,6 +15,7 @@ from kinfold.jobs.publish import current_documents, publish, publish_delta
 from kinfold.jobs.repair import repair
 from kinfold.operators.documents import build_documents
 from kinfold.operators.encode import encode_documents, restore_documents
+from kinfold.operators.store import merge
 from kinfold.plans.messages import quarantine_malformed
 from kinfold.plans.shop import LINE, ORDER_DOCUMENT, Shop
 from kinfold.records import DocumentType
@@ -180,6 +181,15 @@ def test_merging_period_by_period_equals_merging_at_once_and_a_rerun_changes_not
     assert_same_rows(merged, odd_shop.merge_into_document_store())
 
 
+@pytest.mark.parametrize("most_hashes", [0, 10_000])
+def test_untouched_documents_bypass_the_merge_if_few_keys_are_touched(shop, odd_shop, monkeypatch, capsys, most_hashes):
+    monkeypatch.setattr("kinfold.operators.store.MAX_BROADCAST_HASHES", most_hashes)
+    merged = merge(shop.store(), *shop.feeds(), child_key="id", few_changes=True)
+    merged.explain()
+    assert ("LeftAnti, BuildRight" in capsys.readouterr().out) == bool(most_hashes)
+    assert_same_rows(merged.where("listed AND parent IS NOT NULL").drop("listed"), odd_shop.merge_into_document_store())
+
+
 def test_a_scheduled_refresh_goes_on_from_its_saved_position(shop, odd_shop, folder):
     log = BatchLog(folder)
     publish_delta(*(changes.where("seq <= 1150") for changes in shop.feeds()), ORDER_DOCUMENT, log)
