@@ -12,16 +12,17 @@ from kinfold.operators.encode import encode_documents, restore_documents
 from kinfold.operators.history import child_changes
 from kinfold.plans.shop import FEEDS, LINE_FIELDS, ORDER_DOCUMENT, SOURCE, Shop, order_documents
 from kinfold.sources.batch_log import BatchLog
-from kinfold.sources.storage import fresh_folder
+from kinfold.sources.storage import fresh_folder, scratch_scope
 from kinfold.sources.tables import write_table
 
 
 def publish_document_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every version of every document, one per causing message, with null records for deleted orders."""
-    changelog = _topic_changelog(spark, data_dir)
-    versions = changelog.with_children(changelog.versions().select("key", "seq", "from_child", "op", "parent"))
-    records = encode_documents(versions, ORDER_DOCUMENT).selectExpr("msg_key", "msg_value", SOURCE, "seq")
-    log = write_table(records, fresh_folder(spark, "changelog"))
+    with scratch_scope():
+        changelog = _topic_changelog(spark, data_dir)
+        versions = changelog.with_children(changelog.versions().select("key", "seq", "from_child", "op", "parent"))
+        records = encode_documents(versions, ORDER_DOCUMENT).selectExpr("msg_key", "msg_value", SOURCE, "seq")
+        log = write_table(records, fresh_folder(spark, "changelog"))
     return order_documents(restore_documents(log, ORDER_DOCUMENT), "source", "seq")
 
 
