@@ -14,7 +14,7 @@ from kinfold.llm.reports import corpus_table, text_table
 from kinfold.llm.secrets import redact_secrets
 from kinfold.llm.simhash import drop_near_duplicates
 from kinfold.llm.tokens import BytePairVocabulary, count_tokens
-from kinfold.sources.storage import fresh_folder
+from kinfold.sources.storage import fresh_folder, scratch_scope
 from kinfold.sources.tables import write_table
 
 
@@ -56,9 +56,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table `documents`. Each result is stored in the shared folder, under the stage's name."""
+    """Apply the stages to the table `documents`. Each result is stored in the shared folder, under the stage's name.
+
+    What a stage needed on the way, such as its index or fingerprints, is freed before the next one starts.
+    """
     output = fresh_folder(spark, "corpus")
     docs = text_table(spark, sf_dir)
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), output / name)
+        with scratch_scope():
+            docs = write_table(stage(spark, docs, sf_dir), output / name)
     return docs
