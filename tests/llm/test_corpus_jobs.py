@@ -4,6 +4,7 @@ import hashlib
 import html
 import re
 import zlib
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -124,6 +125,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder, data_dir):
     assert_same_rows(plan.where("piece_start = 0").select("doc_id"), docs.select("doc_id"))
 
 
-def test_an_empty_corpus_passes_through_the_pipeline(spark, data_dir):
+def test_an_empty_corpus_passes_through_the_pipeline_and_leaves_no_scratch(spark, data_dir):
     documents(spark, []).write.parquet(f"{data_dir}/documents.parquet")
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*-scratch-*"))
     assert corpus_pipeline.run(spark, data_dir).collect() == []
+    assert set(shared.glob("*-scratch-*")) == before
