@@ -17,7 +17,6 @@ from kinfold.llm.quality import score_quality, train_quality_model
 from kinfold.llm.secrets import KNOWN_PATTERNS, RANDOM_KIND, scan_secrets
 from kinfold.llm.simhash import near_duplicate_groups
 from kinfold.llm.tokens import BytePairVocabulary, count_tokens
-from kinfold.sources.storage import Folder
 
 SMALLEST_SPLIT_BYTES = 4 << 20
 CONTEXT_TOKENS = 1_024
@@ -33,8 +32,9 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def text_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """A table of texts, which are slow to process. One too small to give each core a split is dealt out among them."""
     table, cores = corpus_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    is_small = (Folder(spark, data_dir) / f"{name}.parquet").size() < cores * SMALLEST_SPLIT_BYTES
-    return table.repartition(cores) if is_small else table
+    # The reader has listed the files already; doing so again is slow on an object store.
+    file_bytes = int(str(table._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+    return table.repartition(cores) if file_bytes < cores * SMALLEST_SPLIT_BYTES else table
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

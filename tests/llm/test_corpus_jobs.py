@@ -13,7 +13,7 @@ import corpus_pipeline
 from kinfold.llm import reports
 from kinfold.sources.tables import write_table
 from tests.llm import brute_force
-from tests.llm.corpus import SYLLABLES, documents, odd_rows, prose
+from tests.llm.corpus import SYLLABLES, documents, odd_rows, plan_of, prose
 from tests.rows import assert_same_rows
 
 
@@ -38,6 +38,14 @@ def data_dir(spark, tmp_path):
     return str(tmp_path)
 
 
+@pytest.mark.parametrize(("split_bytes", "dealt_out"), [(1, False), (4 << 20, True)])
+def test_only_a_small_table_is_dealt_out_on_any_file_system(spark, sample_dir, monkeypatch, split_bytes, dealt_out):
+    monkeypatch.setattr(reports, "SMALLEST_SPLIT_BYTES", split_bytes)
+    session = spark.newSession()
+    session.conf.set("fs.viewfs.mounttable.elsewhere.link./tables", Path(sample_dir).resolve().as_uri())
+    assert ("Exchange" in plan_of(reports.text_table(session, "viewfs://elsewhere/tables"))) == dealt_out
+
+
 def test_near_duplicates(spark, sample_dir, texts):
     prints = {key: brute_force.fingerprint(text) for key, text in texts}
     expected = [(key, f"{prints[key]:016x}", least) for key, least in brute_force.least_reachable(prints).items()]
