@@ -102,6 +102,7 @@ class _PageReader(HTMLParser):
         self.open_tags = Counter()
         self.block = 0
         self.run = None
+        self.line_has_text = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         is_block = tag in GROUP_OF_TAG
@@ -140,9 +141,9 @@ class _PageReader(HTMLParser):
         if node is None:
             return
         if self.run is None:
-            if data.isspace() and forest.block[-1] != self.block:
+            if data.isspace() and not self.line_has_text:
                 return
-            self.run = forest.add(node, TEXT, block=self.block)
+            self.run, self.line_has_text = forest.add(node, TEXT, block=self.block), True
         forest.text[self.run].append(data)
         if self.open_tags["a"]:
             forest.linked[self.run] += len(data.strip())
@@ -157,7 +158,7 @@ class _PageReader(HTMLParser):
             super().close()
 
     def _break_line(self) -> None:
-        self.block, self.run = self.block + 1, None
+        self.block, self.run, self.line_has_text = self.block + 1, None, False
 
 
 def _read_attributes(attrs: list[tuple[str, str | None]]) -> tuple[int, bool, bool | None]:

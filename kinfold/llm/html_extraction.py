@@ -60,7 +60,9 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees, *, html_col: str =
         forest, tree = _parse(html)
         is_text = np.array(forest.group) == TEXT
         kept = decode_subtree(tree, model.log_odds(node_features(forest, tree)), is_text)
-        return pa.array(_render(forest, tree, np.flatnonzero(kept & is_text)), pa.string())
+        # White space between two inline elements parts their words, whatever the model makes of it.
+        blank = np.array(["".join(pieces).isspace() for pieces in forest.text])
+        return pa.array(_render(forest, tree, np.flatnonzero(kept & is_text | blank)), pa.string())
 
     return annotate(pages, record(text=text_function(extract, "STRING")(whole_text(html_col))))
 
