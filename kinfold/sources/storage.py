@@ -111,7 +111,7 @@ def scratch_folder(spark: SparkSession) -> Folder:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders that this thread makes within the block, when the block ends or fails.
+    """Remove the scratch folders that the block makes, also through `concurrently`, when it ends or fails.
 
     Whatever is needed afterwards must be written elsewhere by then.
     """

@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Callable, Collection, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
@@ -68,10 +69,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def concurrently(action: Callable, frames: Collection[DataFrame], *arguments: Iterable) -> list:
-    """Like `map`, for an action that runs Spark jobs: they run side by side, in the caller's job group."""
+    """Like `map`, for an action that runs Spark jobs: side by side, in the caller's job group and scratch scope."""
     with ThreadPoolExecutor(len(frames)) as pool:
         calls = [
-            pool.submit(inheritable_thread_target(rows.sparkSession)(action), rows, *rest)
+            pool.submit(copy_context().run, inheritable_thread_target(rows.sparkSession)(action), rows, *rest)
             for rows, *rest in zip(frames, *arguments)
         ]
         return [call.result() for call in calls]

@@ -10,7 +10,7 @@ from kinfold.functions.json_text import pack, unpack
 from kinfold.sources.batch_log import BatchLog
 from kinfold.sources.keyed_table import KeyedTable
 from kinfold.sources.storage import fresh_folder, scratch_folder, scratch_scope
-from kinfold.sources.tables import materialize
+from kinfold.sources.tables import concurrently, materialize
 from kinfold.sources.topics import BrokerTopic, ResultLog
 from kinfold.streaming.handover import Handover
 from tests.odd_shop import START
@@ -125,3 +125,10 @@ def test_a_scope_frees_its_own_scratch_and_nothing_else(spark):
             raise ValueError
         assert outer.exists() and not inner.exists()
     assert earlier.exists() and result.exists() and not outer.exists()
+
+
+def test_a_scope_frees_the_scratch_of_actions_that_run_side_by_side(spark):
+    with scratch_scope():
+        made = concurrently(lambda rows: scratch_folder(rows.sparkSession).create(), 2 * [spark.range(1)])
+        assert all(folder.exists() for folder in made)
+    assert not any(folder.exists() for folder in made)
