@@ -4,6 +4,9 @@ Each stage takes `(spark, docs, sf_dir)` and works on all that the one before it
 columns that they were given, extra ones included. An empty table passes through every stage as an empty table.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +17,11 @@ from kinfold.llm.reports import corpus_table, text_table
 from kinfold.llm.secrets import redact_secrets
 from kinfold.llm.simhash import drop_near_duplicates
 from kinfold.llm.tokens import BytePairVocabulary, count_tokens
-from kinfold.sources.storage import fresh_folder, scratch_scope
-from kinfold.sources.tables import write_table
+from kinfold.session import get_session
+from kinfold.sources.storage import Folder, fresh_folder, scratch_scope
+from kinfold.sources.tables import replace_table
+
+ORIGIN_NOTE = "_origin.json"
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,14 +61,43 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table `documents`. Each result is stored in the shared folder, under the stage's name.
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the table `documents`, and store each result under the stage's name.
 
-    What a stage needed on the way, such as its index or fingerprints, is freed before the next one starts.
+    The results go to `output_dir`, by default a new folder in the shared one. A result appears only once it is whole,
+    so a run that was cut short resumes on the same `output_dir` at its first unfinished stage. What a stage needed on
+    the way, such as its index or fingerprints, is freed before the next one starts.
     """
-    output = fresh_folder(spark, "corpus")
-    docs = text_table(spark, sf_dir)
+    output = Folder(spark, output_dir) if output_dir else fresh_folder(spark, "corpus")
+    _claim(output, sf_dir)
+    docs, resuming = text_table(spark, sf_dir), True
     for name, stage in STAGES:
-        with scratch_scope():
-            docs = write_table(stage(spark, docs, sf_dir), output / name)
+        resuming = resuming and (output / name).exists()
+        if resuming:
+            docs = spark.read.parquet((output / name).path)
+        else:
+            with scratch_scope():
+                docs = replace_table(stage(spark, docs, sf_dir), output / name)
     return docs
+
+
+def _claim(output: Folder, sf_dir: str) -> None:
+    """Record what `output` is made from, and refuse to resume it from anything else."""
+    origin = {"input": str(sf_dir), "stages": [name for name, _ in STAGES]}
+    recorded = output.read_note(ORIGIN_NOTE)
+    if recorded is None:
+        output.write_note(ORIGIN_NOTE, origin)
+    elif recorded != origin:
+        raise ValueError(f"{output.path} was started with {recorded} and cannot resume with {origin}")
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into a plan of training sequences.")
+    parser.add_argument("data_dir", help="the folder of the tables documents and benchmark")
+    parser.add_argument("output", help="the folder for the stages' results; a used one is resumed")
+    arguments = parser.parse_args(argv)
+    run(get_session("corpus pipeline"), arguments.data_dir, arguments.output)
+
+
+if __name__ == "__main__":
+    main()
