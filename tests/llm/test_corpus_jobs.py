@@ -4,6 +4,7 @@ import hashlib
 import html
 import re
 import zlib
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -139,3 +140,23 @@ def test_an_empty_corpus_passes_through_the_pipeline_and_leaves_no_scratch(spark
     before = set(shared.glob("*-scratch-*"))
     assert corpus_pipeline.run(spark, data_dir).collect() == []
     assert set(shared.glob("*-scratch-*")) == before
+
+
+def test_a_failed_run_resumes_at_its_first_unfinished_stage(spark, data_dir, monkeypatch):
+    documents(spark, [(1, "one"), (2, "two"), (3, "three")]).write.parquet(f"{data_dir}/documents.parquet")
+    started, output = [], f"{data_dir}/output"
+
+    def run_filters(**conditions):
+        def stage(name, spark, docs, sf_dir):
+            started.append(name)
+            return docs.where(conditions[name])
+
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, partial(stage, name)) for name in conditions])
+        return corpus_pipeline.run(spark, data_dir, output)
+
+    with pytest.raises(Exception, match="cut short"):
+        run_filters(first="doc_id > 1", second="IF(doc_id = 3, raise_error('cut short'), true)")
+    assert_same_rows(run_filters(first="doc_id > 1", second="doc_id < 3").select("doc_id"), [(2,)])
+    assert started == ["first", "second", "second"]
+    with pytest.raises(ValueError, match="cannot resume"):
+        corpus_pipeline.run(spark, f"{data_dir}/other", output)
