@@ -108,13 +108,15 @@ def nearest_neighbours(
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     rows = rows.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
-    finite = F.forall("vector", lambda part: part.isNotNull() & (F.abs(part) < math.inf))
-    usable = rows.where(F.col("id").isNotNull() & finite & F.exists("vector", lambda part: part != 0))
+    least, greatest = F.array_min("vector"), F.array_max("vector")
+    # NaN sorts above infinity, and looking for a value in vain gives null if a component is null.
+    finite = (least > -math.inf) & (greatest < math.inf) & ~F.array_contains("vector", math.inf)
+    usable = rows.where(F.col("id").isNotNull() & finite & ((least != 0) | (greatest != 0)))
     return usable.groupBy("id").agg(F.max("vector").alias("vector"))
 
 
 def _sample(rows: DataFrame, count: int, size: int) -> pa.Table:
-    """Of `count` rows, the `size` whose ids have the least hashes. Only about twice as many vectors leave their tasks."""
+    """Of `count` rows, the `size` whose ids have the least hashes. Only about twice as many leave their tasks."""
     drawn = rows.withColumn("draw", F.xxhash64("id") / 2.0**64 + 0.5)
     return drawn.where(F.col("draw") <= (2 * size + 64) / count).orderBy("draw").limit(size).toArrow()
 
@@ -201,11 +203,11 @@ def _search_windows(
     reach, block_rows = max(chosen.reach, k + 1), chosen.block_rows
     first, last = f"greatest(place - {reach}, 0)", f"least(place + {reach}, {count - 1})"
     blocks = F.expr(f"explode(sequence({first} DIV {block_rows}, {last} DIV {block_rows})) AS block")
-    windows = places.where(~F.col("is_candidate"))
-    visits = windows.select("curve", blocks).groupBy("curve", "block").count()
-    tiles = visits.select("curve", "block", F.ceil(F.col("count") / QUERIES_PER_TILE).alias("tiles"))
+    visits = places.where(~F.col("is_candidate")).select("*", blocks)
+    tiles = visits.groupBy("curve", "block").agg(F.ceil(F.count("*") / QUERIES_PER_TILE).alias("tiles"))
 
-    visitors = windows.join(queries, "id").select("*", blocks).join(tiles, ["curve", "block"])
+    # Vectors are joined in last, so that their copies cross only the shuffle into the tiles.
+    visitors = visits.join(tiles, ["curve", "block"]).join(queries, "id")
     visitors = visitors.withColumn("tile", F.pmod(F.xxhash64("id"), "tiles"))
     members = places.where("is_candidate").withColumn("block", F.expr(f"place DIV {block_rows}"))
     members = members.join(tiles, ["curve", "block"]).join(candidates, "id")

@@ -77,6 +77,7 @@ def test_among_masses_of_equal_vectors_the_smallest_ids_win(spark, monkeypatch):
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     usable = {1: [1.0, 0.0], 2: [100.0, 1.0], 3: [-1.0, -2.0], 4: [0.5, 0.0]}
     unusable = [(5, None), (6, [0.0, -0.0]), (7, [1.0, None]), (8, [math.nan, 1.0]), (9, [-math.inf, 1.0]), (10, [])]
+    unusable += [(11, [1.0, math.inf]), (12, [None]), (13, [math.nan])]
     rows = table(
         spark, [*(usable | {4: [0.5]}).items(), *unusable, (None, [1.0, 1.0]), (1, [1.0, 0.0]), (2, [3.0, 3.0])]
     )
