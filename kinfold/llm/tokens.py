@@ -2,6 +2,9 @@
 
 A chunk of texts is cut into pre-tokens, and its distinct pre-tokens are laid end to end in one array of symbols. In
 each step every pre-token merges its own lowest-ranked pair, all at once. The symbols that survive are the tokens.
+
+A pre-token takes a step for each rank that it uses, which are thousands for a page of letters without a blank. It is
+therefore first cut between any two bytes that no merge joins. The parts cannot affect each other, so counts stay exact.
 """
 
 import json
@@ -36,13 +39,17 @@ WHITE_SPACE = r"[\t-\r\x{85}\p{Z}]"
 
 @dataclass(frozen=True)
 class BytePairVocabulary:
-    """The merge table of a byte-level BPE tokenizer: `pairs` ascending with their `ranks`, and `products` by rank."""
+    """The merge table of a byte-level BPE tokenizer: `pairs` ascending with their `ranks`, and `products` by rank.
+
+    `joinable[a, b]` says whether any merge joins a symbol that ends in the byte a to one that starts with the byte b.
+    """
 
     size: int
     byte_symbols: np.ndarray
     pairs: np.ndarray
     ranks: np.ndarray
     products: np.ndarray
+    joinable: np.ndarray
     special_tokens: tuple[str, ...]
 
     @classmethod
@@ -67,6 +74,7 @@ class BytePairVocabulary:
             pairs=pairs[ranks],
             ranks=ranks,
             products=np.array([ids[left + right] for left, right in merges], np.int32),
+            joinable=_joinable_bytes(merges),
             special_tokens=tuple(sorted((token["content"] for token in spec["added_tokens"]), key=len, reverse=True)),
         )
 
@@ -81,11 +89,19 @@ class BytePairVocabulary:
             return row_sums(self.count(parts.flatten(), specials_done + 1) + 1, parts.offsets.to_numpy(), np.int64) - 1
         pre_tokens, offsets = pre_tokenize(texts)
         encoded = pre_tokens.dictionary_encode()
-        return row_sums(self._survivors(encoded.dictionary)[encoded.indices.to_numpy()], offsets, np.int64)
+        return row_sums(self._tokens_in(encoded.dictionary)[encoded.indices.to_numpy()], offsets, np.int64)
 
-    def _survivors(self, pre_tokens: pa.Array) -> np.ndarray:
-        """How many symbols are left of each pre-token when none of its pairs merges any more."""
+    def _tokens_in(self, pre_tokens: pa.Array) -> np.ndarray:
+        """The number of tokens in each pre-token, summed over the parts that no merge can join."""
         data, offsets = utf8_bytes(pre_tokens)
+        cuts = np.zeros(len(data) + 1, bool)
+        cuts[1:-1] = ~self.joinable[data[:-1], data[1:]]
+        cuts[offsets] = True
+        places = np.flatnonzero(cuts)
+        return row_sums(self._survivors(data, places), np.searchsorted(places, offsets), np.int64)
+
+    def _survivors(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """How many symbols are left of each row of bytes when none of its pairs merges any more."""
         symbols, lengths = self.byte_symbols[data], np.diff(offsets)
         survivors, active = lengths.copy(), np.arange(len(lengths))
         last = np.zeros(len(symbols), bool)
@@ -191,6 +207,14 @@ def _byte_alphabet() -> list[str]:
     return [chr(byte) if chr(byte).isprintable() and byte != ord(" ") else chr(next(spare)) for byte in range(256)]
 
 
+def _joinable_bytes(merges: list[list[str]]) -> np.ndarray:
+    byte_of = {character: byte for byte, character in enumerate(_byte_alphabet())}
+    joinable = np.zeros((256, 256), bool)
+    for left, right in merges:
+        joinable[byte_of[left[-1]], byte_of[right[0]]] = True
+    return joinable
+
+
 def _is_plain_byte_level(spec: dict) -> bool:
     model, splitter = spec["model"], spec["pre_tokenizer"] or {}
     return (

@@ -1,6 +1,8 @@
 import os
+import random
 import sys
 from pathlib import Path
+from string import ascii_lowercase, digits, punctuation
 
 import pyarrow as pa
 import pytest
@@ -13,6 +15,7 @@ from tests.llm.corpus import documents, odd_rows, plan_of
 from tests.rows import assert_same_rows
 
 TRICKY = [*"'stmdlrevS a1é中😀!\n\t\xa0\x1c ²", "'ll", "'re", "  ", "<|endoftext|>", "<|endoftext", "aaaa", "===", "the"]
+ALPHABETS = [ascii_lowercase, "ACGT", digits, punctuation, " \n\t", "наостипр", "の一是不了人"]
 
 
 @pytest.fixture(scope="module")
@@ -32,6 +35,24 @@ def test_counts_equal_those_of_the_library(vocabulary, library, texts):
     assert vocabulary.count(pa.array(texts)).tolist() == expected
 
 
+@pytest.mark.parametrize("alphabet", ALPHABETS)
+def test_a_very_long_pre_token_is_counted_as_the_library_counts_it(vocabulary, library, alphabet):
+    text = "".join(random.Random(0).choices(alphabet, k=20_000))
+    assert vocabulary.count(pa.array([text])).tolist() == [len(library.encode(text))]
+
+
+def test_letters_without_a_blank_take_few_merging_steps(vocabulary, monkeypatch):
+    steps, rank = [], BytePairVocabulary._rank
+
+    def noting_the_step(self, left, right):
+        steps.append(len(left))
+        return rank(self, left, right)
+
+    monkeypatch.setattr(BytePairVocabulary, "_rank", noting_the_step)
+    vocabulary.count(pa.array(["".join(random.Random(0).choices(ascii_lowercase, k=200_000))]))
+    assert 0 < len(steps) < 200
+
+
 def test_characters_of_all_planes_are_split_as_the_library_splits_them(library):
     characters = [
         chr(code) for code in [*range(0x3000), *range(0x3000, sys.maxunicode, 13)] if not 0xD800 <= code < 0xE000
