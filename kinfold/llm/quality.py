@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinfold.llm.columns import annotate, record, text_function, whole_text
+from kinfold.llm.columns import MAX_BROADCAST_KEYS, annotate, record, text_function, whole_text
 from kinfold.llm.ragged import byte_runs, character_table, code_points, matrix_rows, row_numbers, row_sums, utf8_bytes
 from kinfold.session import ship_by_value
 
@@ -89,15 +89,14 @@ def train_quality_model(
     """Learn from all documents that `labels` marks 0 (bad) or 1 (good). Other labels and null ids are ignored.
 
     `pooling` is the weight of the pooled covariance in each class's, and `ridge` that of the sphere, whose axes are the
-    overall deviations of the statistics. A repeated document counts each time, and one with both labels is bad. The
-    labels are joined to the statistics, so no text is shuffled.
+    overall deviations of the statistics. A repeated document counts each time, and one with both labels is bad. No text
+    is shuffled.
     """
     if not (0 <= pooling <= 1 and 0 < ridge <= 1):
         raise ValueError("pooling must lie in [0, 1] and ridge in (0, 1]")
     marks = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
-    marks = marks.where("label IN (0, 1)").groupBy("id").agg(F.min("label").alias("label"))
-    statistics = text_function(_statistics_lists, "ARRAY<DOUBLE>")(whole_text(text_col))
-    moments = _class_moments(docs.select(F.col(id_col).alias("id"), statistics.alias("statistics")).join(marks, "id"))
+    texts = docs.select(F.col(id_col).alias("id"), whole_text(text_col).alias("text"))
+    moments = _class_moments(_labelled_statistics(texts, marks.where("label IN (0, 1)")))
     counts = moments[:, 0, 0]
     prior = float((counts[1] + 1) / (counts.sum() + 2))
     if not counts.all():
@@ -151,6 +150,19 @@ def document_statistics(texts: pa.Array) -> np.ndarray:
     return np.stack([values[name] for name in STATISTICS], axis=1)
 
 
+def _labelled_statistics(texts: DataFrame, marks: DataFrame) -> DataFrame:
+    """The `statistics` and `label` of each marked text.
+
+    The marks are counted first. If they are few, they go to the texts, and only marked texts are measured. Otherwise
+    all are, and it is their statistics that are shuffled.
+    """
+    statistics = text_function(_statistics_lists, "ARRAY<DOUBLE>")("text").alias("statistics")
+    labels = marks.groupBy("id").agg(F.min("label").alias("label"))
+    if marks.count() <= MAX_BROADCAST_KEYS:
+        return texts.join(F.broadcast(labels), "id").select(statistics, "label")
+    return texts.select("id", statistics).join(labels, "id")
+
+
 def _statistics_lists(texts: pa.Array) -> pa.Array:
     return matrix_rows(document_statistics(texts))
 

@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from kinfold.llm import quality
 from kinfold.llm.quality import ClassDensity, score_quality, train_quality_model
 from tests.llm.corpus import documents, odd_rows, prose
 
@@ -22,12 +23,24 @@ def labels(spark, rows):
     return spark.createDataFrame([(*row, "extra") for row in rows], "doc_id BIGINT, quality INT, text STRING")
 
 
-@pytest.fixture(scope="module")
-def model(spark):
+def trained(spark):
     marks = [(number, int(number % 4 > 0)) for number in range(400)] + [(1, None), (None, 0), (2, 1), (3, 7), (9000, 0)]
     return train_quality_model(documents(spark, [*map(example, range(400)), *odd_rows()]), labels(spark, marks))
 
 
+@pytest.fixture(scope="module")
+def model(spark):
+    return trained(spark)
+
+
+def test_labels_too_many_to_broadcast_give_the_same_model(spark, model, monkeypatch):
+    monkeypatch.setattr(quality, "MAX_BROADCAST_KEYS", 0)
+    shuffled = trained(spark)
+    assert shuffled.prior == model.prior
+    for density, expected in zip(shuffled.densities, model.densities, strict=True):
+        assert density.mean == pytest.approx(expected.mean) and density.whitener == pytest.approx(expected.whitener)
+
+
 def test_unseen_documents_are_told_apart(spark, model):
     scored = score_quality(documents(spark, map(example, range(1_000, 1_300))), model).collect()
     assert np.mean([(row.score >= 0.3) == (row.doc_id % 4 > 0) for row in scored]) > 0.98
