@@ -19,7 +19,10 @@ from kinfold.llm.spans import pattern_spans, replace_spans, running
 
 @dataclass(frozen=True)
 class SecretPattern:
-    """A known form of secret: `group` of `pattern`, if it has at least `min_length` characters."""
+    """A known form of secret: a match of `pattern` whose value has at least `min_length` characters.
+
+    The value is the part named by `group`, which must end the match.
+    """
 
     kind: str
     pattern: str
@@ -52,6 +55,8 @@ def scan_secrets(docs: DataFrame, *, text_col: str = "text", fdr: float = FALSE_
     The kinds are those of `KNOWN_PATTERNS`, which may overlap each other, and `random` for a token that the battery
     does not clear and no known secret covers. The list is sorted by start, then by kind in that order. The texts are
     read twice: first for the thresholds, in which a repeated row counts each time, and then for the spans.
+
+    A span is a whole match, so that of an assignment starts at its keyword.
     """
     text = whole_text(text_col)
     return annotate(docs, F.struct(secret_spans(text, clearing_steps(docs, text, fdr)).alias("secrets")))
@@ -60,10 +65,13 @@ def scan_secrets(docs: DataFrame, *, text_col: str = "text", fdr: float = FALSE_
 def redact_secrets(
     docs: DataFrame, *, text_col: str = "text", fdr: float = FALSE_DISCOVERY_RATE, replacement: str = "[SECRET]"
 ) -> DataFrame:
-    """Put `replacement` for each stretch of text that `scan_secrets` finds. All rows stay, and null texts stay null."""
+    """Put `replacement` for each secret that `scan_secrets` finds; of an assignment, only for its value.
+
+    All rows stay, and null texts stay null.
+    """
     text = whole_text(text_col)
     thresholds = clearing_steps(docs, text, fdr)
-    redacted = let(text, lambda text: replace_spans(text, secret_spans(text, thresholds), replacement))
+    redacted = let(text, lambda text: replace_spans(text, secret_spans(text, thresholds, values_only=True), replacement))
     return docs.withColumn(text_col, F.when(F.col(text_col).isNotNull(), redacted))
 
 
@@ -99,14 +107,17 @@ def judged_tokens(text: Column) -> Column:
     return F.filter(judged, lambda token: token.isNotNull())
 
 
-def secret_spans(text: Column, thresholds: Mapping[str, int]) -> Column:
-    """The list that `scan_secrets` describes, given the result of `clearing_steps`."""
+def secret_spans(text: Column, thresholds: Mapping[str, int], *, values_only: bool = False) -> Column:
+    """The list that `scan_secrets` describes, given the result of `clearing_steps`, or that of just the values."""
     kinds, random = F.lit([*(known.kind for known in KNOWN_PATTERNS), RANDOM_KIND]), len(KNOWN_PATTERNS)
     cleared_from = F.map_from_arrays(F.lit(["", *thresholds]), F.lit([0, *thresholds.values()]))
 
     def matches(text: Column, known: SecretPattern) -> Column:
         spans = pattern_spans(text, known.pattern, known.group)
-        return F.filter(spans, lambda span: span["end"] - span["start"] >= known.min_length)
+        kept = F.filter(spans, lambda span: F.length(span["value"]) >= known.min_length)
+        if values_only and known.group:
+            return F.transform(kept, lambda span: record(start=span["end"] - F.length(span["value"]), end=span["end"]))
+        return kept
 
     def is_uncleared(token: Column) -> Column:
         return token["step"] < F.coalesce(cleared_from[token["stratum"]], F.lit(MAX_STEP + 1))

@@ -43,7 +43,7 @@ def least_reachable(prints, distance=4):
 
 def known_secrets(text):
     found = [
-        (match.start(group), order, kind, match.end(group))
+        (match.start(), order, kind, match.end())
         for order, (kind, pattern, group, shortest) in enumerate(SECRET_FORMS)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest

@@ -62,6 +62,14 @@ def test_known_forms_are_found_at_their_places(rows, scanned):
     assert_same_rows(found, [(key, brute_force.known_secrets(text)) for key, text in rows])
 
 
+def test_an_assignment_spans_its_whole_match_and_is_judged_by_its_value(spark):
+    cases = {
+        f'😀 Token = "{"0a1b" * 6}"': [("assign", 2, 35), ("hex", 11, 35)],
+        "password=abcde secret:abcdef": [("assign", 15, 28)],
+    }
+    assert_same_rows(scan_secrets(documents(spark, enumerate(cases))).select("text", "secrets"), list(cases.items()))
+
+
 def test_generated_keys_are_added_and_patterned_tokens_are_not(keys, scanned):
     found = {row.text[span.start : span.end] for row in scanned for span in row.secrets if span.kind == "random"}
     assert len(found & set(keys)) >= 0.95 * len(keys) and not found & set(PATTERNED)
