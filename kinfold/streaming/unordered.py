@@ -1,16 +1,17 @@
 """Documents from streams whose changes arrive in any order.
 
 A child stands where its last change puts it. Its place there is the first of its changes after the *barrier*, the last
-change that is not an upsert into that parent. A late change can move the barrier between any two earlier ones, so the
-positions of all of a child's changes have to be known. They are kept in the state store as a shallow radix tree: a node
-lists the first position of each of its subranges. The successor of a position is then in one of the few nodes on its
-own path, so a batch reads only those, and no node outgrows its fan-out however often a child changes.
+change that is not an upsert into that parent. A late change can move the barrier forward to between any two changes, so
+all positions after it have to be known. The child's entry lists the most `recent` of them, which for most children is
+all. Older ones go to a log, which is read only when a barrier lands among them.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from kinfold.operators.frames import aggregate, extend, stack
-from kinfold.operators.skew import find_hot_keys, lookup
+from kinfold.operators.skew import lookup
+from kinfold.sources.batch_log import BatchLog
 from kinfold.sources.topics import Writer
 from kinfold.streaming.assembly import Assembly, touches
 from kinfold.streaming.job import StreamJob
@@ -18,68 +19,100 @@ from kinfold.streaming.memory import Memory
 from kinfold.streaming.microbatch import MicroBatch
 
 PLACE = "place"
-BITS_PER_LEVEL = 16
+RECENT_POSITIONS = 64
+MAX_BROADCAST_CHILDREN = 100_000
 
 
 def send_unordered_documents(job: StreamJob, parents: DataFrame, children: DataFrame, sink: Writer) -> None:
     """After each batch, send every document that it may have altered, as the changes so far give it in `seq` order.
 
-    `seq` is a BIGINT. A batch reads and writes the state of its own children and of their parents, and nothing else.
+    `seq` is a BIGINT. A batch reads and writes one entry for each of its own children and of their parents.
     """
-    layout = children.selectExpr("key", "seq", "changed_at", "parent_key", "row", "seq AS barrier", "seq AS pos")
-    places = Memory(job, PLACE, "places", layout.schema)
-    nodes = Memory(job, PLACE, "nodes", _paths(children).selectExpr("key", "seq", "array(seq) AS firsts").schema)
+    layout = children.selectExpr(
+        "key", "seq", "changed_at", "parent_key", "row", "seq AS barrier", "seq AS pos", "array(seq) AS recent"
+    )
+    places, older = Memory(job, PLACE, "places", layout.schema), BatchLog(job.folder / "positions")
     assembly = Assembly(job, parents, children, any_order=True)
 
     def hand_on(batch: MicroBatch) -> None:
-        changes, held = batch.cache(batch["children"].dropDuplicates(["key", "seq"])), batch["places"]
-        listed = stack([_paths(changes), batch["nodes"].selectExpr("key", "explode(firsts) AS seq")])
-        placed = batch.cache(_place(changes, held, listed.selectExpr("key.child AS key", "seq", "key.shift")))
-        routed = touches(batch["parents"], _moves(changes, held, placed), batch.number)
-        batch.write((places.save, placed), (nodes.save, _nodes(listed)), (assembly.inbox.append, routed))
-
-    parts = {"places": places.recall(children), "nodes": nodes.recall(_paths(children))}
-    job.add_parts(PLACE, {"parents": parents, "children": children} | parts, hand_on)
-    assembly.send_documents(sink)
+        changes, held = batch["children"], batch["places"]
+        positions = stack([changes.select("key", "seq"), held.selectExpr("key", "explode(recent) AS seq")])
+        placed = _with_older_positions(batch, batch.cache(_place(changes, held, positions)), positions, older)
+        routed = touches(batch["parents"], _moves(placed), batch.number)
+        batch.write((places.save, placed), (assembly.inbox.append, routed))
 
+    job.add_parts(PLACE, {"parents": parents, "children": children, "places": places.recall(children)}, hand_on)
+    assembly.send_documents(sink)
 
-def _paths(changes: DataFrame) -> DataFrame:
-    """Each change's `seq` under the `key` of each node on its path."""
-    levels = extend(changes.select("key", "seq"), shift=f"explode(sequence(0, 63, {BITS_PER_LEVEL}))")
-    prefix = f"shiftright(shiftright(seq, shift), {BITS_PER_LEVEL})"
-    return levels.selectExpr(f"struct(key AS child, shift, {prefix} AS prefix) AS key", "seq")
 
+def _place(changes: DataFrame, held: DataFrame, positions: DataFrame) -> DataFrame:
+    """Each touched child's entry, as far as it follows without older positions, and its `stays` in any parent.
 
-def _nodes(listed: DataFrame) -> DataFrame:
-    firsts = aggregate(extend(listed, subrange="shiftright(seq, key.shift)"), ["key", "subrange"], seq="min(seq)")
-    return aggregate(firsts, ["key"], firsts="collect_list(seq)", seq="min(seq)")
+    `split` says that the barrier has moved in among the positions which the entry no longer listed.
+    """
+    stays = aggregate(
+        stack([changes.drop("op"), held]),
+        ["key", "parent_key"],
+        last="max_by(struct(seq, changed_at, row), seq)",
+        barrier="max(barrier)",
+        pos="max(pos)",
+        listed_from="max(array_min(recent))",
+    )
+    # The barrier is the last change in any parent but the final one, where a delete counts as a parent of its own.
+    final = aggregate(
+        stays,
+        ["key"],
+        home="max_by(struct(parent_key, last), last.seq)",
+        barrier="greatest(max(barrier), get(sort_array(collect_set(last.seq), false), 1))",
+        stays="collect_list(struct(parent_key, last.seq, last.changed_at))",
+        pos="max(pos)",
+        listed_from="max(listed_from)",
+    )
+    # Spark applies a limit on the rank before the shuffle too, so a busy child does not weigh on one task.
+    ranked = extend(positions, age="dense_rank() OVER (PARTITION BY key ORDER BY seq DESC)")
+    newest = aggregate(ranked.where(f"age <= {RECENT_POSITIONS}"), ["key"], recent="collect_set(seq)")
+    listed = extend(final.join(newest, "key"), recent=f"filter(recent, seq -> {_after_barrier('seq')})")
+    return listed.selectExpr(
+        "key",
+        "home.parent_key",
+        "home.last.*",
+        "barrier",
+        f"least(array_min(recent), IF({_after_barrier('pos')}, pos, NULL)) AS pos",
+        "recent",
+        "stays",
+        "pos <= barrier AND barrier < listed_from AS split",
+    )
 
 
-def _place(changes: DataFrame, held: DataFrame, positions: DataFrame) -> DataFrame:
-    """Each touched child's last change, `barrier` and `pos`. `positions` has the successor of each new change."""
-    known, hot = stack([changes.drop("op"), held]), find_hot_keys(changes, "key")
-    # The barrier is the last change in any parent but the final one, where a delete counts as a parent of its own.
-    stays = aggregate(
-        known, ["key", "parent_key"], last="max_by(struct(seq, changed_at, row), seq)", barrier="max(barrier)"
+def _with_older_positions(batch: MicroBatch, placed: DataFrame, positions: DataFrame, log: BatchLog) -> DataFrame:
+    """Complete the `pos` of the children whose list is full, and add the positions that it has no room for to `log`."""
+    full = placed.where(f"size(recent) = {RECENT_POSITIONS}").selectExpr(
+        "key", "barrier", "array_min(recent) AS listed_from", "split"
     )
-    final = aggregate(stays, ["key"], home="max_by(struct(parent_key, last), last.seq)")
-    tops = final.selectExpr("key", "home.last.seq AS top")
-    ends = lookup(stays.select("key", "last.seq", "barrier"), tops, "key", hot=hot)
-    barriers = aggregate(ends, ["key"], barrier="max(greatest(barrier, IF(seq < top, seq, NULL)))")
-    candidates = lookup(stack([positions, held.selectExpr("key", "pos AS seq")]), barriers, "key", hot=hot)
-    first_after = aggregate(candidates, ["key"], barrier="max(barrier)", pos="min(IF(seq <= barrier, NULL, seq))")
-    return final.join(first_after, "key").select("key", "home.parent_key", "home.last.*", "barrier", "pos")
+    ends = "min(IF(split, barrier, NULL))", "max(IF(split, listed_from, NULL))"
+    count, low, high = full.selectExpr("count(*)", *ends).first()
+    if not count:
+        return placed
+    few = count <= MAX_BROADCAST_CHILDREN
+
+    def unlisted(rows: DataFrame) -> DataFrame:
+        joined = rows.join(F.broadcast(full), "key") if few else lookup(rows, full, "key")
+        return joined.where(f"{_after_barrier('seq')} AND seq < listed_from").select("key", "seq")
 
+    displaced = batch.cache(unlisted(positions).distinct())
+    if displaced.count():
+        batch.write((log.append, displaced))
+    stored = [] if low is None else [unlisted(log.read(positions.schema).where(f"seq BETWEEN {low} AND {high}"))]
+    firsts = aggregate(stack([displaced, *stored]), ["key"], earliest="min(seq)")
+    return extend(placed.join(F.broadcast(firsts) if few else firsts, "key", "left"), pos="least(pos, earliest)")
 
-def _moves(changes: DataFrame, held: DataFrame, placed: DataFrame) -> DataFrame:
+
+def _moves(placed: DataFrame) -> DataFrame:
     """Routed rows that put each touched child in its place, and take it out of the other parents it was seen in."""
-    seen = [rows.select("parent_key", "key", "seq", "changed_at") for rows in (changes, held)]
-    return aggregate(
-        stack([*seen, placed]).where("parent_key IS NOT NULL"),
-        ["parent_key", "key"],
-        seq="max(seq)",
-        changed_at="max(changed_at)",
-        row="max_by(row, pos)",
-        pos="max(pos)",
-        step="0",
-    )
+    seen = placed.selectExpr("key", "parent_key AS home", "row", "pos", "inline(stays)").where("parent_key IS NOT NULL")
+    at_home = {name: f"IF(parent_key = home, {name}, NULL)" for name in ("row", "pos")}
+    return extend(seen, **at_home, step="0").drop("home")
+
+
+def _after_barrier(position: str) -> str:
+    return f"(barrier IS NULL OR {position} > barrier)"
