@@ -4,6 +4,7 @@ import pytest
 
 from kinfold.operators.skew import Timeline
 from kinfold.plans import continuous
+from kinfold.streaming.microbatch import MicroBatch
 from tests.rows import assert_same_rows
 
 
@@ -25,3 +26,16 @@ def test_the_legacy_rules_trace_the_children_once_and_count_their_steps_once(ses
     documents = continuous.maintain_order_documents_compat(session, odd_shop.data_dir)
     assert_same_rows(documents, odd_shop.maintain_order_documents_compat())
     assert scans == [("key",), ("key", "parent_key")]
+
+
+def test_versions_that_are_all_sent_are_neither_weighed_nor_cached(session, odd_shop, monkeypatch):
+    columns, cache = set(), MicroBatch.cache
+
+    def note_and_cache(batch, rows):
+        columns.update(rows.columns)
+        return cache(batch, rows)
+
+    monkeypatch.setattr(MicroBatch, "cache", note_and_cache)
+    versions = continuous.stream_document_changelog(session, odd_shop.data_dir)
+    assert_same_rows(versions, odd_shop.publish_document_changelog())
+    assert not columns & {"cause_bytes", "from_child"}
