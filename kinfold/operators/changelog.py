@@ -1,5 +1,7 @@
 """The history of documents: one version for each change that touches one."""
 
+import math
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -14,6 +16,8 @@ from kinfold.sources.tables import materialize
 
 # The lists of this many consecutive versions are cut from one shared list of candidates.
 VERSIONS_PER_BLOCK = 32
+# A task that works out lists sorts its changes and their versions twice, which takes about 1 kB for each change.
+CHANGES_PER_TASK = 150_000
 
 
 class Flush(NamedTuple):
@@ -42,7 +46,8 @@ class Changelog:
         own = parents.selectExpr("key", "seq", "changed_at", "false AS from_child", "struct(op, row) AS state")
         of_children = routed.selectExpr("parent_key AS key", "seq", "changed_at", "true AS from_child", "step", "row")
         self._touches = stack([own.dropDuplicates(["key", "seq"]), of_children])
-        self._timeline = Timeline.of(stack([own, of_children]), "key", "seq", "from_child")
+        self._changes = stack([own, of_children])
+        self._timeline = Timeline.of(self._changes, "key", "seq", "from_child")
 
     @classmethod
     def of(cls, parents: DataFrame, children: DataFrame, *, compat: bool = False) -> "Changelog":
@@ -107,7 +112,7 @@ class Changelog:
         )
         # The number of partitions is fixed because blocks grow far beyond the size that is shuffled.
         gathered = aggregate(
-            blocks.repartition(shuffle_width(blocks), "key", "slice", "block"),
+            blocks.repartition(self._tasks, "key", "slice", "block"),
             ["key", "slice", "block"],
             wanted="collect_list(wanted)",
             candidates=ordered_rows("struct(pos, child)", spans.schema["row"].dataType, "struct(since, until, row)"),
@@ -117,6 +122,11 @@ class Changelog:
             "version.*", f"IF(version.op = 'UPSERT', {seen}, NULL) AS children"
         )
 
+    @cached_property
+    def _tasks(self) -> int:
+        """How many tasks work out the lists. Spark would go by shuffled bytes, which are a fraction of those sorted."""
+        return max(shuffle_width(self._changes), math.ceil(self._changes.count() / CHANGES_PER_TASK))
+
     def _spans(self, versions: DataFrame) -> DataFrame:
         """Number the versions in each slice of a parent's history and find those that see each child row."""
         # `turn` puts a child's change after a parent's version of the same seq and before its own version.
@@ -127,7 +137,7 @@ class Changelog:
 
         so_far = "ORDER BY seq, turn ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
         counted = extend(
-            events,
+            events.repartition(self._tasks, "key", "slice"),
             passed=f"count(version) OVER (PARTITION BY key, slice {so_far})",
             in_slice="count(version) OVER (PARTITION BY key, slice)",
         )
