@@ -4,8 +4,9 @@ import pytest
 
 from kinfold.operators.skew import Timeline
 from kinfold.plans import continuous
+from kinfold.plans.shop import Shop
 from kinfold.streaming.microbatch import MicroBatch
-from tests.rows import assert_same_rows
+from tests.rows import assert_same_rows, rows_of
 
 
 @pytest.fixture
@@ -39,3 +40,16 @@ def test_versions_that_are_all_sent_are_neither_weighed_nor_cached(session, odd_
     versions = continuous.stream_document_changelog(session, odd_shop.data_dir)
     assert_same_rows(versions, odd_shop.publish_document_changelog())
     assert not columns & {"cause_bytes", "from_child"}
+
+
+def test_a_batch_holds_its_messages_once_and_without_the_text_of_upserts(session, odd_shop, monkeypatch):
+    held, cache = [], MicroBatch.cache
+
+    def note_and_cache(batch, rows):
+        held.append(rows_of(cache(batch, rows)))
+        return rows
+
+    monkeypatch.setattr(MicroBatch, "cache", note_and_cache)
+    assert_same_rows(continuous.stream_land_lines(session, odd_shop.data_dir), odd_shop.stream_land_lines())
+    assert [len(rows) for rows in held] == [Shop(session, odd_shop.data_dir).topic("line_topic").read().count()]
+    assert {row["changes"]["msg_value"] for row in held[0] if row["changes"]["op"] == "UPSERT"} == {None}
